@@ -1,0 +1,272 @@
+"""Ranks that start, restart or follow links differently from plain PageRank."""
+
+from __future__ import annotations
+
+import calendar
+import math
+from collections.abc import Sequence
+from datetime import date
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from linkloom.errors import SettingsError
+from linkloom.functions.scores import comparable
+from linkloom.operators.changes import CHANGE_ORDER, copies_after, valid_changes
+from linkloom.operators.graph import Graph
+from linkloom.operators.links import (
+    ENDS,
+    complete_links,
+    counted_links,
+    describe_ends,
+    page_sites,
+    reverse,
+    simple_links,
+)
+from linkloom.operators.pagerank import (
+    DAMPING,
+    ITERATIONS,
+    STEPS_PER_CHECKPOINT,
+    Surfer,
+    check_parameters,
+    rank_graph,
+    take_steps,
+)
+from linkloom.plans.lineage import materialize, measure
+from linkloom.plans.ordering import running_totals
+from linkloom.plans.skew import lookup, top_per_group
+
+TOPICS_PER_PASS = 16
+WARM_ITERATIONS = 3
+
+
+def rank_settings(links: DataFrame, settings: Sequence[tuple[int, float]]) -> DataFrame:
+    """The ranks under each `(num_iterations, damping)`, from one arrangement of the links."""
+    if not settings:
+        raise SettingsError("no settings to rank with")
+    for iterations, damping in settings:
+        check_parameters(iterations, damping)
+    graph = Graph.build(links)
+    runs = [
+        rank_graph(graph, Surfer(damping=damping), iterations=iterations).select(
+            F.lit(iterations).alias("num_iterations"),
+            F.lit(float(damping)).alias("damping"),
+            "page_id",
+            "rank",
+        )
+        for iterations, damping in settings
+    ]
+    return reduce(DataFrame.union, runs)
+
+
+def rank_probabilities(
+    links: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING
+) -> DataFrame:
+    """Ranks that sum to 1, because what dead ends hold is shared among all pages at each step."""
+    check_parameters(iterations, damping)
+    graph = Graph.build(links)
+    share = 1 / max(graph.num_pages, 1)
+    surfers = [Surfer(damping=damping, start=share, restart=share)]
+    at_dead_ends = F.sum(F.when(F.col("out_links") == 0, F.col("rank")))
+    with graph.stepping():
+        ranks, held = measure(take_steps(graph, surfers, 0), rank=at_dead_ends)
+        for _ in range(iterations):
+            returned = damping * share * (held["rank"] or 0.0)
+            moved = take_steps(graph, surfers, 1, ranks).withColumn("rank", F.col("rank") + returned)
+            ranks, held = measure(moved, rank=at_dead_ends)
+    return ranks.select("page_id", "rank")
+
+
+def damping_sweep(
+    links: DataFrame,
+    percents: Sequence[int] = (50, 70, 85, 95),
+    baseline: int = 85,
+    iterations: int = ITERATIONS,
+    top: int = 20,
+) -> DataFrame:
+    """For each damping percentage, how far the ranks and the top pages differ from the baseline."""
+    percents = sorted({*percents, baseline})
+    surfers = [Surfer(f"rank_{percent}", percent / 100) for percent in percents]
+    ranks = _stacked(
+        rank_graph(Graph.build(links), *surfers, iterations=iterations),
+        [{"damping_pct": F.lit(percent), "rank": F.col(f"rank_{percent}")} for percent in percents],
+    )
+    totals = ranks.groupBy("damping_pct").agg(
+        F.sum("rank").alias("total_rank"),
+        F.max("rank").alias("max_rank"),
+        F.avg(F.abs(F.col("rank") - F.col(f"rank_{baseline}"))).alias("mean_shift"),
+    )
+    scored = ranks.select("damping_pct", "page_id", comparable("rank").alias("score"))
+    leaders = materialize(top_per_group(scored, "damping_pct", [F.desc("score"), "page_id"], top))
+    usual = leaders.where(F.col("damping_pct") == baseline).select("page_id")
+    shared = leaders.join(usual, "page_id", "left_semi").groupBy("damping_pct").count()
+    return totals.join(shared, "damping_pct", "left").select(
+        *totals.columns, F.coalesce("count", F.lit(0)).cast("int").alias(f"top{top}_shared")
+    )
+
+
+def rank_discounting_own_site(
+    links: DataFrame, catalog: DataFrame, own_site_weight: float = 0.25
+) -> DataFrame:
+    """Ranks for which a link within a site weighs `own_site_weight`, and any other link 1."""
+    if not own_site_weight >= 0:
+        raise SettingsError(f"a link weight cannot be negative: {own_site_weight}")
+    sited = describe_ends(complete_links(links), page_sites(catalog), "left")
+    weight = F.when(F.col("from_site") == F.col("to_site"), own_site_weight).otherwise(1.0)
+    graph = Graph.build(materialize(sited.select(*ENDS, weight.alias("weight"))), ["weight"])
+    return rank_graph(graph, Surfer(weight="weight")).select("page_id", "rank")
+
+
+def rank_sites(links: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Rank sites instead of pages, by the links that run from one site to another."""
+    sited = describe_ends(complete_links(links), page_sites(catalog))
+    between = (
+        sited.where(F.col("from_site") != F.col("to_site"))
+        .groupBy(F.col("from_site").alias("from_page"), F.col("to_site").alias("to_page"))
+        .agg(F.count("*").alias("links"))
+    )
+    ranks = rank_graph(Graph.build(materialize(between), ["links"]))
+    return ranks.select(F.col("page_id").alias("site_id"), "rank", "in_links", "out_links")
+
+
+def rank_from_trust(links: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Each page's rank, and the part of it that stems from pages judged not to be spam.
+
+    A high rank with a low trusted share is the mark of a link farm.
+    """
+    trusted = verdicts.where(~F.col("is_spam")).select("page_id", F.lit(1.0).alias("trust"))
+    trust = F.coalesce("trust", F.lit(0.0))
+    graph = Graph.build(links).annotate(trusted)
+    ranks = rank_graph(graph, Surfer(), Surfer("trusted_rank", start=trust, restart=trust))
+    share = F.col("trusted_rank") / F.col("rank")
+    return ranks.select("page_id", "rank", "trusted_rank", share.alias("trusted_share"))
+
+
+def rank_topics(links: DataFrame, topic_pages: DataFrame) -> DataFrame:
+    """A personalised rank per topic, which starts and restarts at the topic's entry pages.
+
+    Pages that a topic's rank does not reach get no row for it. Topics are ranked side by side, a
+    bounded number in each pass over the links.
+    """
+    graph = Graph.build(links)
+    topics, preferences, num_topics = _topic_preferences(graph, topic_pages)
+    passes = [preferences.select("topic_no", "page_id", F.col("preference").alias("rank")).limit(0)]
+    for first in range(1, num_topics + 1, TOPICS_PER_PASS):
+        numbers = range(first, min(first + TOPICS_PER_PASS, num_topics + 1))
+        passes.append(_rank_some_topics(graph, preferences, numbers))
+    ranks = reduce(DataFrame.unionByName, passes)
+    named = lookup(ranks, topics.select("topic_no", "topic"), "topic_no")
+    return named.select("topic", "page_id", "rank")
+
+
+def _topic_preferences(graph: Graph, topic_pages: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The numbered topics, each entry page's fraction of its topic's weight, and the topic count."""
+    weight = F.col("weight")
+    usable = topic_pages.where((weight > 0) & (weight < math.inf))
+    entries = materialize(usable.join(graph.pages, "page_id", "left_semi"))
+    # Weights are taken relative to the topic's greatest, so that their sum cannot overflow.
+    entries = lookup(entries, entries.groupBy("topic").agg(F.max(weight).alias("most")), "topic")
+    entries = entries.withColumn("weight", weight / F.col("most"))
+    totals = entries.groupBy("topic").agg(F.sum(weight).alias("total"))
+    topics, size = measure(running_totals(totals, ["topic"], topic_no=F.lit(1)), topics=F.count("*"))
+    preferences = (
+        lookup(entries, topics, "topic")
+        .groupBy("topic_no", "page_id")
+        .agg(F.sum(weight / F.col("total")).alias("preference"))
+    )
+    return topics, preferences, size["topics"]
+
+
+def _rank_some_topics(graph: Graph, preferences: DataFrame, numbers: range) -> DataFrame:
+    topic_no = F.col("topic_no")
+    side_by_side = [
+        F.sum(F.when(topic_no == number, F.col("preference"))).alias(f"preference_{number}")
+        for number in numbers
+    ]
+    wanted = preferences.where(topic_no.between(numbers[0], numbers[-1]))
+    surfers = []
+    for number in numbers:
+        preference = F.coalesce(f"preference_{number}", F.lit(0.0))
+        surfers.append(Surfer(f"rank_{number}", start=preference, restart=preference))
+    ranks = _stacked(
+        rank_graph(graph.annotate(wanted.groupBy("page_id").agg(*side_by_side)), *surfers),
+        [{"topic_no": F.lit(number), "rank": F.col(f"rank_{number}")} for number in numbers],
+    )
+    return ranks.where(F.col("rank") > 0).select("topic_no", "page_id", "rank")
+
+
+def continue_ranks(
+    graph: Graph, previous: DataFrame, iterations: int = WARM_ITERATIONS
+) -> DataFrame:
+    """A few steps over a changed graph, from the previous ranks. New pages start at 1."""
+    graph = graph.annotate(previous.select("page_id", F.col("rank").alias("previous")))
+    ranks = rank_graph(graph, Surfer(start=F.coalesce("previous", F.lit(1.0))), iterations=iterations)
+    return ranks.select("page_id", "rank", F.col("previous").isNull().alias("is_new"))
+
+
+def ranks_as_of(links: DataFrame, changes: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """The ranks of the graph as it stood at 00:00 UTC on each date: `as_of`, `page_id`, `rank`.
+
+    The graphs differ in few links, so they are held as one, in which a link has a weight for each
+    date, and are ranked in the same passes.
+    """
+    days = {f"copies_{day:%Y%m%d}": day for day in dates}
+    if not days:
+        raise SettingsError("no dates to rank")
+    decided = []
+    for name, day in days.items():
+        in_time = F.unix_seconds("changed_at") < calendar.timegm(day.timetuple())
+        decided.append(F.max_by(copies_after(), F.when(in_time, F.struct(*CHANGE_ORDER))).alias(name))
+    decisions = valid_changes(changes).groupBy(*ENDS).agg(*decided)
+    pairs = counted_links(links).join(decisions, ENDS, "full")
+    pairs = pairs.select(*ENDS, *[F.coalesce(name, "copies", F.lit(0)).alias(name) for name in days])
+
+    graph = Graph.build(materialize(pairs), list(days))
+    ranks = rank_graph(graph, *[Surfer(f"rank_{name}", weight=name) for name in days])
+    per_day = [
+        {
+            "as_of": F.lit(day.isoformat()).cast("date"),
+            "rank": F.col(f"rank_{name}"),
+            "is_linked": F.col(f"in_{name}") + F.col(f"out_{name}") > 0,
+        }
+        for name, day in days.items()
+    ]
+    return _stacked(ranks, per_day).where("is_linked").select("as_of", "page_id", "rank")
+
+
+def hub_and_authority_scores(links: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
+    """HITS: a good authority is linked from good hubs, and a good hub links to good authorities.
+
+    Each kind of score sums to 1. Scaling commutes with the steps, so it is done only at
+    checkpoints, where the total comes for free.
+    """
+    if iterations < 1:
+        raise SettingsError(f"iterations must be at least 1, not {iterations!r}")
+    links = materialize(simple_links(links))
+    forward, backward = Graph.build(links), Graph.build(reverse(links))
+    summed = [F.sum("score").alias("score")]
+    scores = [forward.pages.select("page_id", F.lit(1.0).alias("score"))]
+    with forward.stepping():
+        for steps_left in reversed(range(2 * iterations)):
+            graph = forward if steps_left % 2 else backward
+            moved = graph.receive(graph.send(graph.attach(scores[-1])), summed)
+            if steps_left == 0 or steps_left % STEPS_PER_CHECKPOINT == 1:
+                moved, mass = measure(moved, total=F.sum("score"))
+                moved = moved.withColumn("score", F.col("score") / (mass["total"] or 1.0))
+            scores = [scores[-1], moved]
+    authorities, hubs = scores
+    return (
+        forward.pages.select("page_id")
+        .join(hubs.withColumnRenamed("score", "hub"), "page_id", "left")
+        .join(authorities.withColumnRenamed("score", "authority"), "page_id", "left")
+        .fillna(0.0, ["hub", "authority"])
+    )
+
+
+def _stacked(rows: DataFrame, variants: Sequence[dict[str, Column]]) -> DataFrame:
+    """Each row once per variant, with that variant's values in the named columns."""
+    structs = [
+        F.struct(*[value.alias(name) for name, value in variant.items()]) for variant in variants
+    ]
+    return rows.select("*", F.inline(F.array(*structs)))

@@ -1,0 +1,259 @@
+"""Pages that resemble or favour each other: mutual links, triangles, co-citation and mirrors."""
+
+from __future__ import annotations
+
+from fractions import Fraction
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from linkloom.errors import SettingsError
+from linkloom.functions.draws import scramble
+from linkloom.operators.graph import Graph
+from linkloom.operators.links import (
+    ENDS,
+    complete_links,
+    describe_ends,
+    link_counts,
+    link_ends,
+    simple_links,
+    undirected_links,
+)
+from linkloom.plans.lineage import materialize, measure
+from linkloom.plans.ordering import running_totals
+from linkloom.plans.skew import Details, lookup, tiled_join, top_per_group
+
+# A source with more targets than this makes too many pairs to list them without need.
+WIDE_SOURCE = 256
+
+
+def reciprocal_pairs(links: DataFrame) -> DataFrame:
+    """The pairs of different pages that link to each other, with the count in each direction."""
+    source, target = F.col("from_page"), F.col("to_page")
+    return (
+        complete_links(links)
+        .groupBy(F.least(*ENDS).alias("page_a"), F.greatest(*ENDS).alias("page_b"))
+        .agg(
+            F.count_if(source < target).alias("links_ab"),
+            F.count_if(source > target).alias("links_ba"),
+        )
+        .where((F.col("links_ab") > 0) & (F.col("links_ba") > 0))
+    )
+
+
+def triangle_counts(links: DataFrame) -> DataFrame:
+    """Each page's `neighbours`, the `triangles` among them, and its `clustering` coefficient.
+
+    Every edge is pointed at its better-connected end. With m edges no page then points at more than
+    sqrt(2m) others, and the biggest hubs point at almost none. Each triangle is found once, by
+    intersecting the lists at the two ends of its first edge.
+    """
+    edges = materialize(undirected_links(links))
+    pages = materialize(link_ends(edges).groupBy("page_id").agg(F.count("*").alias("neighbours")))
+    rises = F.col("from_neighbours") <= F.col("to_neighbours")
+    lower = F.when(rises, F.col("from_page")).otherwise(F.col("to_page"))
+    upper = F.when(rises, F.col("to_page")).otherwise(F.col("from_page"))
+    lists = Details.of(
+        describe_ends(edges, pages)
+        .select(lower.alias("first"), upper.alias("second"))
+        .repartition("first")
+        .groupBy("first")
+        .agg(F.collect_list("second").alias("above_first"))
+    )
+    first_edges = lists.rows.where(F.size("above_first") > 1)
+    first_edges = first_edges.withColumn("second", F.explode("above_first"))
+    onward = lists.renamed({"first": "second", "above_first": "above_second"})
+    corners = (
+        lookup(first_edges, onward, "second")
+        .withColumn("third", F.explode(F.array_intersect("above_first", "above_second")))
+        .select(F.explode(F.array("first", "second", "third")).alias("page_id"))
+        .groupBy("page_id")
+        .agg(F.count("*").alias("triangles"))
+    )
+    possible = F.col("neighbours") * (F.col("neighbours") - 1.0) / 2
+    return (
+        pages.join(corners, "page_id", "left")
+        .fillna(0, ["triangles"])
+        .withColumn("clustering", F.coalesce(F.try_divide("triangles", possible), F.lit(0.0)))
+    )
+
+
+def cocitations(links: DataFrame, least_sources: int = 5) -> DataFrame:
+    """The pairs of pages that at least `least_sources` pages both link to. The result is exact.
+
+    Pairing all targets of a directory page would be quadratic, and is not needed. If each page sets
+    aside fewer than `least_sources` of its widest sources, every qualifying pair still shares a
+    source that neither set aside. Only those sources propose pairs; the ones set aside are then
+    looked up for the pairs that could still qualify.
+    """
+    if least_sources < 1:
+        raise SettingsError(f"a pair needs at least one common source, not {least_sources}")
+    links = materialize(simple_links(links))
+    cited = describe_ends(links, link_counts(links)).where(F.col("to_in_links") >= least_sources)
+    cited = materialize(
+        cited.select(*ENDS, F.col("from_out_links").alias("width"), F.col("to_in_links").alias("sources"))
+    )
+    widest = top_per_group(cited, "to_page", [F.desc("width"), F.desc("from_page")], least_sources)
+    # Setting aside one source fewer means that a pair must be proposed twice, which most are not.
+    allowance = least_sources - F.when(F.col("width") > WIDE_SOURCE, 1).otherwise(2)
+    aside = F.when(F.col("place") <= allowance, F.col("from_page"))
+    pages = Details.of(
+        widest.groupBy("to_page").agg(
+            F.max("sources").alias("sources"), F.collect_list(aside).alias("aside")
+        )
+    )
+    pairs = _proposed_pairs(cited, pages, least_sources)
+    for side in ("a", "b"):
+        names = {"to_page": f"page_{side}", "sources": f"sources_{side}", "aside": f"aside_{side}"}
+        pairs = lookup(pairs, pages.renamed(names), f"page_{side}")
+    common = F.col("common_sources")
+    return (
+        _count_sources_set_aside(pairs, cited)
+        .where(common >= least_sources)
+        .select("page_a", "page_b", common, (common / (F.col("sources") - common)).alias("similarity"))
+    )
+
+
+def _proposed_pairs(cited: DataFrame, pages: Details, least_sources: int) -> DataFrame:
+    """The pairs that could qualify, with the number of sources that `proposed` them."""
+    proposing = materialize(
+        lookup(cited.select(*ENDS), pages, "to_page")
+        .where(~F.array_contains("aside", F.col("from_page")))
+        .select(*ENDS, F.size("aside").alias("unseen"))
+    )
+    left = proposing.toDF("from_page", "page_a", "unseen_a")
+    right = proposing.toDF("from_page", "page_b", "unseen_b")
+    # Both pages order their sources alike, so one of them holds all the shared ones set aside.
+    unseen = F.max(F.greatest("unseen_a", "unseen_b"))
+    return materialize(
+        tiled_join(left, right, "from_page")
+        .where(F.col("page_a") < F.col("page_b"))
+        .groupBy("page_a", "page_b")
+        .agg(F.count("*").alias("proposed"), unseen.alias("unseen"))
+        .where(F.col("proposed") + F.col("unseen") >= least_sources)
+    )
+
+
+def _count_sources_set_aside(pairs: DataFrame, cited: DataFrame) -> DataFrame:
+    """Complete each pair's count: a source that one page set aside counts if it links to the other."""
+    known = F.col("proposed") + F.size(F.array_intersect("aside_a", "aside_b"))
+    doubtful = F.concat(F.array_except("aside_a", "aside_b"), F.array_except("aside_b", "aside_a"))
+    other = F.when(F.array_contains("aside_a", F.col("from_page")), F.col("page_b"))
+    probes = pairs.withColumn("known", known).withColumn("from_page", F.explode_outer(doubtful))
+    probes = probes.select(
+        "page_a",
+        "page_b",
+        "known",
+        (F.col("sources_a") + F.col("sources_b")).alias("sources"),
+        "from_page",
+        other.otherwise(F.col("page_a")).alias("to_page"),
+    )
+    return (
+        lookup(probes, cited.select(*ENDS, F.lit(True).alias("found")), ENDS, "left")
+        .groupBy("page_a", "page_b", "sources")
+        .agg((F.max("known") + F.count("found")).alias("common_sources"))
+    )
+
+
+def mirror_groups(links: DataFrame) -> DataFrame:
+    """The pages whose set of targets is exactly that of another page, with their groups.
+
+    Pages are grouped by a fingerprint of their targets, so no set is ever held in one row. The
+    groups are then proved: sets of one size are equal if their union has that size too. Should two
+    different sets ever share a fingerprint, the grouping is redone with another hash.
+    """
+    links = materialize(simple_links(links))
+    for seed in count():
+        members = _same_fingerprint(links, seed)
+        unions = (
+            lookup(links, members.withColumnRenamed("page_id", "from_page"), "from_page")
+            .groupBy("group_id", "num_targets")
+            .agg(F.count_distinct("to_page").alias("union_size"))
+        )
+        _, proof = measure(unions, mixed=F.count_if(F.col("union_size") != F.col("num_targets")))
+        if not proof["mixed"]:
+            break
+    return members
+
+
+def _same_fingerprint(links: DataFrame, seed: int) -> DataFrame:
+    signature = ["fingerprint", "num_targets"]
+    pages = materialize(
+        links.groupBy(F.col("from_page").alias("page_id")).agg(
+            F.bit_xor(scramble(seed, "to_page")).alias("fingerprint"),
+            F.count("*").alias("num_targets"),
+        )
+    )
+    groups = (
+        pages.groupBy(*signature)
+        .agg(F.min("page_id").alias("group_id"), F.count("*").alias("group_size"))
+        .where(F.col("group_size") > 1)
+    )
+    members = lookup(pages, groups, signature)
+    return materialize(members.select("page_id", "group_id", "group_size", "num_targets"))
+
+
+def near_mirrors(
+    links: DataFrame, least_similarity: Fraction = Fraction(4, 5), least_targets: int = 5
+) -> DataFrame:
+    """The pairs of pages whose target sets have at least this Jaccard similarity. None is missed.
+
+    With each page's targets ordered from the rarest to the most popular, two similar pages must
+    share one of their first few (prefix filtering; Xiao, Wang, Lin and Yu, 2008). So candidates
+    meet on rare targets, and are then compared on all of their targets.
+    """
+    threshold = Fraction(least_similarity).limit_denominator(1000)
+    if not 0 < threshold <= 1:
+        raise SettingsError(f"similarity must be above 0 and at most 1, not {least_similarity}")
+    links = materialize(simple_links(links))
+    graph = Graph.build(links)
+    candidates = _similar_candidates(links, graph, threshold, least_targets)
+    with graph.stepping():
+        targets = graph.send(graph.attach(candidates)).select(*candidates.columns, "to_page")
+        shared = materialize(
+            targets.join(links.toDF("other", "to_page"), ["other", "to_page"], "left_semi")
+            .groupBy(*candidates.columns)
+            .agg(F.count("*").alias("shared_targets"))
+        )
+    overlap = F.col("shared_targets")
+    return shared.where(_is_enough(overlap, F.col("sizes"), threshold)).select(
+        F.least("page_id", "other").alias("page_a"),
+        F.greatest("page_id", "other").alias("page_b"),
+        overlap,
+        (overlap / (F.col("sizes") - overlap)).alias("similarity"),
+    )
+
+
+def _is_enough(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
+    """Whether two sets whose sizes add up to `sizes` are similar at this overlap, in integers."""
+    return overlap * threshold.denominator >= (sizes - overlap) * threshold.numerator
+
+
+def _similar_candidates(
+    links: DataFrame, graph: Graph, threshold: Fraction, least_targets: int
+) -> DataFrame:
+    """Pairs of a `page_id` and an `other` at least as large, with the sum of their `sizes`."""
+    size, left = F.col("size"), F.col("left")
+    entries = (
+        describe_ends(links, graph.pages)
+        .select(*ENDS, F.col("from_out_links").alias("size"), "to_in_links")
+        .where(size >= least_targets)
+    )
+    # `left` counts this target and all more popular ones: the most that a pair meeting here shares.
+    most_popular_first = [F.desc("to_in_links"), F.desc("to_page")]
+    prefixes = materialize(
+        running_totals(entries, most_popular_first, ["from_page"], left=F.lit(1))
+        .where(_is_enough(left, size + left, threshold) & (F.col("to_in_links") > 1))
+        .select("to_page", F.col("from_page").alias("page_id"), "size", "left")
+    )
+    smaller = prefixes.where(_is_enough(left, 2 * size, threshold))
+    larger = prefixes.toDF("to_page", "other", "other_size", "other_left")
+    other_size = F.col("other_size")
+    is_smaller = (size < other_size) | ((size == other_size) & (F.col("page_id") < F.col("other")))
+    return materialize(
+        tiled_join(smaller, larger, "to_page")
+        .where(is_smaller & _is_enough(F.least(left, "other_left"), size + other_size, threshold))
+        .select("page_id", "other", (size + other_size).alias("sizes"))
+        .distinct()
+    )
