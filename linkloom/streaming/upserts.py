@@ -1,0 +1,93 @@
+"""A keyed table that takes a stream's updates without being rewritten for each batch."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
+
+from linkloom.plans.skew import Details, latest_per_key, lookup
+from linkloom.sources.schemas import conform, small_table
+from linkloom.sources.versioned import VersionedTable
+
+MOST_LAYERS = 16
+
+
+def version_of(batch_id: int) -> int:
+    """The table version that a micro-batch makes. Version 0 is for a table's initial rows."""
+    return batch_id + 1
+
+
+class UpsertTable:
+    """A version holds either the whole table, or only the rows that one batch changed.
+
+    Reading lays the later changes over the last whole version. After `most_layers` versions the
+    whole table is written again, which bounds the cost of reading.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        most_layers: int = MOST_LAYERS,
+    ) -> None:
+        self.stored = VersionedTable(spark, path)
+        self.schema = schema
+        self.keys = list(keys)
+        self.most_layers = most_layers
+
+    def has(self, version: int) -> bool:
+        return version in self.stored.versions()
+
+    def read(self, before: int | None = None, among: Details | None = None) -> DataFrame:
+        """The rows as they are, or were `before` a version; optionally only those `among` some keys."""
+        layers = [self.stored.read(self.schema, version) for version in self._layers(before)]
+        if among is not None:
+            layers = [lookup(layer, among, self.keys, "left_semi") for layer in layers]
+        return self._overlay(layers) if layers else small_table(self.stored.spark, [], self.schema)
+
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        """Insert or replace rows, at most one per key. A version that exists is left as it is."""
+        if self.has(version):
+            return
+        rows, layers = conform(rows, self.schema), self._layers(version)
+        is_whole = len(layers) in (0, self.most_layers)
+        if is_whole:
+            rows = self._overlay([*[self.stored.read(self.schema, old) for old in layers], rows])
+        self.stored.commit(rows, version, {"is_whole": is_whole})
+
+    def writer(self, updates: DataFrame) -> DataStreamWriter:
+        """Keep the table up to date with a streaming aggregate."""
+
+        def store_batch(batch: DataFrame, batch_id: int) -> None:
+            if self.has(version_of(batch_id)):
+                # A replayed batch must still be computed, or the stream's state would miss it.
+                batch.write.format("noop").mode("append").save()
+            self.upsert(batch, version_of(batch_id))
+
+        return updates.writeStream.outputMode("update").foreachBatch(store_batch)
+
+    def _layers(self, before: int | None) -> list[int]:
+        """The last whole version and those after it, oldest first."""
+        layers: list[int] = []
+        for version in reversed(self.stored.versions()):
+            if before is None or version < before:
+                layers.insert(0, version)
+                if self.stored.note(version)["is_whole"]:
+                    break
+        return layers
+
+    def _overlay(self, layers: list[DataFrame]) -> DataFrame:
+        whole, *later = layers
+        if not later:
+            return whole
+        aged = [rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(later)]
+        updates = latest_per_key(reduce(DataFrame.union, aged), self.keys, ["_layer"]).drop("_layer")
+        changed = Details.of(updates)
+        return lookup(whole, changed, self.keys, "left_anti").unionByName(changed.rows)
