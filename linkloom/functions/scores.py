@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 
 def comparable(score: str) -> Column:
-    """The score at six decimals, so that the order of additions cannot break a tie.
+    """The score in whole millionths, so that the order of additions cannot break a tie.
 
     The nudge moves exact halves such as 0.1765625, which short runs do produce, off the rounding
     boundary.
     """
-    return F.round(F.col(score) + 1e-10, 6)
+    return F.rint((F.col(score) + 1e-10) * 1e6)

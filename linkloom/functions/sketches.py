@@ -48,7 +48,7 @@ class BitSketch:
 
     def set_bits(self) -> Column:
         """The number of set bits, which rises whenever a merge changes the sketch."""
-        return sum((F.bit_count(name) for name in self._words), F.lit(0))
+        return F.expr(" + ".join(f"bit_count({name})" for name in self._words))
 
     def size(self, set_bits: Column) -> Column:
         """The estimated size of a set; exactly 1 for one set bit."""

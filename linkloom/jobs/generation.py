@@ -9,16 +9,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from linkloom.functions.draws import DEFAULT_SEED
+from linkloom.jobs.reporting import preview_links, report_average_ranks
 from linkloom.operators.generator import LEAST_LINKS, MOST_LINKS, NUM_PAGES, power_law_links
 from linkloom.operators.pagerank import pagerank
-from linkloom.operators.rank_reports import average_rank_by_inlinks, with_inlinks
 from linkloom.sources.schemas import LINKS, LINKS_INT32, RANKS
 from linkloom.sources.tables import Table, check_tables, publish
 
 log = logging.getLogger(__name__)
 
-PREVIEW_ROWS = 10
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -43,10 +41,9 @@ def load_generated_links(
 ) -> LoadReport:
     """Replace a link table by a generated power-law graph."""
     check_tables(destination=destination)
-    schema = generated_schema(num_pages)
     links = power_law_links(spark, num_pages, least_links, most_links, seed)
-    stored_rows = publish(links, destination, schema)
-    preview = destination.read(schema).take(PREVIEW_ROWS)
+    stored_rows = publish(links, destination, generated_schema(num_pages))
+    preview = preview_links(destination).collect()
     log.info("some of the stored links: %s", [tuple(link) for link in preview])
     return LoadReport(stored_rows, preview)
 
@@ -61,6 +58,5 @@ def run_load_test(
     """Generate, store, rank and publish; then report rank by in-links from the stored tables."""
     check_tables(links=link_table, ranks=rank_table)
     load_generated_links(spark, link_table, num_pages, seed=seed)
-    links = link_table.read(generated_schema(num_pages))
-    publish(pagerank(links), rank_table, RANKS)
-    return average_rank_by_inlinks(with_inlinks(rank_table.read(RANKS), links))
+    publish(pagerank(link_table.read(LINKS)), rank_table, RANKS)
+    return report_average_ranks(rank_table, link_table)

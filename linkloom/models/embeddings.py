@@ -33,8 +33,8 @@ def embed_pages(
     # A portal says little about any one neighbour, so its vector counts for less.
     weight = F.when(is_own(), 0.5).otherwise(1 / F.sqrt("out_links"))
     sums = [F.sum(F.col(axis) * weight).alias(axis) for axis in axes]
-    length = F.sqrt(sum(F.col(axis) * F.col(axis) for axis in axes))
-    scaled = {axis: F.col(axis) / F.col("length") for axis in axes} | {"active": F.lit(True)}
+    length = F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in axes)))
+    scaled = {axis: F.expr(f"{axis} / length") for axis in axes} | {"active": F.lit(True)}
 
     def at_length_one(vectors: DataFrame) -> DataFrame:
         return vectors.withColumn("length", length).withColumns(scaled)

@@ -12,13 +12,14 @@ from linkloom.functions.draws import DEFAULT_SEED, scramble
 from linkloom.functions.sketches import BitSketch
 from linkloom.operators.graph import Graph
 from linkloom.operators.links import linked_pages, simple_links
-from linkloom.operators.pagerank import STEPS_PER_CHECKPOINT
-from linkloom.operators.traversal import own, run_until_quiet, two_way_graph
+from linkloom.operators.traversal import STRIDE, own, run_until_quiet, two_way_graph
 from linkloom.plans.lineage import materialize, measure
+from linkloom.plans.ordering import first_rows
 
 SEARCHES = 32
-# A search is identified by the page it starts from and by whether it follows links or goes back.
-VISIT = ["page_id", "origin", "forward"]
+# Searches are numbered, and a page notes those that have visited it in the bits of one BIGINT.
+MOST_SEARCHES = 64
+VISIT = ["page_id", "search"]
 
 
 def harmonic_estimates(links: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -72,68 +73,63 @@ def betweenness_estimates(
     search from every page; this runs a random few, side by side, and scales up. A path credits a
     page in proportion to its distance from the origin of the search, and searches run in both
     directions, so the estimate is unbiased without favouring the neighbours of the origins
-    (Geisberger, Sanders and Schultes, 2008). It is exact with two searches for every page.
+    (Geisberger, Sanders and Schultes, 2008). Averaging over several seeds refines it further.
     """
-    if searches < 1:
-        raise SettingsError(f"at least one search is needed, not {searches}")
+    if not 1 <= searches <= MOST_SEARCHES:
+        raise SettingsError(f"the number of searches must lie from 1 to {MOST_SEARCHES}")
     graph = two_way_graph(materialize(simple_links(links)))
     possible = graph.pages.withColumn("forward", F.explode(F.lit([True, False])))
-    possible = possible.where(_choose("out_along", "out_against") > 0)
-    possible = possible.select("page_id", F.col("page_id").alias("origin"), "forward")
+    possible = possible.where(F.expr("if(forward, out_along, out_against) > 0"))
     scale = max(1.0, possible.count() / searches)
-    origins = possible.orderBy(scramble(seed, "origin", "forward"), *VISIT).limit(searches)
+    origins = first_rows(possible, [scramble(seed, "page_id", "forward"), "page_id"], searches)
+    # The sign of a search's number tells whether it follows the links or goes against them.
+    origins = origins.selectExpr("page_id", "if(forward, place, -place) AS search", "1D AS paths")
     with graph.stepping():
         credits = _path_credits(graph, _search_levels(graph, origins))
-    nothing = linked_pages(links).withColumn("credit", F.lit(0.0))
-    return (
-        reduce(DataFrame.unionByName, credits, nothing)
-        .groupBy("page_id")
-        .agg((F.sum("credit") * scale).alias("approx_betweenness"))
-    )
-
-
-def _choose(if_forward: str, if_backward: str) -> Column:
-    return F.when(F.col("forward"), F.col(if_forward)).otherwise(F.col(if_backward))
-
-
-def _passed_on(graph: Graph, visits: DataFrame, follows: Column, value: str) -> DataFrame:
-    """Send one value of each visit over the links that its search follows."""
-    sent = graph.send(graph.attach(visits.select(*VISIT, value))).where(follows > 0)
-    return sent.select(F.col("to_page").alias("page_id"), "origin", "forward", value)
+    estimate = F.coalesce("credit", F.lit(0.0)) * scale
+    pages = linked_pages(links).join(credits, "page_id", "left")
+    return pages.select("page_id", estimate.alias("approx_betweenness"))
 
 
 def _search_levels(graph: Graph, origins: DataFrame) -> list[DataFrame]:
     """The visits at each distance from 0 up, with the number of shortest `paths` to each."""
-    onward = _choose("along", "against")
-    levels = [materialize(origins.withColumn("paths", F.lit(1.0)).repartition(*VISIT))]
-    visited = levels[0].select(*VISIT)
+    levels = [materialize(origins.repartition("page_id"))]
+    marks = ["page_id", "shiftleft(1L, abs(search) - 1) AS seen"]
+    seen, unmerged = levels[0].selectExpr(marks), 0
     while True:
-        arrivals = _passed_on(graph, levels[-1], onward, "paths")
-        arrivals = arrivals.groupBy(*VISIT).agg(F.sum("paths").alias("paths"))
-        level, size = measure(arrivals.join(visited, VISIT, "left_anti"), visits=F.count("*"))
+        arrivals = _passed_on(graph, levels[-1], "if(search > 0, along, against) > 0", "paths")
+        merged = seen.groupBy("page_id").agg(F.bit_or("seen").alias("seen"))
+        if unmerged > graph.num_pages or len(levels) % STRIDE == 0:
+            seen = merged = materialize(merged)
+            unmerged = 0
+        first_arrivals = arrivals.join(merged.hint("shuffle_hash"), "page_id", "left").where(
+            "seen IS NULL OR bit_get(seen, abs(search) - 1) = 0"
+        )
+        level, size = measure(first_arrivals.drop("seen"), visits=F.count("*"))
         if not size["visits"]:
             return levels
         levels.append(level)
-        visited = visited.union(level.select(*VISIT))
-        if len(levels) % (2 * STEPS_PER_CHECKPOINT) == 0:
-            visited = materialize(visited)
+        seen, unmerged = seen.union(level.selectExpr(marks)), unmerged + size["visits"]
 
 
-def _path_credits(graph: Graph, levels: list[DataFrame]) -> list[DataFrame]:
-    """Walk the levels from the deepest up, crediting each visit for the paths that continue from it.
+def _path_credits(graph: Graph, levels: list[DataFrame]) -> DataFrame:
+    """Walk the levels from the deepest up, crediting each page for the paths that go on from it.
 
-    `beyond` sums, over those continuations, 1 / (paths * distance) at the page where each ends.
+    `owed` sums, over those continuations, 1 / (paths * distance) at the page where each ends.
     """
-    back = _choose("against", "along")
-    credits, deeper = [], None
-    for distance in range(len(levels) - 1, 0, -1):
-        level = levels[distance].withColumn("beyond", F.lit(0.0))
-        if deeper is not None:
-            returns = _passed_on(graph, deeper, back, "owed")
-            returns = returns.groupBy(*VISIT).agg(F.sum("owed").alias("beyond"))
-            level = levels[distance].join(returns.hint("shuffle_hash"), VISIT, "left")
-            level = materialize(level.fillna(0.0, ["beyond"]))
-        weight = F.col("paths") * distance
-        credits.append(level.select("page_id", (weight * F.col("beyond")).alias("credit")))
-        deeper = level.withColumn("owed", 1 / weight + F.col("beyond"))
-    return credits
+    credits = [levels[0].selectExpr("page_id", "0D AS credit")]
+    level = levels[-1].selectExpr("*", "0D AS owed")
+    for distance in range(len(levels) - 2, 0, -1):
+        debts = level.selectExpr(*VISIT, f"owed + 1 / (paths * {distance + 1}) AS owed")
+        returns = _passed_on(graph, debts, "if(search > 0, against, along) > 0", "owed")
+        returns = returns.repartition("page_id").hint("shuffle_hash")
+        level = materialize(levels[distance].join(returns, VISIT, "left").fillna(0.0, ["owed"]))
+        credits.append(level.selectExpr("page_id", f"paths * {distance} * owed AS credit"))
+    credited = reduce(DataFrame.union, credits).groupBy("page_id")
+    return materialize(credited.agg(F.sum("credit").alias("credit")))
+
+
+def _passed_on(graph: Graph, visits: DataFrame, follows: str, value: str) -> DataFrame:
+    """Send a value of each visit over the links that its search follows, and sum it up there."""
+    sent = graph.send(graph.attach(visits)).where(follows)
+    return sent.groupBy("to_page", "search").agg(F.sum(value)).toDF(*VISIT, value)

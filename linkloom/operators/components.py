@@ -1,4 +1,4 @@
-"""The parts into which the link graph falls: islands, strong components and rank sinks.
+"""The parts into which the link graph falls: islands and strong components.
 
 A component is named after its smallest page id.
 """
@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from functools import reduce
 from itertools import count
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,18 +60,13 @@ def _name_components(members: DataFrame) -> DataFrame:
     return lookup(members, components, key).select("page_id", "component_id", "component_size")
 
 
-class _Decomposition(NamedTuple):
-    graph: Graph
-    # Each page's strong component, and whether it lies `downstream` or `upstream` of the pivot.
-    pages: DataFrame
-
-
 def strong_component_regions(links: DataFrame) -> DataFrame:
     """Each page's strong component, and its `region` relative to the largest one.
 
     The region is 'core', 'in' (the page reaches the core), 'out' (the core reaches it) or 'other'.
     """
-    graph, pages = _decompose(links)
+    graph = two_way_graph(links)
+    pages = _decompose(graph)
     core = pages.orderBy(F.desc("component_size"), "page_id").limit(1)
     if any(not (page.downstream and page.upstream) for page in core.collect()):
         pages = pages.drop("downstream", "upstream").join(_sides_of(graph, core), "page_id")
@@ -85,36 +79,12 @@ def strong_component_regions(links: DataFrame) -> DataFrame:
     return pages.select("page_id", "component_id", "component_size", region.alias("region"))
 
 
-def sinks(links: DataFrame, ranks: DataFrame) -> DataFrame:
-    """The strong components that have a link inside and none leaving, so that they trap rank."""
-    members = _decompose(links).pages.select("page_id", F.col("component_id").alias("sink_id"))
-    inside = F.col("from_sink_id") == F.col("to_sink_id")
-    is_source = F.col("end") == 0
-    closed = (
-        describe_ends(complete_links(links), members)
-        .select("*", F.posexplode(F.array("from_sink_id", "to_sink_id")).alias("end", "sink_id"))
-        .groupBy("sink_id")
-        .agg(
-            (F.bool_or(inside) & ~F.bool_or(is_source & ~inside)).alias("is_closed"),
-            F.count_if(~is_source & ~inside).alias("entering_links"),
-        )
-        .where("is_closed")
-    )
-    held = (
-        members.join(ranks, "page_id")
-        .groupBy("sink_id")
-        .agg(F.count("*").alias("num_pages"), F.sum("rank").alias("total_rank"))
-    )
-    return closed.join(held, "sink_id").select("sink_id", "num_pages", "entering_links", "total_rank")
-
-
-def _decompose(links: DataFrame) -> _Decomposition:
-    """Find all strong components.
+def _decompose(graph: Graph) -> DataFrame:
+    """Each page's strong component, and whether it lies `downstream` or `upstream` of a pivot.
 
     A web graph has one giant component, which almost surely holds its best-connected page. One
     search from that pivot peels it off, and leaves little for the general method.
     """
-    graph = two_way_graph(links)
     pivot = graph.pages.orderBy(F.least("out_along", "out_against").desc(), "page_id").limit(1)
     sides = _sides_of(graph, pivot)
     with_pivot = F.col("downstream") & F.col("upstream")
@@ -135,7 +105,7 @@ def _decompose(links: DataFrame) -> _Decomposition:
         "component_size": F.coalesce("component_size", F.lit(1)),
     }
     pages = sides.join(_name_components(members), "page_id", "left").withColumns(alone)
-    return _Decomposition(graph, materialize(pages))
+    return materialize(pages)
 
 
 def _passed(column: str, direction: str) -> Column:

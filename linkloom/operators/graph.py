@@ -19,13 +19,21 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.operators.links import ENDS, has_both_ends, link_ends, sum_incoming, sum_outgoing
+from linkloom.operators.links import ENDS, link_ends, sum_incoming, sum_outgoing
 from linkloom.plans.lineage import materialize, measure
-from linkloom.plans.skew import Details, each_below, lookup
-from linkloom.plans.tuning import fixed_partitioning, integer_setting, partitions_for
+from linkloom.plans.ordering import running_totals
+from linkloom.plans.skew import Details, each_below, lookup, repeat_rows
+from linkloom.plans.tuning import (
+    BULK_SETTINGS,
+    FEWEST_ROWS_PER_TASK,
+    fixed_partitioning,
+    integer_setting,
+    partitions_for,
+    session_settings,
+)
 
 LIST_LENGTH_SETTING = "spark.linkloom.listLength"
-LIST_LENGTH = 65_536
+LONGEST_LIST = 250_000
 # The weight of a graph built without any: every link row counts 1.
 UNIT_WEIGHT = "links"
 
@@ -45,6 +53,7 @@ class Graph:
     num_pages: int
     num_links: int
     partitions: int
+    part_length: int
 
     @classmethod
     def build(cls, rows: DataFrame, weights: Sequence[str] = ()) -> Graph:
@@ -54,34 +63,29 @@ class Graph:
         `out_links` and `in_links`. The rows are read twice, so materialize costly ones first.
         """
         spark = rows.sparkSession
-        list_length = integer_setting(spark, LIST_LENGTH_SETTING, LIST_LENGTH)
-        amounts = {name: F.col(name) for name in weights} or {UNIT_WEIGHT: F.lit(1)}
-        links = rows.select(*[F.col(end).cast("long") for end in ENDS], *weights)
-        links = links.where(has_both_ends())
-
-        pages, size = measure(
-            _page_totals(links, amounts),
-            pages=F.count("*"),
-            links=F.coalesce(F.sum("_out_rows"), F.lit(0)),
-            hubs=F.count_if(F.col("_out_rows") > list_length),
-        )
-        partitions = partitions_for(spark, size["links"])
+        links = rows.select(*[F.col(end).cast("long") for end in ENDS], *weights).dropna(subset=ENDS)
+        with session_settings(spark, BULK_SETTINGS):
+            pages, size = measure(
+                _page_totals(links, weights),
+                pages=F.count("*"),
+                links=F.sum("_out_rows"),
+                widest=F.max("_out_rows"),
+            )
+        num_links = size["links"] or 0
+        partitions, list_length = partitions_for(spark, num_links), _list_length(spark, num_links)
+        # Parts fall on partitions at random, so several short ones balance better than one long one.
+        part_length = max(1, list_length // 4)
         with fixed_partitioning(spark, partitions):
-            hubs = None
-            links = links.withColumnRenamed("from_page", "page_id")
-            if size["hubs"]:
-                parts = F.ceil(F.col("_out_rows") / list_length).cast("int").alias("parts")
-                hubs = pages.select("page_id", parts).where(F.col("parts") > 1)
-                hubs = Details.of(hubs.repartition("page_id"))
-                # Repeats of a link would all land in the same part, so they are summed first.
-                totals = [F.sum(amount).alias(name) for name, amount in amounts.items()]
-                pairs = links.groupBy("page_id", "to_page").agg(*totals)
-                links, weights = _with_part(pairs, hubs, F.col("to_page")), list(amounts)
+            links, hubs = links.withColumnRenamed("from_page", "page_id"), None
+            if (size["widest"] or 0) > list_length:
+                parts = F.ceil(F.col("_out_rows") / part_length).cast("int").alias("parts")
+                wide = pages.where(F.col("_out_rows") > list_length).select("page_id", parts)
+                hubs = Details.of(wide.repartition("page_id"))
+                links = _deal_into_parts(links, hubs, part_length, weights)
             keys = _node_keys(hubs)
-            lists = _target_lists(links, keys, weights)
-            routed = _to_every_part(pages.drop("_out_rows"), hubs)
-            nodes = materialize(routed.hint("shuffle_hash").join(lists, keys, "left"))
-        return cls(nodes, hubs, tuple(weights), size["pages"], size["links"], partitions)
+            routed = _to_every_part(pages.drop("_out_rows"), hubs).hint("shuffle_hash")
+            nodes = materialize(routed.join(_target_lists(links, keys, weights), keys, "left"))
+        return cls(nodes, hubs, tuple(weights), size["pages"], num_links, partitions, part_length)
 
     @classmethod
     def of_counted(cls, counted: DataFrame) -> Graph:
@@ -112,7 +116,8 @@ class Graph:
         The rows of a hub are dealt among its parts by `spread_by`.
         """
         if self.hubs is not None:
-            rows = _with_part(rows, self.hubs, spread_by)
+            part = F.coalesce(F.pmod(F.hash(spread_by), "parts"), F.lit(0))
+            rows = lookup(rows, self.hubs, "page_id", "left").withColumn("part", part)
         return rows.join(self.nodes.drop("targets").hint("shuffle_hash"), _node_keys(self.hubs))
 
     def per_page(self, nodes: DataFrame) -> DataFrame:
@@ -146,6 +151,12 @@ class Graph:
         with self.stepping():
             return replace(self, nodes=materialize(self.attach(values, keep_all=True)))
 
+    def link_number(self) -> Column:
+        """For a row of `send_and_keep`, the link's place among its source's, by target, from 1."""
+        if self.hubs is None:
+            return F.col("_slot")
+        return F.col("part").cast("long") * self.part_length + F.col("_slot")
+
     def without(self, pages: DataFrame) -> Graph:
         """The graph without the nodes of these pages. Links to them stay, but lead nowhere."""
         routed = _to_every_part(pages.select("page_id"), self.hubs).hint("shuffle_hash")
@@ -197,7 +208,8 @@ def _to_every_part(values: DataFrame, hubs: Details | None) -> DataFrame:
     return with_parts.withColumn("part", each_below(F.col("parts"))).drop("parts")
 
 
-def _page_totals(links: DataFrame, amounts: dict[str, Column]) -> DataFrame:
+def _page_totals(links: DataFrame, weights: Sequence[str]) -> DataFrame:
+    amounts = {name: F.col(name) for name in weights} or {UNIT_WEIGHT: F.lit(1)}
     return (
         link_ends(links)
         .groupBy("page_id")
@@ -209,12 +221,31 @@ def _page_totals(links: DataFrame, amounts: dict[str, Column]) -> DataFrame:
     )
 
 
-def _with_part(rows: DataFrame, hubs: Details, spread_by: Column) -> DataFrame:
-    part = F.coalesce(F.pmod(F.hash(spread_by), "parts"), F.lit(0))
-    return lookup(rows, hubs, "page_id", "left").withColumn("part", part).drop("parts")
+def _list_length(spark: SparkSession, num_links: int) -> int:
+    """The longest list that fits comfortably in a row, and that leaves the tasks balanced."""
+    fitting = min(LONGEST_LIST, max(FEWEST_ROWS_PER_TASK, num_links // 16))
+    return integer_setting(spark, LIST_LENGTH_SETTING, fitting)
+
+
+def _deal_into_parts(
+    links: DataFrame, hubs: Details, part_length: int, weights: Sequence[str]
+) -> DataFrame:
+    """Give each link a part: 0, or for a hub the one that its place in order of target falls in.
+
+    Repeats cannot be told apart by any order, so they are counted first and numbered afterwards.
+    """
+    ordinary = lookup(links, hubs, "page_id", "left_anti").withColumn("part", F.lit(0))
+    entries = (F.lit(1) if weights else F.count("*")).alias("entries")
+    pairs = lookup(links, hubs, "page_id", "left_semi").groupBy("page_id", "to_page")
+    pairs = pairs.agg(entries, *[F.sum(name).alias(name) for name in weights])
+    pairs = materialize(running_totals(pairs, ["to_page"], ["page_id"], through=F.col("entries")))
+    part = F.expr(f"int((through - entries + nth) div {part_length})")
+    dealt = repeat_rows(pairs, F.col("entries"), "nth").withColumn("part", part)
+    return ordinary.union(dealt.select(ordinary.columns))
 
 
 def _target_lists(links: DataFrame, keys: list[str], weights: Sequence[str]) -> DataFrame:
     entry = F.struct("to_page", *weights) if weights else F.col("to_page")
     # Collecting before the shuffle would save nothing, so the plain rows are shuffled.
-    return links.repartition(*keys).groupBy(*keys).agg(F.collect_list(entry).alias("targets"))
+    grouped = links.repartition(*keys).groupBy(*keys)
+    return grouped.agg(F.sort_array(F.collect_list(entry)).alias("targets"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,7 @@ from linkloom.plans.lineage import materialize, measure
 
 ITERATIONS = 10
 DAMPING = 0.85
-STEPS_PER_CHECKPOINT = 5
+STEPS_PER_CHECKPOINT = 10
 
 
 def check_parameters(iterations: int = ITERATIONS, damping: float = DAMPING) -> None:
@@ -53,14 +54,20 @@ class Surfer:
     def __post_init__(self) -> None:
         check_parameters(damping=self.damping)
 
+    @cached_property
     def contribution(self) -> Column:
         """The rank that passes along one link, for the rows of `Graph.send`."""
-        total = F.col(f"out_{self.weight}")
-        return F.when(total > 0, F.col(self.name) * F.col(self.weight) / total)
+        return F.try_divide(F.col(self.name) * F.col(self.weight), f"out_{self.weight}")
 
-    def damped(self, inflow: Column) -> Column:
-        """A page's new rank. Its inflow is null if nothing links to it."""
-        return (1.0 - self.damping) * self.restart + self.damping * F.coalesce(inflow, F.lit(0.0))
+    @cached_property
+    def inflow(self) -> Column:
+        """The aggregate of those contributions, under the surfer's name."""
+        return F.sum(self.contribution).alias(self.name)
+
+    @cached_property
+    def damped(self) -> Column:
+        """A page's new rank from its inflow, which is null if nothing links to it."""
+        return (1.0 - self.damping) * self.restart + self.damping * F.coalesce(self.name, F.lit(0.0))
 
 
 class MassReading(NamedTuple):
@@ -79,8 +86,8 @@ def take_steps(
     The last few steps are left unevaluated. Call this, and store its result, within
     `graph.stepping()`.
     """
-    inflows = [F.sum(surfer.contribution()).alias(surfer.name) for surfer in surfers]
-    updates = {surfer.name: surfer.damped(F.col(surfer.name)) for surfer in surfers}
+    inflows = [surfer.inflow for surfer in surfers]
+    updates = {surfer.name: surfer.damped for surfer in surfers}
     if ranks is None:
         starts = {surfer.name: F.lit(surfer.start).cast("double") for surfer in surfers}
         nodes = graph.nodes.withColumns(starts)
@@ -182,12 +189,10 @@ def _steps_above(fraction: float, decay: float) -> int:
 def link_contributions(graph: Graph, ranks: DataFrame) -> DataFrame:
     """The links of the pages in `ranks`, each with the `contribution` that it passes on.
 
-    Rows keep the columns of their source. The repeats of a pair come as one row or as several, all
-    in the same `part`; `links` tells how many a row stands for.
+    Rows keep the columns of their source. The repeats of a pair come as one row or as several;
+    `links` tells how many a row stands for.
     """
     with graph.stepping():
         nodes = materialize(graph.attach(ranks))
-    if graph.hubs is None:
-        nodes = nodes.withColumn("part", F.lit(0))
-    sent = graph.send(nodes).withColumn("contribution", Surfer().contribution())
+    sent = graph.send(nodes).withColumn("contribution", Surfer().contribution)
     return sent.withColumnRenamed("page_id", "from_page").drop("targets")

@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 from linkloom.errors import SettingsError
 from linkloom.functions.draws import DEFAULT_SEED, uniform
 from linkloom.operators.graph import Graph, is_own
-from linkloom.operators.links import counted_links
-from linkloom.operators.pagerank import DAMPING, STEPS_PER_CHECKPOINT
-from linkloom.operators.traversal import own
-from linkloom.plans.lineage import materialize, measure
-from linkloom.plans.ordering import running_totals
+from linkloom.operators.pagerank import DAMPING
+from linkloom.operators.traversal import STRIDE, Step, own
+from linkloom.plans.lineage import measure
 
 WALKS_PER_PAGE = 32
 # The fraction of all walks below which the remaining ones toss one coin together.
@@ -41,24 +39,27 @@ def walk_ranks(
     """
     if walks_per_page < 1 or not 0 <= damping < 1:
         raise SettingsError("walks need a positive count and a damping from 0 to below 1")
-    pairs = counted_links(links)
-    pairs = running_totals(pairs, ["to_page"], ["from_page"], through=F.col("copies").cast("double"))
-    graph = Graph.build(materialize(pairs), ["copies", "through"])
+    graph = Graph.build(links)
 
     everyone = F.lit(walks_per_page).cast("long")
     state = graph.pages.select("page_id", everyone.alias("walks"), F.lit(0).alias("step"))
     visits = [state.select("page_id", F.col("walks").alias("visits"))]
     started = walking = walks_per_page * graph.num_pages
+    step, certain_step = _step(graph, damping, seed), _step(graph, 1.0, seed)
     shared_steps = _heads_in_a_row(damping, seed)
+    afresh = {"visits": F.lit(0).cast("long"), "active": F.lit(True)}
     with graph.stepping():
         while walking:
-            steps, chance = STEPS_PER_CHECKPOINT, damping
+            steps = [step] * STRIDE
             if walking < STRAGGLERS * started:
-                steps, chance = min(steps, shared_steps), 1.0
-                shared_steps -= steps
+                steps = [certain_step] * min(STRIDE, shared_steps)
+                shared_steps -= len(steps)
             if not steps:
                 break
-            state, moving = measure(_walk(graph, state, steps, chance, seed), walks=F.sum("walks"))
+            state = state.where("walks > 0").withColumns(afresh)
+            for take in steps:
+                state = take(graph.send_and_keep(graph.attach(state)))
+            state, moving = measure(state, walks=F.sum("walks"))
             visits.append(state.select("page_id", "visits"))
             walking = moving["walks"]
     estimate = (1 - damping) * (F.sum("visits") / walks_per_page)
@@ -72,32 +73,27 @@ def _heads_in_a_row(chance: float, seed: int) -> int:
     return heads
 
 
-def _walk(graph: Graph, state: DataFrame, steps: int, chance: float, seed: int) -> DataFrame:
-    """Where the `walks` stand after some steps, and the `visits` that they made on the way."""
-    arrivals = F.coalesce(F.sum("taking"), F.lit(0))
+def _step(graph: Graph, chance: float, seed: int) -> Step:
+    """Move each walk on with this chance, keeping count of the `walks` and `visits` at each page."""
+    arrivals = F.sum(F.when(is_own(), 0).otherwise(F.col("taking")))
     combined = [
         arrivals.alias("walks"),
         (F.coalesce(own("visits"), F.lit(0)) + arrivals).alias("visits"),
         (F.max("step") + 1).alias("step"),
         (arrivals > 0).alias("active"),
     ]
-    taking, matters = _walks_taking_link(chance, seed), is_own() | (F.col("taking") > 0)
-    state = state.where(F.col("walks") > 0)
-    state = state.withColumns({"visits": F.lit(0).cast("long"), "active": F.lit(True)})
-    for _ in range(steps):
-        sent = graph.send_and_keep(graph.attach(state)).withColumn("taking", taking)
-        state = graph.receive(sent.where(matters), combined)
-    return state
+    taking, matters = _walks_taking_link(graph, chance, seed), is_own() | (F.col("taking") > 0)
+    return lambda sent: graph.receive(sent.withColumn("taking", taking).where(matters), combined)
 
 
-def _walks_taking_link(chance: float, seed: int) -> Column:
+def _walks_taking_link(graph: Graph, chance: float, seed: int) -> Column:
     """How many of a page's walks take this link.
 
     The links lie end to end, each as long as its expected number of walks. The whole line is shifted
     by a random fraction, and a link gets one walk for every whole number that it covers. No walk is
     lost or doubled, and the counts vary far less than under independent choices.
     """
-    per_copy = F.try_divide(chance * F.col("walks"), "out_copies")
+    per_link = F.try_divide(chance * F.col("walks"), "out_links")
     shift = uniform(seed, "page_id", "step")
-    start, end = F.col("through") - F.col("copies"), F.col("through")
-    return F.floor(end * per_copy + shift) - F.floor(start * per_copy + shift)
+    end = graph.link_number()
+    return F.floor(end * per_link + shift) - F.floor((end - 1) * per_link + shift)

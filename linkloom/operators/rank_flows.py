@@ -19,9 +19,8 @@ def pair_contributions(graph: Graph, ranks: DataFrame) -> DataFrame:
     """For each linked pair, its number of `links` and the `contribution` that they pass on."""
     return (
         link_contributions(graph, ranks.select("page_id", "rank"))
-        .groupBy("from_page", "part", "to_page")
+        .groupBy("from_page", "to_page")
         .agg(F.sum("links").alias("links"), F.sum("contribution").alias("contribution"))
-        .drop("part")
     )
 
 

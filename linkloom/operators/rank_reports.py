@@ -21,7 +21,6 @@ from linkloom.plans.skew import lookup, repeat_rows, top_per_group
 
 TOP_PAGES = 20
 TIERS_PER_MILLE = (100, 250, 500, 750, 900, 990, 999)
-TICKETS_PER_RANK = 1_000_000
 
 
 def with_inlinks(ranks: DataFrame, links: DataFrame) -> DataFrame:
@@ -162,7 +161,7 @@ def sample_by_rank(ranks: DataFrame, draws: int, seed: int = DEFAULT_SEED) -> Da
     if draws < 0:
         raise SettingsError(f"the number of draws cannot be negative: {draws}")
     # Whole tickets keep the draws the same when ranks differ in their last bits between runs.
-    tickets = F.round(comparable("rank") * TICKETS_PER_RANK).cast("long")
+    tickets = comparable("rank").cast("long")
     holders = ranks.select("page_id", "rank", tickets.alias("tickets")).where(F.col("tickets") > 0)
     holders, sold = measure(
         running_totals(holders, ["page_id"], end=F.col("tickets")), tickets=F.max("end")

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.graph import Graph, is_own
 from linkloom.operators.links import complete_links, reverse
-from linkloom.operators.pagerank import STEPS_PER_CHECKPOINT
 from linkloom.plans.lineage import measure
 
+# How many steps run between two looks at whether anything is still changing.
+STRIDE = 5
+
 # Turns the rows of `Graph.send_and_keep` into the next state, which has `page_id` and `active`.
 Step = Callable[[DataFrame], DataFrame]
 
@@ -35,8 +37,8 @@ def two_way_graph(links: DataFrame) -> Graph:
 
 
 def advance(graph: Graph, state: DataFrame, step: Step) -> DataFrame:
-    """The unevaluated state after as many steps as lie between two checkpoints."""
-    for _ in range(STEPS_PER_CHECKPOINT):
+    """The unevaluated state after one stride of steps."""
+    for _ in range(STRIDE):
         state = step(graph.send_and_keep(graph.attach(state)))
     return state
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.plans.lineage import materialize
+from linkloom.plans.tuning import shuffle_partitions
 
 
 def ordered_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -19,7 +20,13 @@ def ordered_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
     Range boundaries come from a sample, so the result is materialized to keep them fixed.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id())
+    return materialize(ranged)
+
+
+def one_task_per_block(blocks: DataFrame) -> DataFrame:
+    """Prepare a window over blocks. Hashing would give some tasks three of them and others none."""
+    return blocks.repartitionById(shuffle_partitions(blocks.sparkSession), "block")
 
 
 def running_totals(
@@ -40,19 +47,21 @@ def running_totals(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     carried = {f"_{name}": F.sum(name).over(earlier_blocks) for name in amounts}
+    # Unlike separate columns, structs are equal when they hold the same nulls.
+    section = F.struct("block", *within)
     # Only a block's first group can have begun earlier, so this has at most one row per block.
     offsets = (
         blocks.groupBy("block", *within)
         .agg(*[F.sum(name).alias(name) for name in amounts])
         .withColumns(carried)
-        .drop(*amounts)
         .dropna(how="all", subset=list(carried))
+        .select(section.alias("_section"), *carried)
     )
     totals = {
         name: F.coalesce(f"_{name}", F.lit(0)) + F.sum(name).over(so_far) for name in amounts
     }
-    continued = blocks.join(F.broadcast(offsets), ["block", *within], "left")
-    return continued.withColumns(totals).drop("block", *carried)
+    continued = blocks.join(F.broadcast(offsets), section == F.col("_section"), "left")
+    return one_task_per_block(continued).withColumns(totals).drop("block", "_section", *carried)
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from linkloom.plans.lineage import measure
-from linkloom.plans.tuning import broadcast_limit, integer_setting
+from linkloom.plans.tuning import broadcast_limit, integer_setting, shuffle_partitions
 
 SLICE_ROWS_SETTING = "spark.linkloom.sliceRows"
 SLICE_ROWS = 200_000
@@ -74,8 +74,9 @@ def lookup(
     key_types = dict(facts.dtypes)
     key_hash = F.xxhash64(*[F.col(name).try_cast(key_types[name]) for name in keys])
     hot = _hot_keys(facts, key_hash)
+    # The hint keeps Spark from broadcasting on an estimate that the measurement has disproved.
     if hot is None:
-        return facts.join(details.rows, keys, how)
+        return facts.join(details.rows.hint("merge"), keys, how)
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         marked = rows.join(F.broadcast(hot), key_hash == F.col("_key_hash"), "left")
@@ -84,7 +85,7 @@ def lookup(
     # The partition id spreads identical rows too. It is the same when a task is retried.
     scatter = F.hash(*facts.columns, F.spark_partition_id())
     sliced_facts = salted(facts, F.coalesce(F.pmod(scatter, "_slices"), F.lit(0)))
-    repeated_details = salted(details.rows, each_below(F.col("_slices")))
+    repeated_details = salted(details.rows, each_below(F.col("_slices"))).hint("merge")
     return sliced_facts.join(repeated_details, [*keys, "_slice"], how).drop("_slice")
 
 
@@ -132,7 +133,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         left = _into_tiles(left, grids, key, "_row", "_column")
         right = _into_tiles(right, grids, key, "_column", "_row")
     # An explicit count keeps Spark from merging partitions whose input, unlike their output, is small.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(left.sparkSession)
     left, right = left.repartition(partitions, *keys), right.repartition(partitions, *keys)
     return left.join(right.hint("merge"), keys).drop("_row", "_column")
 
@@ -153,7 +154,7 @@ def repeat_rows(rows: DataFrame, times: Column, index: str) -> DataFrame:
     size = _slice_rows(rows)
     few = rows.where(times.between(1, size)).withColumn("_slice", F.lit(0))
     many = rows.where(times > size).withColumn("_slice", each_below(F.ceil(times / size)))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     first = F.col("_slice").cast("long") * size
     return (
         few.union(many.repartition(partitions, *many.columns))

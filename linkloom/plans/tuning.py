@@ -11,6 +11,17 @@ from pyspark.sql import SparkSession
 PARTITIONS_SETTING = "spark.linkloom.partitions"
 FEWEST_ROWS_PER_TASK = 25_000
 MOST_ROWS_PER_TASK = 8_000_000
+MOST_PARTITIONS = 200_000
+
+# For passes that aggregate by page, where every task sees very many different keys.
+BULK_SETTINGS = {
+    # Equal stages then share one generated class, which is compiled and warmed up only once.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # The small first-level map would overflow at once, and only add a probe for each row.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Links compress so well that a file of a few megabytes is worth splitting among tasks.
+    "spark.sql.files.openCostInBytes": 256 * 1024,
+}
 
 
 @contextmanager
@@ -38,6 +49,11 @@ def integer_setting(spark: SparkSession, name: str, default: int) -> int:
     return int(spark.conf.get(name, None) or default)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session allows in a broadcast join; negative if it allows none."""
     text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower().removesuffix("b")
@@ -49,7 +65,7 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     """Enough partitions to use every core and bound each task, but none that are nearly empty."""
     busy_cores = min(spark.sparkContext.defaultParallelism, rows // FEWEST_ROWS_PER_TASK)
     fitting = max(2, busy_cores, math.ceil(rows / MOST_ROWS_PER_TASK))
-    return integer_setting(spark, PARTITIONS_SETTING, fitting)
+    return integer_setting(spark, PARTITIONS_SETTING, min(fitting, MOST_PARTITIONS))
 
 
 def fixed_partitioning(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
@@ -61,12 +77,11 @@ def fixed_partitioning(spark: SparkSession, partitions: int) -> AbstractContextM
     return session_settings(
         spark,
         {
+            **BULK_SETTINGS,
             "spark.sql.shuffle.partitions": partitions,
             "spark.sql.adaptive.enabled": "false",
-            # All steps then share one generated class, which is compiled and warmed up once.
-            "spark.sql.codegen.useIdInClassName": "false",
-            # The small first-level map only adds a probe when a task sees this many keys.
-            "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+            # Rows partitioned by page need no shuffle to be joined on the page and something else.
+            "spark.sql.requireAllClusterKeysForCoPartition": "false",
             # There are no filters to infer across steps, and looking for them slows planning.
             "spark.sql.constraintPropagation.enabled": "false",
         },

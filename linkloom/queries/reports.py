@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.jobs.ranking import export_ranking
+from linkloom.jobs.reporting import write_ranking
 from linkloom.operators import rank_flows, rank_reports
 from linkloom.operators.graph import Graph
 from linkloom.operators.pagerank import rank_graph
@@ -43,7 +43,7 @@ def avg_rank_by_inlinks(spark: SparkSession, folder: str) -> DataFrame:
 def full_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Export every page in rank order, with its place and the running share of all rank."""
     exported = Workspace(spark, "ranking").table("ranking")
-    export_ranking(_ranks(spark, folder), exported)
+    write_ranking(_ranks(spark, folder), exported)
     return exported.read(RANKING)
 
 

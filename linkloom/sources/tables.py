@@ -38,6 +38,10 @@ class Table(ABC):
     def replace(self, rows: DataFrame, batch_size: int | None = None) -> None:
         """Make these rows the table's only ones. Each task writes `batch_size` rows at a time."""
 
+    def check_columns(self, schema: StructType) -> None:
+        """Fail if the table lacks one of these columns."""
+        self.read(schema)
+
     def count(self, schema: StructType) -> int:
         return self.read(schema).count()
 
@@ -71,6 +75,13 @@ class ParquetTable(Table):
     def replace(self, rows: DataFrame, batch_size: int | None = None) -> None:
         rows.write.mode("overwrite").options(**parquet_batches(batch_size)).parquet(self.path)
 
+    def check_columns(self, schema: StructType) -> None:
+        # Reading would not fail: Parquet fills a column that it does not hold with nulls.
+        stored = {name.lower() for name in self.spark.read.parquet(self.path).columns}
+        missing = [name for name in schema.names if name not in stored]
+        if missing:
+            raise SettingsError(f"{self.location} lacks the columns {', '.join(missing)}")
+
     def partition(self, column: str, value: object) -> ParquetTable:
         """One partition, as a table that can be replaced, even by no rows, on its own."""
         return ParquetTable(self.spark, f"{self.path}/{column}={value}")

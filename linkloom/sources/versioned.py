@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from linkloom.errors import EmptyInputError, SettingsError
 from linkloom.sources.files import Folder
-from linkloom.sources.tables import Table, parquet_batches
+from linkloom.sources.tables import ParquetTable, Table, parquet_batches
 
 
 @dataclass(frozen=True)
@@ -48,11 +48,10 @@ class VersionedTable(Table):
 
     def read(self, schema: StructType, version: int | None = None) -> DataFrame:
         """One version of the table, by default the latest."""
-        if version is None:
-            version = max(self.versions(), default=None)
-        if version is None:
-            raise EmptyInputError(f"nothing has been committed to {self.location}")
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{self._commit(version)['data']}")
+        return self._files(version).read(schema)
+
+    def check_columns(self, schema: StructType) -> None:
+        self._files(None).check_columns(schema)
 
     def replace(self, rows: DataFrame, batch_size: int | None = None) -> None:
         self.commit(rows, max(self.versions(), default=-1) + 1, batch_size=batch_size)
@@ -73,5 +72,12 @@ class VersionedTable(Table):
     def _commits(self) -> Folder:
         return Folder(self.spark, f"{self.path}/commits")
 
+    def _files(self, version: int | None) -> ParquetTable:
+        if version is None:
+            version = max(self.versions(), default=None)
+        if version is None:
+            raise EmptyInputError(f"nothing has been committed to {self.location}")
+        return ParquetTable(self.spark, f"{self.path}/{self._commit(version)['data']}")
+
     def _commit(self, version: int) -> dict[str, Any]:
         return json.loads(self._commits.read_text(f"{version}.json"))

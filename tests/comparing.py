@@ -1,14 +1,17 @@
-"""Comparing a query's result with what its SQL statement gives in DuckDB."""
+"""Looking at results and plans, and comparing results with what SQL gives in DuckDB."""
 
 from __future__ import annotations
 
 import importlib
 import importlib.util
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from linkloom.queries import all_queries
 
@@ -56,3 +59,15 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         np.testing.assert_allclose(
             actual[name].to_numpy(), expected[name].to_numpy(), rtol=1e-9, atol=1e-14, err_msg=name
         )
+
+
+def rows_of(frame: DataFrame) -> list[tuple]:
+    """All rows as sorted tuples, nulls first."""
+    return sorted(tuples(frame.toArrow()), key=lambda row: [(v is not None, v) for v in row])
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
