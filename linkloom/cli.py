@@ -56,6 +56,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "store-links": maintenance.store_links,
     "merge-changes": maintenance.merge_changes,
     "merge-recrawl": maintenance.merge_recrawl,
+    "rank-stored": maintenance.rank_stored_links,
     "refresh-ranks": maintenance.refresh_ranks,
     "update-ranks": maintenance.update_ranks,
     "link-history": maintenance.store_link_history,

@@ -17,7 +17,7 @@ from linkloom.operators.cleaning import (
     with_indexes,
 )
 from linkloom.operators.links import counted_links, is_self_link
-from linkloom.plans.lineage import materialize
+from linkloom.plans.lineage import store
 from linkloom.sources import schemas
 from linkloom.sources.tables import Table, check_tables, publish, verify_count
 
@@ -36,7 +36,7 @@ def load_lines(source: Table, destination: Table, quarantine: Table) -> DataFram
     The source is a table of lines or a `TextFolder`.
     """
     check_tables(source=source, destination=destination, quarantine=quarantine)
-    parsed = materialize(parse_lines(source.read(schemas.LINES)))
+    parsed = store(parse_lines(source.read(schemas.LINES)))
     status = F.col("status")
     publish(parsed.where(~status.isin(LOADED, SKIPPED)), quarantine, schemas.REJECTED_LINES)
     publish(parsed.where(status == LOADED), destination, schemas.LINKS)

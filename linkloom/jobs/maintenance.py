@@ -16,9 +16,10 @@ from linkloom.jobs.loading import SplitReport
 from linkloom.operators.changes import apply_changes, invalid_changes, validity_periods
 from linkloom.operators.fetches import apply_recrawl
 from linkloom.operators.graph import Graph
-from linkloom.operators.links import counted_links
-from linkloom.operators.pagerank import rank_graph
+from linkloom.operators.links import complete_links, counted_links
+from linkloom.operators.pagerank import check_parameters, rank_graph
 from linkloom.operators.rank_variants import WARM_ITERATIONS, continue_ranks, ranks_as_of
+from linkloom.plans.lineage import store
 from linkloom.sources import schemas
 from linkloom.sources.tables import ParquetTable, Table, check_tables, publish
 from linkloom.sources.versioned import VersionedTable
@@ -50,29 +51,41 @@ def merge_recrawl(stored: VersionedTable, fetches: Table, catalog: Table) -> int
     return publish(merged, stored, schemas.COUNTED_LINKS)
 
 
-def refresh_ranks(stored: VersionedTable, published: VersionedTable) -> DataFrame:
-    """Rank the stored links afresh and publish. Returns each page's `old_rank` and `new_rank`."""
+def rank_stored_links(stored: VersionedTable, published: Table) -> int:
+    """Rank the stored links as they are after all merges so far, and publish."""
     check_tables(stored=stored, published=published)
-    old = published.read(schemas.RANKS).withColumnRenamed("rank", "old_rank")
     graph = Graph.of_counted(stored.read(schemas.COUNTED_LINKS))
-    publish(rank_graph(graph), published, schemas.RANKS)
+    return publish(rank_graph(graph), published, schemas.RANKS)
+
+
+def refresh_ranks(source: Table, changes: Table, published: VersionedTable) -> DataFrame:
+    """Rank the changed links afresh and publish. Returns each page's `old_rank` and `new_rank`."""
+    check_tables(source=source, changes=changes, published=published)
+    old = published.read(schemas.RANKS).withColumnRenamed("rank", "old_rank")
+    publish(rank_graph(_changed_graph(source, changes)), published, schemas.RANKS)
     new = published.read(schemas.RANKS).withColumnRenamed("rank", "new_rank")
     return old.join(new, "page_id", "full")
 
 
 def update_ranks(
-    stored: VersionedTable, published: VersionedTable, iterations: int = WARM_ITERATIONS
+    source: Table, changes: Table, published: VersionedTable, iterations: int = WARM_ITERATIONS
 ) -> int:
-    """Go on from the published ranks for a few steps over the stored links, and publish again.
+    """Go on from the published ranks for a few steps over the changed links, and publish again.
 
     Kept pages are updated, new pages are inserted and marked `is_new`, and vanished pages go.
     """
-    check_tables(stored=stored, published=published)
-    graph = Graph.of_counted(stored.read(schemas.COUNTED_LINKS))
-    ranks = continue_ranks(graph, published.read(schemas.RANKS), iterations)
+    check_parameters(iterations)
+    check_tables(source=source, changes=changes, published=published)
+    previous = published.read(schemas.RANKS)
+    ranks = continue_ranks(_changed_graph(source, changes), previous, iterations)
     return publish(ranks, published, schemas.CONTINUED_RANKS)
 
 
+def _changed_graph(source: Table, changes: Table) -> Graph:
+    links = complete_links(source.read(schemas.LINKS))
+    return Graph.build(store(apply_changes(links, changes.read(schemas.CHANGES))))
+
+
 def store_link_history(source: Table, changes: Table, destination: Table) -> int:
     """Write when each link existed. `links_as_of` reads the graph of any moment from the result."""
     check_tables(source=source, changes=changes, destination=destination)

@@ -19,7 +19,7 @@ from linkloom.operators.links import (
     link_ends,
     page_sites,
 )
-from linkloom.plans.lineage import materialize
+from linkloom.plans.lineage import materialize, store
 from linkloom.plans.skew import lookup
 
 
@@ -53,7 +53,7 @@ def _features() -> dict[str, Column]:
 
 def _neighbour_tallies(links: DataFrame, known: DataFrame) -> DataFrame:
     """For each page, its distinct targets and sources, and how many were judged either way."""
-    ends = link_ends(describe_ends(materialize(complete_links(links).distinct()), known, "left"))
+    ends = link_ends(describe_ends(store(complete_links(links).distinct()), known, "left"))
     sides = {
         "targets": (F.col("is_source"), F.col("to_is_spam")),
         "sources": (~F.col("is_source"), F.col("from_is_spam")),

@@ -13,13 +13,15 @@ from linkloom.functions.sketches import BitSketch
 from linkloom.operators.graph import Graph
 from linkloom.operators.links import linked_pages, simple_links
 from linkloom.operators.traversal import STRIDE, own, run_until_quiet, two_way_graph
-from linkloom.plans.lineage import materialize, measure
-from linkloom.plans.ordering import first_rows
+from linkloom.plans.lineage import materialize, measure, store
+from linkloom.plans.skew import top_per_group
 
 SEARCHES = 32
-# Searches are numbered, and a page notes those that have visited it in the bits of one BIGINT.
+# A page notes the searches that have visited it in the bits of one BIGINT.
 MOST_SEARCHES = 64
 VISIT = ["page_id", "search"]
+# The paths that go on from a page end after one more link, after two, or after more.
+ONWARD = ["one_more", "two_more", "farther"]
 
 
 def harmonic_estimates(links: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -70,42 +72,66 @@ def betweenness_estimates(
     """For each page, about how many shortest paths between other pages run through it.
 
     Pairs with several shortest paths count each by its share. The exact value takes a breadth-first
-    search from every page; this runs a random few, side by side, and scales up. A path credits a
-    page in proportion to its distance from the origin of the search, and searches run in both
-    directions, so the estimate is unbiased without favouring the neighbours of the origins
-    (Geisberger, Sanders and Schultes, 2008). Averaging over several seeds refines it further.
+    search from every page; this runs a random few side by side, half along the links and half
+    against them, and scales up.
+
+    A search passes its origin's neighbours on nearly all of its paths, so scaling it up would make
+    bridges of them. Two things prevent that. A path credits a page only in the search from its
+    farther end (compare Geisberger, Sanders and Schultes, 2008). And a page's largest credit is
+    scaled up only as far as a second search confirms it, so minor pages come out somewhat low.
     """
-    if not 1 <= searches <= MOST_SEARCHES:
-        raise SettingsError(f"the number of searches must lie from 1 to {MOST_SEARCHES}")
-    graph = two_way_graph(materialize(simple_links(links)))
-    possible = graph.pages.withColumn("forward", F.explode(F.lit([True, False])))
-    possible = possible.where(F.expr("if(forward, out_along, out_against) > 0"))
-    scale = max(1.0, possible.count() / searches)
-    origins = first_rows(possible, [scramble(seed, "page_id", "forward"), "page_id"], searches)
-    # The sign of a search's number tells whether it follows the links or goes against them.
-    origins = origins.selectExpr("page_id", "if(forward, place, -place) AS search", "1D AS paths")
+    if searches % 2 or not 2 <= searches <= MOST_SEARCHES:
+        raise SettingsError(f"the number of searches must be even, from 2 to {MOST_SEARCHES}")
+    graph = two_way_graph(store(simple_links(links)))
+    origins, scale = _origins(graph, searches // 2, seed)
     with graph.stepping():
         credits = _path_credits(graph, _search_levels(graph, origins))
-    estimate = F.coalesce("credit", F.lit(0.0)) * scale
-    pages = linked_pages(links).join(credits, "page_id", "left")
+    guesses = F.sort_array(F.collect_list(F.col("credit") * (scale - 1)), asc=False)
+    estimates = (
+        credits.where("credit > 0")
+        .groupBy("page_id")
+        .agg(F.sum(F.col("credit") * scale).alias("scaled"), guesses.alias("guesses"))
+    )
+    unconfirmed = F.get("guesses", 0) - F.coalesce(F.get("guesses", 1), F.lit(0.0))
+    estimate = F.coalesce(F.col("scaled") - unconfirmed, F.lit(0.0))
+    pages = linked_pages(links).join(estimates, "page_id", "left")
     return pages.select("page_id", estimate.alias("approx_betweenness"))
 
 
+def _origins(graph: Graph, count: int, seed: int) -> tuple[DataFrame, Column]:
+    """The first visits of `count` searches each way, and how many searches one stands for.
+
+    A search with a positive number follows the links, and one with a negative number goes against
+    them.
+    """
+    possible, total = measure(
+        graph.pages.withColumn("way", F.explode(F.lit([1, -1])))
+        .where("if(way > 0, out_along, out_against) > 0")
+        .select("page_id", "way"),
+        along=F.count_if(F.col("way") > 0),
+        against=F.count_if(F.col("way") < 0),
+    )
+    chosen = top_per_group(possible, "way", [scramble(seed, "page_id", "way"), "page_id"], count)
+    scale = F.when(F.col("search") > 0, total["along"]).otherwise(total["against"]) / count
+    origins = chosen.selectExpr("page_id", "way * place AS search", "1D AS paths")
+    return origins, F.greatest(scale, F.lit(1.0))
+
+
 def _search_levels(graph: Graph, origins: DataFrame) -> list[DataFrame]:
     """The visits at each distance from 0 up, with the number of shortest `paths` to each."""
+    bit = "shiftleft(1L, 2 * abs(search) - if(search > 0, 1, 2))"
+    marks = ["page_id", f"{bit} AS seen"]
     levels = [materialize(origins.repartition("page_id"))]
-    marks = ["page_id", "shiftleft(1L, abs(search) - 1) AS seen"]
     seen, unmerged = levels[0].selectExpr(marks), 0
     while True:
-        arrivals = _passed_on(graph, levels[-1], "if(search > 0, along, against) > 0", "paths")
+        arrivals = _passed_on(graph, levels[-1], "if(search > 0, along, against) > 0")
         merged = seen.groupBy("page_id").agg(F.bit_or("seen").alias("seen"))
         if unmerged > graph.num_pages or len(levels) % STRIDE == 0:
             seen = merged = materialize(merged)
             unmerged = 0
-        first_arrivals = arrivals.join(merged.hint("shuffle_hash"), "page_id", "left").where(
-            "seen IS NULL OR bit_get(seen, abs(search) - 1) = 0"
-        )
-        level, size = measure(first_arrivals.drop("seen"), visits=F.count("*"))
+        marked = arrivals.join(merged.hint("shuffle_hash"), "page_id", "left")
+        first_arrivals = marked.where(f"seen IS NULL OR seen & {bit} = 0").drop("seen")
+        level, size = measure(first_arrivals, visits=F.count("*"))
         if not size["visits"]:
             return levels
         levels.append(level)
@@ -113,23 +139,28 @@ def _search_levels(graph: Graph, origins: DataFrame) -> list[DataFrame]:
 
 
 def _path_credits(graph: Graph, levels: list[DataFrame]) -> DataFrame:
-    """Walk the levels from the deepest up, crediting each page for the paths that go on from it.
+    """Walk the levels from the deepest up, crediting each visit for the paths that go on from it.
 
-    `owed` sums, over those continuations, 1 / (paths * distance) at the page where each ends.
+    The `ONWARD` columns sum, over those continuations, 1 / paths at the page where each ends.
     """
-    credits = [levels[0].selectExpr("page_id", "0D AS credit")]
-    level = levels[-1].selectExpr("*", "0D AS owed")
+    credits = [levels[0].selectExpr(*VISIT, "0D AS credit")]
+    level = levels[-1].withColumns(dict.fromkeys(ONWARD, F.lit(0.0)))
     for distance in range(len(levels) - 2, 0, -1):
-        debts = level.selectExpr(*VISIT, f"owed + 1 / (paths * {distance + 1}) AS owed")
-        returns = _passed_on(graph, debts, "if(search > 0, against, along) > 0", "owed")
-        returns = returns.repartition("page_id").hint("shuffle_hash")
-        level = materialize(levels[distance].join(returns, VISIT, "left").fillna(0.0, ["owed"]))
-        credits.append(level.selectExpr("page_id", f"paths * {distance} * owed AS credit"))
-    credited = reduce(DataFrame.union, credits).groupBy("page_id")
-    return materialize(credited.agg(F.sum("credit").alias("credit")))
-
-
-def _passed_on(graph: Graph, visits: DataFrame, follows: str, value: str) -> DataFrame:
-    """Send a value of each visit over the links that its search follows, and sum it up there."""
+        lengthened = level.selectExpr(
+            *VISIT, "1 / paths AS one_more", "one_more AS two_more", "two_more + farther AS farther"
+        )
+        onward = _passed_on(graph, lengthened, "if(search > 0, against, along) > 0")
+        onward = onward.repartition("page_id").hint("shuffle_hash")
+        level = materialize(levels[distance].join(onward, VISIT, "left").fillna(0.0, ONWARD))
+        # Where both ends of a path are about as far away, each of their searches takes half.
+        *nearer, as_far = ONWARD[:distance]
+        counted = " + ".join([*nearer, f"{as_far} / 2"])
+        credits.append(level.selectExpr(*VISIT, f"paths * ({counted}) AS credit"))
+    return reduce(DataFrame.union, credits)
+
+
+def _passed_on(graph: Graph, visits: DataFrame, follows: str) -> DataFrame:
+    """Send the values of each visit over the links that its search follows, and sum them there."""
+    sums = [F.sum(name) for name in visits.columns if name not in VISIT]
     sent = graph.send(graph.attach(visits)).where(follows)
-    return sent.groupBy("to_page", "search").agg(F.sum(value)).toDF(*VISIT, value)
+    return sent.groupBy("to_page", "search").agg(*sums).toDF(*visits.columns)

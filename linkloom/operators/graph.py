@@ -24,12 +24,10 @@ from linkloom.plans.lineage import materialize, measure
 from linkloom.plans.ordering import running_totals
 from linkloom.plans.skew import Details, each_below, lookup, repeat_rows
 from linkloom.plans.tuning import (
-    BULK_SETTINGS,
     FEWEST_ROWS_PER_TASK,
     fixed_partitioning,
     integer_setting,
     partitions_for,
-    session_settings,
 )
 
 LIST_LENGTH_SETTING = "spark.linkloom.listLength"
@@ -60,17 +58,16 @@ class Graph:
         """Arrange the rows that have both ends. Repeats and self-links each count.
 
         `weights` names numeric columns to keep for each link. Without any, pages get the totals
-        `out_links` and `in_links`. The rows are read twice, so materialize costly ones first.
+        `out_links` and `in_links`. The rows are read twice, so store costly ones first.
         """
         spark = rows.sparkSession
         links = rows.select(*[F.col(end).cast("long") for end in ENDS], *weights).dropna(subset=ENDS)
-        with session_settings(spark, BULK_SETTINGS):
-            pages, size = measure(
-                _page_totals(links, weights),
-                pages=F.count("*"),
-                links=F.sum("_out_rows"),
-                widest=F.max("_out_rows"),
-            )
+        pages, size = measure(
+            _page_totals(links, weights),
+            pages=F.count("*"),
+            links=F.sum("_out_rows"),
+            widest=F.max("_out_rows"),
+        )
         num_links = size["links"] or 0
         partitions, list_length = partitions_for(spark, num_links), _list_length(spark, num_links)
         # Parts fall on partitions at random, so several short ones balance better than one long one.
@@ -205,7 +202,9 @@ def _to_every_part(values: DataFrame, hubs: Details | None) -> DataFrame:
     if hubs is None:
         return values
     with_parts = values.join(hubs.rows.hint("shuffle_hash"), "page_id", "left")
-    return with_parts.withColumn("part", each_below(F.col("parts"))).drop("parts")
+    repeated = with_parts.withColumn("part", each_below(F.col("parts"))).drop("parts")
+    # Left partitioned by page alone, these rows would draw all parts of a hub into one task.
+    return repeated.repartition(*_node_keys(hubs))
 
 
 def _page_totals(links: DataFrame, weights: Sequence[str]) -> DataFrame:

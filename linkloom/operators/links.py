@@ -89,12 +89,17 @@ def inlink_counts(rows: DataFrame) -> DataFrame:
     return targets.agg(F.count("*").alias("in_links"))
 
 
+def as_end(pages: DataFrame, side: str) -> DataFrame:
+    """A per-page table named for the 'from' or 'to' end of links: `to_page`, `to_site` and so on."""
+    return pages.toDF(*[f"{side}_{name.replace('page_id', 'page')}" for name in pages.columns])
+
+
 def describe_ends(links: DataFrame, pages: DataFrame, how: str = "inner") -> DataFrame:
     """Add the columns of a per-page table for both ends, as `from_<column>` and `to_<column>`."""
     details = Details.of(pages)
     for side in ("from", "to"):
-        names = {name: f"{side}_{name}" for name in pages.columns} | {"page_id": f"{side}_page"}
-        links = lookup(links, details.renamed(names), f"{side}_page", how)
+        end = Details(as_end(details.rows, side), details.num_bytes)
+        links = lookup(links, end, f"{side}_page", how)
     return links
 
 

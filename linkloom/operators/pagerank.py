@@ -192,7 +192,5 @@ def link_contributions(graph: Graph, ranks: DataFrame) -> DataFrame:
     Rows keep the columns of their source. The repeats of a pair come as one row or as several;
     `links` tells how many a row stands for.
     """
-    with graph.stepping():
-        nodes = materialize(graph.attach(ranks))
-    sent = graph.send(nodes).withColumn("contribution", Surfer().contribution)
+    sent = graph.send(graph.attach(ranks)).withColumn("contribution", Surfer().contribution)
     return sent.withColumnRenamed("page_id", "from_page").drop("targets")

@@ -11,7 +11,7 @@ from linkloom.operators.fetches import OK, dead_pages, latest_fetches, resolve_h
 from linkloom.operators.graph import Graph
 from linkloom.operators.links import page_sites
 from linkloom.operators.pagerank import link_contributions
-from linkloom.plans.lineage import materialize
+from linkloom.plans.lineage import store
 from linkloom.plans.skew import lookup, top_per_group
 
 
@@ -69,8 +69,8 @@ def anchor_scores(ranks: DataFrame, fetches: DataFrame, catalog: DataFrame) -> D
         .select("page_id", "href", normal_anchor(F.col("anchor")).alias("anchor"))
         .where(F.col("anchor") != "")
     )
-    named = resolve_hrefs(materialize(entries), catalog, "inner")
-    uses = materialize(named.select("page_id", "to_page", "anchor").distinct())
+    named = resolve_hrefs(store(entries), catalog, "inner")
+    uses = store(named.select("page_id", "to_page", "anchor").distinct())
     return (
         lookup(uses, ranks.select("page_id", "rank"), "page_id", "left")
         .groupBy(F.col("to_page").alias("page_id"), "anchor")

@@ -33,7 +33,7 @@ from linkloom.operators.pagerank import (
     rank_graph,
     take_steps,
 )
-from linkloom.plans.lineage import materialize, measure
+from linkloom.plans.lineage import materialize, measure, store
 from linkloom.plans.ordering import running_totals
 from linkloom.plans.skew import lookup, top_per_group
 
@@ -42,21 +42,21 @@ WARM_ITERATIONS = 3
 
 
 def rank_settings(links: DataFrame, settings: Sequence[tuple[int, float]]) -> DataFrame:
-    """The ranks under each `(num_iterations, damping)`, from one arrangement of the links."""
+    """The ranks under each `(num_iterations, damping)`. Shorter runs ride along with longer ones."""
     if not settings:
         raise SettingsError("no settings to rank with")
     for iterations, damping in settings:
         check_parameters(iterations, damping)
     graph = Graph.build(links)
-    runs = [
-        rank_graph(graph, Surfer(damping=damping), iterations=iterations).select(
-            F.lit(iterations).alias("num_iterations"),
-            F.lit(float(damping)).alias("damping"),
-            "page_id",
-            "rank",
-        )
-        for iterations, damping in settings
-    ]
+    settings = sorted(settings)
+    surfers = [Surfer(f"rank_{number}", damping) for number, (_, damping) in enumerate(settings)]
+    runs, ranks, done = [], None, 0
+    with graph.stepping():
+        for number, (iterations, damping) in enumerate(settings):
+            ranks = materialize(take_steps(graph, surfers[number:], iterations - done, ranks))
+            done = iterations
+            run = ranks.select(F.lit(done), F.lit(float(damping)), "page_id", surfers[number].name)
+            runs.append(run.toDF("num_iterations", "damping", "page_id", "rank"))
     return reduce(DataFrame.union, runs)
 
 
@@ -114,7 +114,7 @@ def rank_discounting_own_site(
         raise SettingsError(f"a link weight cannot be negative: {own_site_weight}")
     sited = describe_ends(complete_links(links), page_sites(catalog), "left")
     weight = F.when(F.col("from_site") == F.col("to_site"), own_site_weight).otherwise(1.0)
-    graph = Graph.build(materialize(sited.select(*ENDS, weight.alias("weight"))), ["weight"])
+    graph = Graph.build(store(sited.select(*ENDS, weight.alias("weight"))), ["weight"])
     return rank_graph(graph, Surfer(weight="weight")).select("page_id", "rank")
 
 
@@ -126,7 +126,7 @@ def rank_sites(links: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy(F.col("from_site").alias("from_page"), F.col("to_site").alias("to_page"))
         .agg(F.count("*").alias("links"))
     )
-    ranks = rank_graph(Graph.build(materialize(between), ["links"]))
+    ranks = rank_graph(Graph.build(store(between), ["links"]))
     return ranks.select(F.col("page_id").alias("site_id"), "rank", "in_links", "out_links")
 
 
@@ -222,7 +222,7 @@ def ranks_as_of(links: DataFrame, changes: DataFrame, dates: Sequence[date]) ->
     pairs = counted_links(links).join(decisions, ENDS, "full")
     pairs = pairs.select(*ENDS, *[F.coalesce(name, "copies", F.lit(0)).alias(name) for name in days])
 
-    graph = Graph.build(materialize(pairs), list(days))
+    graph = Graph.build(store(pairs), list(days))
     ranks = rank_graph(graph, *[Surfer(f"rank_{name}", weight=name) for name in days])
     per_day = [
         {
@@ -243,7 +243,7 @@ def hub_and_authority_scores(links: DataFrame, iterations: int = ITERATIONS) ->
     """
     if iterations < 1:
         raise SettingsError(f"iterations must be at least 1, not {iterations!r}")
-    links = materialize(simple_links(links))
+    links = store(simple_links(links))
     forward, backward = Graph.build(links), Graph.build(reverse(links))
     summed = [F.sum("score").alias("score")]
     scores = [forward.pages.select("page_id", F.lit(1.0).alias("score"))]

@@ -20,7 +20,7 @@ from linkloom.operators.links import (
     simple_links,
     undirected_links,
 )
-from linkloom.plans.lineage import materialize, measure
+from linkloom.plans.lineage import materialize, measure, store
 from linkloom.plans.ordering import running_totals
 from linkloom.plans.skew import Details, lookup, tiled_join, top_per_group
 
@@ -49,7 +49,7 @@ def triangle_counts(links: DataFrame) -> DataFrame:
     sqrt(2m) others, and the biggest hubs point at almost none. Each triangle is found once, by
     intersecting the lists at the two ends of its first edge.
     """
-    edges = materialize(undirected_links(links))
+    edges = store(undirected_links(links))
     pages = materialize(link_ends(edges).groupBy("page_id").agg(F.count("*").alias("neighbours")))
     rises = F.col("from_neighbours") <= F.col("to_neighbours")
     lower = F.when(rises, F.col("from_page")).otherwise(F.col("to_page"))
@@ -89,9 +89,9 @@ def cocitations(links: DataFrame, least_sources: int = 5) -> DataFrame:
     """
     if least_sources < 1:
         raise SettingsError(f"a pair needs at least one common source, not {least_sources}")
-    links = materialize(simple_links(links))
+    links = store(simple_links(links))
     cited = describe_ends(links, link_counts(links)).where(F.col("to_in_links") >= least_sources)
-    cited = materialize(
+    cited = store(
         cited.select(*ENDS, F.col("from_out_links").alias("width"), F.col("to_in_links").alias("sources"))
     )
     widest = top_per_group(cited, "to_page", [F.desc("width"), F.desc("from_page")], least_sources)
@@ -117,15 +117,16 @@ def cocitations(links: DataFrame, least_sources: int = 5) -> DataFrame:
 
 def _proposed_pairs(cited: DataFrame, pages: Details, least_sources: int) -> DataFrame:
     """The pairs that could qualify, with the number of sources that `proposed` them."""
-    proposing = materialize(
+    proposing = store(
         lookup(cited.select(*ENDS), pages, "to_page")
         .where(~F.array_contains("aside", F.col("from_page")))
         .select(*ENDS, F.size("aside").alias("unseen"))
     )
     left = proposing.toDF("from_page", "page_a", "unseen_a")
     right = proposing.toDF("from_page", "page_b", "unseen_b")
-    # Both pages order their sources alike, so one of them holds all the shared ones set aside.
-    unseen = F.max(F.greatest("unseen_a", "unseen_b"))
+    # Both pages order their sources alike, so one of them holds all the shared ones set aside. If
+    # one set aside fewer it is that one, because it has no wide source left.
+    unseen = F.max(F.least("unseen_a", "unseen_b"))
     return materialize(
         tiled_join(left, right, "from_page")
         .where(F.col("page_a") < F.col("page_b"))
@@ -163,7 +164,7 @@ def mirror_groups(links: DataFrame) -> DataFrame:
     groups are then proved: sets of one size are equal if their union has that size too. Should two
     different sets ever share a fingerprint, the grouping is redone with another hash.
     """
-    links = materialize(simple_links(links))
+    links = store(simple_links(links))
     for seed in count():
         members = _same_fingerprint(links, seed)
         unions = (
@@ -206,7 +207,7 @@ def near_mirrors(
     threshold = Fraction(least_similarity).limit_denominator(1000)
     if not 0 < threshold <= 1:
         raise SettingsError(f"similarity must be above 0 and at most 1, not {least_similarity}")
-    links = materialize(simple_links(links))
+    links = store(simple_links(links))
     graph = Graph.build(links)
     candidates = _similar_candidates(links, graph, threshold, least_targets)
     with graph.stepping():

@@ -19,6 +19,8 @@ PROBES_PER_SLICE = 100
 SLICE_TO_TILE = 100
 # Bounds the broadcast list of hot keys. A key that misses the list holds under 0.001% of the rows.
 MOST_HOT_KEYS = 100_000
+# A hash join spares sorting the facts but cannot spill, so it gets only this much per task.
+MOST_HASHED_BYTES = 32 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -74,9 +76,11 @@ def lookup(
     key_types = dict(facts.dtypes)
     key_hash = F.xxhash64(*[F.col(name).try_cast(key_types[name]) for name in keys])
     hot = _hot_keys(facts, key_hash)
-    # The hint keeps Spark from broadcasting on an estimate that the measurement has disproved.
+    # Either hint also keeps Spark from broadcasting on an estimate that has just been disproved.
+    fits = details.num_bytes <= MOST_HASHED_BYTES * shuffle_partitions(facts.sparkSession)
+    strategy = "shuffle_hash" if fits else "merge"
     if hot is None:
-        return facts.join(details.rows.hint("merge"), keys, how)
+        return facts.join(details.rows.hint(strategy), keys, how)
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         marked = rows.join(F.broadcast(hot), key_hash == F.col("_key_hash"), "left")
@@ -85,7 +89,7 @@ def lookup(
     # The partition id spreads identical rows too. It is the same when a task is retried.
     scatter = F.hash(*facts.columns, F.spark_partition_id())
     sliced_facts = salted(facts, F.coalesce(F.pmod(scatter, "_slices"), F.lit(0)))
-    repeated_details = salted(details.rows, each_below(F.col("_slices"))).hint("merge")
+    repeated_details = salted(details.rows, each_below(F.col("_slices"))).hint(strategy)
     return sliced_facts.join(repeated_details, [*keys, "_slice"], how).drop("_slice")
 
 

@@ -13,16 +13,6 @@ FEWEST_ROWS_PER_TASK = 25_000
 MOST_ROWS_PER_TASK = 8_000_000
 MOST_PARTITIONS = 200_000
 
-# For passes that aggregate by page, where every task sees very many different keys.
-BULK_SETTINGS = {
-    # Equal stages then share one generated class, which is compiled and warmed up only once.
-    "spark.sql.codegen.useIdInClassName": "false",
-    # The small first-level map would overflow at once, and only add a probe for each row.
-    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
-    # Links compress so well that a file of a few megabytes is worth splitting among tasks.
-    "spark.sql.files.openCostInBytes": 256 * 1024,
-}
-
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
@@ -68,6 +58,21 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return integer_setting(spark, PARTITIONS_SETTING, min(fitting, MOST_PARTITIONS))
 
 
+def bulk_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for passes over links or pages, in which every task sees very many keys."""
+    return session_settings(
+        spark,
+        {
+            # Equal stages then share one generated class, which is compiled and warmed up once.
+            "spark.sql.codegen.useIdInClassName": "false",
+            # The small first-level map would overflow at once, and only add a probe for each row.
+            "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+            # Links compress so well that a file of a few megabytes is worth splitting among tasks.
+            "spark.sql.files.openCostInBytes": 256 * 1024,
+        },
+    )
+
+
 def fixed_partitioning(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
     """Settings for a loop whose steps all share one hash partitioning.
 
@@ -77,7 +82,6 @@ def fixed_partitioning(spark: SparkSession, partitions: int) -> AbstractContextM
     return session_settings(
         spark,
         {
-            **BULK_SETTINGS,
             "spark.sql.shuffle.partitions": partitions,
             "spark.sql.adaptive.enabled": "false",
             # Rows partitioned by page need no shuffle to be joined on the page and something else.

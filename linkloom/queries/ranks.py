@@ -10,7 +10,7 @@ from linkloom.operators.fetches import follow_redirects
 from linkloom.operators.graph import Graph
 from linkloom.operators.pagerank import pagerank, rank_until_settled, rank_with_mass_trace
 from linkloom.operators.random_walks import walk_ranks
-from linkloom.plans.lineage import materialize
+from linkloom.plans.lineage import store
 from linkloom.sources.crawl import Crawl
 from linkloom.sources.schemas import BIGINT, DOUBLE, INT, columns, small_table
 
@@ -75,7 +75,7 @@ def site_rank(spark: SparkSession, folder: str) -> DataFrame:
 def rank_after_redirects(spark: SparkSession, folder: str) -> DataFrame:
     """Ranks with redirects followed, so that links to a moved page count for its new address."""
     crawl = Crawl(spark, folder)
-    return pagerank(materialize(follow_redirects(crawl.links, crawl.fetches)))
+    return pagerank(store(follow_redirects(crawl.links, crawl.fetches)))
 
 
 def hubs_and_authorities(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,10 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def count(self, pattern: str) -> int:
+        """The number of entries whose names match a glob pattern."""
+        return len(self._files.globStatus(self._path_of(self._path, pattern)) or ())
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path_of(self._path, name))
         try:

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from linkloom.errors import SettingsError, VerificationError
 from linkloom.plans.lineage import observed
+from linkloom.plans.tuning import bulk_settings
 from linkloom.sources.files import Folder
 from linkloom.sources.ranges import KeyProfile, KeyRange, profile_key
 from linkloom.sources.schemas import conform
@@ -73,6 +74,10 @@ class ParquetTable(Table):
         return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
 
     def replace(self, rows: DataFrame, batch_size: int | None = None) -> None:
+        # Overwriting empties the folder, so a mistyped path must not get that far.
+        folder = Folder(self.spark, self.path)
+        if folder.count("[^_.]*") > folder.count("{[^_.]*.parquet,[^_.]*=*}"):
+            raise SettingsError(f"{self.location} holds more than a Parquet table")
         rows.write.mode("overwrite").options(**parquet_batches(batch_size)).parquet(self.path)
 
     def check_columns(self, schema: StructType) -> None:
@@ -139,7 +144,8 @@ def check_tables(**tables: Table | None) -> None:
 def publish(rows: DataFrame, table: Table, schema: StructType, batch_size: int | None = None) -> int:
     """Replace a table by rows of a fixed schema, count them back, and return their number."""
     rows, sent = observed(conform(rows, schema), rows=F.count("*"))
-    table.replace(rows, batch_size)
+    with bulk_settings(rows.sparkSession):
+        table.replace(rows, batch_size)
     stored = table.count(schema)
     verify_count(table.location, stored, sent.get["rows"])
     log.info("stored %d rows in %s", stored, table.location)

@@ -130,6 +130,9 @@ def test_dead_link_alerts_whichever_stream_runs_ahead(spark, crawl, feed, folder
     for changed, fetched in deliveries:
         job = DeadLinkAlerts(spark, folder)
         expired += catch_up(job, feed.deliver(changed), log.deliver(fetched))
+    # After a restart Spark moves the watermark only once it has heard from both streams again.
+    for _ in range(2):
+        expired += catch_up(job, feed.deliver(odd_changes()[-20:]), log.deliver(fetches[-1:]))
     assert_same_rows(job.result().toArrow(), run_sql(streams_sql.STREAM_DEAD_LINK_ALERTS, crawl))
     assert set(expired) == {"dedupe", "symmetricHashJoin"}
 
