@@ -48,6 +48,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "report-top": reporting.report_top_pages,
     "report-inlinks": reporting.report_inlinks,
     "report-average": reporting.report_average_ranks,
+    "report-sql": reporting.report_sql,
     "export-ranking": reporting.export_ranking,
     "load-lines": loading.load_lines,
     "clean": loading.store_clean_links,
@@ -57,6 +58,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "merge-changes": maintenance.merge_changes,
     "merge-recrawl": maintenance.merge_recrawl,
     "rank-stored": maintenance.rank_stored_links,
+    "check-ranks": maintenance.check_ranks,
     "refresh-ranks": maintenance.refresh_ranks,
     "update-ranks": maintenance.update_ranks,
     "link-history": maintenance.store_link_history,
@@ -93,7 +95,8 @@ OPENERS: dict[Any, Callable[[SparkSession, str], Table]] = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("linkloom", description="PageRank and link analytics on Spark.")
+    """One command per job. Its parameters are positional, or options if they have a default."""
+    parser = argparse.ArgumentParser("linkloom", description="Link-graph analytics on Spark.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     parser.add_argument("--rows", type=int, default=20, help="how many result rows to show")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -109,7 +112,8 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(parameter.name, **options)
             else:
                 flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, default=parameter.default, help="default: %(default)s", **options)
+                optional = {"default": parameter.default, "help": "default: %(default)s"}
+                command.add_argument(flag, **options, **optional)
     return parser
 
 

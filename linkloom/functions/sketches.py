@@ -40,7 +40,10 @@ class BitSketch:
         depth = -F.log2(1 - uniform(seed, member))
         bit = F.floor(depth * BITS_PER_HALVING).cast("int") % self._num_bits
         word, mask = F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-        return [F.when(word == n, mask).otherwise(0).alias(name) for n, name in enumerate(self._words)]
+        return [
+            F.when(word == number, mask).otherwise(0).alias(name)
+            for number, name in enumerate(self._words)
+        ]
 
     def union(self) -> list[Column]:
         """Aggregates that merge sketches."""

@@ -60,7 +60,7 @@ def store_as_int32(source: Table, destination: Table, quarantine: Table) -> Spli
     rows = source.read(schemas.LINKS)
     quarantined = publish(rows.where(~fits_int32()), quarantine, schemas.LINKS)
     stored = publish(rows.where(fits_int32()), destination, schemas.LINKS_INT32)
-    verify_count("exported and quarantined links", stored + quarantined, source.count(schemas.LINKS))
+    verify_count("stored and quarantined links", stored + quarantined, source.count(schemas.LINKS))
     return SplitReport(stored, quarantined)
 
 

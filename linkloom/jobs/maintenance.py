@@ -18,7 +18,7 @@ from linkloom.operators.fetches import apply_recrawl
 from linkloom.operators.graph import Graph
 from linkloom.operators.links import complete_links, counted_links
 from linkloom.operators.pagerank import check_parameters, rank_graph
-from linkloom.operators.rank_variants import WARM_ITERATIONS, continue_ranks, ranks_as_of
+from linkloom.operators.rank_updates import WARM_ITERATIONS, continue_ranks, ranks_as_of, staleness
 from linkloom.plans.lineage import store
 from linkloom.sources import schemas
 from linkloom.sources.tables import ParquetTable, Table, check_tables, publish
@@ -58,6 +58,11 @@ def rank_stored_links(stored: VersionedTable, published: Table) -> int:
     return publish(rank_graph(graph), published, schemas.RANKS)
 
 
+def check_ranks(source: Table, changes: Table, published: Table) -> DataFrame:
+    """Tell how stale the published ranks are after the changes, at the cost of a single step."""
+    return staleness(_changed_graph(source, changes), published.read(schemas.RANKS))
+
+
 def refresh_ranks(source: Table, changes: Table, published: VersionedTable) -> DataFrame:
     """Rank the changed links afresh and publish. Returns each page's `old_rank` and `new_rank`."""
     check_tables(source=source, changes=changes, published=published)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from linkloom.jobs.ranking import LINK_TABLE, RANK_TABLE
 from linkloom.operators import rank_reports
 from linkloom.operators.rank_reports import TOP_PAGES
 from linkloom.sources.schemas import LINKS, RANKING, RANKS
@@ -32,6 +33,14 @@ def report_average_ranks(ranks: Table, links: Table) -> DataFrame:
     return rank_reports.average_rank_by_inlinks(_with_inlinks(ranks, links))
 
 
+def report_sql(ranks: Table, links: Table, statement: str) -> DataFrame:
+    """Run your own Spark SQL over the views `pagerank_results` and `page_links`."""
+    published = ranks.read(RANKS)
+    published.createOrReplaceTempView(RANK_TABLE)
+    links.read(LINKS).createOrReplaceTempView(LINK_TABLE)
+    return published.sparkSession.sql(statement)
+
+
 def export_ranking(ranks: Table, destination: Table) -> int:
     """Write all published ranks in order, with their places and running shares."""
     check_tables(ranks=ranks, destination=destination)
@@ -40,7 +49,7 @@ def export_ranking(ranks: Table, destination: Table) -> int:
 
 def write_ranking(ranks: DataFrame, destination: Table) -> int:
     """Write all pages in order of place, across files whose names sort in that order."""
-    return publish(rank_reports.ranking(ranks).orderBy("place"), destination, RANKING)
+    return publish(rank_reports.ranking(ranks).sortWithinPartitions("place"), destination, RANKING)
 
 
 def _with_inlinks(ranks: Table, links: Table) -> DataFrame:

@@ -49,7 +49,7 @@ def rank_resumably(
     run = {"iterations": iterations, "damping": damping, "links": _fingerprint(links)}
     found = max(state.versions(), default=0)
     if found and state.note(found) != run:
-        raise SettingsError(f"{state.location} belongs to the run {state.note(found)}, not to {run}")
+        raise SettingsError(f"{state.location} belongs to the run {state.note(found)}, not {run}")
     log.info("%d of %d steps are finished already", found, iterations)
 
     last = iterations if stop_after is None else max(found, min(stop_after, iterations))

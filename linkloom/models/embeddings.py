@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from linkloom.errors import SettingsError
 from linkloom.functions.draws import DEFAULT_SEED, uniform
 from linkloom.operators.graph import Graph, is_own
-from linkloom.operators.links import both_ways, undirected_links
 from linkloom.operators.pagerank import STEPS_PER_CHECKPOINT
-from linkloom.plans.lineage import materialize, store
+from linkloom.plans.lineage import materialize
 
 DIMENSIONS = 16
 STEPS = 3
@@ -27,7 +26,7 @@ def embed_pages(
     """`page_id` and an `embedding` of length 1. More steps blur wider neighbourhoods together."""
     if dimensions < 2 or steps < 0:
         raise SettingsError("an embedding needs two or more dimensions, and no negative steps")
-    graph = Graph.build(both_ways(store(undirected_links(links))))
+    graph = Graph.of_neighbours(links)
     axes = [f"axis_{number}" for number in range(dimensions)]
     start = [(uniform(seed, "page_id", F.lit(axis)) - 0.5).alias(axis) for axis in axes]
     # A portal says little about any one neighbour, so its vector counts for less.

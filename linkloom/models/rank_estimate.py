@@ -27,8 +27,9 @@ def estimate_ranks(links: DataFrame) -> Outcome:
     training = pages.where(~is_held_out("page_id"))
     model = fit_least_squares(training, features.drop("page_id").columns, F.log("rank"))
     # No rank lies outside these bounds.
-    estimate = F.least(F.greatest(F.exp(model.margin()), F.lit(1 - DAMPING)), F.lit(graph.num_pages))
-    held_out = pages.where(is_held_out("page_id")).select("page_id", "rank", estimate.alias("estimate"))
+    lowest, highest = F.lit(1 - DAMPING), F.lit(graph.num_pages)
+    estimate = F.least(F.greatest(F.exp(model.margin()), lowest), highest).alias("estimate")
+    held_out = pages.where(is_held_out("page_id")).select("page_id", "rank", estimate)
     error = F.avg(F.pow(F.log("estimate") - F.log("rank"), 2))
     quality = held_out.agg(
         error.alias("squared_log_error"),
@@ -45,7 +46,8 @@ def local_features(graph: Graph) -> DataFrame:
         "fed_shares": F.sum(share * F.col("in_links")),
         "sole_links": F.count_if(share == 1),
     }
-    inflow = graph.receive(graph.send(graph.nodes), [sum_.alias(name) for name, sum_ in sums.items()])
+    combined = [total.alias(name) for name, total in sums.items()]
+    inflow = graph.receive(graph.send(graph.nodes), combined)
     pages = graph.per_page(graph.attach(inflow, keep_all=True)).fillna(0, list(sums))
     floor = 1 - DAMPING
     two_steps = [

@@ -38,7 +38,8 @@ def score_spam(links: DataFrame, catalog: DataFrame, verdicts: DataFrame) -> Out
     scores = pages.select(
         "page_id", is_held_out("page_id").alias("held_out"), model.probability().alias("spam_score")
     )
-    auc = area_under_curve(scores.where("held_out").join(judged, "page_id"), "spam_score", "is_spam")
+    tested = scores.where("held_out").join(judged, "page_id")
+    auc = area_under_curve(tested, "spam_score", "is_spam")
     return Outcome(scores, model, {"auc": auc}).reported("the spam classifier")
 
 

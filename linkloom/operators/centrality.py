@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from linkloom.errors import SettingsError
 from linkloom.functions.draws import DEFAULT_SEED, scramble
 from linkloom.functions.sketches import BitSketch
-from linkloom.operators.graph import Graph
+from linkloom.operators.graph import Graph, own
 from linkloom.operators.links import linked_pages, simple_links
-from linkloom.operators.traversal import STRIDE, own, run_until_quiet, two_way_graph
+from linkloom.operators.traversal import STRIDE, run_until_quiet, two_way_graph
 from linkloom.plans.lineage import materialize, measure, store
 from linkloom.plans.skew import top_per_group
 

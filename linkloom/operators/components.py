@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.draws import scramble
-from linkloom.operators.graph import Graph, is_own
-from linkloom.operators.links import ENDS, both_ways, complete_links, describe_ends, is_self_link
-from linkloom.operators.traversal import advance, own, run_until_quiet, two_way_graph
+from linkloom.operators.graph import Graph, is_own, own
+from linkloom.operators.links import ENDS, both_ways, complete_links, is_self_link
+from linkloom.operators.traversal import advance, run_until_quiet, two_way_graph
 from linkloom.plans.lineage import materialize, measure, store
 from linkloom.plans.skew import lookup
 
@@ -139,7 +139,7 @@ def _extreme_labels(graph: Graph, seed: int) -> DataFrame:
     differ in either, they cannot share one. The same steps peel the graph from both sides: a page
     that does not lie both `after_cycle` and `before_cycle` is a component of its own.
     """
-    label, on = scramble(seed, "page_id"), F.lit(True)
+    label = scramble(seed, "page_id")
     updates = {
         "ancestor": F.least(own("ancestor"), F.min(_passed("ancestor", "along"))),
         "descendant": F.least(own("descendant"), F.min(_passed("descendant", "against"))),
@@ -150,8 +150,11 @@ def _extreme_labels(graph: Graph, seed: int) -> DataFrame:
     active = changed | updates["after_cycle"] | updates["before_cycle"]
     combined = [value.alias(name) for name, value in updates.items()]
     combined += [changed.alias("changed"), active.alias("active")]
-    start = graph.pages.select("page_id", label, label, on, on, on).toDF("page_id", *updates, "active")
-    return run_until_quiet(graph, start, lambda sent: graph.receive(sent, combined), changing="changed")
+    start = graph.pages.select("page_id", label.alias("ancestor"), label.alias("descendant"))
+    start = start.withColumns(dict.fromkeys(["after_cycle", "before_cycle", "active"], F.lit(True)))
+    return run_until_quiet(
+        graph, start, lambda sent: graph.receive(sent, combined), changing="changed"
+    )
 
 
 def _subgraph(graph: Graph, pages: DataFrame) -> Graph:
@@ -159,7 +162,7 @@ def _subgraph(graph: Graph, pages: DataFrame) -> Graph:
     pages = pages.select("page_id", F.struct(*pages.drop("page_id").columns).alias("kind"))
     with graph.stepping():
         leaving = graph.send(graph.attach(pages)).where(F.col("along") > 0)
-        leaving = materialize(leaving.select(F.col("page_id").alias("from_page"), "to_page", "kind"))
+        leaving = materialize(leaving.selectExpr("page_id AS from_page", "to_page", "kind"))
     inner = lookup(leaving, pages.toDF("to_page", "to_kind"), "to_page")
     inner = inner.where((F.col("kind") == F.col("to_kind")) & ~is_self_link())
     return two_way_graph(store(inner.select(*ENDS)))

@@ -19,19 +19,18 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.operators.links import ENDS, link_ends, sum_incoming, sum_outgoing
-from linkloom.plans.lineage import materialize, measure
-from linkloom.plans.ordering import running_totals
-from linkloom.plans.skew import Details, each_below, lookup, repeat_rows
-from linkloom.plans.tuning import (
-    FEWEST_ROWS_PER_TASK,
-    fixed_partitioning,
-    integer_setting,
-    partitions_for,
+from linkloom.operators.hubs import Hubs, longest_list
+from linkloom.operators.links import (
+    both_ways,
+    complete_links,
+    link_ends,
+    sum_incoming,
+    sum_outgoing,
+    undirected_links,
 )
+from linkloom.plans.lineage import materialize, measure, store
+from linkloom.plans.tuning import fixed_partitioning, partitions_for
 
-LIST_LENGTH_SETTING = "spark.linkloom.listLength"
-LONGEST_LIST = 250_000
 # The weight of a graph built without any: every link row counts 1.
 UNIT_WEIGHT = "links"
 
@@ -42,53 +41,54 @@ class Graph:
 
     `nodes` has a row per page and part. It holds `page_id`, the page's totals `out_<weight>` and
     `in_<weight>`, and the list `targets`: of page ids, or of structs if there are `weights`.
-    `hubs` gives the number of `parts` of each hub, and is None if there are none.
+    `hubs` is None if every page's targets fit into one list.
     """
 
     nodes: DataFrame
-    hubs: Details | None
+    hubs: Hubs | None
     weights: tuple[str, ...]
     num_pages: int
     num_links: int
     partitions: int
-    part_length: int
 
     @classmethod
-    def build(cls, rows: DataFrame, weights: Sequence[str] = ()) -> Graph:
+    def build(cls, rows: DataFrame, weights: Sequence[str] = (), *, ordered: bool = False) -> Graph:
         """Arrange the rows that have both ends. Repeats and self-links each count.
 
         `weights` names numeric columns to keep for each link. Without any, pages get the totals
-        `out_links` and `in_links`. The rows are read twice, so store costly ones first.
+        `out_links` and `in_links`. `ordered` sorts each page's targets, which `link_number` needs.
+        The rows are read twice, so store costly ones first.
         """
         spark = rows.sparkSession
-        links = rows.select(*[F.col(end).cast("long") for end in ENDS], *weights).dropna(subset=ENDS)
+        links = complete_links(rows, *weights)
         pages, size = measure(
             _page_totals(links, weights),
             pages=F.count("*"),
-            links=F.sum("_out_rows"),
-            widest=F.max("_out_rows"),
+            links=F.coalesce(F.sum("width"), F.lit(0)),
+            widest=F.coalesce(F.max("width"), F.lit(0)),
         )
-        num_links = size["links"] or 0
-        partitions, list_length = partitions_for(spark, num_links), _list_length(spark, num_links)
-        # Parts fall on partitions at random, so several short ones balance better than one long one.
-        part_length = max(1, list_length // 4)
+        partitions = partitions_for(spark, size["links"])
+        longest = longest_list(spark, size["links"])
         with fixed_partitioning(spark, partitions):
             links, hubs = links.withColumnRenamed("from_page", "page_id"), None
-            if (size["widest"] or 0) > list_length:
-                parts = F.ceil(F.col("_out_rows") / part_length).cast("int").alias("parts")
-                wide = pages.where(F.col("_out_rows") > list_length).select("page_id", parts)
-                hubs = Details.of(wide.repartition("page_id"))
-                links = _deal_into_parts(links, hubs, part_length, weights)
+            if size["widest"] > longest:
+                hubs = Hubs.among(pages, longest)
+                links = hubs.deal(links, weights, ordered)
             keys = _node_keys(hubs)
-            routed = _to_every_part(pages.drop("_out_rows"), hubs).hint("shuffle_hash")
-            nodes = materialize(routed.join(_target_lists(links, keys, weights), keys, "left"))
-        return cls(nodes, hubs, tuple(weights), size["pages"], num_links, partitions, part_length)
+            lists = _target_lists(links, keys, weights, ordered)
+            nodes = materialize(_routed(pages.drop("width"), hubs).join(lists, keys, "left"))
+        return cls(nodes, hubs, tuple(weights), size["pages"], size["links"], partitions)
 
     @classmethod
     def of_counted(cls, counted: DataFrame) -> Graph:
         """Like `build`, for a table with one row per pair and its number of `copies`."""
         return cls.build(counted.withColumnRenamed("copies", UNIT_WEIGHT), [UNIT_WEIGHT])
 
+    @classmethod
+    def of_neighbours(cls, rows: DataFrame) -> Graph:
+        """The graph in which a page lists, once each, the others that it is linked with."""
+        return cls.build(both_ways(store(undirected_links(rows))))
+
     @property
     def spark(self) -> SparkSession:
         return self.nodes.sparkSession
@@ -98,24 +98,19 @@ class Graph:
         """One row per page, with its totals and annotations."""
         return self.per_page(self.nodes)
 
+    @property
+    def keys(self) -> list[str]:
+        """The columns that identify a node, and by which the nodes are partitioned."""
+        return _node_keys(self.hubs)
+
     def stepping(self) -> AbstractContextManager[None]:
         """The settings under which steps line up with the stored nodes. Run steps inside them."""
         return fixed_partitioning(self.spark, self.partitions)
 
     def attach(self, values: DataFrame, *, keep_all: bool = False) -> DataFrame:
         """The nodes of the pages in `values`, with its columns; or all nodes, with nulls."""
-        routed = _to_every_part(values, self.hubs).hint("shuffle_hash")
-        return routed.join(self.nodes, _node_keys(self.hubs), "right" if keep_all else "inner")
-
-    def describe(self, rows: DataFrame, spread_by: Column) -> DataFrame:
-        """Add the page columns to rows of which a page has about as many as it has out-links.
-
-        The rows of a hub are dealt among its parts by `spread_by`.
-        """
-        if self.hubs is not None:
-            part = F.coalesce(F.pmod(F.hash(spread_by), "parts"), F.lit(0))
-            rows = lookup(rows, self.hubs, "page_id", "left").withColumn("part", part)
-        return rows.join(self.nodes.drop("targets").hint("shuffle_hash"), _node_keys(self.hubs))
+        how = "right" if keep_all else "inner"
+        return _routed(values, self.hubs).join(self.nodes, self.keys, how)
 
     def per_page(self, nodes: DataFrame) -> DataFrame:
         """Reduce nodes to one row per page, without the lists."""
@@ -149,18 +144,18 @@ class Graph:
             return replace(self, nodes=materialize(self.attach(values, keep_all=True)))
 
     def link_number(self) -> Column:
-        """For a row of `send_and_keep`, the link's place among its source's, by target, from 1."""
+        """For a row of `send_and_keep`, the link's place among those of its source, from 1."""
         if self.hubs is None:
             return F.col("_slot")
-        return F.col("part").cast("long") * self.part_length + F.col("_slot")
+        return F.col("part").cast("long") * self.hubs.part_length + F.col("_slot")
 
     def without(self, pages: DataFrame) -> Graph:
         """The graph without the nodes of these pages. Links to them stay, but lead nowhere."""
-        routed = _to_every_part(pages.select("page_id"), self.hubs).hint("shuffle_hash")
+        routed = _routed(pages.select("page_id"), self.hubs)
         is_first_part = F.lit(True) if self.hubs is None else F.col("part") == 0
         with self.stepping():
             nodes, size = measure(
-                self.nodes.join(routed, _node_keys(self.hubs), "left_anti"),
+                self.nodes.join(routed, self.keys, "left_anti"),
                 pages=F.count_if(is_first_part),
                 links=F.coalesce(F.sum(F.array_size("targets")), F.lit(0)),
             )
@@ -194,17 +189,18 @@ def is_own() -> Column:
     return F.col("_slot") == 0
 
 
-def _node_keys(hubs: Details | None) -> list[str]:
+def own(column: str) -> Column:
+    """Aggregate for `Graph.receive`: the value that the page sent to itself, if it did."""
+    return F.max(F.when(is_own(), F.col(column)))
+
+
+def _node_keys(hubs: Hubs | None) -> list[str]:
     return ["page_id"] if hubs is None else ["page_id", "part"]
 
 
-def _to_every_part(values: DataFrame, hubs: Details | None) -> DataFrame:
-    if hubs is None:
-        return values
-    with_parts = values.join(hubs.rows.hint("shuffle_hash"), "page_id", "left")
-    repeated = with_parts.withColumn("part", each_below(F.col("parts"))).drop("parts")
-    # Left partitioned by page alone, these rows would draw all parts of a hub into one task.
-    return repeated.repartition(*_node_keys(hubs))
+def _routed(values: DataFrame, hubs: Hubs | None) -> DataFrame:
+    """Per-page values, ready to be joined to the nodes without sorting or moving those."""
+    return (values if hubs is None else hubs.to_every_part(values)).hint("shuffle_hash")
 
 
 def _page_totals(links: DataFrame, weights: Sequence[str]) -> DataFrame:
@@ -213,38 +209,17 @@ def _page_totals(links: DataFrame, weights: Sequence[str]) -> DataFrame:
         link_ends(links)
         .groupBy("page_id")
         .agg(
-            sum_outgoing(F.lit(1)).alias("_out_rows"),
+            sum_outgoing(F.lit(1)).alias("width"),
             *[sum_outgoing(amount).alias(f"out_{name}") for name, amount in amounts.items()],
             *[sum_incoming(amount).alias(f"in_{name}") for name, amount in amounts.items()],
         )
     )
 
 
-def _list_length(spark: SparkSession, num_links: int) -> int:
-    """The longest list that fits comfortably in a row, and that leaves the tasks balanced."""
-    fitting = min(LONGEST_LIST, max(FEWEST_ROWS_PER_TASK, num_links // 16))
-    return integer_setting(spark, LIST_LENGTH_SETTING, fitting)
-
-
-def _deal_into_parts(
-    links: DataFrame, hubs: Details, part_length: int, weights: Sequence[str]
+def _target_lists(
+    links: DataFrame, keys: list[str], weights: Sequence[str], ordered: bool
 ) -> DataFrame:
-    """Give each link a part: 0, or for a hub the one that its place in order of target falls in.
-
-    Repeats cannot be told apart by any order, so they are counted first and numbered afterwards.
-    """
-    ordinary = lookup(links, hubs, "page_id", "left_anti").withColumn("part", F.lit(0))
-    entries = (F.lit(1) if weights else F.count("*")).alias("entries")
-    pairs = lookup(links, hubs, "page_id", "left_semi").groupBy("page_id", "to_page")
-    pairs = pairs.agg(entries, *[F.sum(name).alias(name) for name in weights])
-    pairs = materialize(running_totals(pairs, ["to_page"], ["page_id"], through=F.col("entries")))
-    part = F.expr(f"int((through - entries + nth) div {part_length})")
-    dealt = repeat_rows(pairs, F.col("entries"), "nth").withColumn("part", part)
-    return ordinary.union(dealt.select(ordinary.columns))
-
-
-def _target_lists(links: DataFrame, keys: list[str], weights: Sequence[str]) -> DataFrame:
-    entry = F.struct("to_page", *weights) if weights else F.col("to_page")
+    targets = F.collect_list(F.struct("to_page", *weights) if weights else "to_page")
     # Collecting before the shuffle would save nothing, so the plain rows are shuffled.
     grouped = links.repartition(*keys).groupBy(*keys)
-    return grouped.agg(F.sort_array(F.collect_list(entry)).alias("targets"))
+    return grouped.agg((F.sort_array(targets) if ordered else targets).alias("targets"))

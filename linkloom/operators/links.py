@@ -20,9 +20,9 @@ def is_self_link() -> Column:
     return F.col("from_page") == F.col("to_page")
 
 
-def complete_links(rows: DataFrame) -> DataFrame:
+def complete_links(rows: DataFrame, *kept: str) -> DataFrame:
     """The rows that have both ends, with 64-bit ids. Repeats and self-links stay."""
-    return rows.select(*[F.col(end).cast("long") for end in ENDS]).where(has_both_ends())
+    return rows.select(*[F.col(end).cast("long") for end in ENDS], *kept).where(has_both_ends())
 
 
 def counted_links(rows: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def simple_links(rows: DataFrame) -> DataFrame:
 
 
 def undirected_links(rows: DataFrame) -> DataFrame:
-    """One link, from the smaller id to the larger, for each two pages that are linked either way."""
+    """One link, from the smaller id to the larger, for each two pages linked either way."""
     links = complete_links(rows).where(~is_self_link())
     return links.select(
         F.least(*ENDS).alias("from_page"), F.greatest(*ENDS).alias("to_page")
@@ -49,8 +49,14 @@ def reverse(links: DataFrame) -> DataFrame:
 
 
 def both_ways(links: DataFrame) -> DataFrame:
-    """Each link once as it is and once turned around."""
-    return links.unionByName(reverse(links))
+    """Each link once as it is and once `turned` around, from one pass over the links."""
+    source, target, turned = F.col("from_page"), F.col("to_page"), F.col("turned")
+    return links.withColumn("turned", F.explode(F.lit([False, True]))).withColumns(
+        {
+            "from_page": F.when(turned, target).otherwise(source),
+            "to_page": F.when(turned, source).otherwise(target),
+        }
+    )
 
 
 def link_ends(links: DataFrame) -> DataFrame:
@@ -90,13 +96,13 @@ def inlink_counts(rows: DataFrame) -> DataFrame:
 
 
 def as_end(pages: DataFrame, side: str) -> DataFrame:
-    """A per-page table named for the 'from' or 'to' end of links: `to_page`, `to_site` and so on."""
+    """A per-page table named for one end of the links, as in `to_page` and `to_site`."""
     return pages.toDF(*[f"{side}_{name.replace('page_id', 'page')}" for name in pages.columns])
 
 
-def describe_ends(links: DataFrame, pages: DataFrame, how: str = "inner") -> DataFrame:
+def describe_ends(links: DataFrame, pages: DataFrame | Details, how: str = "inner") -> DataFrame:
     """Add the columns of a per-page table for both ends, as `from_<column>` and `to_<column>`."""
-    details = Details.of(pages)
+    details = pages if isinstance(pages, Details) else Details.of(pages)
     for side in ("from", "to"):
         end = Details(as_end(details.rows, side), details.num_bytes)
         links = lookup(links, end, f"{side}_page", how)

@@ -10,11 +10,9 @@ without one passes nothing on, so rank leaks there.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,15 +65,8 @@ class Surfer:
     @cached_property
     def damped(self) -> Column:
         """A page's new rank from its inflow, which is null if nothing links to it."""
-        return (1.0 - self.damping) * self.restart + self.damping * F.coalesce(self.name, F.lit(0.0))
-
-
-class MassReading(NamedTuple):
-    """The sum of all ranks after a step, beside the page count that it would equal without leaks."""
-
-    iteration: int
-    total_rank: float
-    num_pages: int
+        inflow = F.coalesce(self.name, F.lit(0.0))
+        return (1.0 - self.damping) * self.restart + self.damping * inflow
 
 
 def take_steps(
@@ -115,75 +106,23 @@ def pagerank(links: DataFrame, iterations: int = ITERATIONS, damping: float = DA
     return ranks.select("page_id", "rank")
 
 
-def rank_with_mass_trace(
-    graph: Graph, iterations: int = ITERATIONS, damping: float = DAMPING, every: int = 2
-) -> tuple[DataFrame, list[MassReading]]:
-    """Rank the graph, reading the total rank after every `every`-th step and after the last."""
+def rank_probabilities(
+    links: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING
+) -> DataFrame:
+    """Ranks that sum to 1, because what dead ends hold is shared among all pages at each step."""
     check_parameters(iterations, damping)
-    surfers = [Surfer(damping=damping)]
-    readings = []
+    graph = Graph.build(links)
+    share = 1 / max(graph.num_pages, 1)
+    surfers = [Surfer(damping=damping, start=share, restart=share)]
+    at_dead_ends = F.sum(F.when(F.col("out_links") == 0, F.col("rank")))
     with graph.stepping():
-        ranks = take_steps(graph, surfers, 0)
-        for done in range(0, iterations if graph.num_pages else 0, every):
-            steps = min(every, iterations - done)
-            ranks, mass = measure(take_steps(graph, surfers, steps, ranks), total=F.sum("rank"))
-            readings.append(MassReading(done + steps, mass["total"], graph.num_pages))
-    return ranks.select("page_id", "rank"), readings
-
-
-def rank_until_settled(
-    graph: Graph, tolerance: float = 1e-4, most_iterations: int = 100, damping: float = DAMPING
-) -> tuple[DataFrame, int]:
-    """The ranks after the first step that moves them by less than `tolerance` on average.
-
-    Also returns the number of that step, which is `most_iterations` if none settles sooner.
-
-    Measuring a step means storing the ranks before and after it. The change never grows from one
-    step to the next, so it is measured only at the end of a stride of steps, whose length is
-    judged from the rate of decay so far. A stride that turns out too long is taken again, shorter.
-    """
-    check_parameters(most_iterations, damping)
-    if not tolerance > 0:
-        raise SettingsError(f"tolerance must be above 0, not {tolerance!r}")
-    surfers = [Surfer(damping=damping)]
-    done, stride, last_change = 0, 1, None
-    with graph.stepping():
-        ranks = take_steps(graph, surfers, 0)
-        while done < most_iterations and graph.num_pages:
-            stride = min(stride, most_iterations - done)
-            moved, change = _measured_stride(graph, surfers, ranks, stride)
-            if change < tolerance and stride > 1:
-                stride //= 2
-                continue
-            ranks, done = moved, done + stride
-            if change < tolerance:
-                break
-            decay = (change / last_change) ** (1 / stride) if last_change else damping / 2
-            stride, last_change = _steps_above(tolerance / change, decay), change
-    return ranks.select("page_id", "rank"), done
-
-
-def _measured_stride(
-    graph: Graph, surfers: Sequence[Surfer], ranks: DataFrame, steps: int
-) -> tuple[DataFrame, float]:
-    """The ranks after some steps, and the mean absolute change in the last of them."""
-    if steps > 1:
-        ranks = materialize(take_steps(graph, surfers, steps - 1, ranks))
-    before = ranks.select("page_id", F.col("rank").alias("before"))
-    after = take_steps(graph, surfers, 1, ranks).select("page_id", "rank")
-    paired = (
-        after.unionByName(before, allowMissingColumns=True)
-        .groupBy("page_id")
-        .agg(F.max("rank").alias("rank"), F.max("before").alias("before"))
-    )
-    moved, totals = measure(paired, change=F.avg(F.abs(F.col("rank") - F.col("before"))))
-    return moved, totals["change"]
-
-
-def _steps_above(fraction: float, decay: float) -> int:
-    """For how many steps a change that shrinks by `decay` stays above this fraction of itself."""
-    steps = math.log(fraction) / math.log(decay) if 0 < decay < 1 else math.inf
-    return int(max(1, min(steps, STEPS_PER_CHECKPOINT + 1)))
+        ranks, held = measure(take_steps(graph, surfers, 0), rank=at_dead_ends)
+        for _ in range(iterations):
+            returned = damping * share * (held["rank"] or 0.0)
+            moved = take_steps(graph, surfers, 1, ranks)
+            moved = moved.withColumn("rank", F.col("rank") + returned)
+            ranks, held = measure(moved, rank=at_dead_ends)
+    return ranks.select("page_id", "rank")
 
 
 def link_contributions(graph: Graph, ranks: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def _share_at_least(group: str) -> Column:
 
 
 def degree_histogram(links: DataFrame) -> DataFrame:
-    """For each direction and degree, the number of pages and the share with at least that degree."""
+    """For each direction and degree, the number of pages and the share with that or more."""
     return (
         link_counts(links)
         .select(F.col("in_links").alias("in"), F.col("out_links").alias("out"))
@@ -127,7 +127,8 @@ def register_coverage(links: DataFrame, catalog: DataFrame) -> DataFrame:
         .when(~F.col("cited"), "orphan")
         .otherwise("linked")
     )
-    return pages.join(register, "page_id", "full").select("page_id", "site_id", status.alias("status"))
+    known = pages.join(register, "page_id", "full")
+    return known.select("page_id", "site_id", status.alias("status"))
 
 
 def heavy_keys(links: DataFrame, one_in: int = 1_000) -> DataFrame:
@@ -147,8 +148,8 @@ def heavy_keys(links: DataFrame, one_in: int = 1_000) -> DataFrame:
         links=sum_outgoing(F.col("links")),
     )
     is_heavy = F.col("suspect").isNotNull() & (F.col("links") * one_in >= (totals["links"] or 0))
-    side = F.when(F.col("is_source"), "source").otherwise("target")
-    return counts.where(is_heavy).select(side.alias("side"), F.col("suspect").alias("page_id"), "links")
+    side = F.when(F.col("is_source"), "source").otherwise("target").alias("side")
+    return counts.where(is_heavy).select(side, F.col("suspect").alias("page_id"), "links")
 
 
 def referrer_estimates(links: DataFrame, catalog: DataFrame, precision: int = 11) -> DataFrame:

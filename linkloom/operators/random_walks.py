@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from linkloom.errors import SettingsError
 from linkloom.functions.draws import DEFAULT_SEED, uniform
-from linkloom.operators.graph import Graph, is_own
+from linkloom.operators.graph import Graph, is_own, own
 from linkloom.operators.pagerank import DAMPING
-from linkloom.operators.traversal import STRIDE, Step, own
+from linkloom.operators.traversal import STRIDE, Step
 from linkloom.plans.lineage import measure
 
 WALKS_PER_PAGE = 32
@@ -39,7 +39,7 @@ def walk_ranks(
     """
     if walks_per_page < 1 or not 0 <= damping < 1:
         raise SettingsError("walks need a positive count and a damping from 0 to below 1")
-    graph = Graph.build(links)
+    graph = Graph.build(links, ordered=True)
 
     everyone = F.lit(walks_per_page).cast("long")
     state = graph.pages.select("page_id", everyone.alias("walks"), F.lit(0).alias("step"))
@@ -74,7 +74,7 @@ def _heads_in_a_row(chance: float, seed: int) -> int:
 
 
 def _step(graph: Graph, chance: float, seed: int) -> Step:
-    """Move each walk on with this chance, keeping count of the `walks` and `visits` at each page."""
+    """Move each walk on with this chance, and count the `walks` and `visits` at each page."""
     arrivals = F.sum(F.when(is_own(), 0).otherwise(F.col("taking")))
     combined = [
         arrivals.alias("walks"),
@@ -89,9 +89,9 @@ def _step(graph: Graph, chance: float, seed: int) -> Step:
 def _walks_taking_link(graph: Graph, chance: float, seed: int) -> Column:
     """How many of a page's walks take this link.
 
-    The links lie end to end, each as long as its expected number of walks. The whole line is shifted
-    by a random fraction, and a link gets one walk for every whole number that it covers. No walk is
-    lost or doubled, and the counts vary far less than under independent choices.
+    The links lie end to end, each as long as its expected number of walks. The whole line is
+    shifted by a random fraction, and a link gets one walk for every whole number that it covers.
+    No walk is lost or doubled, and the counts vary far less than under independent choices.
     """
     per_link = F.try_divide(chance * F.col("walks"), "out_links")
     shift = uniform(seed, "page_id", "step")

@@ -1,7 +1,7 @@
 """Reports on a rank table, which has `page_id` and `rank`.
 
 Some also need each page's `in_links`. `rank_graph` returns that column, and `with_inlinks` adds it
-to stored ranks. The reports read their input more than once, so it should be materialized or stored.
+to stored ranks. The reports read their input more than once, so it should be materialized.
 """
 
 from __future__ import annotations
@@ -94,7 +94,7 @@ def ranking(ranks: DataFrame) -> DataFrame:
 
 
 def concentration(ranks: DataFrame) -> DataFrame:
-    """One row on how unequal the ranks are: the shares of the top 1% and 10%, and the Gini index."""
+    """One row on how unequal ranks are: the shares of the top 1% and 10%, and the Gini index."""
     num_pages = ranks.count()
     placed = running_totals(ranks.select("page_id", "rank"), ["rank", "page_id"], position=F.lit(1))
     total, position = F.sum("rank"), F.col("position")
@@ -137,7 +137,8 @@ def inlink_correlation(ranks: DataFrame) -> DataFrame:
 def _mean_positions(rows: DataFrame, column: str) -> DataFrame:
     """Each distinct value with the mean of the ascending positions that its rows take."""
     values = running_totals(rows.groupBy(column).count(), [column], last=F.col("count"))
-    return values.select(column, (F.col("last") - (F.col("count") - 1) / 2).alias(f"{column}_position"))
+    middle = F.col("last") - (F.col("count") - 1) / 2
+    return values.select(column, middle.alias(f"{column}_position"))
 
 
 def tier_thresholds(

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.draws import scramble
-from linkloom.operators.graph import Graph, is_own
+from linkloom.operators.graph import Graph, is_own, own
 from linkloom.operators.links import complete_links, describe_ends, reverse
 from linkloom.operators.pagerank import rank_graph
-from linkloom.operators.traversal import own, run_until_quiet
+from linkloom.operators.traversal import run_until_quiet
 
 
 def sinks(links: DataFrame) -> DataFrame:
-    """The strong components that have a link inside and none leaving, and the rank that they trap."""
+    """The strong components with a link inside and none leaving, and the rank that they trap."""
     links = complete_links(links)
     graph = Graph.build(links)
     members = _possible_sinks(graph, Graph.build(reverse(links)))

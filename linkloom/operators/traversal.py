@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.graph import Graph, is_own
-from linkloom.operators.links import complete_links, reverse
+from linkloom.operators.graph import Graph, own
+from linkloom.operators.links import both_ways, complete_links
 from linkloom.plans.lineage import measure
 
 # How many steps run between two looks at whether anything is still changing.
@@ -19,21 +19,14 @@ STRIDE = 5
 Step = Callable[[DataFrame], DataFrame]
 
 
-def own(column: str) -> Column:
-    """Aggregate for a step: the value that the receiving page itself held, if it had a state."""
-    return F.max(F.when(is_own(), F.col(column)))
-
-
 def two_way_graph(links: DataFrame) -> Graph:
     """A graph for searching in both directions at once.
 
     Its weight `along` is positive where a link runs from the page to the target, and `against`
     where one runs the other way.
     """
-    links = complete_links(links)
-    along = links.withColumns({"along": F.lit(1), "against": F.lit(0)})
-    against = reverse(links).withColumns({"along": F.lit(0), "against": F.lit(1)})
-    return Graph.build(along.unionByName(against), ["along", "against"])
+    ways = {"along": (~F.col("turned")).cast("int"), "against": F.col("turned").cast("int")}
+    return Graph.build(both_ways(complete_links(links)).withColumns(ways), list(ways))
 
 
 def advance(graph: Graph, state: DataFrame, step: Step) -> DataFrame:
@@ -77,8 +70,8 @@ def click_depths(links: DataFrame, entry_pages: DataFrame) -> DataFrame:
     Both are null for a page that no entry page leads to.
     """
     graph = Graph.build(links)
-    start = entry_pages.select("page_id").dropna().distinct()
-    start = start.withColumns({"depth": F.lit(0), "entry_page": F.col("page_id"), "active": F.lit(True)})
+    entries = entry_pages.select("page_id").dropna().distinct()
+    start = entries.selectExpr("page_id", "0 AS depth", "page_id AS entry_page", "true AS active")
     nearest = [
         F.coalesce(own("depth"), F.min("depth") + 1).alias("depth"),
         F.coalesce(own("entry_page"), F.min("entry_page")).alias("entry_page"),

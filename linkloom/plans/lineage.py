@@ -58,6 +58,13 @@ def measure(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict[str,
     return materialize(rows), observation.get
 
 
+def tally(rows: DataFrame, /, **totals: Column) -> dict[str, Any]:
+    """The given aggregates over the rows, from one pass without a shuffle."""
+    rows, observation = observed(rows, **totals)
+    rows.select().write.format("noop").mode("append").save()
+    return observation.get
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write the rows to a new Parquet folder and continue from there.
 

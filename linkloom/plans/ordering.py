@@ -35,7 +35,7 @@ def running_totals(
     """Add, for each named amount, its sum over the rows up to and including this one.
 
     The sums restart for each group of the `within` columns, and `order` must tell a group's rows
-    apart. An amount of 1 gives positions counted from 1.
+    apart. An amount of 1 gives positions counted from 1. The result's partitions are in order too.
     """
     blocks = ordered_blocks(rows.withColumns(amounts), [*within, *order])
     earlier_blocks = (

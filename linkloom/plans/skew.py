@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from linkloom.plans.lineage import measure
+from linkloom.plans.lineage import measure, tally
 from linkloom.plans.tuning import broadcast_limit, integer_setting, shuffle_partitions
 
 SLICE_ROWS_SETTING = "spark.linkloom.sliceRows"
@@ -32,24 +32,36 @@ class Details:
 
     @classmethod
     def of(cls, rows: DataFrame) -> Details:
-        width = _approximate_bytes(F.struct(*rows.columns), rows.schema)
-        stored, size = measure(rows, bytes=F.sum(width))
+        """Materialize the rows, and measure them in passing."""
+        stored, size = measure(rows, bytes=_total_bytes(rows))
         return cls(stored, size["bytes"] or 0)
 
-    def renamed(self, names: Mapping[str, str]) -> Details:
-        return Details(self.rows.withColumnsRenamed(dict(names)), self.num_bytes)
+    @classmethod
+    def of_stored(cls, rows: DataFrame) -> Details:
+        """Measure rows that are already stored, and so are cheap to read again."""
+        return cls(rows, tally(rows, bytes=_total_bytes(rows))["bytes"] or 0)
+
+    def select(self, *kept: str, **renamed: str) -> Details:
+        """Only these columns, some of them as `new_name=old_name`. The size remains a bound."""
+        columns = [*kept, *[F.col(old).alias(new) for new, old in renamed.items()]]
+        return Details(self.rows.select(columns), self.num_bytes)
+
+
+def _total_bytes(rows: DataFrame) -> Column:
+    widths = [_approximate_bytes(F.col(field.name), field.dataType) for field in rows.schema]
+    return F.sum(F.lit(sum(widths, 8)))
 
 
-def _approximate_bytes(value: Column, kind: DataType) -> Column:
+def _approximate_bytes(value: Column, kind: DataType) -> Column | int:
     if isinstance(kind, StructType):
         fields = [_approximate_bytes(value[field.name], field.dataType) for field in kind]
-        return sum(fields, F.lit(8))
+        return sum(fields, 8)
     if isinstance(kind, ArrayType):
         element = _approximate_bytes(F.get(value, 0), kind.elementType)
         return 24 + F.coalesce(F.array_size(value), F.lit(0)).cast("long") * element
     if isinstance(kind, StringType):
         return 16 + F.coalesce(F.octet_length(value), F.lit(0))
-    return F.lit(8)
+    return 8
 
 
 def each_below(count: Column) -> Column:
@@ -136,7 +148,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         keys += ["_row", "_column"]
         left = _into_tiles(left, grids, key, "_row", "_column")
         right = _into_tiles(right, grids, key, "_column", "_row")
-    # An explicit count keeps Spark from merging partitions whose input, unlike their output, is small.
+    # An explicit count keeps Spark from merging partitions with little input but much output.
     partitions = shuffle_partitions(left.sparkSession)
     left, right = left.repartition(partitions, *keys), right.repartition(partitions, *keys)
     return left.join(right.hint("merge"), keys).drop("_row", "_column")

@@ -6,8 +6,9 @@ links AS MATERIALIZED (
 )"""
 
 SIMPLE_LINKS = """
-links AS MATERIALIZED (SELECT DISTINCT from_page, to_page FROM page_links WHERE from_page <> to_page)
-"""
+links AS MATERIALIZED (
+    SELECT DISTINCT from_page, to_page FROM page_links WHERE from_page <> to_page
+)"""
 
 DEGREES = """
 degrees AS MATERIALIZED (
@@ -59,7 +60,7 @@ def changed_links(name: str, condition: str = "true") -> str:
 
 
 def shares(name: str, links: str = "links", weight: str = "1") -> str:
-    """Defines `name` as each link's share of its source, plus a share of 0 from each page to itself."""
+    """Defines `name` as each link's share of its source, plus 0 from each page to itself."""
     return f"""
 {name} AS MATERIALIZED (
     SELECT from_page, to_page,

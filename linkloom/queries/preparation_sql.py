@@ -14,7 +14,8 @@ _PADDING = "' ' || chr(9) || chr(13)"
 
 LOAD_LINK_LINES = f"""
 WITH split AS (
-    SELECT line_id, file_name, trim(raw_line, {_PADDING}) AS line, string_split(line, ',') AS fields,
+    SELECT line_id, file_name, trim(raw_line, {_PADDING}) AS line,
+        string_split(line, ',') AS fields,
         trim(fields[1], {_PADDING}) AS source, trim(fields[2], {_PADDING}) AS target
     FROM link_lines
 )
@@ -90,7 +91,8 @@ SELECT from_page, to_page, count(*) AS copies FROM merged GROUP BY from_page, to
 LINK_VALIDITY_HISTORY = f"""
 WITH {LINKS}, {VALID_CHANGES},
 states AS (
-    SELECT DISTINCT from_page, to_page, 'add' AS op, NULL AS changed_at, NULL AS change_id FROM links
+    SELECT DISTINCT from_page, to_page, 'add' AS op, NULL AS changed_at, NULL AS change_id
+    FROM links
     UNION ALL SELECT from_page, to_page, op, changed_at, change_id FROM valid_changes
 ),
 turns AS (

@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.operators import rank_variants
+from linkloom.operators import convergence, personalised, rank_tuning, site_ranks
 from linkloom.operators.fetches import follow_redirects
 from linkloom.operators.graph import Graph
-from linkloom.operators.pagerank import pagerank, rank_until_settled, rank_with_mass_trace
+from linkloom.operators.hits import hub_and_authority_scores
+from linkloom.operators.pagerank import pagerank, rank_probabilities
 from linkloom.operators.random_walks import walk_ranks
 from linkloom.plans.lineage import store
 from linkloom.sources.crawl import Crawl
 from linkloom.sources.schemas import BIGINT, DOUBLE, INT, columns, small_table
 
 MASS_TRACE = columns(iteration=INT, total_rank=DOUBLE, num_pages=BIGINT)
+CHANGE_TRACE = columns(iteration=INT, mean_change=DOUBLE, max_change=DOUBLE)
 # Pairs of iteration count and damping factor, from no steps at all to a long, lightly damped run.
 SETTINGS = ((0, 0.85), (1, 0.85), (5, 0.5), (25, 0.9))
 
@@ -23,53 +25,60 @@ def rank_with_parameters(
     spark: SparkSession, folder: str, settings: tuple[tuple[int, float], ...] = SETTINGS
 ) -> DataFrame:
     """Every page's rank under several choices of iteration count and damping factor."""
-    return rank_variants.rank_settings(Crawl(spark, folder).links, settings)
+    return rank_tuning.rank_settings(Crawl(spark, folder).links, settings)
 
 
 def rank_mass_trace(spark: SparkSession, folder: str) -> DataFrame:
     """The total rank after every second step, which shows how much leaks at dead ends."""
-    _, readings = rank_with_mass_trace(Graph.build(Crawl(spark, folder).links))
+    _, readings = convergence.rank_with_mass_trace(Graph.build(Crawl(spark, folder).links))
     return small_table(spark, readings, MASS_TRACE)
 
 
+def rank_convergence_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each of the ten steps moves the ranks, which shows whether ten are enough."""
+    changes = convergence.changes_by_step(Graph.build(Crawl(spark, folder).links))
+    numbered = [(step, *change) for step, change in enumerate(changes, 1)]
+    return small_table(spark, numbered, CHANGE_TRACE)
+
+
 def rank_until_converged(spark: SparkSession, folder: str) -> DataFrame:
     """The ranks once they have settled, with the number of steps that this took."""
-    ranks, steps = rank_until_settled(Graph.build(Crawl(spark, folder).links))
+    ranks, steps = convergence.rank_until_settled(Graph.build(Crawl(spark, folder).links))
     return ranks.withColumn("num_iterations", F.lit(steps))
 
 
 def rank_without_leak(spark: SparkSession, folder: str) -> DataFrame:
     """Ranks as probabilities, with the rank of dead ends shared among all pages."""
-    return rank_variants.rank_probabilities(Crawl(spark, folder).links)
+    return rank_probabilities(Crawl(spark, folder).links)
 
 
 def rank_damping_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How much the damping factor moves the ranks and the top 20."""
-    return rank_variants.damping_sweep(Crawl(spark, folder).links)
+    return rank_tuning.damping_sweep(Crawl(spark, folder).links)
 
 
 def rank_weighted_links(spark: SparkSession, folder: str) -> DataFrame:
     """Ranks in which a site's links to itself weigh a quarter of other links."""
     crawl = Crawl(spark, folder)
-    return rank_variants.rank_discounting_own_site(crawl.links, crawl.catalog)
+    return site_ranks.rank_discounting_own_site(crawl.links, crawl.catalog)
 
 
 def rank_by_topic(spark: SparkSession, folder: str) -> DataFrame:
     """A personalised rank for each topic, restarting at its entry pages."""
     crawl = Crawl(spark, folder)
-    return rank_variants.rank_topics(crawl.links, crawl.topic_pages)
+    return personalised.rank_topics(crawl.links, crawl.topic_pages)
 
 
 def trusted_rank_share(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each page's rank stems from pages judged not to be spam."""
     crawl = Crawl(spark, folder)
-    return rank_variants.rank_from_trust(crawl.links, crawl.verdicts)
+    return personalised.rank_from_trust(crawl.links, crawl.verdicts)
 
 
 def site_rank(spark: SparkSession, folder: str) -> DataFrame:
     """The rank of whole sites, by the links between them."""
     crawl = Crawl(spark, folder)
-    return rank_variants.rank_sites(crawl.links, crawl.catalog)
+    return site_ranks.rank_sites(crawl.links, crawl.catalog)
 
 
 def rank_after_redirects(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +89,7 @@ def rank_after_redirects(spark: SparkSession, folder: str) -> DataFrame:
 
 def hubs_and_authorities(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's worth as a list of links and as a destination."""
-    return rank_variants.hub_and_authority_scores(Crawl(spark, folder).links)
+    return hub_and_authority_scores(Crawl(spark, folder).links)
 
 
 def random_walk_rank(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,12 +25,23 @@ SELECT iteration, sum(rank) AS total_rank, count(*) AS num_pages
 FROM ranks_steps WHERE iteration IN (2, 4, 6, 8, 10) GROUP BY iteration
 """
 
+RANK_CONVERGENCE_TRACE = f"""
+{WITH_RANKS}
+SELECT iteration, avg(change) AS mean_change, max(change) AS max_change
+FROM (
+    SELECT iteration, abs(rank - lag(rank) OVER (PARTITION BY page_id ORDER BY iteration)) AS change
+    FROM ranks_steps
+)
+WHERE iteration > 0 GROUP BY iteration
+"""
+
 RANK_UNTIL_CONVERGED = f"""
 WITH RECURSIVE {LINKS}, {ranks(iterations=100)},
 settled AS (
     SELECT now.iteration
     FROM ranks_steps now
-    JOIN ranks_steps earlier ON earlier.page_id = now.page_id AND earlier.iteration = now.iteration - 1
+    JOIN ranks_steps earlier
+        ON earlier.page_id = now.page_id AND earlier.iteration = now.iteration - 1
     GROUP BY now.iteration HAVING avg(abs(now.rank - earlier.rank)) < 0.0001
 )
 SELECT page_id, rank, iteration AS num_iterations
@@ -54,12 +65,14 @@ SELECT page_id, rank FROM steps WHERE iteration = 10
 
 _PERCENTS = (50, 70, 85, 95)
 
+_RUNS = [f"SELECT {pct} AS damping_pct, * FROM at_{pct}" for pct in _PERCENTS]
+
 RANK_DAMPING_SWEEP = f"""
 WITH RECURSIVE {LINKS}, {", ".join(ranks(f"at_{pct}", damping=pct / 100) for pct in _PERCENTS)},
 placed AS (
     SELECT *, row_number() OVER (
         PARTITION BY damping_pct ORDER BY {comparable("rank")} DESC, page_id) AS place
-    FROM ({" UNION ALL ".join(f"SELECT {pct} AS damping_pct, * FROM at_{pct}" for pct in _PERCENTS)})
+    FROM ({" UNION ALL ".join(_RUNS)})
 )
 SELECT p.damping_pct, sum(p.rank) AS total_rank, max(p.rank) AS max_rank,
     avg(abs(p.rank - usual.rank)) AS mean_shift,

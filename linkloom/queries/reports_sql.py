@@ -43,13 +43,16 @@ RANK_INLINK_CORRELATION = f"""
 {WITH_RANKS},
 placed AS (
     SELECT *,
-        rank() OVER (ORDER BY score) + (count(*) OVER (PARTITION BY score) - 1) / 2 AS by_rank,
-        rank() OVER (ORDER BY in_links) + (count(*) OVER (PARTITION BY in_links) - 1) / 2 AS by_links
+        rank() OVER (ORDER BY score)
+            + (count(*) OVER (PARTITION BY score) - 1) / 2 AS by_rank,
+        rank() OVER (ORDER BY in_links)
+            + (count(*) OVER (PARTITION BY in_links) - 1) / 2 AS by_links
     FROM (SELECT *, {comparable("rank")} AS score FROM ranks JOIN degrees USING (page_id))
 )
 SELECT num_pages, if(varies, pearson, NULL) AS pearson, if(varies, spearman, NULL) AS spearman
 FROM (
-    SELECT count(*) AS num_pages, corr(rank, in_links) AS pearson, corr(by_rank, by_links) AS spearman,
+    SELECT count(*) AS num_pages, corr(rank, in_links) AS pearson,
+        corr(by_rank, by_links) AS spearman,
         count(DISTINCT score) > 1 AND count(DISTINCT in_links) > 1 AS varies
     FROM placed
 )
@@ -64,8 +67,8 @@ FROM ranks JOIN degrees USING (page_id) QUALIFY round(lift, 6) > 3
 
 TOP_PAGES_PER_SITE = f"""
 {WITH_RANKS}
-SELECT site_id, (row_number() OVER (PARTITION BY site_id {_BEST_FIRST}))::INT AS place, page_id, url,
-    rank, rank / sum(rank) OVER (PARTITION BY site_id) AS site_share
+SELECT site_id, (row_number() OVER (PARTITION BY site_id {_BEST_FIRST}))::INT AS place,
+    page_id, url, rank, rank / sum(rank) OVER (PARTITION BY site_id) AS site_share
 FROM ranks JOIN page_catalog USING (page_id) WHERE site_id IS NOT NULL QUALIFY place <= 3
 """
 

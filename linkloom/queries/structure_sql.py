@@ -67,7 +67,9 @@ WHERE 9 * shared_targets >= 4 * (len(a.targets) + len(b.targets))
 
 WEAK_COMPONENTS = f"""
 WITH RECURSIVE {LINKS}, {DEGREES},
-edges AS MATERIALIZED (SELECT from_page, to_page FROM links UNION SELECT to_page, from_page FROM links),
+edges AS MATERIALIZED (
+    SELECT from_page, to_page FROM links UNION SELECT to_page, from_page FROM links
+),
 labels (page_id, component_id) USING KEY (page_id) AS (
     SELECT page_id, page_id FROM degrees
     UNION ALL
@@ -78,7 +80,8 @@ labels (page_id, component_id) USING KEY (page_id) AS (
     WHERE changed.component_id < known.component_id
     GROUP BY to_page
 )
-SELECT page_id, component_id, count(*) OVER (PARTITION BY component_id) AS component_size FROM labels
+SELECT page_id, component_id, count(*) OVER (PARTITION BY component_id) AS component_size
+FROM labels
 """
 
 CLICK_DEPTH = f"""

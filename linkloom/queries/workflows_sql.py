@@ -25,6 +25,17 @@ SELECT page_id, continued.rank, ranks.rank IS NULL AS is_new
 FROM continued LEFT JOIN ranks USING (page_id)
 """
 
+PUBLISHED_RANK_STALENESS = f"""
+{WITH_RANKS}, {VALID_CHANGES}, {changed_links("merged")},
+{ranks("stepped", "merged", iterations=1, start=_PREVIOUS_RANK)}
+SELECT count(*) AS num_pages, count(*) - count(ranks.rank) AS missing_pages,
+    (SELECT count(*) FROM ranks ANTI JOIN stepped USING (page_id)) AS vanished_pages,
+    avg(abs(stepped.rank - coalesce(ranks.rank, 1))) AS mean_drift,
+    max(abs(stepped.rank - coalesce(ranks.rank, 1))) AS max_drift,
+    mean_drift / 0.15 AS error_bound
+FROM stepped LEFT JOIN ranks USING (page_id)
+"""
+
 WEEKLY_RANK_HISTORY = " UNION ALL ".join(
     f"""(
 WITH RECURSIVE {LINKS}, {VALID_CHANGES},

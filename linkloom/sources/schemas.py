@@ -31,7 +31,8 @@ def columns(**types: DataType) -> StructType:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the schema's columns, in its order and with its types."""
-    return rows.select(*[F.col(field.name).cast(field.dataType).alias(field.name) for field in schema])
+    typed = [F.col(field.name).cast(field.dataType).alias(field.name) for field in schema]
+    return rows.select(typed)
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:

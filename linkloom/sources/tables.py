@@ -141,7 +141,9 @@ def check_tables(**tables: Table | None) -> None:
             raise SettingsError(f"the {role} and {other_role} tables overlap at {one}")
 
 
-def publish(rows: DataFrame, table: Table, schema: StructType, batch_size: int | None = None) -> int:
+def publish(
+    rows: DataFrame, table: Table, schema: StructType, batch_size: int | None = None
+) -> int:
     """Replace a table by rows of a fixed schema, count them back, and return their number."""
     rows, sent = observed(conform(rows, schema), rows=F.count("*"))
     with bulk_settings(rows.sparkSession):

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: a folder, a way to run, and a result that can be read at any time."""
+"""What all streaming jobs share: a folder, a way to run, and a result to read at any time."""
 
 from __future__ import annotations
 
@@ -17,6 +17,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state for a metric would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No output waits for the watermark, so expired state can go with the next batch of data.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
@@ -44,11 +46,12 @@ class StreamJob(ABC):
         """What the job has stored so far."""
 
     def start(self, *streams: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Take a batch `every` so often, such as '1 minute'; or just the rows that are there now."""
+        """Take a batch `every` so often, such as '1 minute'; or just what is there now."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        checkpoints = f"{self.folder}/checkpoints"
         with session_settings(self.spark, STATE_SETTINGS):
             return [
-                writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
+                writer.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
                 for name, writer in self.writers(*streams).items()
             ]
 
@@ -56,8 +59,9 @@ class StreamJob(ABC):
         """Start the job, wait until it ends, and return its result. One failed query stops all."""
         queries = self.start(*streams, every=every)
         try:
-            while not all([query.awaitTermination(1) for query in queries]):
-                pass
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             for query in queries:
                 query.stop()

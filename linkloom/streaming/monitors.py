@@ -52,7 +52,7 @@ def _is_addition() -> Column:
 
 
 class HourlyChurn(StreamJob):
-    """Counts the additions, removals and changed pages of each hour, to show when ranks go stale."""
+    """Counts each hour's additions, removals and changed pages, to show when ranks go stale."""
 
     def writers(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
         # A change leaves one mark for itself and one for its page, and each mark counts once.
@@ -122,29 +122,37 @@ class DeadLinkAlerts(StreamJob):
     """Raises an alert for each new link and each fetch that found its target dead just before."""
 
     lookback_hours = 168
+    # The crawler may take this long to log a fetch.
+    logging_hours = 168
     # The changes of a much-linked page are spread over this many keys of the join's state.
     salts = 8
 
     def writers(self, changes: DataFrame, fetches: DataFrame) -> dict[str, DataStreamWriter]:
+        lookback = self.lookback_hours * MICROS_PER_HOUR
+        # A change can match only the fetches of its own period of that length and of the last one.
+        change_period = F.floor(F.unix_micros("changed_at") / lookback)
+        fetch_period = F.floor(F.unix_micros("fetched_at") / lookback)
         additions = (
             on_time(changes)
             .where(_is_addition())
             .select("change_id", *ENDS, "changed_at")
             .dropDuplicates(["change_id", "changed_at"])
+            .withColumn("period", change_period)
             .withColumn("salt", F.pmod(F.hash("change_id"), F.lit(self.salts)))
         )
         deaths = (
-            fetches.withWatermark("fetched_at", f"{DISORDER_HOURS} hours")
+            fetches.withWatermark("fetched_at", f"{self.logging_hours} hours")
             .where(F.col("http_status").isin(*GONE))
             .select("fetch_id", F.col("page_id").alias("to_page"), "fetched_at")
             .dropDuplicates(["fetch_id", "fetched_at"])
+            .withColumn("period", F.explode(F.array(fetch_period, fetch_period + 1)))
             .withColumn("salt", each_below(F.lit(self.salts)))
         )
         # Spark expires state by the interval, which has slack for daylight saving time.
         slack = F.expr(f"INTERVAL {self.lookback_hours + 2} HOURS")
         is_near = F.col("changed_at").between(F.col("fetched_at"), F.col("fetched_at") + slack)
-        is_recent = elapsed_micros("fetched_at", "changed_at") <= self.lookback_hours * MICROS_PER_HOUR
-        alerts = additions.join(deaths, ["to_page", "salt"]).where(is_near & is_recent)
+        is_recent = elapsed_micros("fetched_at", "changed_at") <= lookback
+        alerts = additions.join(deaths, ["to_page", "period", "salt"]).where(is_near & is_recent)
         return {"alerts": self.append_to("alerts", alerts.select(DEAD_LINKS.names))}
 
     def result(self) -> DataFrame:

@@ -46,7 +46,7 @@ class UpsertTable:
         return version in self.stored.versions()
 
     def read(self, before: int | None = None, among: Details | None = None) -> DataFrame:
-        """The rows as they are, or were `before` a version; optionally only those `among` some keys."""
+        """The rows as they are, or were `before` a version; all, or those `among` some keys."""
         layers = [self.stored.read(self.schema, version) for version in self._layers(before)]
         if among is not None:
             layers = [lookup(layer, among, self.keys, "left_semi") for layer in layers]
@@ -88,6 +88,6 @@ class UpsertTable:
         if not later:
             return whole
         aged = [rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(later)]
-        updates = latest_per_key(reduce(DataFrame.union, aged), self.keys, ["_layer"]).drop("_layer")
-        changed = Details.of(updates)
+        updates = latest_per_key(reduce(DataFrame.union, aged), self.keys, ["_layer"])
+        changed = Details.of(updates.drop("_layer"))
         return lookup(whole, changed, self.keys, "left_anti").unionByName(changed.rows)

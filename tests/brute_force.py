@@ -82,7 +82,7 @@ def betweenness(links: Links) -> dict[int, float]:
         through: dict[int, float] = {}
         for page in reversed(distances):
             deeper = [other for other in targets[page] if distances[other] == distances[page] + 1]
-            through[page] = sum(paths[page] / paths[other] * (1 + through[other]) for other in deeper)
+            through[page] = paths[page] * sum((1 + through[end]) / paths[end] for end in deeper)
             if page != origin:
                 totals[page] += through[page]
     return totals

@@ -88,7 +88,8 @@ def odd_changes() -> list[tuple]:
     edits += [(source, 34, "add", 671.9, 0) for source in range(10)]
     edits += [(1, 2, op, 5, 0) for op in (None, "", " add", "add\n", "touch")]
     edits += [(None, 2, "add", 6, 0), (1, None, "remove", 6, 30), (200, 200, "add", 168, 0)]
-    edits += [(93, 94, "remove", 20, 0), (93, 94, "add", 10, 300), (GREATEST, LEAST, "add", 167.99, 0)]
+    edits += [(93, 94, "remove", 20, 0), (93, 94, "add", 10, 300)]
+    edits += [(GREATEST, LEAST, "add", 167.99, 0)]
     # Senders whose clocks run weeks ahead, and changes around the start of daylight saving time.
     edits += [(1, 201, "add", 600, -590), (2, 50, "add", 178, 0), (3, 50, "add", 178.01, 0)]
     edits += [(4, 50, "add", 10, 0), (5, 50, "add", 9.99, 0), (6, 50, "add", 140, 23.5)]
@@ -129,7 +130,7 @@ def odd_fetches() -> list[tuple]:
         (52, 5, 301, None, None),
         (53, 5, 200, 1, None),
         *[(7, hours, 404, None, None) for hours in range(0, 600, 90)],
-        *[(page, 8, 301, onward, None) for page, onward in pairwise([13, 14, 15, 16, 17, 18, LEAST])],
+        *[(page, 8, 301, onward, None) for page, onward in pairwise([*range(13, 19), LEAST])],
         *[(page, 8, 302, onward, None) for page, onward in pairwise([20, 21, 22, 23, 21])],
         (24, 8, 308, 24, None),
     ]
@@ -140,7 +141,8 @@ def odd_fetches() -> list[tuple]:
 def odd_lines() -> list[tuple]:
     """Edge-list lines, most of them deliberately corrupted."""
     texts = [None, "", " \t\r", "# 1,2", "from_page,to_page", "from_page, to_page", "1,2", "1,2"]
-    texts += [" +1 ,\t-2\r", "1;2", "1,2,", ",", "1,", '"1",2', "1.0,2", "１,2", "1,2\n", "1 1,2", "+,1"]
+    texts += [" +1 ,\t-2\r", "1;2", "1,2,", ",", "1,", '"1",2', "1.0,2", "１,2"]
+    texts += ["1,2\n", "1 1,2", "+,1"]
     texts += [f"{LEAST},{GREATEST}", f"{GREATEST + 1},1", f"1,{LEAST - 1}", f"{'9' * 5000},x"]
     texts += [f"{'0' * 5000}7,-0", f"{'9' * 5000},1"]
     return [(number, f"part-{number % 2}.csv", text) for number, text in enumerate(texts)]
@@ -152,13 +154,15 @@ def odd_crawl() -> dict[str, list[tuple]]:
     catalog += [(72, 9, None), (95, LEAST, ""), (96, 1, url(96)), (GREATEST, GREATEST, url(0))]
     topics = [("chess", 1, 2.0), ("chess", 1, 2.0), ("chess", 90, 0.5), ("Chess", 82, 1.0)]
     topics += [("música", page, weight) for page, weight in enumerate([None, 0.0, -1.0, 3.0])]
-    topics += [("música", 5, math.nan), ("música", 6, math.inf), ("kites", 96, 1.0), ("kites", None, 1.0)]
+    topics += [("música", 5, math.nan), ("música", 6, math.inf)]
+    topics += [("kites", 96, 1.0), ("kites", None, 1.0)]
+    verdicts = [(page, None if page % 7 == 0 else page > 39) for page in range(-5, 99, 2)]
     return {
         "page_links": odd_links(),
         "page_catalog": catalog,
         "link_changes": odd_changes(),
         "link_lines": odd_lines(),
         "page_fetches": odd_fetches(),
-        "page_verdicts": [(page, None if page % 7 == 0 else page > 39) for page in range(-5, 99, 2)],
+        "page_verdicts": verdicts,
         "topic_pages": topics,
     }

@@ -222,7 +222,7 @@ def link_communities(rows, folder):
         assert summary == (min(pages), len(pages), len(set(map(site_of.get, pages)) - {None}))
     if not links:
         return None
-    by_site = {row[0]: (row[0],) if site_of.get(row[0]) is None else site_of[row[0]] for row in rows}
+    by_site = {page: (page,) if site_of.get(page) is None else site_of[page] for page, *_ in rows}
     found = brute_force.modularity(links, {row[0]: row[1] for row in rows})
     of_sites = brute_force.modularity(links, by_site)
     assert found >= 0.8 * of_sites, (found, of_sites)
@@ -264,7 +264,8 @@ def link_suggestions(rows, folder):
     targets, pages = dict(brute_force.targets_of(links)), set(brute_force.pages_of(links))
 
     def is_allowed(source, target):
-        return source in targets and target in pages and target not in targets[source] and target != source
+        is_other_page = target in pages and target != source
+        return source in targets and is_other_page and target not in targets[source]
 
     for source, place, target in rows:
         assert is_allowed(source, target) and target not in suggested[source]

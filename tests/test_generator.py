@@ -16,8 +16,10 @@ from tests.comparing import plan_of, rows_of
 
 
 def test_the_closed_form_equals_the_summed_weights(spark):
-    sums = [value for _, value in rows_of(spark.range(5_000).select("id", weight_below(F.col("id"))))]
-    np.testing.assert_allclose(sums, np.cumsum([0, *np.arange(1, 5_000) ** -0.5]), atol=1e-10, rtol=0)
+    weights = spark.range(5_000).select("id", weight_below(F.col("id")))
+    sums = [value for _, value in rows_of(weights)]
+    expected = np.cumsum([0, *np.arange(1, 5_000) ** -0.5])
+    np.testing.assert_allclose(sums, expected, atol=1e-10, rtol=0)
 
 
 def test_targets_follow_the_weights(spark):

@@ -43,7 +43,8 @@ def test_publishing_replaces_the_ranks_and_reports_the_top(table):
     report = ranking.publish_ranks(table("links", WEB), published, iterations=2)
     assert dict(rows_of(published.read(RANKS))) == approx(expected)
     assert report.stored_rows == 5
-    assert [page.page_id for page in report.top_pages] == sorted(expected, key=lambda p: -expected[p])
+    best_first = sorted(expected, key=lambda page: -expected[page])
+    assert [page.page_id for page in report.top_pages] == best_first
 
 
 def test_the_ranged_job_registers_its_view_and_traces_the_mass(spark, table):
@@ -99,7 +100,8 @@ def test_a_run_resumes_after_its_last_committed_step(table, versioned, monkeypat
 def test_the_state_of_another_run_is_refused(table, versioned):
     source, published = table("links", WEB), table("ranks")
     rank_resumably(source, versioned, published, stop_after=1)
-    others = [(source, 11, 0.85), (source, 10, 0.5), (table("other", [*WEB[1:], (0, 101)]), 10, 0.85)]
+    other_links = table("other", [*WEB[1:], (0, 101)])
+    others = [(source, 11, 0.85), (source, 10, 0.5), (other_links, 10, 0.85)]
     for links, iterations, damping in others:
         with pytest.raises(SettingsError, match="belongs to the run"):
             rank_resumably(links, versioned, published, iterations, damping)
@@ -109,13 +111,21 @@ def test_reports_on_stored_tables(table):
     ranks = table("ranks", [(1, 2.0), (2, 0.5), (3, 0.5 + 1e-12), (4, 1.0)], RANKS)
     links = table("links", [(2, 1), (2, 1), (None, 1), (1, 3), (4, 4)])
     assert reporting.report_top_pages(ranks, 3).collect() == [(1, 1, 2.0), (2, 4, 1.0), (3, 2, 0.5)]
-    assert reporting.report_inlinks(ranks, links, 3).collect() == [(1, 2.0, 2), (4, 1.0, 1), (2, 0.5, 0)]
+    beside_inlinks = reporting.report_inlinks(ranks, links, 3).collect()
+    assert beside_inlinks == [(1, 2.0, 2), (4, 1.0, 1), (2, 0.5, 0)]
     averages = [tuple(row) for row in reporting.report_average_ranks(ranks, links).collect()]
     assert averages == [(0, 0.5, 1), (1, approx(0.75), 2), (2, 2.0, 1)]
 
 
+def test_sql_of_ones_own_sees_both_tables(table):
+    ranks, links = table("ranks", [(1, 2.0), (2, 0.5)], RANKS), table("links", [(2, 1), (2, 1)])
+    statement = "SELECT sum(rank) FROM pagerank_results JOIN page_links ON page_id = to_page"
+    assert rows_of(reporting.report_sql(ranks, links, statement)) == [(4.0,)]
+
+
 def test_the_exported_ranking_is_in_order_across_its_files(as_if_huge, table):
-    reporting.export_ranking(table("ranks", [(n, 1.0 + n % 7) for n in range(90)], RANKS), table("out"))
+    ranks = table("ranks", [(n, 1.0 + n % 7) for n in range(90)], RANKS)
+    reporting.export_ranking(ranks, table("out"))
     files = sorted(Path(table("out").path).glob("*.parquet"))
     places = [place for path in files for place in pq.read_table(path)["place"].to_pylist()]
     assert len(files) > 1 and places == list(range(1, 91))
@@ -136,14 +146,16 @@ def test_loading_a_folder_of_text_files(spark, table, tmp_path):
 
 def test_cleaning_quarantines_each_dropped_row(table):
     source = table("links", [(1, 2), (1, 2), (3, 3), (3, 3), (None, None), (4, None)])
-    assert loading.store_clean_links(source, table("clean"), table("bad")) == loading.SplitReport(1, 4)
+    report = loading.store_clean_links(source, table("clean"), table("bad"))
+    assert report == loading.SplitReport(1, 4)
     reasons = [row[2] for row in rows_of(table("bad").read(schemas.REJECTED_LINKS))]
     assert reasons == ["null_end", "self_link", "self_link", "null_end"]
 
 
 def test_ids_beyond_32_bits_keep_their_values_in_quarantine(table):
     too_wide = [(None, -(2**31) - 1), (2**31, 1)]
-    loading.store_as_int32(table("links", [*too_wide, (None, 2**31 - 1)]), table("narrow"), table("bad"))
+    source = table("links", [*too_wide, (None, 2**31 - 1)])
+    loading.store_as_int32(source, table("narrow"), table("bad"))
     assert rows_of(table("bad").read(LINKS)) == too_wide
     assert pq.read_table(table("narrow").path).schema.types == ["int32", "int32"]
 
@@ -153,7 +165,8 @@ def test_merging_changes_twice_changes_nothing(table, versioned):
     changes = table("changes", [(n, *edit, at(n), at(n)) for n, edit in enumerate(edits)], CHANGES)
     maintenance.store_links(table("links", [(1, 2), (1, 2), (3, 4), (5, 6), (5, 6)]), versioned)
     for _ in range(2):
-        assert maintenance.merge_changes(versioned, changes, table("bad")) == loading.SplitReport(3, 1)
+        report = maintenance.merge_changes(versioned, changes, table("bad"))
+        assert report == loading.SplitReport(3, 1)
         assert rows_of(versioned.read(COUNTED_LINKS)) == [(1, 2, 1), (5, 6, 2), (7, 8, 1)]
     assert table("bad").read(schemas.REJECTED_CHANGES).first().reason == "unknown_op"
 
@@ -168,11 +181,29 @@ def test_merging_a_recrawl_twice_changes_nothing(table, versioned):
         assert rows_of(versioned.read(COUNTED_LINKS)) == [(1, 3, 2), (3, 2, 1)]
 
 
+def test_stored_links_are_ranked_with_their_copies(table, versioned):
+    maintenance.store_links(table("links", WEB), versioned)
+    assert maintenance.rank_stored_links(versioned, table("ranks")) == 5
+    assert dict(rows_of(table("ranks").read(RANKS))) == approx(brute_force.ranks(WEB))
+
+
+def test_a_refresh_leaves_only_the_pages_of_the_changed_graph(table, frame, versioned):
+    versioned.replace(frame([(1, 0.5), (2, 0.5)], RANKS))
+    edits = [(1, 1, 2, "remove", at(0), at(0)), (2, 1, 3, "add", at(0), at(0))]
+    tables = table("links", [(1, 2)]), table("changes", edits, CHANGES), versioned
+    assert maintenance.check_ranks(*tables).first()[:3] == (2, 1, 1)
+    maintenance.refresh_ranks(*tables)
+    assert dict(rows_of(versioned.read(RANKS))) == approx(brute_force.ranks([(1, 3)]))
+    assert tuple(maintenance.check_ranks(*tables).first()) == approx((2, 0, 0, 0, 0, 0))
+
+
 def test_the_history_gives_the_graph_of_any_moment(table):
     edits = [(1, 1, 2, "remove", at(1), at(9)), (2, 3, 4, "add", at(2), at(2))]
     history = table("history")
-    maintenance.store_link_history(table("links", [(1, 2)]), table("changes", edits, CHANGES), history)
-    graphs = [rows_of(links_as_of(history.read(schemas.LINK_PERIODS), at(hour))) for hour in range(3)]
+    changes = table("changes", edits, CHANGES)
+    maintenance.store_link_history(table("links", [(1, 2)]), changes, history)
+    periods = history.read(schemas.LINK_PERIODS)
+    graphs = [rows_of(links_as_of(periods, at(hour))) for hour in range(3)]
     assert graphs == [[(1, 2)], [], [(3, 4)]]
 
 
@@ -180,6 +211,7 @@ def test_redoing_a_date_replaces_only_that_date(table):
     first, second, history = date(2025, 3, 10), date(2025, 3, 17), table("history")
     links, removal = table("links", [(1, 1)]), [(1, 1, 1, "remove", at(0), at(0))]
     maintenance.backfill_ranks(links, table("none", [], CHANGES), history, [first, second])
-    redone = maintenance.backfill_ranks(links, table("changes", removal, CHANGES), history, [second])
+    changes = table("changes", removal, CHANGES)
+    redone = maintenance.backfill_ranks(links, changes, history, [second])
     assert redone == {second: 0}
     assert rows_of(history.read(schemas.RANK_HISTORY)) == [(first, 1, approx(1))]

@@ -22,7 +22,8 @@ def test_held_out_verdicts_change_the_measured_quality_but_no_score(frame):
     links, catalog = frame(crawl["page_links"]), frame(crawl["page_catalog"], CATALOG)
     verdicts = [(page, page > 39) for page in range(-5, 99)]
     flipped = [(page, is_spam != (page % 5 == 0)) for page, is_spam in verdicts]
-    first, second = (score_spam(links, catalog, frame(rows, VERDICTS)) for rows in (verdicts, flipped))
+    first = score_spam(links, catalog, frame(verdicts, VERDICTS))
+    second = score_spam(links, catalog, frame(flipped, VERDICTS))
     scores = [dict(rows_of(outcome.predictions.drop("held_out"))) for outcome in (first, second)]
     assert scores[0] == approx(scores[1])
     assert first.quality["auc"] == approx(1 - second.quality["auc"]) and first.quality["auc"] > 0.9
@@ -48,7 +49,8 @@ def test_held_out_changes_do_not_steer_the_suggestions(frame):
 def test_area_under_curve_counts_ties_half(as_if_huge, frame):
     spam, honest = [0.9, 0.5, 0.5, 0.1], [0.5, 0.2, 0.0]
     rows = frame([(x, True) for x in spam] + [(x, False) for x in honest], SCORED)
-    assert area_under_curve(rows, "x", "label") == approx(brute_force.chance_of_outscoring(spam, honest))
+    expected = brute_force.chance_of_outscoring(spam, honest)
+    assert area_under_curve(rows, "x", "label") == approx(expected)
     assert area_under_curve(rows.where("label"), "x", "label") is None
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from linkloom import Graph, SettingsError, Surfer, pagerank, rank_graph
-from linkloom.operators import rank_variants
-from linkloom.operators.pagerank import rank_until_settled, rank_with_mass_trace, take_steps
+from linkloom.operators import personalised, rank_tuning
+from linkloom.operators.convergence import rank_until_settled, rank_with_mass_trace
+from linkloom.operators.pagerank import take_steps
 from linkloom.plans.tuning import session_settings
 from linkloom.sources.schemas import LINKS_INT32, TOPIC_PAGES
 from tests import brute_force
@@ -19,13 +20,14 @@ from tests.comparing import plan_of, rows_of
 CYCLE = [(0, 1), (1, 2), (2, 0)]
 DIAMOND = [(0, 1), (0, 2), (1, 2), (2, 0), (3, 2)]
 CHAIN = [(0, 1), (1, 2)]
+REPEATED = [(0, 1), (0, 1), (0, 2), (1, 0), (2, 0)]
 STAR = [(1, 0), (2, 0), (3, 0), (0, 1), (0, 2), (0, 3)]
 # Links, and each page's rank after one step and after ten, worked out in exact fractions.
 WORKED_OUT = [
     (CYCLE, [1, 1, 1], [1, 1, 1]),
     (DIAMOND, [1, 0.575, 2.275, 0.15], [1.500218, 0.779748, 1.570034, 0.15]),
     (CHAIN, [0.15, 1, 1], [0.15, 0.2775, 0.385875]),
-    ([(0, 1), (0, 1), (0, 2), (1, 0), (2, 0)], [1.85, 0.716667, 0.433333], [1.369004, 1.037331, 0.593665]),
+    (REPEATED, [1.85, 0.716667, 0.433333], [1.369004, 1.037331, 0.593665]),
     ([(0, 0), (0, 1), (1, 0)], [1.425, 0.575], [1.298188, 0.701812]),
     (STAR, [2.7, *[0.433333] * 3], [1.738007, *[0.753998] * 3]),
 ]
@@ -52,12 +54,14 @@ def test_unusual_parameters(frame, iterations, damping):
     assert dict(rows_of(ranks)) == approx(brute_force.ranks(DIAMOND, iterations, damping))
 
 
-@pytest.mark.parametrize("parameters", [(-1, 0.85), (2.5, 0.85), (1, -0.1), (1, 1.1), (1, math.nan)])
+@pytest.mark.parametrize(
+    "parameters", [(-1, 0.85), (2.5, 0.85), (1, -0.1), (1, 1.1), (1, math.nan)]
+)
 def test_bad_parameters_are_refused_before_the_links_are_touched(parameters):
     with pytest.raises(SettingsError):
         pagerank(None, *parameters)
     with pytest.raises(SettingsError):
-        rank_variants.rank_settings(None, [(1, 0.85), parameters])
+        rank_tuning.rank_settings(None, [(1, 0.85), parameters])
 
 
 def test_mass_is_kept_without_dead_ends_and_read_after_an_odd_last_step(frame):
@@ -83,9 +87,9 @@ def test_settling_stops_at_the_first_quiet_step(frame, links, tolerance, most):
 
 
 def test_topics_beyond_one_pass_and_huge_weights(frame, monkeypatch):
-    monkeypatch.setattr(rank_variants, "TOPICS_PER_PASS", 2)
+    monkeypatch.setattr(personalised, "TOPICS_PER_PASS", 2)
     topics = [("a", 0, 1.0), ("b", 1, 5.0), ("c", 0, 1e308), ("c", 1, 1e308)]
-    ranks = rank_variants.rank_topics(frame([(0, 0), (1, 1)]), frame(topics, TOPIC_PAGES))
+    ranks = personalised.rank_topics(frame([(0, 0), (1, 1)]), frame(topics, TOPIC_PAGES))
     half, whole = approx(0.5), approx(1)
     assert rows_of(ranks) == [("a", 0, whole), ("b", 1, whole), ("c", 0, half), ("c", 1, half)]
 

@@ -1,4 +1,4 @@
-"""The skew-safe plan shapes give the same rows as their plain counterparts, and do spread the work."""
+"""The skew-safe plan shapes give the same rows as plain ones, and do spread the work."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkloom import SettingsError
+from linkloom.plans import skew
 from linkloom.plans.lineage import measure, shared_folder, work_folder
 from linkloom.plans.ordering import first_rows, running_totals
 from linkloom.plans.skew import latest_per_key, lookup, repeat_rows, tiled_join, top_per_group
@@ -25,13 +26,15 @@ SKEWED = [(7, n) for n in range(300)] + [(n, 0) for n in range(30)] + [(None, 1)
 
 def largest_share(rows) -> float:
     """The fraction of the rows that lies in the fullest partition."""
-    sizes = Counter(row.partition for row in rows.withColumn("partition", F.spark_partition_id()).collect())
+    placed = rows.withColumn("partition", F.spark_partition_id()).collect()
+    sizes = Counter(row.partition for row in placed)
     return max(sizes.values()) / sizes.total()
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(as_if_huge, frame, how):
-    facts, details = frame(SKEWED, FACTS), frame([(7, "hot"), (8, None), (None, "x"), (99, "y")], DETAILS)
+    facts = frame(SKEWED, FACTS)
+    details = frame([(7, "hot"), (8, None), (None, "x"), (99, "y")], DETAILS)
     assert rows_of(lookup(facts, details, "key", how)) == rows_of(facts.join(details, "key", how))
 
 
@@ -48,6 +51,12 @@ def test_a_lookup_broadcasts_by_measured_size(spark, frame, length, is_broadcast
         assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
 
 
+@pytest.mark.parametrize(("length", "join"), [(10, "ShuffledHashJoin"), (10_000, "SortMergeJoin")])
+def test_a_lookup_hashes_only_what_fits_a_task(as_if_huge, frame, monkeypatch, length, join):
+    monkeypatch.setattr(skew, "MOST_HASHED_BYTES", 1_000)
+    assert join in plan_of(lookup(frame(SKEWED, FACTS), frame([(7, "x" * length)], DETAILS), "key"))
+
+
 def test_a_tiled_join_spreads_a_key_that_is_hot_on_both_sides(as_if_huge, frame):
     left = frame([(7, n) for n in range(40)] + [(1, 1), (2, 2), (None, 3)], FACTS)
     right = frame([(7, str(n)) for n in range(25)] + [(1, "a"), (3, "b")], DETAILS)
@@ -59,13 +68,15 @@ def test_a_tiled_join_spreads_a_key_that_is_hot_on_both_sides(as_if_huge, frame)
 def test_rows_are_repeated_in_slices(as_if_huge, frame):
     counts = {1: 0, 2: 1, 3: 8, 4: 9, 5: 200, 6: None}
     repeated = repeat_rows(frame(counts.items(), FACTS), F.col("fact"), "nth")
-    assert rows_of(repeated) == [(key, n, nth) for key, n in counts.items() for nth in range(n or 0)]
+    expected = [(key, n, nth) for key, n in counts.items() for nth in range(n or 0)]
+    assert rows_of(repeated) == expected
     assert largest_share(repeated) < 0.6
 
 
 def test_running_totals_continue_across_blocks(as_if_huge, frame):
     values = range(100, 0, -1)
-    totals = running_totals(frame([(0, n) for n in values], FACTS), [F.desc("fact")], total=F.col("fact"))
+    rows = frame([(0, n) for n in values], FACTS)
+    totals = running_totals(rows, [F.desc("fact")], total=F.col("fact"))
     assert rows_of(totals.select("total", "fact")) == list(zip(accumulate(values), values))
 
 
@@ -108,7 +119,9 @@ def session_without_checkpoint_folder(master):
     return SimpleNamespace(sparkContext=context, conf={})
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://master.example:7077", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize(
+    "master", ["yarn", "spark://master.example:7077", "local-cluster[2,1,1024]"]
+)
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
         shared_folder(session_without_checkpoint_folder(master))
@@ -120,12 +133,15 @@ def test_a_local_session_may_leave_the_folder_unset():
 
 def test_settings_are_restored_after_a_failure(spark):
     before = spark.conf.getAll
-    with pytest.raises(KeyError), session_settings(spark, {"spark.sql.shuffle.partitions": 1, "a.b": 2}):
+    settings = {"spark.sql.shuffle.partitions": 1, "a.b": 2}
+    with pytest.raises(KeyError), session_settings(spark, settings):
         raise KeyError
     assert spark.conf.getAll == before
 
 
-@pytest.mark.parametrize(("text", "limit"), [("-1", -1), ("500", 500), ("500b", 500), ("2MB", 2 << 20)])
+@pytest.mark.parametrize(
+    ("text", "limit"), [("-1", -1), ("500", 500), ("500b", 500), ("2MB", 2 << 20)]
+)
 def test_the_broadcast_limit_is_read_in_any_unit(spark, text, limit):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": text}):
         assert broadcast_limit(spark) == limit

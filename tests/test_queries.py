@@ -1,4 +1,4 @@
-"""Every query against its SQL statement, or else against brute force, on three very different crawls."""
+"""Every query against its SQL statement, or else against brute force, on very different crawls."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from tests.crawls import odd_crawl, write_crawl
 from tests.laws import LAWS
 
 QUERIES = all_queries()
+HALF_LINKS = [(1, None), (None, 2)]
 SETTINGS = {"odd": {**AS_IF_HUGE, "spark.sql.session.timeZone": "America/St_Johns"}}
 # Quality can be measured only on a crawl with enough pages.
 ESTIMATES = [
@@ -34,13 +35,13 @@ def crawls(data_folder, tmp_path_factory):
         "sample": str(data_folder / "sf0.001"),
         "larger": str(data_folder / "sf0.01"),
         "odd": write_crawl(tmp_path_factory.mktemp("odd"), **odd_crawl()),
-        "linkless": write_crawl(tmp_path_factory.mktemp("linkless"), page_links=[(1, None), (None, 2)]),
+        "linkless": write_crawl(tmp_path_factory.mktemp("linkless"), page_links=HALF_LINKS),
     }
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, crawls):
-    """Small jobs leave most cores idle, so the selected cases run side by side in sessions of their own."""
+    """Small jobs leave most cores idle, so the selected cases run side by side."""
 
     def run(crawl, name):
         session = spark.newSession()

@@ -1,4 +1,4 @@
-"""Batch boundaries, arrival order, restarts and crashes do not change what a streaming job stores."""
+"""Batch boundaries, arrival order, restarts and crashes do not change what a stream stores."""
 
 from __future__ import annotations
 
@@ -99,7 +99,7 @@ def test_every_change_is_landed_or_quarantined_once(spark, crawl, feed, folder):
     assert sorted(row[0] for row in stored) == sorted({row[0] for row in odd_changes()})
 
 
-def test_hourly_churn_survives_a_crash_and_keeps_late_changes(spark, crawl, feed, folder, monkeypatch):
+def test_churn_survives_a_crash_and_keeps_late_changes(spark, crawl, feed, folder, monkeypatch):
     first, second, third = in_arrival_order()
     HourlyChurn(spark, folder).run(feed.deliver(first))
     with fail_once_after(monkeypatch, UpsertTable, "upsert"):
@@ -148,7 +148,7 @@ def test_links_and_counts_survive_a_crash_between_them(spark, crawl, feed, folde
     assert_same_rows(current.toArrow(), run_sql(streams_sql.STREAM_LINK_TABLE, crawl))
 
 
-def test_ranks_survive_a_crash_between_merging_and_publishing(spark, crawl, feed, folder, monkeypatch):
+def test_ranks_survive_a_crash_before_publishing(spark, crawl, feed, folder, monkeypatch):
     links, (first, second) = Crawl(spark, crawl).links, in_any_order(2)
     with fail_once_after(monkeypatch, LiveLinks, "merge"):
         LiveRanks(spark, folder, links).run(feed.deliver(first))

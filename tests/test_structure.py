@@ -13,7 +13,7 @@ from pytest import approx
 
 from linkloom.functions.draws import scramble
 from linkloom.functions.sketches import BitSketch
-from linkloom.operators import similarity
+from linkloom.operators import cocitation, mirrors
 from linkloom.operators.centrality import betweenness_estimates
 from linkloom.operators.communities import communities
 from linkloom.operators.components import islands, strong_component_regions
@@ -39,13 +39,15 @@ def random_links(pages, links, seed=0):
 def test_islands_of_very_long_chains(frame):
     shuffled = random.Random(0).sample(range(1_000, 1_500), 500)
     links = frame([*pairwise(range(1_000)), *pairwise(shuffled)])
-    expected = [(page, 0, 1_000) for page in range(1_000)] + [(page, 1_000, 500) for page in shuffled]
+    expected = [(page, 0, 1_000) for page in range(1_000)]
+    expected += [(page, 1_000, 500) for page in shuffled]
     assert rows_of(islands(links)) == sorted(expected)
 
 
 def test_a_deep_tail_behind_a_wide_level(frame):
     links = [(0, page) for page in range(100, 150)] + list(pairwise([149, *range(1, 14), 100]))
-    depths = rows_of(click_depths(frame([*links, (99, 0)]), frame([(0,), (-1,)], columns(page_id=BIGINT))))
+    entry_pages = frame([(0,), (-1,)], columns(page_id=BIGINT))
+    depths = rows_of(click_depths(frame([*links, (99, 0)]), entry_pages))
     expected, _ = brute_force.search(0, brute_force.targets_of(links))
     assert [row[:2] for row in depths] == sorted({**expected, 99: None}.items())
 
@@ -78,7 +80,7 @@ def test_betweenness_is_exact_when_every_search_is_run(frame):
 
 @pytest.mark.parametrize("least", [1, 5])
 def test_cocitation_counts_the_wide_sources_that_were_set_aside(frame, monkeypatch, least):
-    monkeypatch.setattr(similarity, "WIDE_SOURCE", 12)
+    monkeypatch.setattr(cocitation, "WIDE_SOURCE", 12)
     links = [link for link in random_links(25, 220) if link[0] != link[1]]
     links += [(100 + n, page) for n in range(6) for page in range(2 * n, 30)]
     sources, expected = brute_force.sources_of(links), []
@@ -86,13 +88,13 @@ def test_cocitation_counts_the_wide_sources_that_were_set_aside(frame, monkeypat
         common = len(sources[a] & sources[b])
         if common >= least:
             expected.append((a, b, common, approx(common / len(sources[a] | sources[b]))))
-    assert rows_of(similarity.cocitations(frame(links), least)) == expected
+    assert rows_of(cocitation.cocitations(frame(links), least)) == expected
 
 
 def test_four_directories_of_everything_make_no_pairs(spark):
     links = spark.range(400_000).selectExpr("-1 - id % 4 AS from_page", "id div 4 AS to_page")
     links = links.union(spark.range(100_000).selectExpr("id + 1", "id"))
-    assert similarity.cocitations(links).isEmpty()
+    assert cocitation.cocitations(links).isEmpty()
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)])
@@ -105,20 +107,21 @@ def test_no_near_mirror_is_missed(frame, threshold):
         if min(len(one), len(other)) >= 5 and len(one & other) >= threshold * len(one | other)
     ]
     links = frame([(page, target) for page, chosen in targets.items() for target in chosen])
-    assert rows_of(similarity.near_mirrors(links, threshold)) == expected
+    assert rows_of(mirrors.near_mirrors(links, threshold)) == expected
 
 
 def test_a_fingerprint_collision_does_not_merge_different_sets(frame, monkeypatch):
-    monkeypatch.setattr(similarity, "scramble", lambda seed, page: scramble(seed, page) * min(seed, 1))
+    monkeypatch.setattr(mirrors, "scramble", lambda seed, page: scramble(seed, page) * min(seed, 1))
     links = [*product((1, 2), (10, 11)), *product((3,), (10, 12))]
-    assert rows_of(similarity.mirror_groups(frame(links))) == [(1, 1, 2, 2), (2, 1, 2, 2)]
+    assert rows_of(mirrors.mirror_groups(frame(links))) == [(1, 1, 2, 2), (2, 1, 2, 2)]
 
 
 def test_cliques_on_a_ring_become_the_communities(frame):
     cliques = [range(10 * n, 10 * n + 6) for n in range(5)]
     links = [link for clique in cliques for link in permutations(clique, 2)]
     found = rows_of(communities(frame(links + list(pairwise([0, 10, 20, 30, 40, 0])))))
-    assert len({label for _, label in found}) == len({(page // 10, label) for page, label in found}) == 5
+    assert len({label for _, label in found}) == 5
+    assert len({(page // 10, label) for page, label in found}) == 5
 
 
 def test_heavy_keys_are_found_among_many_more_keys_than_counters(frame):
@@ -133,7 +136,8 @@ def test_the_sketch_counts_small_and_large_sets(spark):
     sketch = BitSketch(capacity=100_000)
     digits = F.length(F.col("id").cast("string")).alias("digits")
     sets = spark.range(1, 100_001).select(digits, *sketch.of(F.col("id"), seed=1))
-    sizes = sets.groupBy("digits").agg(*sketch.union()).select("digits", sketch.size(sketch.set_bits()))
+    merged = sets.groupBy("digits").agg(*sketch.union())
+    sizes = merged.select("digits", sketch.size(sketch.set_bits()))
     expected = {1: 9, 2: 90, 3: 900, 4: 9_000, 5: 90_000, 6: 1}
     assert dict(rows_of(sizes)) == approx(expected, rel=0.2)
 
@@ -144,7 +148,8 @@ def test_correlation_is_null_when_all_pages_are_alike(frame):
 
 
 def test_draws_follow_the_ranks_however_the_work_is_split(spark, frame):
-    ranks = frame([(1, 6.0), (2, 0.0), (3, 3.0), *[(page, 0.01) for page in range(100, 200)]], RANKS)
+    minor = [(page, 0.01) for page in range(100, 200)]
+    ranks = frame([(1, 6.0), (2, 0.0), (3, 3.0), *minor], RANKS)
     drawn = rows_of(sample_by_rank(ranks, 5_000))
     draws = {page: count for page, _, count in drawn}
     assert sum(draws.values()) == 5_000 and 2 not in draws

@@ -83,7 +83,8 @@ def test_parquet_batches_are_row_groups_with_a_short_last_one(table, frame):
     ranks = table("ranks")
     ranks.replace(frame([(page, 1.0) for page in range(2_500)], RANKS).coalesce(1), 1_000)
     (stored,) = [pq.read_metadata(path) for path in Path(ranks.path).glob("*.parquet")]
-    assert [stored.row_group(n).num_rows for n in range(stored.num_row_groups)] == [1_000, 1_000, 500]
+    sizes = [stored.row_group(n).num_rows for n in range(stored.num_row_groups)]
+    assert sizes == [1_000, 1_000, 500]
 
 
 def test_a_failed_write_leaves_the_earlier_version(spark, tmp_path, frame):
@@ -98,6 +99,14 @@ def test_a_failed_write_leaves_the_earlier_version(spark, tmp_path, frame):
     assert links.versions() == [0] and rows_of(links.read(LINKS)) == [(1, 2)]
 
 
+def test_a_folder_that_holds_other_files_is_not_overwritten(table, frame):
+    links = table("links", [(1, 2)])
+    (Path(links.path) / "notes.txt").write_text("keep me")
+    with pytest.raises(SettingsError, match="more than a Parquet table"):
+        links.replace(frame([(3, 4)]))
+    assert sorted(path.name for path in Path(links.path).iterdir()) == ["notes.txt", "rows.parquet"]
+
+
 def test_lost_rows_fail_the_write(spark, tmp_path, frame):
     class LossyTable(ParquetTable):
         def replace(self, rows, batch_size=None):
@@ -107,7 +116,9 @@ def test_lost_rows_fail_the_write(spark, tmp_path, frame):
         publish(frame([(1, 2), (2, 3)]), LossyTable(spark, str(tmp_path / "t")), LINKS)
 
 
-@pytest.mark.parametrize("other", ["{0}/a", "file://{0}/a/", "{0}/b/../a", "{0}", "versioned:{0}/a/b"])
+@pytest.mark.parametrize(
+    "other", ["{0}/a", "file://{0}/a/", "{0}/b/../a", "{0}", "versioned:{0}/a/b"]
+)
 def test_overlapping_tables_are_refused(spark, tmp_path, other):
     source = open_table(spark, f"{tmp_path}/a")
     check_tables(source=source, destination=open_table(spark, f"{tmp_path}/ab"))
@@ -116,13 +127,15 @@ def test_overlapping_tables_are_refused(spark, tmp_path, other):
 
 
 def test_one_catalog_table_under_two_names_is_refused(spark):
+    one, other = open_table(spark, "table:links"), open_table(spark, "table:default.LINKS")
     with pytest.raises(SettingsError, match="overlap"):
-        check_tables(one=open_table(spark, "table:links"), other=open_table(spark, "table:default.LINKS"))
+        check_tables(one=one, other=other)
 
 
 def test_database_settings():
     # The address and the login are made up for this test.
-    settings = {"URL": "jdbc:postgresql://db.example/web", "CATALOG": "web", "USER": "ann", "PASSWORD": "hush"}
+    settings = {"URL": "jdbc:postgresql://db.example/web", "CATALOG": "web"}
+    settings |= {"USER": "ann", "PASSWORD": "hush"}
     complete = {f"LINKLOOM_DB_{name}": value for name, value in settings.items()}
     database = Database.from_environment(complete)
     assert database.properties["password"] == "hush" and "hush" not in repr(database)
