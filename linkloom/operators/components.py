@@ -91,12 +91,12 @@ def _decompose(graph: Graph) -> DataFrame:
     found = [sides.where(with_pivot).select("page_id", F.lit(0), F.lit(0).cast("long"))]
     rest = _subgraph(graph, sides.where(~with_pivot))
     for number in count(1):
-        if not rest.num_pages:
-            break
         labels = _extreme_labels(rest, seed=number)
         is_found = F.col("ancestor") == F.col("descendant")
         found.append(labels.where(is_found).select("page_id", F.lit(number), "ancestor"))
         undecided = labels.where(~is_found & F.col("after_cycle") & F.col("before_cycle"))
+        if undecided.isEmpty():
+            break
         rest = _subgraph(rest, undecided.select("page_id", "ancestor", "descendant"))
 
     members = reduce(DataFrame.union, found).toDF("page_id", "found_in", "label")

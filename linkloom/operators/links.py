@@ -103,10 +103,11 @@ def as_end(pages: DataFrame, side: str) -> DataFrame:
 def describe_ends(links: DataFrame, pages: DataFrame | Details, how: str = "inner") -> DataFrame:
     """Add the columns of a per-page table for both ends, as `from_<column>` and `to_<column>`."""
     details = pages if isinstance(pages, Details) else Details.of(pages)
+    described = links
     for side in ("from", "to"):
         end = Details(as_end(details.rows, side), details.num_bytes)
-        links = lookup(links, end, f"{side}_page", how)
-    return links
+        described = lookup(described, end, f"{side}_page", how, skew_of=links)
+    return described
 
 
 def page_sites(catalog: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from linkloom.operators.pagerank import Surfer, rank_graph
 from linkloom.plans.lineage import materialize, measure
 from linkloom.plans.ordering import running_totals
 from linkloom.plans.reshaping import stacked
-from linkloom.plans.skew import lookup
+from linkloom.plans.skew import Details, lookup
 
 TOPICS_PER_PASS = 16
 
@@ -44,26 +44,27 @@ def rank_topics(links: DataFrame, topic_pages: DataFrame) -> DataFrame:
         numbers = range(first, min(first + TOPICS_PER_PASS, num_topics + 1))
         passes.append(_rank_some_topics(graph, preferences, numbers))
     ranks = reduce(DataFrame.unionByName, passes)
-    named = lookup(ranks, topics.select("topic_no", "topic"), "topic_no")
+    named = lookup(ranks, topics, "topic_no")
     return named.select("topic", "page_id", "rank")
 
 
-def _topic_preferences(graph: Graph, topic_pages: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+def _topic_preferences(graph: Graph, topic_pages: DataFrame) -> tuple[Details, DataFrame, int]:
     """The numbered topics, each entry page's share of its topic's weight, and the topic count."""
     weight = F.col("weight")
     usable = topic_pages.where((weight > 0) & (weight < math.inf))
     entries = materialize(usable.join(graph.pages, "page_id", "left_semi"))
-    # Weights are taken relative to the topic's greatest, so that their sum cannot overflow.
-    entries = lookup(entries, entries.groupBy("topic").agg(F.max(weight).alias("most")), "topic")
-    entries = entries.withColumn("weight", weight / F.col("most"))
-    totals = entries.groupBy("topic").agg(F.sum(weight).alias("total"))
-    numbered = running_totals(totals, ["topic"], topic_no=F.lit(1))
-    topics, size = measure(numbered, topics=F.count("*"))
-    preferences = (
-        lookup(entries, topics, "topic")
-        .groupBy("topic_no", "page_id")
-        .agg(F.sum(weight / F.col("total")).alias("preference"))
+    # Weights that are so large that their sum overflows are scaled down first.
+    scaled = weight / 2.0**64
+    fraction = F.when(F.col("total") < math.inf, weight / F.col("total")).otherwise(
+        F.try_divide(scaled, "scaled_total")
+    )
+    totals = entries.groupBy("topic").agg(
+        F.sum(weight).alias("total"), F.sum(scaled).alias("scaled_total")
     )
+    numbered = running_totals(totals, ["topic"], topic_no=F.lit(1))
+    numbered, size = measure(numbered, topics=F.count("*"))
+    topics = Details.of_stored(numbered)
+    preferences = lookup(entries, topics, "topic").withColumn("preference", fraction)
     return topics, preferences, size["topics"]
 
 

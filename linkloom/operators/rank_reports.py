@@ -17,7 +17,7 @@ from linkloom.functions.scores import comparable
 from linkloom.operators.links import inlink_counts
 from linkloom.plans.lineage import materialize, measure
 from linkloom.plans.ordering import first_rows, running_totals
-from linkloom.plans.skew import lookup, repeat_rows, top_per_group
+from linkloom.plans.skew import Details, lookup, repeat_rows, top_per_group
 
 TOP_PAGES = 20
 TIERS_PER_MILLE = (100, 250, 500, 750, 900, 990, 999)
@@ -119,9 +119,7 @@ def inlink_correlation(ranks: DataFrame) -> DataFrame:
     Both are null if either measure is the same for all pages.
     """
     pages = _scored(ranks.select("rank", "in_links"))
-    placed = pages
-    for measured in ("_score", "in_links"):
-        placed = lookup(placed, _mean_positions(pages, measured), measured)
+    placed = _with_mean_positions(pages, ["_score", "in_links"])
     varies = (F.min("_score") < F.max("_score")) & (F.min("in_links") < F.max("in_links"))
 
     def correlation(x: str, y: str) -> Column:
@@ -134,11 +132,15 @@ def inlink_correlation(ranks: DataFrame) -> DataFrame:
     )
 
 
-def _mean_positions(rows: DataFrame, column: str) -> DataFrame:
-    """Each distinct value with the mean of the ascending positions that its rows take."""
-    values = running_totals(rows.groupBy(column).count(), [column], last=F.col("count"))
-    middle = F.col("last") - (F.col("count") - 1) / 2
-    return values.select(column, middle.alias(f"{column}_position"))
+def _with_mean_positions(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add `<column>_position`: the row's ascending position by it, or the mean of tied ones."""
+    values = rows.unpivot([], columns, "column", "value").groupBy("column", "value").count()
+    values = running_totals(values, ["value"], ["column"], last=F.col("count"))
+    positions = Details.of(values.withColumn("position", F.expr("last - (count - 1) / 2")))
+    for column in columns:
+        names = {column: "value", f"{column}_position": "position"}
+        rows = lookup(rows, positions.where(F.col("column") == column).select(**names), column)
+    return rows
 
 
 def tier_thresholds(

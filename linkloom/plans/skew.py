@@ -41,6 +41,10 @@ class Details:
         """Measure rows that are already stored, and so are cheap to read again."""
         return cls(rows, tally(rows, bytes=_total_bytes(rows))["bytes"] or 0)
 
+    def where(self, condition: Column) -> Details:
+        """Only the rows that meet the condition. The size remains a bound."""
+        return Details(self.rows.where(condition), self.num_bytes)
+
     def select(self, *kept: str, **renamed: str) -> Details:
         """Only these columns, some of them as `new_name=old_name`. The size remains a bound."""
         columns = [*kept, *[F.col(old).alias(new) for new, old in renamed.items()]]
@@ -70,24 +74,30 @@ def each_below(count: Column) -> Column:
 
 
 def lookup(
-    facts: DataFrame, details: DataFrame | Details, key: str | Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    details: DataFrame | Details,
+    key: str | Sequence[str],
+    how: str = "inner",
+    *,
+    skew_of: DataFrame | None = None,
 ) -> DataFrame:
     """Join `facts`, in which a key may be very frequent, to `details`, in which none is.
 
-    The details are broadcast if their measured size is within the session's limit. Otherwise the
+    The details are broadcast if their measured size is within `broadcast_limit`. Otherwise the
     facts of each hot key are salted into slices of bounded size, and its details are repeated for
     each slice. Either way the result is that of a plain inner, left, semi or anti join.
 
-    Finding hot keys takes a pass over `facts`, so materialize them first if they are costly.
+    Finding hot keys takes a pass over `facts`. If they are costly, store them first, or name a
+    cheaper table with the same keys in `skew_of`.
     """
     keys = [key] if isinstance(key, str) else list(key)
     details = details if isinstance(details, Details) else Details.of(details)
     if details.num_bytes <= broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(details.rows), keys, how)
 
-    key_types = dict(facts.dtypes)
-    key_hash = F.xxhash64(*[F.col(name).try_cast(key_types[name]) for name in keys])
-    hot = _hot_keys(facts, key_hash)
+    types = dict(facts.dtypes)
+    key_hash = F.xxhash64(*[F.col(name).try_cast(types[name]) for name in keys])
+    hot = _hot_keys(facts if skew_of is None else skew_of, key_hash)
     # Either hint also keeps Spark from broadcasting on an estimate that has just been disproved.
     fits = details.num_bytes <= MOST_HASHED_BYTES * shuffle_partitions(facts.sparkSession)
     strategy = "shuffle_hash" if fits else "merge"
@@ -98,8 +108,10 @@ def lookup(
         marked = rows.join(F.broadcast(hot), key_hash == F.col("_key_hash"), "left")
         return marked.select(*rows.columns, salt.alias("_slice"))
 
-    # The partition id spreads identical rows too. It is the same when a task is retried.
-    scatter = F.hash(*facts.columns, F.spark_partition_id())
+    # A retried task must pick the same slices, so sums of doubles and lists stay out of the hash.
+    # The partition id spreads identical rows too.
+    stable = [name for name, kind in types.items() if kind in ("bigint", "int", "string")]
+    scatter = F.hash(*stable, F.spark_partition_id())
     sliced_facts = salted(facts, F.coalesce(F.pmod(scatter, "_slices"), F.lit(0)))
     repeated_details = salted(details.rows, each_below(F.col("_slices"))).hint(strategy)
     return sliced_facts.join(repeated_details, [*keys, "_slice"], how).drop("_slice")

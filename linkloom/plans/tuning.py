@@ -8,10 +8,14 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+from linkloom.session import runs_in_one_process
+
 PARTITIONS_SETTING = "spark.linkloom.partitions"
 FEWEST_ROWS_PER_TASK = 25_000
 MOST_ROWS_PER_TASK = 8_000_000
 MOST_PARTITIONS = 200_000
+# Spark's own default is lower because it is held against estimates from compressed files.
+MEASURED_BROADCAST_LIMIT = "64m"
 
 
 @contextmanager
@@ -45,8 +49,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that the session allows in a broadcast join; negative if it allows none."""
-    text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower().removesuffix("b")
+    """The most bytes to broadcast: the session's threshold if it sets one; negative for none."""
+    text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) or MEASURED_BROADCAST_LIMIT
+    text = text.strip().lower().removesuffix("b")
     power = "kmgtp".find(text[-1]) + 1
     return int(text[:-1] if power else text) * 1024**power
 
@@ -58,6 +63,13 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return integer_setting(spark, PARTITIONS_SETTING, min(fitting, MOST_PARTITIONS))
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """The partitions of a stream. Each opens its own stores, so one machine gets one per core."""
+    if runs_in_one_process(spark):
+        return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return shuffle_partitions(spark)
+
+
 def bulk_settings(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for passes over links or pages, in which every task sees very many keys."""
     return session_settings(
@@ -67,6 +79,8 @@ def bulk_settings(spark: SparkSession) -> AbstractContextManager[None]:
             "spark.sql.codegen.useIdInClassName": "false",
             # The small first-level map would overflow at once, and only add a probe for each row.
             "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+            # Collecting lists for so many keys ends in sorting anyway, so it may as well start so.
+            "spark.sql.execution.useObjectHashAggregateExec": "false",
             # Links compress so well that a file of a few megabytes is worth splitting among tasks.
             "spark.sql.files.openCostInBytes": 256 * 1024,
         },

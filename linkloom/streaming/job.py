@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linkloom.errors import SettingsError
-from linkloom.plans.tuning import session_settings
+from linkloom.plans.tuning import session_settings, state_partitions
 from linkloom.sources.tables import ParquetTable
 
 # State lives in RocksDB, so it may outgrow the heap, and each batch uploads only its changes.
@@ -49,7 +49,8 @@ class StreamJob(ABC):
         """Take a batch `every` so often, such as '1 minute'; or just what is there now."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoints = f"{self.folder}/checkpoints"
-        with session_settings(self.spark, STATE_SETTINGS):
+        partitions = {"spark.sql.shuffle.partitions": state_partitions(self.spark)}
+        with session_settings(self.spark, STATE_SETTINGS | partitions):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
                 for name, writer in self.writers(*streams).items()

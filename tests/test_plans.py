@@ -147,6 +147,10 @@ def test_the_broadcast_limit_is_read_in_any_unit(spark, text, limit):
         assert broadcast_limit(spark) == limit
 
 
+def test_the_broadcast_limit_has_a_default_for_measured_sizes(spark):
+    assert broadcast_limit(spark) == 64 << 20
+
+
 def test_partitions_grow_with_the_data(spark):
     assert partitions_for(spark, 0) == 2
     assert partitions_for(spark, 10**11) > 10_000
