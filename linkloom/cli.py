@@ -11,6 +11,7 @@ from datetime import date
 from pprint import pprint
 from typing import Any, get_type_hints
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.errors import LinkloomError, SettingsError
@@ -128,7 +129,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("linkloom").setLevel(logging.INFO)
     try:
         result = _run(JOBS[given.command], start_session(given.master), vars(given))
-    except LinkloomError as error:
+    except (LinkloomError, AnalysisException) as error:
         print(f"linkloom: {error}", file=sys.stderr)
         return 1
     if isinstance(result, DataFrame):

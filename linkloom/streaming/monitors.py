@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from linkloom.functions.changes import LATE_AFTER_HOURS, MICROS_PER_HOUR, elapsed_micros, is_late
+from linkloom.functions.changes import (
+    LATE_AFTER_HOURS,
+    MICROS_PER_HOUR,
+    elapsed_micros,
+    from_stream_clock,
+    is_late,
+    to_stream_clock,
+)
 from linkloom.operators.changes import valid_changes
 from linkloom.operators.fetches import GONE
 from linkloom.operators.links import ENDS, is_self_link
@@ -35,7 +42,7 @@ DEAD_LINKS = columns(
 
 
 def on_time(changes: DataFrame) -> DataFrame:
-    """The valid changes that are not late, under a watermark that drops none of them.
+    """The valid changes that are not late, on the stream clock, under a watermark that drops none.
 
     A watermark on `changed_at` alone would let one sender with a fast clock expire everybody else's
     changes. Spark follows the slowest of a query's watermarks, so a second branch, which passes on
@@ -43,8 +50,11 @@ def on_time(changes: DataFrame) -> DataFrame:
     """
     delay = f"{LATE_AFTER_HOURS + DISORDER_HOURS} hours"
     timely = valid_changes(changes).where(~is_late())
-    clock = timely.withColumn("changed_at", F.col("received_at")).withWatermark("changed_at", delay)
-    return timely.withWatermark("changed_at", delay).union(clock.where(F.isnull("changed_at")))
+    events, clock = (
+        timely.withColumn("changed_at", to_stream_clock(instant)).withWatermark("changed_at", delay)
+        for instant in ("changed_at", "received_at")
+    )
+    return events.union(clock.where(F.isnull("changed_at")))
 
 
 def _is_addition() -> Column:
@@ -68,13 +78,15 @@ class HourlyChurn(StreamJob):
             .dropDuplicates()
             .groupBy("hour")
             .agg(*[F.count_if(F.col("kind") == kind).alias(name) for name, kind in kinds.items()])
-            .withColumn("hour_start", F.col("hour.start"))
+            .withColumn("hour_start", from_stream_clock("hour.start"))
         )
         late = (
             valid_changes(changes)
             .where(is_late())
-            .withWatermark("received_at", f"{DISORDER_HOURS} hours")
-            .dropDuplicates(["change_id", "received_at"])
+            .withColumn("arrival", to_stream_clock("received_at"))
+            .withWatermark("arrival", f"{DISORDER_HOURS} hours")
+            .dropDuplicates(["change_id", "arrival"])
+            .drop("arrival")
         )
         return {"hours": self._hours.writer(hours), "late": self.append_to("late", late)}
 
@@ -105,7 +117,7 @@ class LinkBursts(StreamJob):
             .groupBy("window", F.col("to_page").alias("page_id"))
             .agg(F.count("*").alias("num_sources"))
             .where(F.col("num_sources") >= self.least_sources)
-            .withColumn("window_start", F.col("window.start"))
+            .withColumn("window_start", from_stream_clock("window.start"))
         )
         return {"alerts": self._alerts.writer(alerts)}
 
@@ -141,7 +153,8 @@ class DeadLinkAlerts(StreamJob):
             .withColumn("salt", F.pmod(F.hash("change_id"), F.lit(self.salts)))
         )
         deaths = (
-            fetches.withWatermark("fetched_at", f"{self.logging_hours} hours")
+            fetches.withColumn("fetched_at", to_stream_clock("fetched_at"))
+            .withWatermark("fetched_at", f"{self.logging_hours} hours")
             .where(F.col("http_status").isin(*GONE))
             .select("fetch_id", F.col("page_id").alias("to_page"), "fetched_at")
             .dropDuplicates(["fetch_id", "fetched_at"])
@@ -153,7 +166,9 @@ class DeadLinkAlerts(StreamJob):
         is_near = F.col("changed_at").between(F.col("fetched_at"), F.col("fetched_at") + slack)
         is_recent = elapsed_micros("fetched_at", "changed_at") <= lookback
         alerts = additions.join(deaths, ["to_page", "period", "salt"]).where(is_near & is_recent)
-        return {"alerts": self.append_to("alerts", alerts.select(DEAD_LINKS.names))}
+        instants = {name: from_stream_clock(name) for name in ("changed_at", "fetched_at")}
+        alerts = alerts.withColumns(instants).select(DEAD_LINKS.names)
+        return {"alerts": self.append_to("alerts", alerts)}
 
     def result(self) -> DataFrame:
         """One row per change and fetch."""

@@ -93,6 +93,8 @@ def odd_changes() -> list[tuple]:
     # Senders whose clocks run weeks ahead, and changes around the start of daylight saving time.
     edits += [(1, 201, "add", 600, -590), (2, 50, "add", 178, 0), (3, 50, "add", 178.01, 0)]
     edits += [(4, 50, "add", 10, 0), (5, 50, "add", 9.99, 0), (6, 50, "add", 140, 23.5)]
+    # From a time when the feed's own clock had been reset to before 1970.
+    edits += [(source, 54, "add", -500_000, 0) for source in range(10)]
     rows = [
         (number, source, target, op, at(hours), at(hours + delay))
         for number, (source, target, op, hours, delay) in enumerate(edits)
@@ -129,6 +131,7 @@ def odd_fetches() -> list[tuple]:
         (51, 5, None, None, None),
         (52, 5, 301, None, None),
         (53, 5, 200, 1, None),
+        (54, -500_001, 404, None, None),
         *[(7, hours, 404, None, None) for hours in range(0, 600, 90)],
         *[(page, 8, 301, onward, None) for page, onward in pairwise([*range(13, 19), LEAST])],
         *[(page, 8, 302, onward, None) for page, onward in pairwise([20, 21, 22, 23, 21])],

@@ -39,6 +39,7 @@ def test_a_stream_catches_up_and_ends(table, tmp_path, capsys):
     [
         (["rank", "links", "ranks", "--damping", "2"], "damping"),
         (["rank", "links", ""], "needs a path"),
+        (["report-top", "absent"], "does not exist"),
         (["rank-in-database", "links"], "LINKLOOM_DB_URL"),
         (["query", "nonsense", "crawl"], "no query"),
     ],

@@ -119,6 +119,18 @@ def test_hubs_and_repeated_links_are_spread_over_bounded_lists(spark, frame):
     assert dict(rows_of(ranks)) == approx(brute_force.ranks(links, 3))
 
 
+def test_ranking_goes_on_after_all_executor_storage_is_lost(spark, frame):
+    graph = Graph.build(frame(DIAMOND))
+    early = rank_graph(graph, iterations=2)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    with graph.stepping():
+        ranks = take_steps(graph, [Surfer()], 2, early).select("page_id", "rank")
+        assert dict(rows_of(ranks)) == approx(brute_force.ranks(DIAMOND, 4))
+
+
 def test_ranking_leaves_the_session_as_it_was(spark, frame):
     before = spark.conf.getAll
     pagerank(frame(CHAIN), 1)
