@@ -26,7 +26,7 @@ def embed_pages(
     """`page_id` and an `embedding` of length 1. More steps blur wider neighbourhoods together."""
     if dimensions < 2 or steps < 0:
         raise SettingsError("an embedding needs two or more dimensions, and no negative steps")
-    graph = Graph.of_neighbours(links)
+    graph = Graph.of_neighbours(links, load=max(1, dimensions // 8))
     axes = [f"axis_{number}" for number in range(dimensions)]
     start = [(uniform(seed, "page_id", F.lit(axis)) - 0.5).alias(axis) for axis in axes]
     # A portal says little about any one neighbour, so its vector counts for less.

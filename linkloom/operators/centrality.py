@@ -31,7 +31,7 @@ def harmonic_estimates(links: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     sketches along the links, and the growth of a page's sketch tells how many pages lie at exactly
     that distance (after Boldi and Vigna, 2013). Only pages whose sketch grew send it on.
     """
-    graph = Graph.build(links)
+    graph = Graph.build(links, load=4)
     sketch = BitSketch(graph.num_pages)
     start = graph.pages.select(
         "page_id",
@@ -82,7 +82,7 @@ def betweenness_estimates(
     """
     if searches % 2 or not 2 <= searches <= MOST_SEARCHES:
         raise SettingsError(f"the number of searches must be even, from 2 to {MOST_SEARCHES}")
-    graph = two_way_graph(store(simple_links(links)))
+    graph = two_way_graph(store(simple_links(links)), load=max(1, searches // 4))
     origins, scale = _origins(graph, searches // 2, seed)
     with graph.stepping():
         credits = _path_credits(graph, _search_levels(graph, origins))

@@ -52,11 +52,14 @@ class Graph:
     partitions: int
 
     @classmethod
-    def build(cls, rows: DataFrame, weights: Sequence[str] = (), *, ordered: bool = False) -> Graph:
+    def build(
+        cls, rows: DataFrame, weights: Sequence[str] = (), *, ordered: bool = False, load: int = 1
+    ) -> Graph:
         """Arrange the rows that have both ends. Repeats and self-links each count.
 
         `weights` names numeric columns to keep for each link. Without any, pages get the totals
         `out_links` and `in_links`. `ordered` sorts each page's targets, which `link_number` needs.
+        `load` makes partitions so many times smaller, for steps that hold much more than a rank.
         The rows are read twice, so store costly ones first.
         """
         spark = rows.sparkSession
@@ -67,7 +70,7 @@ class Graph:
             links=F.coalesce(F.sum("width"), F.lit(0)),
             widest=F.coalesce(F.max("width"), F.lit(0)),
         )
-        partitions = partitions_for(spark, size["links"])
+        partitions = partitions_for(spark, size["links"] * load)
         longest = longest_list(spark, size["links"])
         with fixed_partitioning(spark, partitions):
             links, hubs = links.withColumnRenamed("from_page", "page_id"), None
@@ -85,9 +88,9 @@ class Graph:
         return cls.build(counted.withColumnRenamed("copies", UNIT_WEIGHT), [UNIT_WEIGHT])
 
     @classmethod
-    def of_neighbours(cls, rows: DataFrame) -> Graph:
+    def of_neighbours(cls, rows: DataFrame, *, load: int = 1) -> Graph:
         """The graph in which a page lists, once each, the others that it is linked with."""
-        return cls.build(both_ways(store(undirected_links(rows))))
+        return cls.build(both_ways(store(undirected_links(rows))), load=load)
 
     @property
     def spark(self) -> SparkSession:

@@ -37,7 +37,7 @@ def rank_topics(links: DataFrame, topic_pages: DataFrame) -> DataFrame:
     Pages that a topic's rank does not reach get no row for it. Topics are ranked side by side, a
     bounded number in each pass over the links.
     """
-    graph = Graph.build(links)
+    graph = Graph.build(links, load=4)
     topics, preferences, num_topics = _topic_preferences(graph, topic_pages)
     passes = [preferences.select("topic_no", "page_id", F.col("preference").alias("rank")).limit(0)]
     for first in range(1, num_topics + 1, TOPICS_PER_PASS):

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.links import (
-    ENDS,
     complete_links,
     counted_links,
     has_both_ends,
@@ -25,6 +24,8 @@ from linkloom.plans.lineage import measure
 from linkloom.plans.skew import lookup
 
 TAIL_STARTS = (5, 10, 20, 50)
+# With this many buckets for each key that could be heavy, few light keys share a heavy bucket.
+BUCKETS_PER_HEAVY_KEY = 16
 
 
 def degrees(links: DataFrame) -> DataFrame:
@@ -134,22 +135,24 @@ def register_coverage(links: DataFrame, catalog: DataFrame) -> DataFrame:
 def heavy_keys(links: DataFrame, one_in: int = 1_000) -> DataFrame:
     """The sources and targets that hold at least one in `one_in` links: `side`, `page_id`, `links`.
 
-    A first pass with a fixed number of counters names at most `2 * one_in` suspects per side, among
-    them every heavy key. A second pass counts just those, so the table is never shuffled.
+    A first pass counts the links in a fixed number of hash buckets. A heavy key makes its bucket
+    heavy, so the second pass counts only the keys in those, and most links are never shuffled.
     """
-    links = complete_links(links)
-    suspects = links.stat.freqItems(ENDS, 1 / (2 * one_in))
-    suspects = suspects.select(F.explode(F.array_union(*suspects.columns)).alias("suspect"))
-    counts, totals = measure(
-        link_ends(links)
-        .join(F.broadcast(suspects), F.col("page_id") == F.col("suspect"), "left")
-        .groupBy("is_source", "suspect")
-        .agg(F.count("*").alias("links")),
-        links=sum_outgoing(F.col("links")),
+    bucket = F.pmod(F.hash("page_id"), F.lit(BUCKETS_PER_HEAVY_KEY * one_in))
+    ends = link_ends(complete_links(links)).withColumn("bucket", bucket)
+    counted = F.count("*").alias("links")
+    buckets, totals = measure(
+        ends.groupBy("is_source", "bucket").agg(counted), links=sum_outgoing(F.col("links"))
     )
-    is_heavy = F.col("suspect").isNotNull() & (F.col("links") * one_in >= (totals["links"] or 0))
+    is_heavy = F.col("links") * one_in >= (totals["links"] or 0)
     side = F.when(F.col("is_source"), "source").otherwise("target").alias("side")
-    return counts.where(is_heavy).select(side, F.col("suspect").alias("page_id"), "links")
+    # No more than `one_in` buckets on each side can be heavy.
+    return (
+        ends.join(F.broadcast(buckets.where(is_heavy)), ["is_source", "bucket"], "left_semi")
+        .groupBy(side, "page_id")
+        .agg(counted)
+        .where(is_heavy)
+    )
 
 
 def referrer_estimates(links: DataFrame, catalog: DataFrame, precision: int = 11) -> DataFrame:

@@ -19,14 +19,14 @@ STRIDE = 5
 Step = Callable[[DataFrame], DataFrame]
 
 
-def two_way_graph(links: DataFrame) -> Graph:
+def two_way_graph(links: DataFrame, *, load: int = 1) -> Graph:
     """A graph for searching in both directions at once.
 
     Its weight `along` is positive where a link runs from the page to the target, and `against`
     where one runs the other way.
     """
     ways = {"along": (~F.col("turned")).cast("int"), "against": F.col("turned").cast("int")}
-    return Graph.build(both_ways(complete_links(links)).withColumns(ways), list(ways))
+    return Graph.build(both_ways(complete_links(links)).withColumns(ways), list(ways), load=load)
 
 
 def advance(graph: Graph, state: DataFrame, step: Step) -> DataFrame:

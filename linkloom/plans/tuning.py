@@ -17,6 +17,18 @@ MOST_PARTITIONS = 200_000
 # Spark's own default is lower because it is held against estimates from compressed files.
 MEASURED_BROADCAST_LIMIT = "64m"
 
+# For passes over links or pages, in which every task sees very many different keys.
+BULK_SETTINGS = {
+    # Equal stages then share one generated class, which is compiled and warmed up only once.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # The small first-level map would overflow at once, and only add a probe for each row.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Collecting lists for so many keys falls back on sorting anyway, and would then sort twice.
+    "spark.sql.execution.useObjectHashAggregateExec": "false",
+    # Links compress so well that a file of a few megabytes is worth splitting among tasks.
+    "spark.sql.files.openCostInBytes": 256 * 1024,
+}
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
@@ -58,8 +70,9 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def partitions_for(spark: SparkSession, rows: int) -> int:
     """Enough partitions to use every core and bound each task, but none that are nearly empty."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, rows // FEWEST_ROWS_PER_TASK)
-    fitting = max(2, busy_cores, math.ceil(rows / MOST_ROWS_PER_TASK))
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(rows / (MOST_ROWS_PER_TASK * cores))
+    fitting = max(2, min(waves * cores, rows // FEWEST_ROWS_PER_TASK))
     return integer_setting(spark, PARTITIONS_SETTING, min(fitting, MOST_PARTITIONS))
 
 
@@ -71,20 +84,9 @@ def state_partitions(spark: SparkSession) -> int:
 
 
 def bulk_settings(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings for passes over links or pages, in which every task sees very many keys."""
-    return session_settings(
-        spark,
-        {
-            # Equal stages then share one generated class, which is compiled and warmed up once.
-            "spark.sql.codegen.useIdInClassName": "false",
-            # The small first-level map would overflow at once, and only add a probe for each row.
-            "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
-            # Collecting lists for so many keys ends in sorting anyway, so it may as well start so.
-            "spark.sql.execution.useObjectHashAggregateExec": "false",
-            # Links compress so well that a file of a few megabytes is worth splitting among tasks.
-            "spark.sql.files.openCostInBytes": 256 * 1024,
-        },
-    )
+    """Apply those `BULK_SETTINGS` for which the session has made no choice of its own."""
+    unset = [name for name in BULK_SETTINGS if spark.conf.get(name, None) is None]
+    return session_settings(spark, {name: BULK_SETTINGS[name] for name in unset})
 
 
 def fixed_partitioning(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:

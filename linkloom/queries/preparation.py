@@ -12,45 +12,73 @@ from linkloom.sources.locations import Workspace
 
 
 def load_link_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Load text edge lists into a link table, and tell what became of every line."""
+    """Load text edge lists into a link table, and tell what became of every line.
+
+    One bad line must neither stop a load nor vanish. Each line gets a `status`, and the refused
+    ones are quarantined with their file name and text.
+    """
     source, work = Crawl(spark, folder).line_table, Workspace(spark, "lines")
     return loading.load_lines(source, work.table("links"), work.table("quarantine"))
 
 
 def clean_links(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the links without null ends, self-links or repeats."""
+    """Store the links without null ends, self-links or repeats.
+
+    Gives other tools a simple graph, while `copies` keeps the repeats as a weight. The rows left
+    out are quarantined with their reason.
+    """
     source, work = Crawl(spark, folder).link_table, Workspace(spark, "clean")
     loading.store_clean_links(source, work.table("links"), work.table("quarantine"))
     return work.table("links").read(schemas.COUNTED_LINKS)
 
 
 def export_links_int32(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the links with 32-bit ids, setting aside those that do not fit."""
+    """Store the links with 32-bit ids, setting aside those that do not fit.
+
+    For consumers whose schema has narrow ids. Wrapping a large id around would link the wrong
+    pages, so such rows are quarantined instead. Nulls and repeats stay.
+    """
     source, work = Crawl(spark, folder).link_table, Workspace(spark, "int32")
     loading.store_as_int32(source, work.table("links"), work.table("quarantine"))
     return work.table("links").read(schemas.LINKS_INT32)
 
 
 def renumber_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the links with dense page indexes from 0 beside their ids."""
+    """Store the links with dense page indexes from 0 beside their ids.
+
+    Matrix and array tools need ids without gaps. The indexes keep the order of the ids, and the
+    mapping is stored too, so results can be translated back.
+    """
     source, work = Crawl(spark, folder).link_table, Workspace(spark, "renumbered")
     loading.store_renumbered(source, work.table("links"), work.table("indexes"))
     return work.table("links").read(schemas.RENUMBERED_LINKS)
 
 
 def resolve_fetched_links(spark: SparkSession, folder: str) -> DataFrame:
-    """The addresses found on fetched pages, as links between page ids."""
+    """The addresses found on fetched pages, as links between page ids.
+
+    Bridges the crawler's log and the link table. There is one row for each `link_index` of a
+    `fetch_id`; `to_page` is null if the register does not know the address.
+    """
     crawl = Crawl(spark, folder)
     return fetched_links(crawl.fetches, crawl.catalog)
 
 
 def resolve_redirects(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each redirect chain ends, or that it runs into a loop."""
+    """Where each redirect chain ends, or that it runs into a loop.
+
+    Lets links be pointed straight at the `final_page`, however many `hops` away it is. Only a
+    page's latest fetch decides whether it redirects.
+    """
     return redirect_destinations(Crawl(spark, folder).fetches)
 
 
 def merge_link_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the link additions and removals into a stored copy of the links."""
+    """Merge the link additions and removals into a stored copy of the links.
+
+    A pair's latest change decides, so a batch can safely be merged again. Invalid changes are
+    quarantined. Returns the stored pairs with their `copies`.
+    """
     crawl, work = Crawl(spark, folder), Workspace(spark, "merged")
     stored = work.versioned("links")
     maintenance.store_links(crawl.link_table, stored)
@@ -59,7 +87,11 @@ def merge_link_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_recrawled_links(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace revisited pages' out-links, in a stored copy, by what the crawler last saw."""
+    """Replace revisited pages' out-links, in a stored copy, by what the crawler last saw.
+
+    A fetch shows all of a page's links, so it also reveals those that were taken down. A page that
+    is gone loses all of them. Returns the stored pairs with their `copies`.
+    """
     crawl, stored = Crawl(spark, folder), Workspace(spark, "recrawled").versioned("links")
     maintenance.store_links(crawl.link_table, stored)
     maintenance.merge_recrawl(stored, crawl.fetch_table, crawl.catalog_table)
@@ -67,7 +99,11 @@ def merge_recrawled_links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def link_validity_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the periods in which each link existed."""
+    """Store the periods in which each link existed.
+
+    With `valid_from` and `valid_to` the graph of any moment is a filter away. A null start means
+    before the feed began, and a null end means that the link still exists.
+    """
     crawl, history = Crawl(spark, folder), Workspace(spark, "periods").table("link_history")
     maintenance.store_link_history(crawl.link_table, crawl.change_table, history)
     return history.read(schemas.LINK_PERIODS)

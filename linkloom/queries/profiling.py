@@ -9,47 +9,83 @@ from linkloom.sources.crawl import Crawl
 
 
 def link_table_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """The link table's key range, size, defects and dead ends, in one row."""
+    """The link table's key range, size, defects and dead ends, in one row.
+
+    A cheap look before a costly run: null ends and repeats point to a faulty load, and
+    `dangling_pages` tells how much rank will leak.
+    """
     return profile.table_profile(Crawl(spark, folder).links)
 
 
 def link_range_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """The equally wide source ranges of a ranged read, and the rows in each."""
+    """The equally wide source ranges of a ranged read, and the rows in each.
+
+    Shows in advance whether one of the up to ten readers would get most of the rows. Empty ranges
+    are listed too.
+    """
     return range_plans.equal_width_plan(Crawl(spark, folder).links, "from_page")
 
 
 def balanced_key_ranges(spark: SparkSession, folder: str) -> DataFrame:
-    """Source ranges that hold about equal numbers of rows."""
+    """Source ranges that hold about equal numbers of rows.
+
+    The remedy when `link_range_plan` is lopsided. It has the same columns, and up to ten ranges,
+    none of them empty.
+    """
     return range_plans.equal_rows_plan(Crawl(spark, folder).links, "from_page")
 
 
 def page_degrees(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page with its numbers of outgoing and incoming links."""
+    """Every page with its numbers of outgoing and incoming links.
+
+    `out_links` and `in_links` count rows, while `distinct_targets` and `distinct_sources` count
+    pages. A wide gap between the two betrays templates or a batch loaded twice.
+    """
     return profile.degrees(Crawl(spark, folder).links)
 
 
 def degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    """How the numbers of incoming and outgoing links are spread over the pages."""
+    """How the numbers of incoming and outgoing links are spread over the pages.
+
+    Describes the graph's skew in a small table. For each `direction` and `degree`, `share_at_least`
+    is the fraction of pages with that many links or more.
+    """
     return profile.degree_histogram(Crawl(spark, folder).links)
 
 
 def inlink_power_law_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """How well a power law describes the numbers of incoming links, and with which exponent."""
+    """How well a power law describes the numbers of incoming links, and with which exponent.
+
+    Tells whether a generated graph is skewed like the real one. There is one row for each tail from
+    `min_links` up; a small `max_gap` means that `alpha` fits well.
+    """
     return profile.power_law_fit(Crawl(spark, folder).links)
 
 
 def catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """The link graph against the register: unregistered, unranked, orphaned and linked pages."""
+    """The link graph against the register: unregistered, unranked, orphaned and linked pages.
+
+    Explains why a known page has no rank or only the least, and finds the linked pages that the
+    register should take in. Returns `page_id`, `site_id` and `status`.
+    """
     crawl = Crawl(spark, folder)
     return profile.register_coverage(crawl.links, crawl.catalog)
 
 
 def heavy_link_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The sources and targets that each hold a thousandth or more of all links."""
+    """The sources and targets that each hold a thousandth or more of all links.
+
+    These are the keys that would overload a task in a naive join. Returns `side`, `page_id` and
+    `approx_links`, a count that the present method gets exactly right.
+    """
     return profile.heavy_keys(Crawl(spark, folder).links).withColumnRenamed("links", "approx_links")
 
 
 def approx_referring_sites(spark: SparkSession, folder: str) -> DataFrame:
-    """About how many different pages and sites link to each page."""
+    """About how many different pages and sites link to each page.
+
+    Links are cheap to fake, but links from many different sites are not. Returns `approx_pages` and
+    `approx_sites` for each page that another one links to.
+    """
     crawl = Crawl(spark, folder)
     return profile.referrer_estimates(crawl.links, crawl.catalog)

@@ -24,74 +24,127 @@ SETTINGS = ((0, 0.85), (1, 0.85), (5, 0.5), (25, 0.9))
 def rank_with_parameters(
     spark: SparkSession, folder: str, settings: tuple[tuple[int, float], ...] = SETTINGS
 ) -> DataFrame:
-    """Every page's rank under several choices of iteration count and damping factor."""
+    """Every page's rank under several choices of iteration count and damping factor.
+
+    Puts the choices side by side before one is adopted. Returns `num_iterations`, `damping`,
+    `page_id` and `rank`. Invalid settings are refused before any work starts.
+    """
     return rank_tuning.rank_settings(Crawl(spark, folder).links, settings)
 
 
 def rank_mass_trace(spark: SparkSession, folder: str) -> DataFrame:
-    """The total rank after every second step, which shows how much leaks at dead ends."""
+    """The total rank after every second step, which shows how much leaks at dead ends.
+
+    Without leaks `total_rank` would equal `num_pages` at every `iteration`. A gap that suddenly
+    widens between runs usually means that part of the crawl is missing.
+    """
     _, readings = convergence.rank_with_mass_trace(Graph.build(Crawl(spark, folder).links))
     return small_table(spark, readings, MASS_TRACE)
 
 
 def rank_convergence_trace(spark: SparkSession, folder: str) -> DataFrame:
-    """How far each of the ten steps moves the ranks, which shows whether ten are enough."""
+    """How far each of the ten steps moves the ranks, which shows whether ten are enough.
+
+    The total rank can be steady while single ranks still swing. Returns the `mean_change` and the
+    `max_change` over all pages for each `iteration`.
+    """
     changes = convergence.changes_by_step(Graph.build(Crawl(spark, folder).links))
     numbered = [(step, *change) for step, change in enumerate(changes, 1)]
     return small_table(spark, numbered, CHANGE_TRACE)
 
 
 def rank_until_converged(spark: SparkSession, folder: str) -> DataFrame:
-    """The ranks once they have settled, with the number of steps that this took."""
+    """The ranks once they have settled, with the number of steps that this took.
+
+    For uses in which an arbitrary step count must not show in the ranks. The run ends at the first
+    step that moves them by less than 0.0001 on average, or else at step 100.
+    """
     ranks, steps = convergence.rank_until_settled(Graph.build(Crawl(spark, folder).links))
     return ranks.withColumn("num_iterations", F.lit(steps))
 
 
 def rank_without_leak(spark: SparkSession, folder: str) -> DataFrame:
-    """Ranks as probabilities, with the rank of dead ends shared among all pages."""
+    """Ranks as probabilities, with the rank of dead ends shared among all pages.
+
+    The ranks sum to 1, so they can be read as shares of visits and compared between crawls with
+    different numbers of dead ends.
+    """
     return rank_probabilities(Crawl(spark, folder).links)
 
 
 def rank_damping_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """How much the damping factor moves the ranks and the top 20."""
+    """How much the damping factor moves the ranks and the top 20.
+
+    Tells whether a conclusion hinges on the factor. There is one row for each of 50, 70, 85 and 95
+    percent; `mean_shift` and `top20_shared` compare it with 85.
+    """
     return rank_tuning.damping_sweep(Crawl(spark, folder).links)
 
 
 def rank_weighted_links(spark: SparkSession, folder: str) -> DataFrame:
-    """Ranks in which a site's links to itself weigh a quarter of other links."""
+    """Ranks in which a site's links to itself weigh a quarter of other links.
+
+    Menus and footers say less about a page than a link from elsewhere does. A link counts as a
+    site's own only if the register puts both ends on that site.
+    """
     crawl = Crawl(spark, folder)
     return site_ranks.rank_discounting_own_site(crawl.links, crawl.catalog)
 
 
 def rank_by_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """A personalised rank for each topic, restarting at its entry pages."""
+    """A personalised rank for each topic, restarting at its entry pages.
+
+    Finds the pages that matter within a subject rather than overall. Entry pages share the restarts
+    by their weights, which must be finite and positive. Returns `topic`, `page_id` and `rank` for
+    the pages that the topic reaches.
+    """
     crawl = Crawl(spark, folder)
     return personalised.rank_topics(crawl.links, crawl.topic_pages)
 
 
 def trusted_rank_share(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each page's rank stems from pages judged not to be spam."""
+    """How much of each page's rank stems from pages judged not to be spam.
+
+    A link farm can make rank but cannot make trust, so a high `rank` with a low `trusted_share`
+    marks a page for review. Pages without a verdict are not trusted.
+    """
     crawl = Crawl(spark, folder)
     return personalised.rank_from_trust(crawl.links, crawl.verdicts)
 
 
 def site_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """The rank of whole sites, by the links between them."""
+    """The rank of whole sites, by the links between them.
+
+    Links within a site are left out, so a site cannot lift itself. Returns `site_id`, `rank`, and
+    the numbers of `in_links` and `out_links` between it and other sites.
+    """
     crawl = Crawl(spark, folder)
     return site_ranks.rank_sites(crawl.links, crawl.catalog)
 
 
 def rank_after_redirects(spark: SparkSession, folder: str) -> DataFrame:
-    """Ranks with redirects followed, so that links to a moved page count for its new address."""
+    """Ranks with redirects followed, so that links to a moved page count for its new address.
+
+    Otherwise a page loses its standing whenever it moves. Redirecting pages get no rank, and links
+    that lead into a redirect loop are left out.
+    """
     crawl = Crawl(spark, folder)
     return pagerank(store(follow_redirects(crawl.links, crawl.fetches)))
 
 
 def hubs_and_authorities(spark: SparkSession, folder: str) -> DataFrame:
-    """Each page's worth as a list of links and as a destination."""
+    """Each page's worth as a list of links and as a destination.
+
+    PageRank gives a good directory no credit for where it points; the `hub` score does. Repeats and
+    self-links are ignored, and `hub` and `authority` each sum to 1.
+    """
     return hub_and_authority_scores(Crawl(spark, folder).links)
 
 
 def random_walk_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """Settled ranks, estimated from the visits of random surfers."""
+    """Settled ranks, estimated from the visits of random surfers.
+
+    An independent cross-check on the stepwise ranks, whose accuracy depends only on the number of
+    walks. Returns `page_id` and `approx_rank`, the same in every run.
+    """
     return walk_ranks(Crawl(spark, folder).links)

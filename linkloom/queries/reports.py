@@ -26,80 +26,140 @@ def _ranks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The 20 pages with the highest rank."""
+    """The 20 pages with the highest rank.
+
+    The first thing to look at after a run. Returns `place`, `page_id` and `rank`; ranks that agree
+    to six decimals are ordered by id.
+    """
     return rank_reports.highest_ranked(_ranks(spark, folder).select("page_id", "rank"))
 
 
 def rank_vs_inlinks(spark: SparkSession, folder: str) -> DataFrame:
-    """The 20 pages with the highest rank, beside their numbers of incoming links."""
+    """The 20 pages with the highest rank, beside their numbers of incoming links.
+
+    Shows whether the leaders owe their place to many links or to a few strong ones.
+    `incoming_links` includes repeats and self-links.
+    """
     return rank_reports.highest_ranked_with_inlinks(_ranks(spark, folder))
 
 
 def avg_rank_by_inlinks(spark: SparkSession, folder: str) -> DataFrame:
-    """The mean rank and the number of pages for each number of incoming links."""
+    """The mean rank and the number of pages for each number of incoming links.
+
+    Shows what a link is typically worth. Returns `link_count`, `avg_rank` and `num_pages` in
+    ascending order of the count, which may be 0.
+    """
     return rank_reports.average_rank_by_inlinks(_ranks(spark, folder))
 
 
 def full_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """Export every page in rank order, with its place and the running share of all rank."""
+    """Export every page in rank order, with its place and the running share of all rank.
+
+    Lets a consumer read from the top and stop once `running_share` covers enough, as when choosing
+    the pages of an index tier.
+    """
     exported = Workspace(spark, "ranking").table("ranking")
     write_ranking(_ranks(spark, folder), exported)
     return exported.read(RANKING)
 
 
 def rank_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    """How unequal the ranks are: the shares of the top pages and the Gini index."""
+    """How unequal the ranks are: the shares of the top pages and the Gini index.
+
+    One row to track from crawl to crawl, since growing link farms and broken crawls both shift it.
+    `gini` is 0 if all pages rank alike, and nears 1 if one holds everything.
+    """
     return rank_reports.concentration(_ranks(spark, folder))
 
 
 def rank_inlink_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    """How closely rank follows the plain number of incoming links."""
+    """How closely rank follows the plain number of incoming links.
+
+    Tells how well counting links could stand in for ranking. `pearson` is ruled by the few largest
+    pages, while `spearman` compares the order of all of them.
+    """
     return rank_reports.inlink_correlation(_ranks(spark, folder))
 
 
 def rank_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """The pages that rank over three times as high as others with as many incoming links."""
+    """The pages that rank over three times as high as others with as many incoming links.
+
+    Such a page is fed by a few strong sources, whether earned or bought. `lift` is its `rank`
+    divided by the `avg_rank` for its `link_count`.
+    """
     return rank_reports.outliers(_ranks(spark, folder))
 
 
 def approx_rank_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The approximate ranks that divide the pages into tiers."""
+    """The approximate ranks that divide the pages into tiers.
+
+    Gives cut-offs for crawl or index tiers without sorting all pages. Returns a `threshold` for
+    each `per_mille` from the lowest tenth to the top thousandth.
+    """
     return rank_reports.tier_thresholds(_ranks(spark, folder))
 
 
 def sample_pages_by_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """One draw for every ten pages, with chances in proportion to rank."""
+    """One draw for every ten pages, with chances in proportion to rank.
+
+    A sample for revisits or reviews that reflects where visitors go. Draws are with replacement,
+    and `draws` tells how often a page came up.
+    """
     graph, ranks = _graph_and_ranks(spark, folder)
     return rank_reports.sample_by_rank(ranks, math.ceil(graph.num_pages / 10))
 
 
 def top_pages_per_site(spark: SparkSession, folder: str) -> DataFrame:
-    """Each site's three best pages, with their addresses and shares of the site's rank."""
+    """Each site's three best pages, with their addresses and shares of the site's rank.
+
+    Finds the pages that represent a site. Pages without a site still pass on rank, but are not
+    listed.
+    """
     return rank_reports.highest_ranked_per_site(_ranks(spark, folder), Crawl(spark, folder).catalog)
 
 
 def rank_contributions(spark: SparkSession, folder: str) -> DataFrame:
-    """The rank that passes between each pair of linked pages, which prices every link."""
+    """The rank that passes between each pair of linked pages, which prices every link.
+
+    Tells what a target would lose if a source dropped its links to it. Returns the pair, its number
+    of `links` and their `contribution` before damping.
+    """
     return rank_flows.pair_contributions(*_graph_and_ranks(spark, folder))
 
 
 def top_rank_contributors(spark: SparkSession, folder: str) -> DataFrame:
-    """For each page, the three sources that send it the most rank."""
+    """For each page, the three sources that send it the most rank.
+
+    Answers why a page ranks as it does. Each `from_page` has its `place`, its `contribution` and
+    that contribution's `share` of all that the page receives.
+    """
     return rank_flows.top_contributors(*_graph_and_ranks(spark, folder))
 
 
 def site_rank_flows(spark: SparkSession, folder: str) -> DataFrame:
-    """The links and the rank that pass within and between sites."""
+    """The links and the rank that pass within and between sites.
+
+    Reveals which sites prop up which. Many `num_links` from few `source_pages` point to a template
+    or a deal rather than to independent endorsements.
+    """
     return rank_flows.site_flows(*_graph_and_ranks(spark, folder), Crawl(spark, folder).catalog)
 
 
 def broken_link_rank_loss(spark: SparkSession, folder: str) -> DataFrame:
-    """How much rank each page wastes on links to dead pages."""
+    """How much rank each page wastes on links to dead pages.
+
+    Orders repairs by what they would recover. A page is dead if its latest fetch found it gone.
+    Returns `out_links`, `broken_links` and `wasted_rank` for each page that links to one.
+    """
     fetches = Crawl(spark, folder).fetches
     return rank_flows.rank_lost_to_dead_pages(*_graph_and_ranks(spark, folder), fetches)
 
 
 def anchor_text_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """The link texts that describe each page, weighted by the rank of the pages that use them."""
+    """The link texts that describe each page, weighted by the rank of the pages that use them.
+
+    What others call a page often describes it better than its own text. Case and spacing are
+    ignored, and a source counts once for each `anchor`.
+    """
     crawl = Crawl(spark, folder)
     return rank_flows.anchor_scores(_ranks(spark, folder), crawl.fetches, crawl.catalog)

@@ -12,46 +12,74 @@ from linkloom.streaming.monitors import DeadLinkAlerts, HourlyChurn, LinkBursts
 
 
 def stream_ingest_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Land every valid change exactly once, with late arrivals marked."""
+    """Land every valid change exactly once, with late arrivals marked.
+
+    The feed repeats itself and holds invalid rows; readers of the landed table need not care. A
+    change `is_late` if it took more than a day to arrive.
+    """
     job = ChangeIngest(spark, work_folder(spark, "ingest"))
     return job.run(Crawl(spark, folder).change_stream)
 
 
 def stream_hourly_churn(spark: SparkSession, folder: str) -> DataFrame:
-    """Count each hour's link additions, removals and changed pages."""
+    """Count each hour's link additions, removals and changed pages.
+
+    A surge tells that the published ranks are going stale. Changes that arrive more than a day late
+    are not counted, but kept in a side table.
+    """
     job = HourlyChurn(spark, work_folder(spark, "churn"))
     return job.run(Crawl(spark, folder).change_stream)
 
 
 def stream_link_bursts(spark: SparkSession, folder: str) -> DataFrame:
-    """Alert on pages that gain links from ten or more pages within an hour."""
+    """Alert on pages that gain links from ten or more pages within an hour.
+
+    That is how a spam campaign looks as it starts. A window opens every quarter of an hour, and
+    each alert has its `window_start`, `page_id` and `num_sources`.
+    """
     job = LinkBursts(spark, work_folder(spark, "bursts"))
     return job.run(Crawl(spark, folder).change_stream)
 
 
 def stream_dead_link_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Alert on new links to pages that were found dead in the week before."""
+    """Alert on new links to pages that were found dead in the week before.
+
+    A broken link is cheapest to fix when it has just been made. There is one alert for each timely
+    addition and each fetch that found its target gone.
+    """
     crawl = Crawl(spark, folder)
     job = DeadLinkAlerts(spark, work_folder(spark, "dead-links"))
     return job.run(crawl.change_stream, crawl.fetch_stream)
 
 
 def stream_link_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep a table of the current links up to date, whatever the order in which changes arrive."""
+    """Keep a table of the current links up to date, whatever the order in which changes arrive.
+
+    Spares readers from replaying the feed. Each pair has its `last_change_id` and
+    `last_changed_at`, which are null if it has never changed.
+    """
     crawl = Crawl(spark, folder)
     job = LiveLinks(spark, work_folder(spark, "live-links"), crawl.links)
     return job.run(crawl.change_stream)
 
 
 def stream_inlink_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep a count of the pages that link to each changed target."""
+    """Keep a count of the pages that link to each changed target.
+
+    A cheap stand-in for rank between full runs. Returns `sources_before` and `sources_now`; adding
+    a link that is already there moves neither.
+    """
     crawl = Crawl(spark, folder)
     job = LiveInlinkCounts(spark, work_folder(spark, "live-counts"), crawl.links)
     return job.run(crawl.change_stream)
 
 
 def stream_rank_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge each batch of changes, rank afresh and publish."""
+    """Merge each batch of changes, rank afresh and publish.
+
+    For consumers that cannot wait for a scheduled run. Returns the last published `page_id` and
+    `rank`, which do not depend on how the feed was cut into batches.
+    """
     crawl = Crawl(spark, folder)
     job = LiveRanks(spark, work_folder(spark, "live-ranks"), crawl.links)
     return job.run(crawl.change_stream)

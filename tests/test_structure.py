@@ -124,7 +124,7 @@ def test_cliques_on_a_ring_become_the_communities(frame):
     assert len({(page // 10, label) for page, label in found}) == 5
 
 
-def test_heavy_keys_are_found_among_many_more_keys_than_counters(frame):
+def test_heavy_keys_are_found_among_many_more_keys_than_buckets(frame):
     links = random_links(3_000, 5_000) + [(page, -1) for page in range(280)] + [(-2, 5)] * 300
     random.Random(0).shuffle(links)
     counts = Counter(end for link in links for end in zip(("source", "target"), link))
