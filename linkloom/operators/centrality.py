@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from linkloom.errors import SettingsError
 from linkloom.functions.draws import DEFAULT_SEED, scramble
 from linkloom.functions.sketches import BitSketch
-from linkloom.operators.graph import Graph, own
+from linkloom.operators.graph import Graph, TwoWayGraph, own
 from linkloom.operators.links import linked_pages, simple_links
-from linkloom.operators.traversal import STRIDE, run_until_quiet, two_way_graph
+from linkloom.operators.traversal import STRIDE, run_until_quiet
 from linkloom.plans.lineage import materialize, measure, store
 from linkloom.plans.skew import top_per_group
 
-SEARCHES = 32
+SEARCHES = 16
 # A page notes the searches that have visited it in the bits of one BIGINT.
 MOST_SEARCHES = 64
 VISIT = ["page_id", "search"]
@@ -82,7 +82,7 @@ def betweenness_estimates(
     """
     if searches % 2 or not 2 <= searches <= MOST_SEARCHES:
         raise SettingsError(f"the number of searches must be even, from 2 to {MOST_SEARCHES}")
-    graph = two_way_graph(store(simple_links(links)), load=max(1, searches // 4))
+    graph = TwoWayGraph.of(store(simple_links(links)), load=max(1, searches // 8))
     origins, scale = _origins(graph, searches // 2, seed)
     with graph.stepping():
         credits = _path_credits(graph, _search_levels(graph, origins))
@@ -98,7 +98,7 @@ def betweenness_estimates(
     return pages.select("page_id", estimate.alias("approx_betweenness"))
 
 
-def _origins(graph: Graph, count: int, seed: int) -> tuple[DataFrame, Column]:
+def _origins(graph: TwoWayGraph, count: int, seed: int) -> tuple[DataFrame, Column]:
     """The first visits of `count` searches each way, and how many searches one stands for.
 
     A search with a positive number follows the links, and one with a negative number goes against
@@ -117,14 +117,14 @@ def _origins(graph: Graph, count: int, seed: int) -> tuple[DataFrame, Column]:
     return origins, F.greatest(scale, F.lit(1.0))
 
 
-def _search_levels(graph: Graph, origins: DataFrame) -> list[DataFrame]:
+def _search_levels(graph: TwoWayGraph, origins: DataFrame) -> list[DataFrame]:
     """The visits at each distance from 0 up, with the number of shortest `paths` to each."""
     bit = "shiftleft(1L, 2 * abs(search) - if(search > 0, 1, 2))"
     marks = ["page_id", f"{bit} AS seen"]
     levels = [materialize(origins.repartition("page_id"))]
     seen, unmerged = levels[0].selectExpr(marks), 0
     while True:
-        arrivals = _passed_on(graph, levels[-1], "if(search > 0, along, against) > 0")
+        arrivals = _passed_on(graph, levels[-1], along=F.col("search") > 0)
         merged = seen.groupBy("page_id").agg(F.bit_or("seen").alias("seen"))
         if unmerged > graph.num_pages or len(levels) % STRIDE == 0:
             seen = merged = materialize(merged)
@@ -138,7 +138,7 @@ def _search_levels(graph: Graph, origins: DataFrame) -> list[DataFrame]:
         seen, unmerged = seen.union(level.selectExpr(marks)), unmerged + size["visits"]
 
 
-def _path_credits(graph: Graph, levels: list[DataFrame]) -> DataFrame:
+def _path_credits(graph: TwoWayGraph, levels: list[DataFrame]) -> DataFrame:
     """Walk the levels from the deepest up, crediting each visit for the paths that go on from it.
 
     The `ONWARD` columns sum, over those continuations, 1 / paths at the page where each ends.
@@ -149,7 +149,7 @@ def _path_credits(graph: Graph, levels: list[DataFrame]) -> DataFrame:
         lengthened = level.selectExpr(
             *VISIT, "1 / paths AS one_more", "one_more AS two_more", "two_more + farther AS farther"
         )
-        onward = _passed_on(graph, lengthened, "if(search > 0, against, along) > 0")
+        onward = _passed_on(graph, lengthened, along=F.col("search") < 0)
         onward = onward.repartition("page_id").hint("shuffle_hash")
         level = materialize(levels[distance].join(onward, VISIT, "left").fillna(0.0, ONWARD))
         # Where both ends of a path are about as far away, each of their searches takes half.
@@ -159,8 +159,8 @@ def _path_credits(graph: Graph, levels: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, credits)
 
 
-def _passed_on(graph: Graph, visits: DataFrame, follows: str) -> DataFrame:
-    """Send the values of each visit over the links that its search follows, and sum them there."""
+def _passed_on(graph: TwoWayGraph, visits: DataFrame, along: Column) -> DataFrame:
+    """Send the values of each visit `along` the links or against them, and sum them there."""
     sums = [F.sum(name) for name in visits.columns if name not in VISIT]
-    sent = graph.send(graph.attach(visits)).where(follows)
+    sent = graph.send_one_way(graph.attach(visits), along)
     return sent.groupBy("to_page", "search").agg(*sums).toDF(*visits.columns)

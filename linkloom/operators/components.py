@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.draws import scramble
-from linkloom.operators.graph import Graph, is_own, own
+from linkloom.operators.graph import Graph, TwoWayGraph, is_own, own
 from linkloom.operators.links import ENDS, both_ways, complete_links, is_self_link
-from linkloom.operators.traversal import advance, run_until_quiet, two_way_graph
+from linkloom.operators.traversal import advance, run_until_quiet
 from linkloom.plans.lineage import materialize, measure, store
 from linkloom.plans.skew import lookup
 
@@ -65,7 +65,7 @@ def strong_component_regions(links: DataFrame) -> DataFrame:
 
     The region is 'core', 'in' (the page reaches the core), 'out' (the core reaches it) or 'other'.
     """
-    graph = two_way_graph(links)
+    graph = TwoWayGraph.of(links)
     pages = _decompose(graph)
     core = pages.orderBy(F.desc("component_size"), "page_id").limit(1)
     if any(not (page.downstream and page.upstream) for page in core.collect()):
@@ -79,7 +79,7 @@ def strong_component_regions(links: DataFrame) -> DataFrame:
     return pages.select("page_id", "component_id", "component_size", region.alias("region"))
 
 
-def _decompose(graph: Graph) -> DataFrame:
+def _decompose(graph: TwoWayGraph) -> DataFrame:
     """Each page's strong component, and whether it lies `downstream` or `upstream` of a pivot.
 
     A web graph has one giant component, which almost surely holds its best-connected page. One
@@ -110,14 +110,14 @@ def _decompose(graph: Graph) -> DataFrame:
 
 def _passed(column: str, direction: str) -> Column:
     """A sender's value where its link runs in this direction, and null where it does not."""
-    return F.when(F.col(direction) > 0, F.col(column))
+    return F.when(F.col(direction), F.col(column))
 
 
-def _sides_of(graph: Graph, pivot: DataFrame) -> DataFrame:
+def _sides_of(graph: TwoWayGraph, pivot: DataFrame) -> DataFrame:
     """For every page, whether the pivot reaches it (`downstream`) and it the pivot (`upstream`)."""
     flags = {"downstream": "along", "upstream": "against"}
     start = pivot.select("page_id", *[F.lit(True).alias(name) for name in (*flags, "active")])
-    carried = {name: F.col(name) & (is_own() | (F.col(way) > 0)) for name, way in flags.items()}
+    carried = {name: F.col(name) & (is_own() | F.col(way)) for name, way in flags.items()}
     down, up = (F.max(carried[name]) & ~F.coalesce(own(name), F.lit(False)) for name in flags)
     reached = [*[F.max(carried[name]).alias(name) for name in flags], (down | up).alias("active")]
     is_news = carried["downstream"] | carried["upstream"]
@@ -132,7 +132,7 @@ def _sides_of(graph: Graph, pivot: DataFrame) -> DataFrame:
         return materialize(sides.fillna(False))
 
 
-def _extreme_labels(graph: Graph, seed: int) -> DataFrame:
+def _extreme_labels(graph: TwoWayGraph, seed: int) -> DataFrame:
     """Give pages random labels, and find the least among each page's ancestors and descendants.
 
     If the two are equal, the page shares a component with the owner of that label. If two pages
@@ -157,12 +157,12 @@ def _extreme_labels(graph: Graph, seed: int) -> DataFrame:
     )
 
 
-def _subgraph(graph: Graph, pages: DataFrame) -> Graph:
+def _subgraph(graph: TwoWayGraph, pages: DataFrame) -> TwoWayGraph:
     """The two-way graph of the links between different pages that agree in all other columns."""
     pages = pages.select("page_id", F.struct(*pages.drop("page_id").columns).alias("kind"))
     with graph.stepping():
-        leaving = graph.send(graph.attach(pages)).where(F.col("along") > 0)
+        leaving = graph.send(graph.attach(pages))
         leaving = materialize(leaving.selectExpr("page_id AS from_page", "to_page", "kind"))
     inner = lookup(leaving, pages.toDF("to_page", "to_kind"), "to_page")
     inner = inner.where((F.col("kind") == F.col("to_kind")) & ~is_self_link())
-    return two_way_graph(store(inner.select(*ENDS)))
+    return TwoWayGraph.of(store(inner.select(*ENDS)))

@@ -78,7 +78,8 @@ class Graph:
                 hubs = Hubs.among(pages, longest)
                 links = hubs.deal(links, weights, ordered)
             keys = _node_keys(hubs)
-            lists = _target_lists(links, keys, weights, ordered)
+            # Collecting before the shuffle would save nothing, so the plain rows are shuffled.
+            lists = links.repartition(*keys).groupBy(*keys).agg(*cls._lists(weights, ordered))
             nodes = materialize(_routed(pages.drop("width"), hubs).join(lists, keys, "left"))
         return cls(nodes, hubs, tuple(weights), size["pages"], size["links"], partitions)
 
@@ -164,6 +165,11 @@ class Graph:
             )
         return replace(self, nodes=nodes, num_pages=size["pages"], num_links=size["links"])
 
+    @staticmethod
+    def _lists(weights: Sequence[str], ordered: bool) -> list[Column]:
+        targets = F.collect_list(F.struct("to_page", *weights) if weights else "to_page")
+        return [(F.sort_array(targets) if ordered else targets).alias("targets")]
+
     # Every step uses the same few expressions, so they are built once.
 
     @cached_property
@@ -187,6 +193,42 @@ class Graph:
         return [F.col("*"), F.posexplode(recipients).alias("_slot", name)]
 
 
+class TwoWayGraph(Graph):
+    """A graph for searching along the links and against them at once. Make one with `of`.
+
+    Nodes list their `sources` beside their `targets`. The totals `out_along` and `out_against`
+    count a page's out-links and in-links.
+    """
+
+    @classmethod
+    def of(cls, links: DataFrame, *, load: int = 1) -> TwoWayGraph:
+        ways = {"along": (~F.col("turned")).cast("int"), "against": F.col("turned").cast("int")}
+        graph = cls.build(both_ways(complete_links(links)).withColumns(ways), list(ways), load=load)
+        return replace(graph, weights=())
+
+    def per_page(self, nodes: DataFrame) -> DataFrame:
+        return super().per_page(nodes).drop("sources")
+
+    def send_one_way(self, nodes: DataFrame, along: Column) -> DataFrame:
+        """Like `send`: to a node's targets where `along` holds, and elsewhere to its sources."""
+        recipients = F.when(along, F.col("targets")).otherwise(F.col("sources"))
+        return self.send(nodes.withColumn("targets", recipients))
+
+    def send_and_keep(self, nodes: DataFrame) -> DataFrame:
+        """Send both ways. The columns `along` and `against` tell which way a row went."""
+        merged = {"_turn": F.size("targets"), "targets": F.concat("targets", "sources")}
+        against = F.col("_slot") > F.col("_turn")
+        sent = super().send_and_keep(nodes.withColumns(merged))
+        return sent.withColumns({"along": ~is_own() & ~against, "against": against})
+
+    @staticmethod
+    def _lists(weights: Sequence[str], ordered: bool) -> list[Column]:
+        return [
+            F.collect_list(F.when(F.col(way) > 0, F.col("to_page"))).alias(name)
+            for way, name in zip(weights, ["targets", "sources"])
+        ]
+
+
 def is_own() -> Column:
     """Whether a row of `Graph.send_and_keep` is the one that a page sent to itself."""
     return F.col("_slot") == 0
@@ -217,12 +259,3 @@ def _page_totals(links: DataFrame, weights: Sequence[str]) -> DataFrame:
             *[sum_incoming(amount).alias(f"in_{name}") for name, amount in amounts.items()],
         )
     )
-
-
-def _target_lists(
-    links: DataFrame, keys: list[str], weights: Sequence[str], ordered: bool
-) -> DataFrame:
-    targets = F.collect_list(F.struct("to_page", *weights) if weights else "to_page")
-    # Collecting before the shuffle would save nothing, so the plain rows are shuffled.
-    grouped = links.repartition(*keys).groupBy(*keys)
-    return grouped.agg((F.sort_array(targets) if ordered else targets).alias("targets"))

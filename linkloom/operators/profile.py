@@ -149,9 +149,10 @@ def heavy_keys(links: DataFrame, one_in: int = 1_000) -> DataFrame:
     # No more than `one_in` buckets on each side can be heavy.
     return (
         ends.join(F.broadcast(buckets.where(is_heavy)), ["is_source", "bucket"], "left_semi")
-        .groupBy(side, "page_id")
+        .groupBy("is_source", "page_id")
         .agg(counted)
         .where(is_heavy)
+        .select(side, "page_id", "links")
     )
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph import Graph, own
-from linkloom.operators.links import both_ways, complete_links
 from linkloom.plans.lineage import measure
 
 # How many steps run between two looks at whether anything is still changing.
@@ -19,16 +18,6 @@ STRIDE = 5
 Step = Callable[[DataFrame], DataFrame]
 
 
-def two_way_graph(links: DataFrame, *, load: int = 1) -> Graph:
-    """A graph for searching in both directions at once.
-
-    Its weight `along` is positive where a link runs from the page to the target, and `against`
-    where one runs the other way.
-    """
-    ways = {"along": (~F.col("turned")).cast("int"), "against": F.col("turned").cast("int")}
-    return Graph.build(both_ways(complete_links(links)).withColumns(ways), list(ways), load=load)
-
-
 def advance(graph: Graph, state: DataFrame, step: Step) -> DataFrame:
     """The unevaluated state after one stride of steps."""
     for _ in range(STRIDE):
