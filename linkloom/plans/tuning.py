@@ -14,8 +14,8 @@ PARTITIONS_SETTING = "spark.linkloom.partitions"
 FEWEST_ROWS_PER_TASK = 25_000
 MOST_ROWS_PER_TASK = 8_000_000
 MOST_PARTITIONS = 200_000
-# Spark's own default is lower because it is held against estimates from compressed files.
-MEASURED_BROADCAST_LIMIT = "64m"
+# Three times Spark's own default, which has to allow for estimates from compressed files.
+MEASURED_BROADCAST_LIMIT = "30m"
 
 # For passes over links or pages, in which every task sees very many different keys.
 BULK_SETTINGS = {

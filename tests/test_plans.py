@@ -148,7 +148,7 @@ def test_the_broadcast_limit_is_read_in_any_unit(spark, text, limit):
 
 
 def test_the_broadcast_limit_has_a_default_for_measured_sizes(spark):
-    assert broadcast_limit(spark) == 64 << 20
+    assert broadcast_limit(spark) == 30 << 20
 
 
 def test_partitions_grow_with_the_data(spark):
