@@ -68,6 +68,7 @@ def strong_component_regions(links: DataFrame) -> DataFrame:
     graph = TwoWayGraph.of(links)
     pages = _decompose(graph)
     core = pages.orderBy(F.desc("component_size"), "page_id").limit(1)
+    # The sides of the pivot are those of the core, unless the pivot missed it after all.
     if any(not (page.downstream and page.upstream) for page in core.collect()):
         pages = pages.drop("downstream", "upstream").join(_sides_of(graph, core), "page_id")
     region = (
@@ -88,6 +89,7 @@ def _decompose(graph: TwoWayGraph) -> DataFrame:
     pivot = graph.pages.orderBy(F.least("out_along", "out_against").desc(), "page_id").limit(1)
     sides = _sides_of(graph, pivot)
     with_pivot = F.col("downstream") & F.col("upstream")
+    # A component is known by the pass that found it and by its label in that pass.
     found = [sides.where(with_pivot).select("page_id", F.lit(0), F.lit(0).cast("long"))]
     rest = _subgraph(graph, sides.where(~with_pivot))
     for number in count(1):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.draws import scramble
@@ -47,19 +47,34 @@ def _possible_sinks(forward: Graph, backward: Graph) -> DataFrame:
     label of one of its own pages. So it is enough to find, for each page that kept its label, the
     descendants that took it over. Pages that lead to a dead end, most of the web, drop out early.
     """
+    return _pages_with_their_owners(forward, _least_labels_ahead(backward))
+
+
+def _first_label() -> Column:
+    return scramble(0, "page_id")
+
+
+def _least_labels_ahead(backward: Graph) -> DataFrame:
+    """For each page that leads to no dead end, the least `label` of itself and its descendants."""
     label, leaks = F.col("label"), F.col("leaks")
-    own_label = scramble(0, "page_id")
-    start = backward.pages.select("page_id", own_label, F.col("in_links") == 0, F.lit(True))
+    start = backward.pages.select(
+        "page_id",
+        _first_label().alias("label"),
+        (F.col("in_links") == 0).alias("leaks"),
+        F.lit(True).alias("active"),
+    )
     is_news = F.when(F.max(leaks), ~own("leaks")).otherwise(F.min(label) < own("label"))
     least = [F.min(label).alias("label"), F.max(leaks).alias("leaks"), is_news.alias("active")]
-    labels = run_until_quiet(
-        backward,
-        start.toDF("page_id", "label", "leaks", "active"),
-        lambda sent: backward.receive(sent, least),
-        final=leaks,
+    state = run_until_quiet(
+        backward, start, lambda sent: backward.receive(sent, least), final=leaks
     )
+    return state.where(~leaks).select("page_id", "label")
+
 
-    roots = labels.where(~leaks).select("page_id", label, label == own_label, label == own_label)
+def _pages_with_their_owners(forward: Graph, labels: DataFrame) -> DataFrame:
+    """The pages that are also reached by the page whose label they took."""
+    label = F.col("label")
+    is_owner = label == _first_label()
     # Labels never fall along a link, so the greatest one offered is the only one that can match.
     is_offered = F.max(F.when(~is_own(), label)).eqNullSafe(own("label"))
     taken_in = [
@@ -67,9 +82,6 @@ def _possible_sinks(forward: Graph, backward: Graph) -> DataFrame:
         (is_offered | own("inside")).alias("inside"),
         (is_offered & ~own("inside")).alias("active"),
     ]
-    reached = run_until_quiet(
-        forward,
-        roots.toDF("page_id", "label", "inside", "active"),
-        lambda sent: forward.receive(sent, taken_in),
-    )
-    return reached.where("inside").select("page_id", "label")
+    start = labels.withColumns({"inside": is_owner, "active": is_owner})
+    state = run_until_quiet(forward, start, lambda sent: forward.receive(sent, taken_in))
+    return state.where("inside").select("page_id", "label")

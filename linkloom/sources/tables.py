@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ log = logging.getLogger(__name__)
 class Table(ABC):
     """A stored table, of whichever kind."""
 
+    # Whether each read burdens another system, so that a job should read the table only once.
+    is_remote = False
+
     @property
     @abstractmethod
     def location(self) -> str:
@@ -50,9 +54,12 @@ class Table(ABC):
         return profile_key(self.read(schema), key)
 
     def read_ranges(self, schema: StructType, key: str, ranges: Sequence[KeyRange]) -> DataFrame:
-        """The rows of all ranges, repeats included. Each range is a filter pushed to the source."""
-        rows = self.read(schema)
-        return reduce(DataFrame.union, [rows.where(part.holds(key)) for part in ranges])
+        """The rows of all ranges, repeats included.
+
+        Spark splits files among tasks by itself, so all ranges are pushed into one scan. A scan for
+        each would read the whole table again and again, unless it were sorted by the key.
+        """
+        return self.read(schema).where(reduce(or_, [part.holds(key) for part in ranges]))
 
 
 @dataclass(frozen=True)

@@ -31,6 +31,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.driver.memory": "6g",
         "spark.buffer.pageSize": "1m",
         "spark.log.level": "ERROR",

@@ -19,7 +19,7 @@ from linkloom.streaming.live_graph import LiveInlinkCounts, LiveLinks, LiveRanks
 from linkloom.streaming.monitors import DeadLinkAlerts, HourlyChurn, LinkBursts
 from linkloom.streaming.upserts import UpsertTable
 from tests.comparing import assert_same_rows, rows_of, run_sql, sql_rows
-from tests.crawls import odd_changes, odd_crawl, odd_fetches, write_crawl, write_table
+from tests.crawls import at, odd_changes, odd_crawl, odd_fetches, write_crawl, write_table
 
 
 class Feed:
@@ -137,6 +137,15 @@ def test_dead_link_alerts_whichever_stream_runs_ahead(spark, crawl, feed, folder
     assert set(expired) == {"dedupe", "symmetricHashJoin"}
 
 
+def test_a_fetch_that_is_logged_days_late_still_raises_its_alert(spark, feed, folder, tmp_path):
+    log, job = Feed(spark, tmp_path / "log", FETCHES), DeadLinkAlerts(spark, folder)
+    for number, hour in enumerate([2, 99, 99]):
+        change = (number, 1, number, "add", at(hour), at(hour))
+        job.run(feed.deliver([change]), log.deliver([(number, 9, at(hour), 200)]))
+    alerts = job.run(feed.deliver([]), log.deliver([(77, 0, at(1), 404)]))
+    assert rows_of(alerts) == [(0, 77, 1, 0, at(2), at(1))]
+
+
 def test_links_and_counts_survive_a_crash_between_them(spark, crawl, feed, folder, monkeypatch):
     links, (first, second, third) = Crawl(spark, crawl).links, in_any_order(3)
     LiveInlinkCounts(spark, folder, links).run(feed.deliver(first))

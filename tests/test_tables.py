@@ -66,10 +66,11 @@ def test_equal_width_ranges(least, greatest, count, first, last):
     assert (len(ranges), ranges[0], ranges[-1]) == (count, first, last)
 
 
-def test_range_filters_reach_the_parquet_scan(table):
+def test_range_filters_reach_one_parquet_scan(table):
     ranges = equal_width_ranges(KeyProfile(0, 199, 1))
     plan = plan_of(table("links", [(0, 1)]).read_ranges(LINKS, "from_page", ranges))
     assert "GreaterThanOrEqual(from_page,100)" in plan
+    assert plan.count("FileScan") == 1
 
 
 def test_a_database_is_read_by_one_task_per_range(spark, database, frame):
