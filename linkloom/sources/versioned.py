@@ -50,6 +50,11 @@ class VersionedTable(Table):
         """One version of the table, by default the latest."""
         return self._files(version).read(schema)
 
+    def read_all(self, schema: StructType) -> DataFrame:
+        """The rows of all versions together, for a table to which each version only adds."""
+        folders = [self._files(version).path for version in self.versions()]
+        return self.spark.read.schema(schema).parquet(*folders)
+
     def check_columns(self, schema: StructType) -> None:
         self._files(None).check_columns(schema)
 
