@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,9 +18,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from linkloom.errors import SettingsError
 from linkloom.plans.tuning import bulk_settings
 from linkloom.session import runs_in_one_process
+from linkloom.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that `store` has made within the innermost `scratch_space` of this thread.
+_scratch: ContextVar[list[Folder] | None] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -74,6 +81,25 @@ def store(rows: DataFrame) -> DataFrame:
     its plan, and a self-join squares that number at every step until planning stalls.
     """
     path = work_folder(rows.sparkSession, "step")
+    if (made := _scratch.get()) is not None:
+        made.append(Folder(rows.sparkSession, path))
     with bulk_settings(rows.sparkSession):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_space() -> Iterator[None]:
+    """On leaving, delete the folders that `store` has made inside, and nothing else.
+
+    This bounds the room that a long loop or a stream takes. A result that is to outlive the block
+    must be published or materialized within it.
+    """
+    made: list[Folder] = []
+    outer = _scratch.set(made)
+    try:
+        yield
+    finally:
+        _scratch.reset(outer)
+        for folder in made:
+            folder.delete()

@@ -30,6 +30,10 @@ class Folder:
         """The number of entries whose names match a glob pattern."""
         return len(self._files.globStatus(self._path_of(self._path, pattern)) or ())
 
+    def delete(self) -> None:
+        """Remove what lies at the path. Only for what this very run has made."""
+        self._files.delete(self._path, True)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path_of(self._path, name))
         try:
