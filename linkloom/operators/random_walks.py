@@ -6,7 +6,6 @@ over its links, so a page that attracts a third of all walks costs no more than
 
 from __future__ import annotations
 
-import random
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,12 +15,10 @@ from linkloom.errors import SettingsError
 from linkloom.functions.draws import DEFAULT_SEED, uniform
 from linkloom.operators.graph import Graph, is_own, own
 from linkloom.operators.pagerank import DAMPING
-from linkloom.operators.traversal import STRIDE, Step
+from linkloom.operators.traversal import Step, advance
 from linkloom.plans.lineage import measure
 
 WALKS_PER_PAGE = 32
-# The fraction of all walks below which the remaining ones toss one coin together.
-STRAGGLERS = 0.003
 
 
 def walk_ranks(
@@ -33,9 +30,7 @@ def walk_ranks(
     """Each page's `approx_rank`: `1 - damping` times its visits, divided by `walks_per_page`.
 
     After each visit a walk follows a random out-link with the chance `damping`, and otherwise ends.
-    No walk is cut short. But the longest of billions of independent walks would take hundreds of
-    steps, so the last few share their tosses. Each keeps the same chances, and the estimate stays
-    unbiased.
+    Steps are taken until no walk is left, so their number grows with the logarithm of the walks.
     """
     if walks_per_page < 1 or not 0 <= damping < 1:
         raise SettingsError("walks need a positive count and a damping from 0 to below 1")
@@ -44,21 +39,11 @@ def walk_ranks(
     everyone = F.lit(walks_per_page).cast("long")
     state = graph.pages.select("page_id", everyone.alias("walks"), F.lit(0).alias("step"))
     visits = [state.select("page_id", F.col("walks").alias("visits"))]
-    started = walking = walks_per_page * graph.num_pages
-    step, certain_step = _step(graph, damping, seed), _step(graph, 1.0, seed)
-    shared_steps = _heads_in_a_row(damping, seed)
+    walking, step = graph.num_pages, _step(graph, damping, seed)
     afresh = {"visits": F.lit(0).cast("long"), "active": F.lit(True)}
     with graph.stepping():
         while walking:
-            steps = [step] * STRIDE
-            if walking < STRAGGLERS * started:
-                steps = [certain_step] * min(STRIDE, shared_steps)
-                shared_steps -= len(steps)
-            if not steps:
-                break
-            state = state.where("walks > 0").withColumns(afresh)
-            for take in steps:
-                state = take(graph.send_and_keep(graph.attach(state)))
+            state = advance(graph, state.where("walks > 0").withColumns(afresh), step)
             state, moving = measure(state, walks=F.sum("walks"))
             visits.append(state.select("page_id", "visits"))
             walking = moving["walks"]
@@ -66,13 +51,6 @@ def walk_ranks(
     return reduce(DataFrame.union, visits).groupBy("page_id").agg(estimate.alias("approx_rank"))
 
 
-def _heads_in_a_row(chance: float, seed: int) -> int:
-    coin, heads = random.Random(seed), 0
-    while coin.random() < chance:
-        heads += 1
-    return heads
-
-
 def _step(graph: Graph, chance: float, seed: int) -> Step:
     """Move each walk on with this chance, and count the `walks` and `visits` at each page."""
     arrivals = F.sum(F.when(is_own(), 0).otherwise(F.col("taking")))
