@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.draws import scramble
+from linkloom.operators.chains import SHORTEST_SHORTCUT, with_shortcuts
 from linkloom.operators.graph import Graph, TwoWayGraph, is_own, own
 from linkloom.operators.links import ENDS, both_ways, complete_links, is_self_link
 from linkloom.operators.traversal import advance, run_until_quiet
@@ -65,7 +66,7 @@ def strong_component_regions(links: DataFrame) -> DataFrame:
 
     The region is 'core', 'in' (the page reaches the core), 'out' (the core reaches it) or 'other'.
     """
-    graph = TwoWayGraph.of(links)
+    graph = TwoWayGraph.of(with_shortcuts(links))
     pages = _decompose(graph)
     core = pages.orderBy(F.desc("component_size"), "page_id").limit(1)
     # The sides of the pivot are those of the core, unless the pivot missed it after all.
@@ -139,7 +140,9 @@ def _extreme_labels(graph: TwoWayGraph, seed: int) -> DataFrame:
 
     If the two are equal, the page shares a component with the owner of that label. If two pages
     differ in either, they cannot share one. The same steps peel the graph from both sides: a page
-    that does not lie both `after_cycle` and `before_cycle` is a component of its own.
+    that does not lie both `after_cycle` and `before_cycle` is a component of its own. Peeling
+    gains nothing from shortcuts, so it is not waited for on a long chain, which the labels cut into
+    pieces for the next pass.
     """
     label = scramble(seed, "page_id")
     updates = {
@@ -148,11 +151,14 @@ def _extreme_labels(graph: TwoWayGraph, seed: int) -> DataFrame:
         "after_cycle": F.count_if(_passed("after_cycle", "along")) > 0,
         "before_cycle": F.count_if(_passed("before_cycle", "against")) > 0,
     }
-    changed = reduce(lambda a, b: a | b, [value != own(name) for name, value in updates.items()])
+    ancestor, descendant, after, before = (value != own(name) for name, value in updates.items())
+    changed = ancestor | descendant | ((after | before) & (own("step") < SHORTEST_SHORTCUT))
     active = changed | updates["after_cycle"] | updates["before_cycle"]
     combined = [value.alias(name) for name, value in updates.items()]
-    combined += [changed.alias("changed"), active.alias("active")]
-    start = graph.pages.select("page_id", label.alias("ancestor"), label.alias("descendant"))
+    combined += [changed.alias("changed"), active.alias("active"), (own("step") + 1).alias("step")]
+    start = graph.pages.select(
+        "page_id", label.alias("ancestor"), label.alias("descendant"), F.lit(0).alias("step")
+    )
     start = start.withColumns(dict.fromkeys(["after_cycle", "before_cycle", "active"], F.lit(True)))
     return run_until_quiet(
         graph, start, lambda sent: graph.receive(sent, combined), changing="changed"

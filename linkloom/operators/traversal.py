@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators.chains import shortcuts
 from linkloom.operators.graph import Graph, own
-from linkloom.plans.lineage import measure
+from linkloom.operators.links import complete_links
+from linkloom.plans.lineage import measure, store
 
 # How many steps run between two looks at whether anything is still changing.
 STRIDE = 5
@@ -58,15 +60,34 @@ def click_depths(links: DataFrame, entry_pages: DataFrame) -> DataFrame:
 
     Both are null for a page that no entry page leads to.
     """
-    graph = Graph.build(links)
     entries = entry_pages.select("page_id").dropna().distinct()
     start = entries.selectExpr("page_id", "0 AS depth", "page_id AS entry_page", "true AS active")
+    if (added := shortcuts(links)) is None:
+        graph = Graph.build(links)
+        reached = _level_by_level(graph, start)
+    else:
+        clicks = complete_links(links).withColumn("length", F.lit(1))
+        graph = Graph.build(clicks.union(store(added)), ["length"])
+        reached = _by_improving(graph, start)
+    return graph.pages.join(reached, "page_id", "left").select("page_id", "depth", "entry_page")
+
+
+def _level_by_level(graph: Graph, start: DataFrame) -> DataFrame:
+    """Where all links are one click long, the first offer that a page gets is the best."""
     nearest = [
         F.coalesce(own("depth"), F.min("depth") + 1).alias("depth"),
         F.coalesce(own("entry_page"), F.min("entry_page")).alias("entry_page"),
         own("depth").isNull().alias("active"),
     ]
-    reached = run_until_quiet(
-        graph, start, lambda sent: graph.receive(sent, nearest), final=F.lit(True)
-    )
-    return graph.pages.join(reached, "page_id", "left").select("page_id", "depth", "entry_page")
+    step = partial(graph.receive, combined=nearest)
+    return run_until_quiet(graph, start, step, final=F.lit(True))
+
+
+def _by_improving(graph: Graph, start: DataFrame) -> DataFrame:
+    """Where links have a `length`, a page passes on every offer that beats what it has."""
+    depth = F.col("depth") + F.coalesce("length", F.lit(0))
+    best = F.min(F.struct(depth.alias("depth"), "entry_page"))
+    is_known = best["depth"].eqNullSafe(own("depth")) & (best["entry_page"] == own("entry_page"))
+    nearest = [best[name].alias(name) for name in ("depth", "entry_page")]
+    step = partial(graph.receive, combined=[*nearest, (~is_known).alias("active")])
+    return run_until_quiet(graph, start, step)
