@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +12,16 @@ from pyspark.sql import functions as F
 from linkloom.errors import SettingsError
 from linkloom.functions.draws import DEFAULT_SEED, scramble
 from linkloom.functions.sketches import BitSketch
+from linkloom.operators.components import islands
 from linkloom.operators.graph import Graph, TwoWayGraph, own
 from linkloom.operators.links import linked_pages, simple_links
 from linkloom.operators.traversal import STRIDE, run_until_quiet
 from linkloom.plans.lineage import materialize, measure, store
-from linkloom.plans.skew import top_per_group
+from linkloom.plans.skew import lookup, top_per_group
 
-SEARCHES = 16
-# A page notes the searches that have visited it in the bits of one BIGINT.
-MOST_SEARCHES = 64
+ERROR, CONFIDENCE = 0.25, 0.95
+# A page notes the searches of a batch, so many each way, in the bits of one BIGINT.
+BATCH = 32
 VISIT = ["page_id", "search"]
 # The paths that go on from a page end after one more link, after two, or after more.
 ONWARD = ["one_more", "two_more", "farther"]
@@ -67,54 +70,78 @@ def harmonic_estimates(links: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 
 def betweenness_estimates(
-    links: DataFrame, searches: int = SEARCHES, seed: int = DEFAULT_SEED
+    links: DataFrame, error: float = ERROR, confidence: float = CONFIDENCE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """For each page, about how many shortest paths between other pages run through it.
 
     Pairs with several shortest paths count each by its share. The exact value takes a breadth-first
-    search from every page; this runs a random few side by side, half along the links and half
-    against them, and scales up.
+    search from every page. This searches from a random sample of each island's pages, half along
+    the links and half against them, and scales up, so `approx_betweenness` is unbiased. An island
+    that is no larger than the sample gets exact values, and a `standard_error` of 0.
+
+    The sample has (z / `error`) ** 2 origins, where z is the normal quantile for the `confidence`.
+    That is enough for this relative error on a page whose credit varies from search to search by no
+    more than its mean. The standard error tells how well each page actually fared.
 
     A search passes its origin's neighbours on nearly all of its paths, so scaling it up would make
-    bridges of them. Two things prevent that. A path credits a page only in the search from its
-    farther end (compare Geisberger, Sanders and Schultes, 2008). And a page's largest credit is
-    scaled up only as far as a second search confirms it, so minor pages come out somewhat low.
+    bridges of them. A path therefore credits a page only in the search from its farther end
+    (compare Geisberger, Sanders and Schultes, 2008).
     """
-    if searches % 2 or not 2 <= searches <= MOST_SEARCHES:
-        raise SettingsError(f"the number of searches must be even, from 2 to {MOST_SEARCHES}")
-    graph = TwoWayGraph.of(store(simple_links(links)), load=max(1, searches // 8))
-    origins, scale = _origins(graph, searches // 2, seed)
-    with graph.stepping():
-        credits = _path_credits(graph, _search_levels(graph, origins))
-    guesses = F.sort_array(F.collect_list(F.col("credit") * (scale - 1)), asc=False)
-    estimates = (
-        credits.where("credit > 0")
-        .groupBy("page_id")
-        .agg(F.sum(F.col("credit") * scale).alias("scaled"), guesses.alias("guesses"))
+    if error <= 0 or not 0 < confidence < 1:
+        raise SettingsError("the error must be positive, and the confidence between 0 and 1")
+    each_way = max(2, math.ceil((NormalDist().inv_cdf((1 + confidence) / 2) / error) ** 2 / 2))
+    simple = store(simple_links(links))
+    graph = TwoWayGraph.of(simple, load=max(1, min(each_way, BATCH) // 4))
+    # A page's stratum is its island together with a way: 1 along the links, or -1 against them.
+    strata = materialize(
+        graph.pages.join(islands(simple), "page_id")
+        .withColumn("way", F.explode(F.lit([1, -1])))
+        .selectExpr(
+            "page_id",
+            "way",
+            "struct(component_id, way) AS stratum",
+            "if(way > 0, out_along, out_against) > 0 AS can_start",
+        )
     )
-    unconfirmed = F.get("guesses", 0) - F.coalesce(F.get("guesses", 1), F.lit(0.0))
-    estimate = F.coalesce(F.col("scaled") - unconfirmed, F.lit(0.0))
-    pages = linked_pages(links).join(estimates, "page_id", "left")
-    return pages.select("page_id", estimate.alias("approx_betweenness"))
+    possible = strata.where("can_start")
+    order = [scramble(seed, "page_id", "way"), "page_id"]
+    credits = _summed_credits(graph, top_per_group(possible, "stratum", order, each_way))
+    populations = possible.groupBy("stratum").agg(F.count("*").cast("double").alias("population"))
+    credits = credits.join(strata, ["page_id", "way"])
+    estimates = _scaled_up(lookup(credits, populations, "stratum", skew_of=strata), each_way)
+    return linked_pages(links).join(estimates, "page_id", "left").fillna(0.0, estimates.columns[1:])
 
 
-def _origins(graph: TwoWayGraph, count: int, seed: int) -> tuple[DataFrame, Column]:
-    """The first visits of `count` searches each way, and how many searches one stands for.
+def _summed_credits(graph: TwoWayGraph, origins: DataFrame) -> DataFrame:
+    """For each page and `way`, the `total` of its credits in all searches, and of their `squares`.
 
-    A search with a positive number follows the links, and one with a negative number goes against
-    them.
+    Searches on different islands never meet, so all those with the same `place` share a number. It
+    is positive for a search along the links, and negative for one against them.
     """
-    possible, total = measure(
-        graph.pages.withColumn("way", F.explode(F.lit([1, -1])))
-        .where("if(way > 0, out_along, out_against) > 0")
-        .select("page_id", "way"),
-        along=F.count_if(F.col("way") > 0),
-        against=F.count_if(F.col("way") < 0),
+    origins, most = measure(origins, place=F.coalesce(F.max("place"), F.lit(1)))
+    sums = [F.sum("total").alias("total"), F.sum("squares").alias("squares")]
+    batches = []
+    for done in range(0, most["place"], BATCH):
+        batch = origins.where(F.col("place").between(done + 1, done + BATCH))
+        starts = batch.selectExpr("page_id", f"way * (place - {done}) AS search", "1D AS paths")
+        with graph.stepping():
+            credits = _path_credits(graph, _search_levels(graph, starts)).where("credit > 0")
+            credits = credits.withColumns({"total": F.col("credit"), "squares": F.pow("credit", 2)})
+            way = F.sign("search").cast("int").alias("way")
+            batches.append(store(credits.groupBy("page_id", way).agg(*sums)))
+    return reduce(DataFrame.union, batches).groupBy("page_id", "way").agg(*sums)
+
+
+def _scaled_up(credits: DataFrame, each_way: int) -> DataFrame:
+    """Each page's estimate and its error, for origins that were drawn without replacement."""
+    population, total = F.col("population"), F.col("total")
+    drawn = F.least(population, F.lit(each_way))
+    spread = F.try_divide(F.col("squares") - total * total / drawn, drawn - 1)
+    variance = F.greatest(population * (population - drawn) / drawn * spread, F.lit(0.0))
+    return credits.groupBy("page_id").agg(
+        F.sum(total * population / drawn).alias("approx_betweenness"),
+        F.sqrt(F.sum(variance)).alias("standard_error"),
     )
-    chosen = top_per_group(possible, "way", [scramble(seed, "page_id", "way"), "page_id"], count)
-    scale = F.when(F.col("search") > 0, total["along"]).otherwise(total["against"]) / count
-    origins = chosen.selectExpr("page_id", "way * place AS search", "1D AS paths")
-    return origins, F.greatest(scale, F.lit(1.0))
 
 
 def _search_levels(graph: TwoWayGraph, origins: DataFrame) -> list[DataFrame]:
