@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from linkloom.errors import SettingsError
 from linkloom.functions.draws import scramble
-from linkloom.operators.graph import Graph
-from linkloom.operators.links import ENDS, describe_ends, simple_links
+from linkloom.operators.links import ENDS, describe_ends, link_counts, simple_links
 from linkloom.plans.lineage import materialize, store, tally
 from linkloom.plans.ordering import running_totals
-from linkloom.plans.skew import Details, lookup, tiled_join
+from linkloom.plans.skew import Details, each_below, lookup, tiled_join
+
+TARGETS_PER_SLICE = 4_000
 
 
 def mirror_groups(links: DataFrame) -> DataFrame:
@@ -24,7 +25,10 @@ def mirror_groups(links: DataFrame) -> DataFrame:
     groups are then proved: sets of one size are equal if their union has that size too. Should two
     different sets ever share a fingerprint, the grouping is redone with another hash.
     """
-    links = store(simple_links(links))
+    return _proved_groups(store(simple_links(links))).rows
+
+
+def _proved_groups(links: DataFrame) -> Details:
     for seed in count():
         members = _same_fingerprint(links, seed)
         unions = (
@@ -35,7 +39,7 @@ def mirror_groups(links: DataFrame) -> DataFrame:
         proof = tally(unions, mixed=F.count_if(F.col("union_size") != F.col("num_targets")))
         if not proof["mixed"]:
             break
-    return members.rows
+    return members
 
 
 def _same_fingerprint(links: DataFrame, seed: int) -> Details:
@@ -60,30 +64,63 @@ def near_mirrors(
 ) -> DataFrame:
     """The pairs of pages whose target sets have at least this Jaccard similarity. None is missed.
 
-    With each page's targets ordered from the rarest to the most popular, two similar pages must
-    share one of their first few (prefix filtering; Xiao, Wang, Lin and Yu, 2008). So candidates
-    meet on rare targets, and are then compared on all of their targets.
+    Exact mirrors are first reduced to one of them. With each page's targets ordered from the rarest
+    to the most popular, two similar pages must share one of their first few (prefix filtering;
+    Xiao, Wang, Lin and Yu, 2008). So candidates meet on rare targets, and are then compared on all
+    of their targets. Only the pairs that pass are multiplied out over their mirrors.
     """
     threshold = Fraction(least_similarity).limit_denominator(1000)
     if not 0 < threshold <= 1:
         raise SettingsError(f"similarity must be above 0 and at most 1, not {least_similarity}")
     links = store(simple_links(links))
-    graph = Graph.build(links)
-    candidates = _similar_candidates(links, graph, threshold, least_targets)
-    with graph.stepping():
-        targets = graph.send(graph.attach(candidates)).select(*candidates.columns, "to_page")
-        shared = materialize(
-            targets.join(links.toDF("other", "to_page"), ["other", "to_page"], "left_semi")
-            .groupBy(*candidates.columns)
-            .agg(F.count("*").alias("shared_targets"))
-        )
-    overlap = F.col("shared_targets")
-    return shared.where(_is_enough(overlap, F.col("sizes"), threshold)).select(
+    copies = _proved_groups(links).where(F.col("num_targets") >= least_targets)
+    is_first = F.col("page_id") == F.col("group_id")
+    spare = copies.where(~is_first).select(from_page="page_id")
+    links = store(lookup(links, spare, "from_page", "left_anti"))
+
+    overlap, sizes = F.col("shared_targets"), F.col("sizes")
+    compared = _with_overlaps(_similar_candidates(links, threshold, least_targets), links)
+    with_itself = copies.rows.where(is_first).selectExpr(
+        "page_id", "page_id AS other", "2 * num_targets AS sizes", "num_targets AS shared_targets"
+    )
+    pairs = compared.where(_is_enough(overlap, sizes, threshold)).unionByName(with_itself)
+    pairs = pairs.withColumn("is_within", F.col("page_id") == F.col("other"))
+    for side in ("page_id", "other"):
+        pairs = _for_each_mirror(store(pairs), side, copies.rows.where(~is_first))
+    return pairs.where(~F.col("is_within") | (F.col("page_id") < F.col("other"))).select(
         F.least("page_id", "other").alias("page_a"),
         F.greatest("page_id", "other").alias("page_b"),
         overlap,
-        (overlap / (F.col("sizes") - overlap)).alias("similarity"),
+        (overlap / (sizes - overlap)).alias("similarity"),
+    )
+
+
+def _for_each_mirror(pairs: DataFrame, side: str, mirrors: DataFrame) -> DataFrame:
+    """The pairs, and each again for every mirror of the page on this side."""
+    mirrors = mirrors.select(F.col("group_id").alias(side), F.col("page_id").alias("mirror"))
+    repeated = tiled_join(pairs, mirrors, side).withColumn(side, F.col("mirror"))
+    return pairs.union(repeated.select(pairs.columns))
+
+
+def _with_overlaps(candidates: DataFrame, links: DataFrame) -> DataFrame:
+    """Add `shared_targets`, by intersecting the two pages' lists of targets.
+
+    For a pair of very wide pages, both lists are cut into the same number of slices by hash.
+    """
+    halvings = F.ceil(F.log2(F.greatest(F.col("sizes") / TARGETS_PER_SLICE, F.lit(1))))
+    pairs = candidates.withColumn("slices", F.pow(2, halvings).cast("int"))
+    wanted = pairs.select(F.explode(F.array("page_id", "other")).alias("from_page"), "slices")
+    lists = Details.of(
+        lookup(links, wanted.distinct(), "from_page")
+        .groupBy("from_page", "slices", F.pmod(F.hash("to_page"), "slices").alias("slice"))
+        .agg(F.collect_list("to_page").alias("targets"))
     )
+    sliced = listed = pairs.withColumn("slice", each_below(F.col("slices")))
+    for side in ("page_id", "other"):
+        named = lists.select("slices", "slice", **{side: "from_page", f"of_{side}": "targets"})
+        listed = lookup(listed, named, [side, "slices", "slice"], skew_of=sliced)
+    shared = F.sum(F.size(F.array_intersect("of_page_id", "of_other")))
+    return listed.groupBy(*candidates.columns).agg(shared.alias("shared_targets"))
 
 
 def _is_enough(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
@@ -91,13 +128,11 @@ def _is_enough(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
     return overlap * threshold.denominator >= (sizes - overlap) * threshold.numerator
 
 
-def _similar_candidates(
-    links: DataFrame, graph: Graph, threshold: Fraction, least_targets: int
-) -> DataFrame:
+def _similar_candidates(links: DataFrame, threshold: Fraction, least_targets: int) -> DataFrame:
     """Pairs of a `page_id` and an `other` at least as large, with the sum of their `sizes`."""
     size, left = F.col("size"), F.col("left")
     entries = (
-        describe_ends(links, graph.pages)
+        describe_ends(links, link_counts(links))
         .select(*ENDS, F.col("from_out_links").alias("size"), "to_in_links")
         .where(size >= least_targets)
     )
