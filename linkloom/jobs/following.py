@@ -1,7 +1,8 @@
 """Running the streaming jobs on folders in which a feed's Parquet files land.
 
 Without `every`, a job catches up with the files that are there and ends, which suits a scheduler.
-With an interval such as '1 minute' it keeps running. Either way it resumes from its `folder`.
+With an interval such as '1 minute' it keeps running. Either way it resumes from its `folder`, and
+works off a backlog `files_per_batch` at a time.
 """
 
 from __future__ import annotations
@@ -9,54 +10,108 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from linkloom.sources.schemas import CHANGES, FETCHES, LINKS
-from linkloom.sources.tables import ParquetTable, Table
+from linkloom.sources.tables import FILES_PER_BATCH, ParquetTable, Table
 from linkloom.streaming.ingest import ChangeIngest
 from linkloom.streaming.live_graph import LiveInlinkCounts, LiveLinks, LiveRanks
-from linkloom.streaming.monitors import DeadLinkAlerts, HourlyChurn, LinkBursts
-
-
-def ingest_changes(changes: ParquetTable, folder: str, every: str | None = None) -> DataFrame:
+from linkloom.streaming.monitors import (
+    LEAST_SOURCES,
+    LOOKBACK_DAYS,
+    DeadLinkAlerts,
+    HourlyChurn,
+    LinkBursts,
+)
+from linkloom.streaming.outages import PageOutages
+
+
+def ingest_changes(
+    changes: ParquetTable,
+    folder: str,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Land the change feed in a table, exactly once."""
-    return ChangeIngest(changes.spark, folder).run(changes.stream(CHANGES), every=every)
+    job = ChangeIngest(changes.spark, folder)
+    return job.run(changes.stream(CHANGES, files_per_batch), every=every)
 
 
-def watch_churn(changes: ParquetTable, folder: str, every: str | None = None) -> DataFrame:
+def watch_churn(
+    changes: ParquetTable,
+    folder: str,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Count each hour's link additions and removals."""
-    return HourlyChurn(changes.spark, folder).run(changes.stream(CHANGES), every=every)
+    job = HourlyChurn(changes.spark, folder)
+    return job.run(changes.stream(CHANGES, files_per_batch), every=every)
 
 
-def watch_bursts(changes: ParquetTable, folder: str, every: str | None = None) -> DataFrame:
+def watch_bursts(
+    changes: ParquetTable,
+    folder: str,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    least_sources: int = LEAST_SOURCES,
+) -> DataFrame:
     """Alert on pages that gain links from many pages within an hour."""
-    return LinkBursts(changes.spark, folder).run(changes.stream(CHANGES), every=every)
+    job = LinkBursts(changes.spark, folder, least_sources)
+    return job.run(changes.stream(CHANGES, files_per_batch), every=every)
 
 
 def watch_dead_links(
-    changes: ParquetTable, fetches: ParquetTable, folder: str, every: str | None = None
+    changes: ParquetTable,
+    fetches: ParquetTable,
+    folder: str,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """Alert on new links to pages that were recently found dead."""
-    job = DeadLinkAlerts(changes.spark, folder)
-    return job.run(changes.stream(CHANGES), fetches.stream(FETCHES), every=every)
+    streams = changes.stream(CHANGES, files_per_batch), fetches.stream(FETCHES, files_per_batch)
+    return DeadLinkAlerts(changes.spark, folder, lookback_days).run(*streams, every=every)
+
+
+def watch_outages(
+    fetches: ParquetTable,
+    folder: str,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Keep a table of when each page was unreachable."""
+    job = PageOutages(fetches.spark, folder)
+    return job.run(fetches.stream(FETCHES, files_per_batch), every=every)
 
 
 def follow_links(
-    links: Table, changes: ParquetTable, folder: str, every: str | None = None
+    links: Table,
+    changes: ParquetTable,
+    folder: str,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep a table of the current links."""
     job = LiveLinks(changes.spark, folder, links.read(LINKS))
-    return job.run(changes.stream(CHANGES), every=every)
+    return job.run(changes.stream(CHANGES, files_per_batch), every=every)
 
 
 def follow_inlinks(
-    links: Table, changes: ParquetTable, folder: str, every: str | None = None
+    links: Table,
+    changes: ParquetTable,
+    folder: str,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the current links and each page's number of linking pages."""
     job = LiveInlinkCounts(changes.spark, folder, links.read(LINKS))
-    return job.run(changes.stream(CHANGES), every=every)
+    return job.run(changes.stream(CHANGES, files_per_batch), every=every)
 
 
 def follow_ranks(
-    links: Table, changes: ParquetTable, folder: str, every: str | None = None
+    links: Table,
+    changes: ParquetTable,
+    folder: str,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the current links, and publish fresh ranks after every batch."""
     job = LiveRanks(changes.spark, folder, links.read(LINKS))
-    return job.run(changes.stream(CHANGES), every=every)
+    return job.run(changes.stream(CHANGES, files_per_batch), every=every)

@@ -1,4 +1,4 @@
-"""Links, redirects and dead pages, as the crawler's fetch log shows them."""
+"""Links, redirects, outages and dead pages, as the crawler's fetch log shows them."""
 
 from __future__ import annotations
 
@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from linkloom.functions.text import without_fragment
 from linkloom.operators.links import ENDS, complete_links, counted_links, describe_ends
 from linkloom.plans.lineage import materialize, observed, store
+from linkloom.plans.ordering import running_totals
 from linkloom.plans.skew import latest_per_key, lookup
 
 # HTTP status codes: a page was served, has moved, or is gone.
 OK = 200
 MOVED = (301, 302, 307, 308)
 GONE = (404, 410)
+LEAST_ERROR = 400
 
 FETCH_ORDER = ["fetched_at", "fetch_id"]
 
@@ -30,6 +32,28 @@ def dead_pages(fetches: DataFrame) -> DataFrame:
     return latest.where(F.col("http_status").isin(*GONE)).select("page_id")
 
 
+def outages(fetches: DataFrame) -> DataFrame:
+    """Each longest run of a page's fetches that got no answer or an error. None may be repeated.
+
+    `recovered_at` is the time of the page's next fetch after the run, and null if there is none.
+    """
+    failed = F.coalesce(F.col("http_status") >= LEAST_ERROR, F.lit(True))
+    succeeded = (~failed).cast("long")
+    # A run of failures has as many successes before it as the success that ends it.
+    numbered = running_totals(fetches, FETCH_ORDER, ["page_id"], successes=succeeded)
+    return (
+        numbered.groupBy("page_id", (F.col("successes") - succeeded).alias("run"))
+        .agg(
+            F.min_by("fetch_id", F.struct(*FETCH_ORDER)).alias("first_fetch_id"),
+            F.min("fetched_at").alias("started_at"),
+            F.count_if(failed).alias("failed_fetches"),
+            F.max(F.when(~failed, F.col("fetched_at"))).alias("recovered_at"),
+        )
+        .where("failed_fetches > 0")
+        .drop("run")
+    )
+
+
 def resolve_hrefs(entries: DataFrame, catalog: DataFrame, how: str = "left") -> DataFrame:
     """Turn `href` into `to_page`: the smallest page registered under exactly that address.
 

@@ -1,4 +1,4 @@
-"""The streaming jobs, run until they have caught up with a crawl's change feed."""
+"""The streaming jobs, run until they have caught up with a crawl's feeds."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from linkloom.sources.crawl import Crawl
 from linkloom.streaming.ingest import ChangeIngest
 from linkloom.streaming.live_graph import LiveInlinkCounts, LiveLinks, LiveRanks
 from linkloom.streaming.monitors import DeadLinkAlerts, HourlyChurn, LinkBursts
+from linkloom.streaming.outages import PageOutages
 
 
 def stream_ingest_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +53,16 @@ def stream_dead_link_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return job.run(crawl.change_stream, crawl.fetch_stream)
 
 
+def stream_page_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep a table of when each page was unreachable, however late its fetches are logged.
+
+    Tells a passing fault from a page that is gone. An outage is a run of `failed_fetches`, which
+    got no answer or an error; `recovered_at` is null while it lasts.
+    """
+    job = PageOutages(spark, work_folder(spark, "outages"))
+    return job.run(Crawl(spark, folder).fetch_stream)
+
+
 def stream_link_table(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a table of the current links up to date, whatever the order in which changes arrive.
 

@@ -29,6 +29,21 @@ WHERE NOT is_late AND op = 'add' AND http_status IN (404, 410)
     AND epoch_us(changed_at) - epoch_us(fetched_at) BETWEEN 0 AND 168 * 3600000000
 """
 
+STREAM_PAGE_OUTAGES = """
+WITH visits AS (
+    SELECT DISTINCT fetch_id, page_id, fetched_at, coalesce(http_status >= 400, true) AS failed
+    FROM page_fetches
+), runs AS (
+    SELECT *, lead(fetched_at) OVER by_page AS next_at, row_number() OVER by_page AS place,
+        place - row_number() OVER (PARTITION BY page_id, failed ORDER BY fetched_at, fetch_id)
+            AS run
+    FROM visits WINDOW by_page AS (PARTITION BY page_id ORDER BY fetched_at, fetch_id)
+)
+SELECT page_id, arg_min(fetch_id, place) AS first_fetch_id, min(fetched_at) AS started_at,
+    count(*) AS failed_fetches, arg_max_null(next_at, place) AS recovered_at
+FROM runs WHERE failed GROUP BY page_id, run
+"""
+
 _WITH_MERGED = f"WITH RECURSIVE {LINKS}, {VALID_CHANGES}, {changed_links('merged')}"
 
 STREAM_LINK_TABLE = f"""

@@ -23,6 +23,8 @@ from linkloom.sources.schemas import conform
 
 log = logging.getLogger(__name__)
 
+FILES_PER_BATCH = 1_000
+
 
 class Table(ABC):
     """A stored table, of whichever kind."""
@@ -68,6 +70,7 @@ class ParquetTable(Table):
 
     spark: SparkSession
     path: str
+    partitioned_by: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if not self.path:
@@ -83,9 +86,10 @@ class ParquetTable(Table):
     def replace(self, rows: DataFrame, batch_size: int | None = None) -> None:
         # Overwriting empties the folder, so a mistyped path must not get that far.
         folder = Folder(self.spark, self.path)
-        if folder.count("[^_.]*") > folder.count("{[^_.]*.parquet,[^_.]*=*}"):
+        if folder.count("[^_.]*") > folder.count("{part-*.parquet,[^_.]*=*}"):
             raise SettingsError(f"{self.location} holds more than a Parquet table")
-        rows.write.mode("overwrite").options(**parquet_batches(batch_size)).parquet(self.path)
+        writer = rows.write.mode("overwrite").options(**parquet_batches(batch_size))
+        writer.parquet(self.path, partitionBy=list(self.partitioned_by) or None)
 
     def check_columns(self, schema: StructType) -> None:
         # Reading would not fail: Parquet fills a column that it does not hold with nulls.
@@ -98,11 +102,11 @@ class ParquetTable(Table):
         """One partition, as a table that can be replaced, even by no rows, on its own."""
         return ParquetTable(self.spark, f"{self.path}/{column}={value}")
 
-    def stream(self, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The rows of the files there now and of those that land later, oldest file first."""
-        reader = self.spark.readStream.schema(schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if files_per_batch < 1:
+            raise SettingsError(f"a batch needs at least one file, not {files_per_batch}")
+        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
         # A file stream accepts a single file only when it is named by a pattern.
         parent, _, name = self.location.rpartition("/")
         return reader.parquet(f"{parent}/{{{name}}}")

@@ -2,25 +2,28 @@
 
 Each version is written to a folder of its own, and counts only once a small commit file names that
 folder. So a job can read the table while replacing it, and a failed write leaves the earlier
-version in place. Nothing is ever deleted: how long to keep old versions is the owner's choice.
-One job at a time may write to a table.
+version in place. One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from linkloom.errors import EmptyInputError, SettingsError
+from linkloom.plans.tuning import integer_setting
 from linkloom.sources.files import Folder
+from linkloom.sources.schemas import small_table
 from linkloom.sources.tables import ParquetTable, Table, parquet_batches
 
+KEEP_VERSIONS_SETTING = "spark.linkloom.keepVersions"
+
 
 @dataclass(frozen=True)
 class VersionedTable(Table):
@@ -28,6 +31,8 @@ class VersionedTable(Table):
 
     spark: SparkSession
     path: str
+    # The data folder of each version that was committed through this object.
+    _made: dict[int, str] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         if not self.path:
@@ -46,17 +51,29 @@ class VersionedTable(Table):
         """What the writer recorded along with a version."""
         return self._commit(version)["note"]
 
+    def folders(self, version: int) -> list[str]:
+        """The folders, relative to the table's, that hold the rows of a version."""
+        commit = self._commit(version)
+        return commit.get("folders", [commit["data"]])
+
     def read(self, schema: StructType, version: int | None = None) -> DataFrame:
         """One version of the table, by default the latest."""
-        return self._files(version).read(schema)
+        version = self._latest() if version is None else version
+        return self.read_folders(schema, self.folders(version))
 
     def read_all(self, schema: StructType) -> DataFrame:
         """The rows of all versions together, for a table to which each version only adds."""
-        folders = [self._files(version).path for version in self.versions()]
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.read_folders(schema, [self._commit(n)["data"] for n in self.versions()])
+
+    def read_folders(self, schema: StructType, folders: list[str]) -> DataFrame:
+        if not folders:
+            return small_table(self.spark, [], schema).limit(0)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths).select(schema.names)
 
     def check_columns(self, schema: StructType) -> None:
-        self._files(None).check_columns(schema)
+        data = self._commit(self._latest())["data"]
+        ParquetTable(self.spark, f"{self.path}/{data}").check_columns(schema)
 
     def replace(self, rows: DataFrame, batch_size: int | None = None) -> None:
         self.commit(rows, max(self.versions(), default=-1) + 1, batch_size=batch_size)
@@ -69,20 +86,50 @@ class VersionedTable(Table):
         batch_size: int | None = None,
     ) -> None:
         """Store the rows as a version that does not exist yet."""
-        data = f"data/{version}-{uuid.uuid4().hex}"
-        rows.write.options(**parquet_batches(batch_size)).parquet(f"{self.path}/{data}")
-        self._commits.create_text(f"{version}.json", json.dumps({"data": data, "note": note or {}}))
+        data = self._write(rows.write.options(**parquet_batches(batch_size)), version)
+        self._confirm(version, data, note=note or {})
+
+    def commit_parts(self, rows: DataFrame, version: int, kept: list[str]) -> None:
+        """Commit the `kept` folders of earlier versions, and one more for each value of `part`."""
+        data = self._write(rows.write.partitionBy("part"), version)
+        names = Folder(self.spark, f"{self.path}/{data}").names()
+        added = [f"{data}/{name}" for name in sorted(names) if name.startswith("part=")]
+        self._confirm(version, data, note={}, folders=kept + added)
+
+    def retire_old_versions(self) -> None:
+        """If the session sets how many versions to keep, free those that this run made before them.
+
+        At least two are kept, because a batch that is replayed reads the version before its own.
+        """
+        keep = integer_setting(self.spark, KEEP_VERSIONS_SETTING, 0)
+        if not keep:
+            return
+        oldest = self.versions()[-max(2, keep) :][0]
+        needed, own = set(self.folders(oldest)), tuple(self._made.values())
+        for version in (n for n in self.versions() if n < oldest and n in self._made):
+            unused = [folder for folder in self.folders(version) if folder not in needed]
+            Folder(self.spark, f"{self.path}/commits/{version}.json").delete()
+            for folder in unused:
+                if folder.startswith(own):
+                    Folder(self.spark, f"{self.path}/{folder}").delete()
 
     @cached_property
     def _commits(self) -> Folder:
         return Folder(self.spark, f"{self.path}/commits")
 
-    def _files(self, version: int | None) -> ParquetTable:
-        if version is None:
-            version = max(self.versions(), default=None)
-        if version is None:
+    def _latest(self) -> int:
+        if not (versions := self.versions()):
             raise EmptyInputError(f"nothing has been committed to {self.location}")
-        return ParquetTable(self.spark, f"{self.path}/{self._commit(version)['data']}")
+        return versions[-1]
+
+    def _write(self, writer: DataFrameWriter, version: int) -> str:
+        data = f"data/{version}-{uuid.uuid4().hex}"
+        writer.parquet(f"{self.path}/{data}")
+        return data
+
+    def _confirm(self, version: int, data: str, **details: Any) -> None:
+        self._commits.create_text(f"{version}.json", json.dumps({"data": data, **details}))
+        self._made[version] = data
 
     def _commit(self, version: int) -> dict[str, Any]:
         return json.loads(self._commits.read_text(f"{version}.json"))

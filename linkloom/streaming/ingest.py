@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from linkloom.functions.changes import defect, is_late, operation
+from linkloom.functions.changes import defect, is_late, operation, utc_day
 from linkloom.sources.schemas import BOOLEAN, CHANGES, STRING, columns
 from linkloom.streaming.job import StreamJob
+from linkloom.streaming.tables import PartedTable
 
 VALID = "valid"
 LANDED = StructType([*CHANGES, *columns(is_late=BOOLEAN, status=STRING)])
@@ -18,25 +18,33 @@ LANDED = StructType([*CHANGES, *columns(is_late=BOOLEAN, status=STRING)])
 class ChangeIngest(StreamJob):
     """Stores every change once, however often and however late it is delivered.
 
-    Valid changes and quarantined ones go to different partitions of one table, so a single commit
-    covers both. A copy may come at any time, so the ids seen so far never expire from the state.
+    Valid changes and quarantined ones differ in their `status`, so a single commit covers both. The
+    stream keeps no state: all copies of a change fall on the same day, and a batch is compared with
+    just the days of the table that it touches.
     """
 
-    def writers(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
-        rows = changes.dropDuplicates(["change_id"]).withColumns(
-            {
-                "op": F.when(defect().isNull(), operation()).otherwise(F.col("op")),
-                "is_late": is_late(),
-                "status": F.coalesce(defect(), F.lit(VALID)),
-            }
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.landed = PartedTable(
+            spark, f"{folder}/changes", LANDED, ["change_id"], utc_day("changed_at")
         )
-        return {"changes": self.append_to("changes", rows).partitionBy("status")}
+
+    def take_batch(self, batch: DataFrame, version: int) -> None:
+        self.land(batch, version)
+
+    def land(self, changes: DataFrame, version: int) -> DataFrame:
+        """Store the changes that no earlier version has, and return them."""
+        checked = {
+            "op": F.when(defect().isNull(), operation()).otherwise(F.col("op")),
+            "is_late": is_late(),
+            "status": F.coalesce(defect(), F.lit(VALID)),
+        }
+        return self.landed.add_unseen(changes.withColumns(checked), version)
 
     def result(self) -> DataFrame:
         """The valid changes, with `op` in lower case and `is_late`."""
-        landed = self.table("changes").read(LANDED)
-        return landed.where(F.col("status") == VALID).drop("received_at", "status")
+        return self.landed.read().where(F.col("status") == VALID).drop("received_at", "status")
 
     def quarantined(self) -> DataFrame:
         """The invalid changes as they came, with the reason in `status`."""
-        return self.table("changes").read(LANDED).where(F.col("status") != VALID)
+        return self.landed.read().where(F.col("status") != VALID)

@@ -3,30 +3,19 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.errors import SettingsError
+from linkloom.plans.lineage import scratch_space
 from linkloom.plans.tuning import session_settings, state_partitions
-from linkloom.sources.tables import ParquetTable
-
-# State lives in RocksDB, so it may outgrow the heap, and each batch uploads only its changes.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the rows of the state for a metric would cost a read for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No output waits for the watermark, so expired state can go with the next batch of data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    "spark.sql.streaming.multipleWatermarkPolicy": "min",
-}
+from linkloom.sources.files import Folder
 
 
 class StreamJob(ABC):
-    """A job whose checkpoints and tables all lie in `folder`.
+    """A job whose checkpoint and tables all lie in `folder`.
 
     Running a job again with the same folder resumes it, without losing or doubling anything.
     """
@@ -37,41 +26,44 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        """The one stream that is cut into batches."""
+        (stream,) = streams
+        return stream
+
     @abstractmethod
-    def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's streaming queries, by the names of their checkpoints."""
+    def take_batch(self, batch: DataFrame, version: int) -> None:
+        """Bring the job's tables to this version, from 1. After a stop the last may come again."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take a batch `every` so often, such as '1 minute'; or just what is there now."""
+
+        def take(batch: DataFrame, batch_id: int) -> None:
+            with scratch_space():
+                self.take_batch(batch, batch_id + 1)
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        checkpoints = f"{self.folder}/checkpoints"
+        writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(take)
         partitions = {"spark.sql.shuffle.partitions": state_partitions(self.spark)}
-        with session_settings(self.spark, STATE_SETTINGS | partitions):
-            return [
-                writer.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
-                for name, writer in self.writers(*streams).items()
-            ]
+        with session_settings(self.spark, partitions):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def run(self, *streams: DataFrame, every: str | None = None) -> DataFrame:
-        """Start the job, wait until it ends, and return its result. One failed query stops all."""
-        queries = self.start(*streams, every=every)
+        """Start the job, wait until it ends, and return its result."""
+        query = self.start(*streams, every=every)
         try:
-            running = queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
         return self.result()
 
-    def table(self, name: str) -> ParquetTable:
-        """One of the tables that the job appends to."""
-        return ParquetTable(self.spark, f"{self.folder}/{name}")
-
-    def append_to(self, name: str, rows: DataFrame) -> DataStreamWriter:
-        """Append a stream to one of the job's tables. Spark's file sink does that exactly once."""
-        return rows.writeStream.format("parquet").option("path", self.table(name).path)
+    def fixed_number(self, name: str, choose: Callable[[], int]) -> int:
+        """A number that the job's first run chooses, and all later runs must keep."""
+        layout = Folder(self.spark, f"{self.folder}/layout")
+        if name not in layout.names():
+            layout.create_text(name, str(choose()))
+        return int(layout.read_text(name))

@@ -9,18 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from linkloom.operators.changes import CHANGE_ORDER, deciding_changes
 from linkloom.operators.graph import Graph
 from linkloom.operators.links import ENDS, counted_links, inlink_counts
 from linkloom.operators.pagerank import rank_graph
-from linkloom.plans.lineage import materialize
-from linkloom.plans.skew import Details
+from linkloom.plans.lineage import store
+from linkloom.plans.tuning import partitions_for
 from linkloom.sources.schemas import BIGINT, BOOLEAN, RANKS, TIMESTAMP, columns
 from linkloom.sources.versioned import VersionedTable
 from linkloom.streaming.job import StreamJob
-from linkloom.streaming.upserts import UpsertTable, version_of
+from linkloom.streaming.tables import UpsertTable, hashed
 
 PAIRS = columns(
     from_page=BIGINT, to_page=BIGINT, copies=BIGINT, change_id=BIGINT, changed_at=TIMESTAMP
@@ -33,16 +32,13 @@ class LiveLinks(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, links: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.pairs = UpsertTable(spark, f"{folder}/links", PAIRS, ENDS)
+        self.parts = self.fixed_number("parts", lambda: partitions_for(spark, links.count()))
+        self.pairs = UpsertTable(spark, f"{folder}/links", PAIRS, ENDS, hashed(self.parts, *ENDS))
         unchanged = {name: F.lit(None) for name in CHANGE_ORDER}
-        self.pairs.upsert(counted_links(links).withColumns(unchanged), version=0)
+        self.pairs.add(counted_links(links).withColumns(unchanged), version=0)
 
-    def writers(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
-        def take_batch(batch: DataFrame, batch_id: int) -> None:
-            version = version_of(batch_id)
-            self.follow_up(self.merge(batch, version), version)
-
-        return {"changes": changes.writeStream.foreachBatch(take_batch)}
+    def take_batch(self, batch: DataFrame, version: int) -> None:
+        self.follow_up(self.merge(batch, version), version)
 
     def result(self) -> DataFrame:
         """One row per linked pair, with its latest change if it has had one."""
@@ -58,13 +54,13 @@ class LiveLinks(StreamJob):
         They are compared with the table as it was before this version, so a batch that is replayed
         after a stop finds the same ones. Each also tells whether its pair `was_linked`.
         """
-        decided = Details.of(deciding_changes(changes))
-        known = self.pairs.read(before=version, among=decided).select(
+        decided = store(deciding_changes(changes))
+        known = self.pairs.matching(decided, ENDS, version).select(
             *ENDS, (F.col("copies") > 0).alias("was_linked"), F.struct(*CHANGE_ORDER).alias("known")
         )
         is_newer = F.col("known").isNull() | (F.struct(*CHANGE_ORDER) > F.col("known"))
-        newer = materialize(decided.rows.join(known, ENDS, "left").where(is_newer).drop("known"))
-        self.pairs.upsert(newer, version)
+        newer = store(decided.join(known, ENDS, "left").where(is_newer).drop("known"))
+        self.pairs.add(newer, version)
         return newer.fillna(False, ["was_linked"])
 
     def follow_up(self, merged: DataFrame, version: int) -> None:
@@ -76,10 +72,11 @@ class LiveInlinkCounts(LiveLinks):
 
     def __init__(self, spark: SparkSession, folder: str, links: DataFrame) -> None:
         super().__init__(spark, folder, links)
-        self.counts = UpsertTable(spark, f"{folder}/counts", COUNTS, ["page_id"])
+        part = hashed(self.parts, "page_id")
+        self.counts = UpsertTable(spark, f"{folder}/counts", COUNTS, ["page_id"], part)
         initial = inlink_counts(self.pairs.read(before=1))
         initial = initial.select("page_id", "in_links", "in_links", F.lit(False))
-        self.counts.upsert(initial.toDF(*COUNTS.names), version=0)
+        self.counts.add(initial.toDF(*COUNTS.names), version=0)
 
     def result(self) -> DataFrame:
         """One row per target of a change, with its count at the start and now."""
@@ -87,11 +84,11 @@ class LiveInlinkCounts(LiveLinks):
 
     def follow_up(self, merged: DataFrame, version: int) -> None:
         gain = F.sum(F.col("copies") - F.col("was_linked").cast("long")).alias("gain")
-        gains = Details.of(merged.groupBy(F.col("to_page").alias("page_id")).agg(gain))
-        earlier = self.counts.read(before=version, among=gains)
-        updated = gains.rows.join(earlier, "page_id", "left").fillna(0)
+        gains = store(merged.groupBy(F.col("to_page").alias("page_id")).agg(gain))
+        earlier = self.counts.matching(gains, ["page_id"], version)
+        updated = gains.join(earlier, "page_id", "left").fillna(0)
         now = {"sources_now": F.col("sources_now") + F.col("gain"), "changed": F.lit(True)}
-        self.counts.upsert(updated.withColumns(now), version)
+        self.counts.add(updated.withColumns(now), version)
 
 
 class LiveRanks(LiveLinks):
@@ -110,6 +107,7 @@ class LiveRanks(LiveLinks):
     def follow_up(self, merged: DataFrame, version: int) -> None:
         if version not in self.published.versions():
             self.published.commit(self._ranks(version), version)
+            self.published.retire_old_versions()
 
     def _ranks(self, version: int) -> DataFrame:
         links = self.pairs.read(before=version + 1).where("copies > 0")

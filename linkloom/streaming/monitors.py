@@ -1,36 +1,32 @@
-"""Monitors and alerts over the changes that arrive on time. Watermarks bound their state.
+"""Monitors and alerts over the changes that the feed took in on time.
 
-They expect the feed in order of arrival, give or take an hour.
+No watermark is used, since one would drop whatever is delivered behind it. Each monitor lands the
+feed by day, and holds a batch's new rows against the days next to them. So rows may come in any
+order, and every change is either used, marked as late or quarantined.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-
-from linkloom.functions.changes import (
-    LATE_AFTER_HOURS,
-    MICROS_PER_HOUR,
-    elapsed_micros,
-    from_stream_clock,
-    is_late,
-    to_stream_clock,
-)
-from linkloom.operators.changes import valid_changes
+
+from linkloom.functions.changes import MICROS_PER_DAY, MICROS_PER_HOUR, elapsed_micros, utc_day
 from linkloom.operators.fetches import GONE
 from linkloom.operators.links import ENDS, is_self_link
-from linkloom.plans.skew import each_below
+from linkloom.plans.lineage import store
+from linkloom.plans.skew import tiled_join
 from linkloom.sources.schemas import BIGINT, CHANGES, TIMESTAMP, columns
-from linkloom.streaming.job import StreamJob
-from linkloom.streaming.upserts import UpsertTable
+from linkloom.streaming.ingest import VALID, ChangeIngest
+from linkloom.streaming.tables import PartedTable, UpsertTable
 
-DISORDER_HOURS = 1
+LEAST_SOURCES = 10
+LOOKBACK_DAYS = 7
+# Results are far fewer than changes, so their tables hold so many days in one part.
+DAYS_PER_PART = 16
 
 CHURN = columns(hour_start=TIMESTAMP, adds=BIGINT, removes=BIGINT, changed_pages=BIGINT)
 BURSTS = columns(window_start=TIMESTAMP, page_id=BIGINT, num_sources=BIGINT)
+DEATHS = columns(fetch_id=BIGINT, to_page=BIGINT, fetched_at=TIMESTAMP)
 DEAD_LINKS = columns(
     change_id=BIGINT,
     fetch_id=BIGINT,
@@ -41,135 +37,141 @@ DEAD_LINKS = columns(
 )
 
 
-def on_time(changes: DataFrame) -> DataFrame:
-    """The valid changes that are not late, on the stream clock, under a watermark that drops none.
+def _on_time(landed: DataFrame) -> DataFrame:
+    return landed.where((F.col("status") == VALID) & ~F.col("is_late"))
 
-    A watermark on `changed_at` alone would let one sender with a fast clock expire everybody else's
-    changes. Spark follows the slowest of a query's watermarks, so a second branch, which passes on
-    no rows, holds it back to the feed's own clock.
-    """
-    delay = f"{LATE_AFTER_HOURS + DISORDER_HOURS} hours"
-    timely = valid_changes(changes).where(~is_late())
-    events, clock = (
-        timely.withColumn("changed_at", to_stream_clock(instant)).withWatermark("changed_at", delay)
-        for instant in ("changed_at", "received_at")
-    )
-    return events.union(clock.where(F.isnull("changed_at")))
 
+def _additions(landed: DataFrame) -> DataFrame:
+    return _on_time(landed).where(F.col("op") == "add").select("change_id", *ENDS, "changed_at")
 
-def _is_addition() -> Column:
-    return F.col("op") == "add"
 
+def _period_of(instant: str) -> Column:
+    return F.floor(utc_day(instant) / DAYS_PER_PART)
 
-class HourlyChurn(StreamJob):
+
+class HourlyChurn(ChangeIngest):
     """Counts each hour's additions, removals and changed pages, to show when ranks go stale."""
 
-    def writers(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
-        # A change leaves one mark for itself and one for its page, and each mark counts once.
-        marks = F.array(
-            F.struct(F.col("op").alias("kind"), F.col("change_id").alias("id")),
-            F.struct(F.lit("page").alias("kind"), F.col("from_page").alias("id")),
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.hours = UpsertTable(
+            spark, f"{folder}/hours", CHURN, ["hour_start"], _period_of("hour_start")
         )
-        kinds = {"adds": "add", "removes": "remove", "changed_pages": "page"}
-        hours = (
-            on_time(changes)
-            .withColumn("hour", F.window("changed_at", "1 hour"))
-            .select("hour", F.inline(marks))
-            .dropDuplicates()
-            .groupBy("hour")
-            .agg(*[F.count_if(F.col("kind") == kind).alias(name) for name, kind in kinds.items()])
-            .withColumn("hour_start", from_stream_clock("hour.start"))
+        self.late = PartedTable(
+            spark, f"{folder}/late", CHANGES, ["change_id"], _period_of("received_at")
         )
-        late = (
-            valid_changes(changes)
-            .where(is_late())
-            .withColumn("arrival", to_stream_clock("received_at"))
-            .withWatermark("arrival", f"{DISORDER_HOURS} hours")
-            .dropDuplicates(["change_id", "arrival"])
-            .drop("arrival")
+
+    def take_batch(self, batch: DataFrame, version: int) -> None:
+        unseen = self.land(batch, version)
+        self.late.add(unseen.where((F.col("status") == VALID) & F.col("is_late")), version)
+
+        micros = F.unix_micros("changed_at")
+        hour = F.timestamp_micros(micros - F.pmod(micros, MICROS_PER_HOUR))
+        fresh = _on_time(unseen)
+        earlier = _on_time(self.landed.matching(fresh, ["from_page"], version))
+        gains = store(
+            fresh.union(earlier.withColumn("op", F.lit("earlier")))
+            .groupBy(hour.alias("hour_start"), "from_page")
+            .agg(*[F.count_if(F.col("op") == op).alias(op) for op in ("add", "remove", "earlier")])
+            .groupBy("hour_start")
+            .agg(F.sum("add"), F.sum("remove"), F.count_if(F.col("earlier") == 0))
+            .toDF(*CHURN.names)
         )
-        return {"hours": self._hours.writer(hours), "late": self.append_to("late", late)}
+        so_far = self.hours.matching(gains, ["hour_start"], version)
+        self.hours.add(gains.union(so_far).groupBy("hour_start").sum().toDF(*CHURN.names), version)
 
     def result(self) -> DataFrame:
         """One row per UTC hour. The latest hours are there at once, and may still grow."""
-        return self._hours.read()
+        return self.hours.read()
 
     def late_changes(self) -> DataFrame:
         """The valid changes that came too late to be counted."""
-        return self.table("late").read(CHANGES)
-
-    @cached_property
-    def _hours(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/hours", CHURN, ["hour_start"])
+        return self.late.read()
 
 
-class LinkBursts(StreamJob):
-    """Raises an alert when a page gains links from many different pages within an hour."""
+class LinkBursts(ChangeIngest):
+    """Raises an alert when a page gains links from `least_sources` pages within an hour."""
 
-    least_sources = 10
+    def __init__(
+        self, spark: SparkSession, folder: str, least_sources: int = LEAST_SOURCES
+    ) -> None:
+        super().__init__(spark, folder)
+        self.least_sources = least_sources
+        self.alerts = UpsertTable(
+            spark, f"{folder}/alerts", BURSTS, BURSTS.names[:2], _period_of("window_start")
+        )
 
-    def writers(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
+    def take_batch(self, batch: DataFrame, version: int) -> None:
+        fresh = _additions(self.land(batch, version))
+        # A window may reach past midnight, either way.
+        earlier = _additions(self.landed.matching(fresh, ["to_page"], version, reach=(-1, 0, 1)))
+        start = F.window("changed_at", "1 hour", "15 minutes")["start"].alias("window_start")
         alerts = (
-            on_time(changes)
-            .where(_is_addition() & ~is_self_link())
-            .select(F.window("changed_at", "1 hour", "15 minutes"), *ENDS)
-            .dropDuplicates()
-            .groupBy("window", F.col("to_page").alias("page_id"))
-            .agg(F.count("*").alias("num_sources"))
-            .where(F.col("num_sources") >= self.least_sources)
-            .withColumn("window_start", from_stream_clock("window.start"))
+            fresh.withColumn("fresh", F.lit(True))
+            .union(earlier.withColumn("fresh", F.lit(False)))
+            .where(~is_self_link())
+            .groupBy(start, F.col("to_page").alias("page_id"))
+            .agg(F.count_distinct("from_page").alias("num_sources"), F.max("fresh").alias("grew"))
+            .where(F.col("grew") & (F.col("num_sources") >= self.least_sources))
         )
-        return {"alerts": self._alerts.writer(alerts)}
+        self.alerts.add(alerts, version)
 
     def result(self) -> DataFrame:
         """One row per window and page. An alert appears as soon as the threshold is reached."""
-        return self._alerts.read()
-
-    @cached_property
-    def _alerts(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/alerts", BURSTS, ["window_start", "page_id"])
+        return self.alerts.read()
 
 
-class DeadLinkAlerts(StreamJob):
+class DeadLinkAlerts(ChangeIngest):
     """Raises an alert for each new link and each fetch that found its target dead just before."""
 
-    lookback_hours = 168
-    # The crawler may take this long to log a fetch.
-    logging_hours = 168
-    # The changes of a much-linked page are spread over this many keys of the join's state.
-    salts = 8
-
-    def writers(self, changes: DataFrame, fetches: DataFrame) -> dict[str, DataStreamWriter]:
-        lookback = self.lookback_hours * MICROS_PER_HOUR
-        # A change can match only the fetches of its own period of that length and of the last one.
-        change_period = F.floor(F.unix_micros("changed_at") / lookback)
-        fetch_period = F.floor(F.unix_micros("fetched_at") / lookback)
-        additions = (
-            on_time(changes)
-            .where(_is_addition())
-            .select("change_id", *ENDS, "changed_at")
-            .dropDuplicates(["change_id", "changed_at"])
-            .withColumn("period", change_period)
-            .withColumn("salt", F.pmod(F.hash("change_id"), F.lit(self.salts)))
+    def __init__(
+        self, spark: SparkSession, folder: str, lookback_days: int = LOOKBACK_DAYS
+    ) -> None:
+        super().__init__(spark, folder)
+        self.lookback_days = lookback_days
+        self.deaths = PartedTable(
+            spark, f"{folder}/deaths", DEATHS, ["fetch_id"], utc_day("fetched_at")
+        )
+        self.alerts = PartedTable(
+            spark, f"{folder}/alerts", DEAD_LINKS, DEAD_LINKS.names[:2], _period_of("changed_at")
+        )
+
+    def prepare(self, changes: DataFrame, fetches: DataFrame) -> DataFrame:
+        deaths = fetches.where(F.col("http_status").isin(*GONE))
+        deaths = deaths.withColumnRenamed("page_id", "to_page").select(DEATHS.names)
+        return changes.unionByName(deaths, allowMissingColumns=True)
+
+    def take_batch(self, batch: DataFrame, version: int) -> None:
+        """A pair is found in the batch that brings the later of its two rows."""
+        is_change = F.col("fetched_at").isNull()
+        additions = _additions(self.land(batch.where(is_change), version))
+        deaths = self.deaths.add_unseen(batch.where(~is_change), version)
+        days = range(self.lookback_days + 1)
+        all_deaths = self.deaths.matching(
+            additions.withColumnRenamed("changed_at", "fetched_at"),
+            ["to_page"],
+            version + 1,
+            reach=[-day for day in days],
         )
-        deaths = (
-            fetches.withColumn("fetched_at", to_stream_clock("fetched_at"))
-            .withWatermark("fetched_at", f"{self.logging_hours} hours")
-            .where(F.col("http_status").isin(*GONE))
-            .select("fetch_id", F.col("page_id").alias("to_page"), "fetched_at")
-            .dropDuplicates(["fetch_id", "fetched_at"])
-            .withColumn("period", F.explode(F.array(fetch_period, fetch_period + 1)))
-            .withColumn("salt", each_below(F.lit(self.salts)))
+        earlier = self.landed.matching(
+            deaths.withColumnRenamed("fetched_at", "changed_at"), ["to_page"], version, reach=days
         )
-        # Spark expires state by the interval, which has slack for daylight saving time.
-        slack = F.expr(f"INTERVAL {self.lookback_hours + 2} HOURS")
-        is_near = F.col("changed_at").between(F.col("fetched_at"), F.col("fetched_at") + slack)
-        is_recent = elapsed_micros("fetched_at", "changed_at") <= lookback
-        alerts = additions.join(deaths, ["to_page", "period", "salt"]).where(is_near & is_recent)
-        instants = {name: from_stream_clock(name) for name in ("changed_at", "fetched_at")}
-        alerts = alerts.withColumns(instants).select(DEAD_LINKS.names)
-        return {"alerts": self.append_to("alerts", alerts)}
+        alerts = self._matches(additions, store(all_deaths))
+        self.alerts.add(alerts.union(self._matches(store(_additions(earlier)), deaths)), version)
 
     def result(self) -> DataFrame:
         """One row per change and fetch."""
-        return self.table("alerts").read(DEAD_LINKS)
+        return self.alerts.read()
+
+    def _matches(self, additions: DataFrame, deaths: DataFrame) -> DataFrame:
+        """The two meet by target and day, and only a target that proves hot there is split up."""
+        days = F.sequence(utc_day("fetched_at"), utc_day("fetched_at") + self.lookback_days)
+        meeting = F.struct("to_page", "day")
+        left = additions.withColumn("day", utc_day("changed_at")).withColumn("meeting", meeting)
+        right = deaths.withColumn("day", F.explode(days)).withColumn("meeting", meeting)
+        waited = elapsed_micros("fetched_at", "changed_at")
+        return (
+            tiled_join(left.drop("day"), right.drop("day", "to_page"), "meeting")
+            .where(waited.between(0, self.lookback_days * MICROS_PER_DAY))
+            .select(DEAD_LINKS.names)
+        )

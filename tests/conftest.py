@@ -42,6 +42,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_folder() -> Path:
     """The folder that holds the sample crawls sf0.001, sf0.01 and sf0.1."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample crawls")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -63,7 +65,7 @@ def table(spark, tmp_path):
 
     def make(name, rows=None, schema=LINKS):
         if rows is not None:
-            write_table(tmp_path / name / "rows.parquet", rows, schema)
+            write_table(tmp_path / name / "part-0.parquet", rows, schema)
         return ParquetTable(spark, str(tmp_path / name))
 
     return make

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from linkloom.plans.lineage import shared_folder, store
 from linkloom.plans.tuning import session_settings
 from linkloom.queries import streams_sql
 from linkloom.sources.crawl import Crawl
+from linkloom.sources.files import Folder
 from linkloom.sources.schemas import CHANGES, FETCHES, RANKS
 from linkloom.sources.tables import ParquetTable
 from linkloom.streaming.ingest import ChangeIngest
 from linkloom.streaming.live_graph import LiveInlinkCounts, LiveLinks, LiveRanks
 from linkloom.streaming.monitors import DeadLinkAlerts, HourlyChurn, LinkBursts
-from linkloom.streaming.upserts import UpsertTable
+from linkloom.streaming.outages import PageOutages
+from linkloom.streaming.tables import PartedTable, UpsertTable
 from tests.comparing import assert_same_rows, rows_of, run_sql, sql_rows
 from tests.crawls import at, odd_changes, odd_crawl, odd_fetches, write_crawl, write_table
 
@@ -71,11 +74,15 @@ def in_any_order(parts):
 
 
 def catch_up(job, *streams):
-    """Run a job with one query, and count the state rows that each kind of operator expired."""
-    (query,) = job.start(*streams)
+    """Run a job, and make sure that its stream holds no state that could grow or expire."""
+    query = job.start(*streams)
     query.awaitTermination()
-    states = [state for progress in query.recentProgress for state in progress.stateOperators]
-    return sum((Counter({state.operatorName: state.numRowsRemoved}) for state in states), Counter())
+    assert not any(progress.stateOperators for progress in query.recentProgress)
+    return job.result().toArrow()
+
+
+def parts_read(rows):
+    return {Path(file).parent.name for file in rows.inputFiles()}
 
 
 def fail_once_after(monkeypatch, owner, method):
@@ -99,42 +106,56 @@ def test_every_change_is_landed_or_quarantined_once(spark, crawl, feed, folder):
     assert sorted(row[0] for row in stored) == sorted({row[0] for row in odd_changes()})
 
 
-def test_churn_survives_a_crash_and_keeps_late_changes(spark, crawl, feed, folder, monkeypatch):
-    first, second, third = in_arrival_order()
+def test_churn_survives_a_crash_and_accounts_for_every_row(spark, crawl, feed, folder, monkeypatch):
+    first, second, third = in_any_order(3)
     HourlyChurn(spark, folder).run(feed.deliver(first))
-    with fail_once_after(monkeypatch, UpsertTable, "upsert"):
+    with fail_once_after(monkeypatch, HourlyChurn, "take_batch"):
         HourlyChurn(spark, folder).run(feed.deliver(second))
-    hours = HourlyChurn(spark, folder).run(feed.deliver(third))
-    assert_same_rows(hours.toArrow(), run_sql(streams_sql.STREAM_HOURLY_CHURN, crawl))
+    job = HourlyChurn(spark, folder)
+    hours = catch_up(job, feed.deliver(third))
+    assert_same_rows(hours, run_sql(streams_sql.STREAM_HOURLY_CHURN, crawl))
     late = [row[0] for row in sql_rows(streams_sql.STREAM_INGEST_CHANGES, crawl) if row[-1]]
-    assert [row[0] for row in rows_of(HourlyChurn(spark, folder).late_changes())] == sorted(late)
+    assert [row[0] for row in rows_of(job.late_changes())] == sorted(late)
+    counted = sum(hours["adds"].to_pylist()) + sum(hours["removes"].to_pylist())
+    assert counted + len(late) + job.quarantined().count() == len(set(odd_changes()))
 
 
-def test_bursts_grow_across_batches_and_old_state_expires(spark, crawl, feed, folder):
-    expired = Counter()
-    for rows in in_arrival_order():
-        expired += catch_up(LinkBursts(spark, folder), feed.deliver(rows))
-    alerts = LinkBursts(spark, folder).result().toArrow()
+@pytest.mark.parametrize("deliveries", [in_arrival_order(), in_any_order(2)])
+def test_bursts_grow_across_batches(spark, crawl, feed, folder, deliveries):
+    for rows in deliveries:
+        alerts = catch_up(LinkBursts(spark, folder), feed.deliver(rows))
     assert alerts.num_rows > 0
     assert_same_rows(alerts, run_sql(streams_sql.STREAM_LINK_BURSTS, crawl))
-    assert set(expired) == {"dedupe", "stateStoreSave"}
 
 
-@pytest.mark.parametrize("ahead", ["changes", "fetches"])
+@pytest.mark.parametrize("ahead", ["changes", "fetches", "neither"])
 def test_dead_link_alerts_whichever_stream_runs_ahead(spark, crawl, feed, folder, tmp_path, ahead):
     log, fetches = Feed(spark, tmp_path / "log", FETCHES), odd_fetches()
-    deliveries = zip(in_arrival_order(), [fetches, [], []])
-    if ahead == "changes":
-        deliveries = zip([odd_changes(), [], []], [fetches[:5], fetches[5:-3], fetches[-3:]])
-    expired = Counter()
-    for changed, fetched in deliveries:
+    deliveries = {
+        "changes": zip([odd_changes(), [], []], [fetches[:5], fetches[5:-3], fetches[-3:]]),
+        "fetches": zip(in_arrival_order(), [fetches, [], fetches[-9:]]),
+        "neither": zip(in_any_order(2), [fetches[1::2], fetches[::2]]),
+    }
+    for changed, fetched in deliveries[ahead]:
         job = DeadLinkAlerts(spark, folder)
-        expired += catch_up(job, feed.deliver(changed), log.deliver(fetched))
-    # After a restart Spark moves the watermark only once it has heard from both streams again.
-    for _ in range(2):
-        expired += catch_up(job, feed.deliver(odd_changes()[-20:]), log.deliver(fetches[-1:]))
-    assert_same_rows(job.result().toArrow(), run_sql(streams_sql.STREAM_DEAD_LINK_ALERTS, crawl))
-    assert set(expired) == {"dedupe", "symmetricHashJoin"}
+        alerts = catch_up(job, feed.deliver(changed), log.deliver(fetched))
+    assert_same_rows(alerts, run_sql(streams_sql.STREAM_DEAD_LINK_ALERTS, crawl))
+
+
+def test_late_fetches_open_extend_split_and_close_outages(spark, folder, tmp_path, monkeypatch):
+    log = Feed(spark, tmp_path / "log", FETCHES)
+
+    def after(*visits):
+        fetches = [(hour, page, at(hour), status) for page, hour, status in visits]
+        return rows_of(PageOutages(spark, folder).run(log.deliver(fetches)))
+
+    earlier = [(1, 0, at(0), 1, at(1)), (2, 3, at(3), 1, None)]
+    first = [(1, 0, 500), (1, 1, 200), (2, 3, None), (1, 200, 404), (1, 400, 503), (1, 400, 503)]
+    assert after(*first) == sorted([*earlier, (1, 200, at(200), 2, None)])
+    with fail_once_after(monkeypatch, PartedTable, "add_unseen"):
+        after((1, 100, 429), (1, 500, 301), (1, 200, 404))
+    split = [(1, 100, at(100), 2, at(300)), (1, 400, at(400), 1, at(500))]
+    assert after((1, 300, 200)) == sorted([*earlier, *split])
 
 
 def test_a_fetch_that_is_logged_days_late_still_raises_its_alert(spark, feed, folder, tmp_path):
@@ -168,12 +189,41 @@ def test_ranks_survive_a_crash_before_publishing(spark, crawl, feed, folder, mon
     assert_same_rows(ranks.toArrow(), run_sql(streams_sql.STREAM_RANK_REFRESH, crawl))
 
 
-def test_an_upsert_table_rewrites_itself_now_and_then(spark, frame, folder):
-    ranks = UpsertTable(spark, folder, RANKS, ["page_id"], most_layers=2)
+def ranks_in_tens(spark, folder):
+    return UpsertTable(spark, folder, RANKS, ["page_id"], F.expr("page_id div 10"), most_layers=2)
+
+
+def test_an_upsert_table_reads_and_rewrites_only_the_parts_that_are_touched(spark, frame, folder):
+    ranks = ranks_in_tens(spark, folder)
     assert ranks.read().isEmpty()
     for version in range(4):
-        ranks.upsert(frame([(version, 0.0), (9, float(version))], RANKS), version)
-    ranks.upsert(frame([(9, -1.0)], RANKS), version=3)
-    assert [ranks.stored.note(version)["is_whole"] for version in range(4)] == [True, False] * 2
-    assert rows_of(ranks.read()) == [(0, 0.0), (1, 0.0), (2, 0.0), (3, 0.0), (9, 3.0)]
-    assert rows_of(ranks.read(before=2)) == [(0, 0.0), (1, 0.0), (9, 1.0)]
+        untouched = [(15, 0.0), (25, 0.0)] * (version == 0)
+        ranks.add(frame([(version, 0.0), (9, float(version)), *untouched], RANKS), version)
+    ranks.add(frame([(9, -1.0)], RANKS), version=3)
+    layers = [(int(folder[5]), folder[-6:]) for folder in ranks.stored.folders(3)]
+    assert layers == [(0, "part=1"), (0, "part=2"), (2, "part=0"), (3, "part=0")]
+    zeros = [(page, 0.0) for page in (0, 1, 2, 3, 15, 25)]
+    assert rows_of(ranks.read()) == sorted([*zeros, (9, 3.0)])
+    assert rows_of(ranks.read(before=2)) == [*zeros[:2], (9, 1.0), *zeros[4:]]
+    found = ranks.matching(frame([(15,), (16,)], RANKS), ["page_id"], before=4)
+    assert rows_of(found) == [(15, 0.0)] and parts_read(found) == {"part=1"}
+
+
+def test_a_run_frees_its_own_old_versions_and_no_others(spark, frame, folder):
+    ranks_in_tens(spark, folder).add(frame([(1, 0.0), (15, 0.0)], RANKS), 0)
+    ranks = ranks_in_tens(spark, folder)
+    with session_settings(spark, {"spark.linkloom.keepVersions": 2}):
+        for version in range(1, 5):
+            ranks.add(frame([(1, float(version))], RANKS), version)
+    assert ranks.stored.versions() == [0, 3, 4]
+    layers = Path(folder).glob("data/*/part=0")
+    assert sorted(int(layer.parent.name[0]) for layer in layers) == [0, 2, 3, 4]
+    assert rows_of(ranks.read(before=4)) == [(1, 3.0), (15, 0.0)]
+
+
+def test_a_stream_leaves_no_scratch_tables_behind(spark, feed, folder):
+    store(spark.range(1))
+    shared = Folder(spark, shared_folder(spark))
+    before = shared.count("linkloom-step-*")
+    ChangeIngest(spark, folder).run(feed.deliver(odd_changes()[:9]))
+    assert shared.count("linkloom-step-*") == before
