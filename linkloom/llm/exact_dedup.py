@@ -12,7 +12,6 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from linkloom.llm.rows import boxed, mark_listed, text_or_empty
 from linkloom.plans.lineage import measure, observed, store, work_folder
@@ -73,22 +72,22 @@ class ExactDeduplication(StreamJob):
             *LOCATOR,
         )
 
-    def writers(self, documents: DataFrame) -> dict[str, DataStreamWriter]:
+    def prepare(self, documents: DataFrame) -> DataFrame:
+        """Each batch has its arrivals, and from the state the witnesses of their digests."""
         entry = F.struct(F.current_timestamp().alias("arrived_at"), "doc_id", *LOCATOR)
         arrivals = self._texts(_located(documents)).select("digest", entry.alias("entry"))
         # Both uses below share this exchange, so each text is read and hashed once.
         arrivals = arrivals.repartition("entry")
         witnesses = arrivals.groupBy("digest").agg(F.min("entry").alias("entry"))
-        both = arrivals.withColumn("is_witness", F.lit(False)).union(
+        return arrivals.withColumn("is_witness", F.lit(False)).union(
             witnesses.withColumn("is_witness", F.lit(True))
         )
-        return {"witnesses": both.writeStream.outputMode("update").foreachBatch(self._settle)}
 
-    def _settle(self, batch: DataFrame, batch_id: int) -> None:
+    def take_batch(self, batch: DataFrame, version: int) -> None:
         """Check the hits among a batch's arrivals, and enter all arrivals in the ledger."""
         # A replayed batch must still be computed, or the stream's state would miss it.
         rows = store(batch.select("digest", "entry.*", "is_witness").drop("arrived_at"))
-        if batch_id in self.ledger.versions():
+        if version in self.ledger.versions():
             return
         arrivals, witnesses = rows.where(~F.col("is_witness")), rows.where("is_witness")
         hits, found = measure(arrivals.join(witnesses, LOCATOR, "left_anti"), count=F.count("*"))
@@ -97,7 +96,7 @@ class ExactDeduplication(StreamJob):
             entries = arrivals.join(variants, LOCATOR, "left")
         else:
             entries = arrivals.withColumn("variant", F.lit(None))
-        self.ledger.commit(conform(entries, LEDGER), batch_id)
+        self.ledger.commit(conform(entries, LEDGER), version)
 
     def _variants(self, hits: DataFrame, witnesses: DataFrame, count: int) -> DataFrame:
         """The locators and texts of the hits whose bytes differ from their witnesses'."""
