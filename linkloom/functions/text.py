@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,12 @@ def without_fragment(href: Column) -> Column:
     return F.substring_index(href, "#", 1)
 
 
+def normal_address(url: Column) -> Column:
+    """The address without its fragment, outer spaces and trailing slashes, and with A-Z lowered."""
+    bare = F.rtrim(F.trim(without_fragment(url)), F.lit("/"))
+    return F.translate(bare, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def normal_anchor(anchor: Column) -> Column:
     """Link text in lower case, with runs of ASCII white space as one space and none outside."""
     return F.trim(F.regexp_replace(F.lower(anchor), r"\s+", " "))

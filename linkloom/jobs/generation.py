@@ -6,13 +6,13 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import StructType
 
+from linkloom.errors import SettingsError
 from linkloom.functions.draws import DEFAULT_SEED
 from linkloom.jobs.reporting import preview_links, report_average_ranks
 from linkloom.operators.generator import LEAST_LINKS, MOST_LINKS, NUM_PAGES, power_law_links
 from linkloom.operators.pagerank import pagerank
-from linkloom.sources.schemas import LINKS, LINKS_INT32, RANKS
+from linkloom.sources.schemas import LINKS, RANKS, with_id_bits
 from linkloom.sources.tables import Table, check_tables, publish
 
 log = logging.getLogger(__name__)
@@ -26,11 +26,6 @@ class LoadReport:
     preview: list[Row]
 
 
-def generated_schema(num_pages: int) -> StructType:
-    """Generated ids are stored in 32 bits for as long as they fit."""
-    return LINKS_INT32 if num_pages <= 2**31 else LINKS
-
-
 def load_generated_links(
     spark: SparkSession,
     destination: Table,
@@ -38,11 +33,15 @@ def load_generated_links(
     least_links: int = LEAST_LINKS,
     most_links: int = MOST_LINKS,
     seed: int = DEFAULT_SEED,
+    id_bits: int = 32,
 ) -> LoadReport:
-    """Replace a link table by a generated power-law graph."""
+    """Replace a link table by a generated power-law graph, with ids of 32 or 64 bits."""
+    schema = with_id_bits(LINKS, id_bits)
+    if num_pages > 2 ** (id_bits - 1):
+        raise SettingsError(f"the ids of {num_pages} pages do not fit {id_bits} bits")
     check_tables(destination=destination)
     links = power_law_links(spark, num_pages, least_links, most_links, seed)
-    stored_rows = publish(links, destination, generated_schema(num_pages))
+    stored_rows = publish(links, destination, schema)
     preview = preview_links(destination).collect()
     log.info("some of the stored links: %s", [tuple(link) for link in preview])
     return LoadReport(stored_rows, preview)
@@ -54,9 +53,10 @@ def run_load_test(
     rank_table: Table,
     num_pages: int = NUM_PAGES,
     seed: int = DEFAULT_SEED,
+    id_bits: int = 32,
 ) -> DataFrame:
     """Generate, store, rank and publish; then report rank by in-links from the stored tables."""
     check_tables(links=link_table, ranks=rank_table)
-    load_generated_links(spark, link_table, num_pages, seed=seed)
+    load_generated_links(spark, link_table, num_pages, seed=seed, id_bits=id_bits)
     publish(pagerank(link_table.read(LINKS)), rank_table, RANKS)
     return report_average_ranks(rank_table, link_table)

@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.draws import DEFAULT_SEED
 from linkloom.operators.cleaning import (
     LOADED,
     SKIPPED,
     dense_indexes,
+    duplicate_pages,
     fits_int32,
+    links_of_survivors,
     parse_lines,
     unclean_links,
     with_indexes,
 )
-from linkloom.operators.links import counted_links, is_self_link
+from linkloom.operators.links import ENDS, counted_links, is_self_link
+from linkloom.operators.shards import NUM_SHARDS, assign_shards, cut_by_page, sharded_links
 from linkloom.plans.lineage import store
 from linkloom.sources import schemas
-from linkloom.sources.tables import Table, check_tables, publish, verify_count
+from linkloom.sources.tables import ParquetTable, Table, check_tables, publish, verify_count
 
 
 @dataclass(frozen=True)
@@ -58,8 +62,8 @@ def store_as_int32(source: Table, destination: Table, quarantine: Table) -> Spli
     """Store the links with 32-bit ids. Rows that do not fit keep their ids in the quarantine."""
     check_tables(source=source, destination=destination, quarantine=quarantine)
     rows = source.read(schemas.LINKS)
-    quarantined = publish(rows.where(~fits_int32()), quarantine, schemas.LINKS)
-    stored = publish(rows.where(fits_int32()), destination, schemas.LINKS_INT32)
+    quarantined = publish(rows.where(~fits_int32(*ENDS)), quarantine, schemas.LINKS)
+    stored = publish(rows.where(fits_int32(*ENDS)), destination, schemas.LINKS_INT32)
     verify_count("stored and quarantined links", stored + quarantined, source.count(schemas.LINKS))
     return SplitReport(stored, quarantined)
 
@@ -71,3 +75,39 @@ def store_renumbered(source: Table, destination: Table, mapping: Table) -> int:
     publish(dense_indexes(links), mapping, schemas.PAGE_INDEXES)
     renumbered = with_indexes(links, mapping.read(schemas.PAGE_INDEXES))
     return publish(renumbered, destination, schemas.RENUMBERED_LINKS)
+
+
+def merge_pages(
+    links: Table, catalog: Table, merged_links: Table, merged_catalog: Table, mapping: Table
+) -> int:
+    """Merge the pages that share an address, and store the mapping, the register and the links."""
+    outputs = {"merged_links": merged_links, "merged_catalog": merged_catalog, "mapping": mapping}
+    check_tables(links=links, catalog=catalog, **outputs)
+    register = catalog.read(schemas.CATALOG)
+    publish(duplicate_pages(register), mapping, schemas.MERGED_PAGES)
+    duplicates = mapping.read(schemas.MERGED_PAGES)
+    publish(register.join(duplicates, "page_id", "anti"), merged_catalog, schemas.CATALOG)
+    moved = links_of_survivors(links.read(schemas.LINKS), duplicates)
+    return publish(moved, merged_links, schemas.MERGED_LINKS)
+
+
+def store_shards(
+    links: Table,
+    catalog: Table,
+    destination: ParquetTable,
+    mapping: Table,
+    num_shards: int = NUM_SHARDS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Store each page's shard, and each link in the partition of its source's shard.
+
+    Returns the pages with their shards, and how many of their links end in another.
+    """
+    check_tables(links=links, catalog=catalog, destination=destination, mapping=mapping)
+    rows = links.read(schemas.LINKS)
+    assigned = assign_shards(rows, catalog.read(schemas.CATALOG), num_shards, seed=seed)
+    publish(assigned, mapping, schemas.PAGE_SHARDS)
+    shards = mapping.read(schemas.PAGE_SHARDS)
+    destination = replace(destination, partitioned_by=("shard_id",))
+    publish(sharded_links(rows, shards), destination, schemas.SHARDED_LINKS)
+    return cut_by_page(destination.read(schemas.SHARDED_LINKS), shards)

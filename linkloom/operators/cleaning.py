@@ -1,11 +1,14 @@
-"""Turning raw input into link tables: parsing, validating and renumbering."""
+"""Turning raw input into link tables: parsing, validating, merging and renumbering."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.text import is_integer, strip_padding
+from linkloom.functions.text import is_integer, normal_address, strip_padding
 from linkloom.operators.links import (
     ENDS,
     complete_links,
@@ -15,6 +18,7 @@ from linkloom.operators.links import (
     linked_pages,
 )
 from linkloom.plans.ordering import running_totals
+from linkloom.plans.skew import lookup
 
 HEADER = "from_page,to_page"
 LOADED, SKIPPED = "loaded", "skipped"
@@ -53,10 +57,35 @@ def unclean_links(rows: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason).dropna(subset="reason")
 
 
-def fits_int32() -> Column:
-    """Whether each end of a row is null or within the range of a 32-bit integer."""
-    source, target = (F.coalesce(end, F.lit(0)).between(-(2**31), 2**31 - 1) for end in ENDS)
-    return source & target
+def fits_int32(*ids: str) -> Column:
+    """Whether each of these columns is null or within the range of a 32-bit integer."""
+    return reduce(and_, [F.coalesce(one, F.lit(0)).between(-(2**31), 2**31 - 1) for one in ids])
+
+
+def duplicate_pages(catalog: DataFrame) -> DataFrame:
+    """Each `page_id` whose address, once normalised, has a smaller id too: its `survivor`."""
+    pages = catalog.select("page_id", normal_address(F.col("url")).alias("address"))
+    pages = pages.where(F.col("address") != "")
+    shared = (
+        pages.groupBy("address")
+        .agg(F.min("page_id").alias("survivor"), F.count("*").alias("pages"))
+        .where(F.col("pages") > 1)
+    )
+    merged = lookup(pages, shared, "address").where(F.col("page_id") != F.col("survivor"))
+    return merged.select("page_id", "survivor")
+
+
+def links_of_survivors(links: DataFrame, duplicates: DataFrame) -> DataFrame:
+    """The pairs after both ends have moved to their survivors, with `copies` and `moved_links`."""
+    has_moved = F.coalesce("from_survivor", "to_survivor").isNotNull()
+    return (
+        describe_ends(complete_links(links), duplicates, "left")
+        .groupBy(
+            F.coalesce("from_survivor", "from_page").alias("from_page"),
+            F.coalesce("to_survivor", "to_page").alias("to_page"),
+        )
+        .agg(F.count("*").alias("copies"), F.count_if(has_moved).alias("moved_links"))
+    )
 
 
 def dense_indexes(links: DataFrame) -> DataFrame:

@@ -8,6 +8,12 @@ RANK_AND_PUBLISH_BY_RANGES = RANK_AND_PUBLISH
 
 RANK_THROUGH_DATABASE = RANK_AND_PUBLISH
 
+PUBLISH_RANKS_INT32 = f"""
+{WITH_RANKS}
+SELECT try_cast(page_id AS INT) AS page_id, rank
+FROM ranks WHERE try_cast(page_id AS INT) IS NOT NULL
+"""
+
 RANK_RESUME_AFTER_STOP = f"{WITH_RANKS} SELECT page_id, rank, 4 AS resumed_after FROM ranks"
 
 REFRESH_RANKS_AFTER_CHANGES = f"""

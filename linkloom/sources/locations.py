@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+import json
+import logging
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 from linkloom.plans.lineage import work_folder
 from linkloom.sources.database import Database, DatabaseTable
+from linkloom.sources.files import Folder
 from linkloom.sources.tables import CatalogTable, ParquetTable, Table
 from linkloom.sources.text_files import TextFolder
 from linkloom.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
+REPORT_FILE = "report.json"
+
 
 def open_table(spark: SparkSession, location: str) -> Table:
     """Open `table:NAME`, `database:NAME`, `versioned:PATH`, `text:PATH`, or a Parquet path."""
@@ -37,3 +47,8 @@ class Workspace:
 
     def versioned(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}")
+
+    def store_report(self, report: Mapping[str, Any]) -> None:
+        """Keep what the run found out about itself beside its tables."""
+        Folder(self.spark, self.folder).create_text(REPORT_FILE, json.dumps(report, indent=2))
+        log.info("the report is in %s/%s", self.folder, REPORT_FILE)

@@ -20,6 +20,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from linkloom.errors import SettingsError
+
 BIGINT, INT, DOUBLE = LongType(), IntegerType(), DoubleType()
 STRING, BOOLEAN, TIMESTAMP, DATE = StringType(), BooleanType(), TimestampType(), DateType()
 
@@ -29,6 +31,14 @@ def columns(**types: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in types.items()])
 
 
+def with_id_bits(schema: StructType, id_bits: int) -> StructType:
+    """The schema of links or of ranks, with page ids of this width."""
+    if id_bits not in (32, 64):
+        raise SettingsError(f"ids are stored in 32 or 64 bits, not {id_bits}")
+    kinds = {BIGINT: INT} if id_bits == 32 else {}
+    return columns(**{field.name: kinds.get(field.dataType, field.dataType) for field in schema})
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the schema's columns, in its order and with its types."""
     typed = [F.col(field.name).cast(field.dataType).alias(field.name) for field in schema]
@@ -69,7 +79,7 @@ RANKS = columns(page_id=BIGINT, rank=DOUBLE)
 CONTINUED_RANKS = columns(page_id=BIGINT, rank=DOUBLE, is_new=BOOLEAN)
 RANK_HISTORY = columns(as_of=DATE, page_id=BIGINT, rank=DOUBLE)
 RANKING = columns(page_id=BIGINT, rank=DOUBLE, place=BIGINT, running_share=DOUBLE)
-LINKS_INT32 = columns(from_page=INT, to_page=INT)
+LINKS_INT32, RANKS_INT32 = with_id_bits(LINKS, 32), with_id_bits(RANKS, 32)
 COUNTED_LINKS = columns(from_page=BIGINT, to_page=BIGINT, copies=BIGINT)
 REJECTED_LINKS = columns(from_page=BIGINT, to_page=BIGINT, reason=STRING)
 REJECTED_LINES = columns(line_id=BIGINT, file_name=STRING, raw_line=STRING, status=STRING)
@@ -79,3 +89,11 @@ RENUMBERED_LINKS = columns(from_page=BIGINT, to_page=BIGINT, from_index=BIGINT,
 LINK_PERIODS = columns(
     from_page=BIGINT, to_page=BIGINT, period_no=INT, valid_from=TIMESTAMP, valid_to=TIMESTAMP
 )
+LINK_EDITS = columns(from_page=BIGINT, to_page=BIGINT, op=STRING)
+MERGED_PAGES = columns(page_id=BIGINT, survivor=BIGINT)
+MERGED_LINKS = columns(from_page=BIGINT, to_page=BIGINT, copies=BIGINT, moved_links=BIGINT)
+PAGE_SHARDS = columns(page_id=BIGINT, shard_id=INT)
+SHARDED_LINKS = columns(from_page=BIGINT, to_page=BIGINT, to_shard=INT, shard_id=INT)
+CRAWL_QUEUE = StructType(
+    [*CATALOG, *columns(age_days=INT, priority=DOUBLE, crawl_round=INT, place=BIGINT)]
+)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,7 +18,7 @@ from linkloom.sources.schemas import LINKS, RANKS
 from linkloom.sources.tables import ParquetTable, check_tables, publish
 from linkloom.sources.versioned import VersionedTable
 from tests.comparing import plan_of, rows_of
-from tests.crawls import GREATEST, LEAST
+from tests.crawls import GREATEST, LEAST, TABLES, write_crawl
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +81,31 @@ def test_a_database_is_read_by_one_task_per_range(spark, database, frame):
     assert rows_of(rows.groupBy(F.spark_partition_id()).count()) == [(0, 116), (1, 116), (2, 118)]
 
 
+def test_a_whole_database_table_is_read_evenly_despite_huge_ids(spark, database, frame):
+    rows = [(None, 0), (LEAST, 0), *[(10 * page, 0) for page in range(-99, 99)], (GREATEST, 0)]
+    links = DatabaseTable(spark, database, "uneven")
+    links.replace(frame(rows))
+    assert rows_of(links.read(LINKS)) == rows
+    sizes = rows_of(links.read(LINKS).groupBy(F.spark_partition_id()).count())
+    assert max(size for _, size in sizes) <= 20
+
+
+def test_the_jdbc_class_and_the_options_reach_reads_and_writes(spark, database, frame):
+    named = replace(database, driver="org.apache.derby.jdbc.EmbeddedDriver")
+    DatabaseTable(spark, named, "named").replace(frame([(1, 2)]))
+    absent = DatabaseTable(spark, replace(database, driver="org.example.Absent"), "named")
+    for attempt in (lambda: absent.read(LINKS), lambda: absent.replace(frame([(3, 4)]))):
+        with pytest.raises(Exception, match="org.example.Absent"):
+            attempt()
+    environment = {"LINKLOOM_DB_URL": database.url, "LINKLOOM_DB_CATALOG": database.catalog}
+    options = {"LINKLOOM_DB_OPTIONS": '{"fetchsize": 5, "useEncryption": true}'}
+    opened = Database.from_environment(environment | options)
+    assert opened.properties == {"fetchsize": "5", "useEncryption": "true"}
+    assert rows_of(DatabaseTable(spark, opened, "named").read(LINKS)) == [(1, 2)]
+    with pytest.raises(SettingsError, match="JSON object"):
+        Database.from_environment(environment | {"LINKLOOM_DB_OPTIONS": "a=b"})
+
+
 def test_parquet_batches_are_row_groups_with_a_short_last_one(table, frame):
     ranks = table("ranks")
     ranks.replace(frame([(page, 1.0) for page in range(2_500)], RANKS).coalesce(1), 1_000)
@@ -105,7 +131,14 @@ def test_a_folder_that_holds_other_files_is_not_overwritten(table, frame):
     (Path(links.path) / "notes.txt").write_text("keep me")
     with pytest.raises(SettingsError, match="more than a Parquet table"):
         links.replace(frame([(3, 4)]))
-    assert sorted(path.name for path in Path(links.path).iterdir()) == ["notes.txt", "rows.parquet"]
+    assert {path.name for path in Path(links.path).iterdir()} == {"notes.txt", "part-0.parquet"}
+
+
+def test_a_whole_crawl_is_refused_as_a_destination(spark, frame, tmp_path):
+    crawl = ParquetTable(spark, write_crawl(tmp_path))
+    with pytest.raises(SettingsError, match="more than a Parquet table"):
+        crawl.replace(frame([(3, 4)]))
+    assert {path.stem for path in tmp_path.iterdir()} == set(TABLES)
 
 
 def test_lost_rows_fail_the_write(spark, tmp_path, frame):
