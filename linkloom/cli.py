@@ -15,7 +15,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.errors import LinkloomError, SettingsError
-from linkloom.jobs import following, generation, loading, maintenance, ranking, reporting, resumable
+from linkloom.jobs import (
+    crawling,
+    following,
+    generation,
+    loading,
+    maintenance,
+    ranking,
+    reporting,
+    resumable,
+)
 from linkloom.queries import all_queries
 from linkloom.session import start_session
 from linkloom.sources.database import Database
@@ -55,6 +64,10 @@ JOBS: dict[str, Callable[..., Any]] = {
     "clean": loading.store_clean_links,
     "export-int32": loading.store_as_int32,
     "renumber": loading.store_renumbered,
+    "merge-pages": loading.merge_pages,
+    "shard": loading.store_shards,
+    "plan-crawl": crawling.plan_crawl,
+    "diff-crawls": crawling.diff_crawls,
     "store-links": maintenance.store_links,
     "merge-changes": maintenance.merge_changes,
     "merge-recrawl": maintenance.merge_recrawl,
@@ -68,6 +81,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "watch-churn": following.watch_churn,
     "watch-bursts": following.watch_bursts,
     "watch-dead-links": following.watch_dead_links,
+    "watch-outages": following.watch_outages,
     "follow-links": following.follow_links,
     "follow-inlinks": following.follow_inlinks,
     "follow-ranks": following.follow_ranks,
@@ -81,8 +95,10 @@ ARGUMENTS: dict[Any, dict[str, Any]] = {
     float: {"type": float},
     str: {},
     str | None: {},
+    date: {"type": date.fromisoformat, "help": "as YYYY-MM-DD"},
     Sequence[date]: {"type": date.fromisoformat, "nargs": "+", "help": "as YYYY-MM-DD"},
     Table: {"help": "a Parquet path, table:NAME, database:NAME, versioned:PATH or text:PATH"},
+    Table | None: {},
     ParquetTable: {"help": "a Parquet path"},
     VersionedTable: {"help": "the path of a versioned table"},
 }
@@ -90,6 +106,7 @@ ARGUMENTS: dict[Any, dict[str, Any]] = {
 # How the tables are opened once there is a session.
 OPENERS: dict[Any, Callable[[SparkSession, str], Table]] = {
     Table: open_table,
+    Table | None: open_table,
     ParquetTable: ParquetTable,
     VersionedTable: lambda spark, path: VersionedTable(spark, path.removeprefix("versioned:")),
 }
@@ -146,7 +163,7 @@ def _run(job: Callable[..., Any], spark: SparkSession, given: dict[str, Any]) ->
             values[name] = spark
         elif types[name] is Database:
             values[name] = Database.from_environment()
-        elif types[name] in OPENERS:
+        elif types[name] in OPENERS and given[name] is not None:
             values[name] = OPENERS[types[name]](spark, given[name])
         else:
             values[name] = given[name]

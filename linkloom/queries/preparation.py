@@ -1,14 +1,20 @@
-"""Loading, cleaning and merging link tables."""
+"""Loading, cleaning, merging and sharding link tables, and planning the next crawl."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.jobs import loading, maintenance
+from linkloom.jobs import crawling, loading, maintenance
 from linkloom.operators.fetches import fetched_links, redirect_destinations
+from linkloom.operators.pagerank import pagerank
 from linkloom.sources import schemas
 from linkloom.sources.crawl import Crawl
 from linkloom.sources.locations import Workspace
+from linkloom.sources.tables import publish
+
+PLANNING_DATE = date(2025, 3, 31)
 
 
 def load_link_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,3 +113,49 @@ def link_validity_history(spark: SparkSession, folder: str) -> DataFrame:
     crawl, history = Crawl(spark, folder), Workspace(spark, "periods").table("link_history")
     maintenance.store_link_history(crawl.link_table, crawl.change_table, history)
     return history.read(schemas.LINK_PERIODS)
+
+
+def merge_duplicate_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the pages that are registered under the same address, and store their links as one.
+
+    A page with several ids has its rank split among them. Returns the stored pairs with their
+    `copies`, and how many of those are `moved_links` with an end that changed.
+    """
+    crawl, work = Crawl(spark, folder), Workspace(spark, "merged-pages")
+    outputs = [work.table(name) for name in ("links", "catalog", "mapping")]
+    loading.merge_pages(crawl.link_table, crawl.catalog_table, *outputs)
+    return work.table("links").read(schemas.MERGED_LINKS)
+
+
+def shard_link_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the links in ten evenly loaded shards that keep linked pages together.
+
+    Rank that follows a cut link must travel between workers. Returns each page's `shard_id`, its
+    `out_links`, and the `cut_links` among them.
+    """
+    crawl, work = Crawl(spark, folder), Workspace(spark, "shards")
+    outputs = work.table("links"), work.table("mapping")
+    return loading.store_shards(crawl.link_table, crawl.catalog_table, *outputs)
+
+
+def diff_link_crawls(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the links with a second, partial crawl, and store the changes between the two.
+
+    A link counts as 'removed' only if the new crawl saw its source; otherwise it is 'unvisited'.
+    Returns every pair with its `old_copies`, `new_copies` and `status`.
+    """
+    crawl, changes = Crawl(spark, folder), Workspace(spark, "diff").table("changes")
+    return crawling.diff_crawls(crawl.link_table, crawl.line_table, changes)
+
+
+def plan_next_crawl(spark: SparkSession, folder: str, today: date = PLANNING_DATE) -> DataFrame:
+    """Store the crawler's next queue, with important and long-unvisited pages first.
+
+    A page's `priority` is its rank times its `age_days`. No site is asked for more than ten pages
+    in one `crawl_round`, and `place` gives the order in which to fetch.
+    """
+    crawl, work = Crawl(spark, folder), Workspace(spark, "queue")
+    ranks, queue = work.table("ranks"), work.table("queue")
+    publish(pagerank(crawl.links), ranks, schemas.RANKS)
+    crawling.plan_crawl(ranks, crawl.catalog_table, crawl.fetch_table, queue, today)
+    return queue.read(schemas.CRAWL_QUEUE)

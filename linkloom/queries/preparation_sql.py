@@ -6,7 +6,9 @@ from linkloom.queries.common_sql import (
     LINKS,
     REDIRECT_ENDS,
     VALID_CHANGES,
+    WITH_RANKS,
     changed_links,
+    comparable,
     latest_fetches,
 )
 
@@ -106,3 +108,63 @@ FROM turns
 WINDOW in_order AS (PARTITION BY from_page, to_page ORDER BY changed_at NULLS FIRST, change_id)
 QUALIFY op = 'add'
 """
+
+MERGE_DUPLICATE_PAGES = f"""
+WITH {LINKS},
+addresses AS (
+    SELECT page_id, translate(
+        rtrim(trim(split_part(url, '#', 1), ' '), '/'),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS address
+    FROM page_catalog
+),
+survivors AS MATERIALIZED (
+    SELECT page_id, min(page_id) OVER (PARTITION BY address) AS survivor
+    FROM addresses WHERE address <> ''
+)
+SELECT coalesce(a.survivor, l.from_page) AS from_page, coalesce(b.survivor, l.to_page) AS to_page,
+    count(*) AS copies,
+    count(*) FILTER (a.survivor <> l.from_page OR b.survivor <> l.to_page) AS moved_links
+FROM links l
+LEFT JOIN survivors a ON a.page_id = l.from_page LEFT JOIN survivors b ON b.page_id = l.to_page
+GROUP BY 1, 2
+"""
+
+DIFF_LINK_CRAWLS = f"""
+WITH {LINKS},
+earlier AS (SELECT from_page, to_page, count(*) AS copies FROM links GROUP BY ALL),
+later AS MATERIALIZED (
+    SELECT from_page, to_page, count(*) AS copies
+    FROM ({LOAD_LINK_LINES}) WHERE status = 'loaded' GROUP BY ALL
+)
+SELECT from_page, to_page,
+    coalesce(earlier.copies, 0) AS old_copies, coalesce(later.copies, 0) AS new_copies,
+    CASE
+        WHEN new_copies > 0 THEN if(old_copies > 0, 'kept', 'added')
+        WHEN earlier.from_page IN (SELECT from_page FROM later) THEN 'removed'
+        ELSE 'unvisited'
+    END AS status
+FROM earlier FULL JOIN later USING (from_page, to_page)
+"""
+
+_URGENCY = f"{comparable('priority')} DESC, page_id"
+
+PLAN_NEXT_CRAWL = f"""
+{WITH_RANKS},
+visits AS (
+    SELECT page_id, (max(fetched_at) AT TIME ZONE 'UTC')::DATE AS day FROM page_fetches GROUP BY ALL
+),
+due AS (
+    SELECT page_id, site_id, url,
+        greatest(0, least(30, coalesce(DATE '2025-03-31' - day, 30)))::INT AS age_days,
+        coalesce(rank, 0.15) * age_days AS priority
+    FROM page_catalog LEFT JOIN visits USING (page_id) LEFT JOIN ranks USING (page_id)
+    WHERE site_id IS NOT NULL AND url IS NOT NULL
+),
+rounds AS (
+    SELECT *,
+        ((row_number() OVER (PARTITION BY site_id ORDER BY {_URGENCY}) + 9) // 10)::INT
+            AS crawl_round
+    FROM due
+)
+SELECT *, row_number() OVER (ORDER BY crawl_round, {_URGENCY}) AS place FROM rounds
+"""

@@ -88,6 +88,22 @@ def betweenness(links: Links) -> dict[int, float]:
     return totals
 
 
+def core_numbers(links: Links) -> list[tuple[int, int, int]]:
+    """Each page with its number of neighbours and its core number, by peeling."""
+    left = dict(targets_of(way for a, b in links if a != b for way in ((a, b), (b, a))))
+    degrees, cores, level = {page: len(others) for page, others in left.items()}, {}, 0
+    while left:
+        level += 1
+        loose = [page for page in left if len(left[page]) <= level]
+        while loose:
+            page = loose.pop()
+            cores[page] = level
+            for other in left.pop(page):
+                left[other].remove(page)
+                loose += [other] * (len(left[other]) == level)
+    return [(page, degrees[page], cores[page]) for page in sorted(cores)]
+
+
 def modularity(links: Links, groups: Mapping[int, Hashable]) -> float:
     edges = {(min(link), max(link)) for link in links if link[0] != link[1]}
     degrees = Counter(groups[page] for edge in edges for page in edge)

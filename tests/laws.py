@@ -196,19 +196,43 @@ def harmonic_centrality(rows, folder):
     return worst_usual_error
 
 
-@law("page_id int64, approx_betweenness double")
+@law("page_id int64, neighbours int64, core_number int64")
+def page_core_numbers(rows, folder):
+    assert sorted(rows) == brute_force.core_numbers(all_links(folder))
+
+
+@law("page_id int64, shard_id int32, out_links int64, cut_links int64")
+def shard_link_graph(rows, folder):
+    links, site_of, loads = all_links(folder), sites(folder), Counter()
+    assert_one_row_per_page(rows, links)
+    shard_of = {page: shard for page, shard, _, _ in rows}
+    out_links = Counter(source for source, _ in links)
+    cut = Counter(source for source, target in links if shard_of[source] != shard_of[target])
+    for page, shard, *counts in rows:
+        assert 0 <= shard < 10 and counts == [out_links[page], cut[page]]
+        loads[shard] += 1 + out_links[page]
+    heaviest = 1 + max(out_links.values(), default=0)
+    assert all(load <= 0.11 * loads.total() + heaviest for load in loads.values())
+    if len(rows) < 5_000:
+        return None
+    apart = [a != b and (site_of.get(a) is None or site_of[a] != site_of.get(b)) for a, b in links]
+    assert cut.total() <= 0.87 * sum(apart), cut.total() / sum(apart)
+    return cut.total() / sum(apart)
+
+
+@law("page_id int64, approx_betweenness double, standard_error double")
 def bridge_pages(rows, folder):
     assert_one_row_per_page(rows, all_links(folder))
-    links, estimates = simple_links(folder), dict(rows)
+    links, estimates = simple_links(folder), {page: value for page, value, _ in rows}
     passable = {source for source, _ in links} & {target for _, target in links}
-    assert all(value >= 0 if page in passable else value == 0 for page, value in rows)
+    assert all(min(found) >= 0 if page in passable else found == [0, 0] for page, *found in rows)
     if not 0 < len(passable) <= 2_000:
         return None
     exact = brute_force.betweenness(links)
     found, best = (sorted(exact, key=scores.get)[-10:] for scores in (estimates, exact))
     captured = sum(map(exact.get, found)) / sum(map(exact.get, best))
     assert captured >= 0.8, captured
-    assert sum(estimates.values()) == approx(sum(exact.values()), rel=0.3)
+    assert sum(estimates.values()) == approx(sum(exact.values()), rel=0.1)
     return captured
 
 

@@ -23,6 +23,7 @@ ESTIMATES = [
     "page_embeddings",
     "random_walk_rank",
     "rank_estimate_model",
+    "shard_link_graph",
     "spam_page_classifier",
 ]
 CASES = [(crawl, name) for crawl in ("sample", "odd", "linkless") for name in QUERIES]

@@ -17,11 +17,15 @@ from linkloom.operators import cocitation, mirrors
 from linkloom.operators.centrality import betweenness_estimates
 from linkloom.operators.communities import communities
 from linkloom.operators.components import islands, strong_component_regions
+from linkloom.operators.cores import core_numbers
 from linkloom.operators.fetches import redirect_destinations
+from linkloom.operators.graph import Graph
 from linkloom.operators.profile import heavy_keys
 from linkloom.operators.random_walks import walk_ranks
 from linkloom.operators.rank_reports import inlink_correlation, sample_by_rank
+from linkloom.operators.sinks import sinks
 from linkloom.operators.traversal import click_depths
+from linkloom.plans.lineage import store
 from linkloom.plans.tuning import session_settings
 from linkloom.sources.schemas import BIGINT, FETCHES, RANKS, columns
 from tests import brute_force
@@ -73,9 +77,73 @@ def test_long_redirect_chains_and_loops(frame):
 
 
 def test_betweenness_is_exact_when_every_search_is_run(frame):
-    links = random_links(12, 26)
-    estimates = betweenness_estimates(frame(links), searches=24)
-    assert dict(rows_of(estimates)) == approx(brute_force.betweenness(links))
+    links = random_links(45, 130)
+    estimates = rows_of(betweenness_estimates(frame(links), error=0.2))
+    assert {page: value for page, value, _ in estimates} == approx(brute_force.betweenness(links))
+    assert {error for _, _, error in estimates} == {0}
+
+
+def test_the_bridge_of_every_island_is_found(frame):
+    hubs = range(0, 10_000, 100)
+    links = [link for h, n in product(hubs, range(1, 21)) for link in ((h + n, h), (h, h - n))]
+    bridges = betweenness_estimates(frame(links)).where("approx_betweenness > 0")
+    assert rows_of(bridges) == [(hub, approx(400), 0) for hub in hubs]
+
+
+@pytest.fixture
+def steps(monkeypatch):
+    """Gets an entry for every pass that a search makes over a graph."""
+    taken, send = [], Graph.send_and_keep
+    monkeypatch.setattr(Graph, "send_and_keep", lambda *given: taken.append(1) or send(*given))
+    return taken
+
+
+def core_with_chain(length):
+    chain = [3, *random.Random(0).sample(range(100, 100 + length), length)]
+    return [*permutations(range(4), 2), *pairwise(chain)], chain
+
+
+def test_click_depth_along_chains_of_any_kind(frame, steps):
+    links, chain = core_with_chain(2_000)
+    # The middle of the chain links back and home too, and an entry page lies far down it.
+    links += [link for n in range(500, 900) for link in ((chain[n], chain[n - 1]), (chain[n], 0))]
+    entries = [0, chain[1_500]]
+    searches = [brute_force.search(entry, brute_force.targets_of(links))[0] for entry in entries]
+    expected = [
+        (page, *min((seen[page], entry) for seen, entry in zip(searches, entries) if page in seen))
+        for page in brute_force.pages_of(links)
+    ]
+    entry_pages = frame([(entry,) for entry in entries], columns(page_id=BIGINT))
+    assert rows_of(click_depths(frame(links), entry_pages)) == expected
+    assert len(steps) <= 40
+
+
+def test_strong_components_of_a_long_chain_that_ends_in_a_long_ring(frame, steps):
+    links, chain = core_with_chain(2_000)
+    links.append((chain[-1], chain[-300]))
+    assert rows_of(strong_component_regions(frame(links))) == expected_regions(links)
+    assert len(steps) <= 200
+
+
+def test_a_sink_at_the_end_of_a_long_chain(frame, steps):
+    links, chain = core_with_chain(2_000)
+    (sink,) = rows_of(sinks(frame([*links, (chain[-1], chain[-300])])))
+    assert sink[:3] == (min(chain[-300:]), 300, 1) and len(steps) <= 80
+
+
+def test_core_numbers_of_long_chains_and_rings(frame, steps):
+    links, _ = core_with_chain(500)
+    links += [*pairwise([0, *range(1_000, 1_100), 1]), *pairwise([*range(2_000, 2_050), 2_000])]
+    assert rows_of(core_numbers(frame(links))) == brute_force.core_numbers(links)
+    assert len(steps) <= 40
+
+
+@pytest.mark.parametrize("seed", [2, 6, 42])
+def test_walks_on_a_small_ring_beside_many_dead_ends(frame, seed):
+    ring = [(page, (page + 1) % 100) for page in range(100)]
+    links = frame(ring + [(page, page + 1) for page in range(1_000, 21_000, 2)])
+    ranks = rows_of(walk_ranks(links, walks_per_page=10_000, seed=seed).where("page_id < 100"))
+    assert [rank for _, rank in ranks] == approx([1.0] * 100, rel=0.05)
 
 
 @pytest.mark.parametrize("least", [1, 5])
@@ -98,7 +166,8 @@ def test_four_directories_of_everything_make_no_pairs(spark):
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)])
-def test_no_near_mirror_is_missed(frame, threshold):
+def test_no_near_mirror_is_missed(frame, monkeypatch, threshold):
+    monkeypatch.setattr(mirrors, "TARGETS_PER_SLICE", 11)
     dice = random.Random(0)
     targets = {100 + page: set(dice.sample(range(14), dice.randint(4, 13))) for page in range(70)}
     expected = [
@@ -110,6 +179,20 @@ def test_no_near_mirror_is_missed(frame, threshold):
     assert rows_of(mirrors.near_mirrors(links, threshold)) == expected
 
 
+def test_a_large_group_of_copies_is_compared_only_once(frame, monkeypatch):
+    compared, compare = [], mirrors._with_overlaps
+
+    def counting(candidates, links):
+        compared.append(candidates.count())
+        return compare(candidates, links)
+
+    monkeypatch.setattr(mirrors, "_with_overlaps", counting)
+    links = [*product(range(100, 1_600), range(20)), *product((50, 2_000), range(1, 21))]
+    pairs = mirrors.near_mirrors(frame(links)).where("page_a < page_b").distinct()
+    counts = rows_of(pairs.groupBy("shared_targets").count())
+    assert counts == [(19, 2 * 1_500), (20, 1_500 * 1_499 // 2 + 1)] and compared == [1]
+
+
 def test_a_fingerprint_collision_does_not_merge_different_sets(frame, monkeypatch):
     monkeypatch.setattr(mirrors, "scramble", lambda seed, page: scramble(seed, page) * min(seed, 1))
     links = [*product((1, 2), (10, 11)), *product((3,), (10, 12))]
@@ -124,6 +207,19 @@ def test_cliques_on_a_ring_become_the_communities(frame):
     assert len({(page // 10, label) for page, label in found}) == 5
 
 
+@pytest.mark.parametrize(("out_links", "inside"), [(3, 0.9), (5, 0.7), (10, 0.45)])
+def test_large_sparse_sites_are_found_as_communities(frame, out_links, inside):
+    dice, size, pages = random.Random(1), 2_000, range(20_000)
+
+    def target(page):
+        is_inside = dice.random() < inside
+        return page // size * size + dice.randrange(size) if is_inside else dice.choice(pages)
+
+    links = [(page, target(page)) for page in pages for _ in range(out_links)]
+    found = brute_force.modularity(links, dict(rows_of(communities(store(frame(links))))))
+    assert found >= 0.9 * brute_force.modularity(links, {page: page // size for page in pages})
+
+
 def test_heavy_keys_are_found_among_many_more_keys_than_buckets(frame):
     links = random_links(3_000, 5_000) + [(page, -1) for page in range(280)] + [(-2, 5)] * 300
     random.Random(0).shuffle(links)
