@@ -48,3 +48,38 @@ SELECT doc_id, cleaned.text, coalesce(n_lines, 0)::INT AS n_lines,
     coalesce(removed_lines, 0)::INT AS removed_lines
 FROM documents LEFT JOIN cleaned USING (doc_id)
 """
+
+# The part of `url_verdicts` that rules decide; the verdict is null where none fits.
+URL_RULINGS = """
+WITH rules(verdict, domain, prefix) AS (
+    VALUES ('allow', 'com', '/'), ('block', 'example.com', '/en/'),
+        ('allow', 'www.example.com', '/en/'), ('block', 'net', '/es/'), ('block', 'net', '/fr/')
+), urls AS (
+    SELECT page_id,
+        translate(
+            regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+        ) AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, domain || prefix AS rule, verdict
+FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+# The texts of `chat_perspectives`, for dialogues of one part without nulls or markers.
+CHAT_RENDERINGS = """
+SELECT conv_id, assistant,
+    string_agg(
+        '<|im_start|>'
+        || CASE role WHEN 'system' THEN role WHEN assistant THEN 'assistant'
+            ELSE 'user name=' || role END
+        || chr(10) || text || '<|im_end|>' || chr(10),
+        '' ORDER BY turn, role, text
+    ) AS text
+FROM conversations
+JOIN (SELECT DISTINCT conv_id, role AS assistant FROM conversations) USING (conv_id)
+WHERE assistant <> 'system'
+GROUP BY conv_id, assistant
+"""
