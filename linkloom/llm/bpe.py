@@ -24,7 +24,7 @@ from linkloom.llm.vocabulary import Vocabulary
 from linkloom.llm.workers import offsets_of, ship_library, slabs, text_slabs
 
 # The more text is encoded at once, the more of its words are repeats.
-TEXT_BYTES_AT_ONCE = 16 * 1024**2
+TEXT_BYTES_AT_ONCE = 8 * 1024**2
 TOKENS_AT_ONCE = 500_000
 
 

@@ -17,7 +17,7 @@ from linkloom.plans.lineage import work_folder
 from linkloom.sources.files import Folder
 
 ARCHIVE = "linkloom-code.zip"
-SLAB_BYTES = 4 * 1024**2
+SLAB_BYTES = 2 * 1024**2
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -44,7 +44,10 @@ def slabs(sizes: pa.Array, limit: int) -> Iterator[slice]:
     sizes = sizes.fill_null(0).to_numpy()
     slab = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
     starts = np.flatnonzero(np.diff(slab, prepend=-1)).tolist()
-    return (slice(start, stop) for start, stop in pairwise([*starts, len(sizes)]))
+    for start, stop in pairwise([*starts, len(sizes)]):
+        yield slice(start, stop)
+        # A worker outlives its task, and would hold on to its peak memory through later stages.
+        pa.default_memory_pool().release_unused()
 
 
 def text_slabs(texts: pa.Array, limit: int = SLAB_BYTES) -> Iterator[slice]:
