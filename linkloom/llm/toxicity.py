@@ -25,7 +25,7 @@ from linkloom.llm.toxicity_features import dense_features
 from linkloom.llm.toxicity_lexicon import FOLDS, FULL_EDITION, learn_lexicon
 from linkloom.llm.workers import ship_library, text_slabs
 from linkloom.plans.lineage import materialize, measure
-from linkloom.sources.schemas import DOUBLE, INT, columns, small_table
+from linkloom.sources.schemas import DOUBLE, columns, small_table
 
 THRESHOLD = 0.7
 # The trees never see this fold, so it shows what their margins are worth.
@@ -33,6 +33,14 @@ CALIBRATION_FOLD = 0
 # Calibration is flat in places. This share of the trees' own estimate keeps their order there.
 UNCALIBRATED_SHARE = 0.001
 EXAMPLES_PER_TASK = 20_000
+# Leaves are kept too large for a tree to learn single wrong labels by heart.
+BOOSTING = {
+    "labelCol": "toxic",
+    "stepSize": 0.3,
+    "maxBins": 128,
+    "minInstancesPerNode": 3,
+    "minWeightFractionPerNode": 0.005,
+}
 
 
 @dataclass(frozen=True)
@@ -88,10 +96,8 @@ class ToxicityModel:
             .dropDuplicates(["key"])
             .sortWithinPartitions("key")
         )
-        booster = GBTClassifier(
-            labelCol="toxic", maxIter=num_trees, maxDepth=depth, stepSize=0.3, maxBins=128
-        )
-        trees = booster.setMinInstancesPerNode(3).setSeed(seed).fit(examples.where(for_trees))
+        booster = GBTClassifier(maxIter=num_trees, maxDepth=depth, seed=seed, **BOOSTING)
+        trees = booster.fit(examples.where(for_trees))
         calibration = _calibrate(_estimate(trees, examples.where(~for_trees)))
         return cls(found["toxic_share"], lexicon, trees, calibration)
 
@@ -149,8 +155,8 @@ def _estimate(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
 
 
 def _calibrate(estimated: DataFrame) -> IsotonicRegressionModel:
-    # The two ends keep the curve rising even if the fold happens to hold one label only.
-    schema = columns(estimate=DOUBLE, toxic=INT)
-    ends = small_table(estimated.sparkSession, [(0.0, 0), (1.0, 1)], schema)
+    # Where the fold has few examples, these points hold the curve to the trees' own estimate.
+    schema = columns(estimate=DOUBLE, toxic=DOUBLE)
+    prior = small_table(estimated.sparkSession, [(n / 10, n / 10) for n in range(11)], schema)
     curve = IsotonicRegression(featuresCol="estimate", labelCol="toxic", predictionCol="calibrated")
-    return curve.fit(estimated.select(schema.names).union(ends))
+    return curve.fit(estimated.select(schema.names).union(prior))

@@ -89,11 +89,16 @@ def dense_features(
     def count(places: np.ndarray) -> np.ndarray:
         return np.bincount(words.text_of[places], minlength=len(texts))
 
+    def variety(places: np.ndarray) -> np.ndarray:
+        uses = words.text_of[places] * len(words.spellings) + words.spelling_of[places]
+        return count(places[np.unique(uses, return_index=True)[1]])
+
     def character_rate(pattern: str) -> np.ndarray:
         return pc.count_substring_regex(texts, pattern).to_numpy() / characters
 
     grades = lexicon.grade(words.plain)[editions[words.text_of], words.spelling_of]
-    grades[words.where(pc.is_in(words.plain, pa.array(SEED_INSULTS)))] = GRADES["severe"]
+    listed = words.where(pc.is_in(words.plain, pa.array(SEED_INSULTS)))
+    grades[listed] = GRADES["severe"]
     insults, disguised = np.flatnonzero(grades), words.where(words.is_disguised)
     pronouns = words.where(pc.is_in(words.plain, pa.array(SECOND_PERSON)))
     distances = _distances(insults, pronouns, words.text_of)
@@ -102,10 +107,11 @@ def dense_features(
     is_long = pc.greater(pc.utf8_length(words.spellings), 2)
     shouted = words.where(pc.and_(is_long, pc.utf8_is_upper(words.spellings)))
 
-    hits = {name: count(insults[grades[insults] >= grade]) for name, grade in GRADES.items()}
+    hits = {name: insults[grades[insults] >= grade] for name, grade in GRADES.items()}
     return {
-        **{f"{name}_density": found / length for name, found in hits.items()},
-        **{f"{name}_count": found for name, found in hits.items()},
+        **{f"{name}_density": count(found) / length for name, found in hits.items()},
+        **{f"{name}_variety": variety(found) for name, found in hits.items()},
+        "listed_insult_density": count(listed) / length,
         "second_person_density": count(pronouns) / length,
         "second_person_proximity": proximity,
         "aimed_insult_density": count(insults[distances <= NEARBY_WORDS]) / length,

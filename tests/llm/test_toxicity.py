@@ -87,7 +87,7 @@ def test_features_worked_out_by_hand():
     texts = pa.array(["YOU are an 1d10t!", "meh gruxo mehr", "gruxo", ""])
     features = dense_features(texts, lexicon, np.array([0, 0, 1, 0]))
     expected = {
-        "mild_count": [1, 2, 0, 0],
+        "mild_variety": [1, 2, 0, 0],
         "strong_density": [1 / 4, 1 / 3, 0, 0],
         "severe_density": [1 / 4, 0, 0, 0],
         "second_person_proximity": [1 / 3, 0, 0, 0],
