@@ -141,5 +141,7 @@ def _located(files: DataFrame) -> DataFrame:
 
 
 def _at(located: DataFrame, locators: DataFrame, *, is_wanted: bool = True) -> DataFrame:
-    marked = mark_listed(located, locators, "row_index", within=["file"])
+    # A path would take several times the room of the bits that are listed under it.
+    sides = [rows.withColumn("file_hash", F.xxhash64("file")) for rows in (located, locators)]
+    marked = mark_listed(*sides, "row_index", within=["file_hash"])
     return marked.where(F.col("is_listed") == is_wanted)
