@@ -12,10 +12,12 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.llm.rows import boxed, mark_listed, text_or_empty
 from linkloom.plans.lineage import measure, observed, store, work_folder
 from linkloom.plans.skew import lookup
+from linkloom.plans.tuning import session_settings
 from linkloom.sources.schemas import BIGINT, STRING, columns, conform
 from linkloom.sources.tables import ParquetTable, verify_count
 from linkloom.sources.versioned import VersionedTable
@@ -28,6 +30,18 @@ LOCATOR = ["file", "row_index"]
 # Any run of ASCII white space other than a single space, which needs no replacing.
 UNEVEN_SPACE = r"[\x09-\x0D\x20](?:[\x09-\x0D\x20]+|(?<!\x20))"
 FILES_PER_BATCH = 1000
+STATE_STORE = "spark.sql.streaming.stateStore"
+STATE_SETTINGS = {
+    f"{STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Each batch uploads only its changes to the state.
+    f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state for a metric would cost a read for every write.
+    f"{STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    # Every partition would otherwise reserve megabytes of disk, however little it holds.
+    f"{STATE_STORE}.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -55,6 +69,10 @@ class ExactDeduplication(StreamJob):
         """Take in the files that have landed since the last run, and return the `result`."""
         return self.run(self.documents.stream(DOCUMENTS, files_per_batch))
 
+    def start(self, *streams: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        with session_settings(self.spark, STATE_SETTINGS):
+            return super().start(*streams, every=every)
+
     def result(self) -> DataFrame:
         """Each document's `doc_id`, `keep_id`, `group_size`, `kept`, `digest` and locator."""
         entries = self.ledger.read_all(LEDGER).withColumn("text", F.struct("digest", "variant"))
