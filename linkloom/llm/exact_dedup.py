@@ -136,7 +136,8 @@ class ExactDeduplication(StreamJob):
     def _texts(self, located: DataFrame) -> DataFrame:
         text = F.regexp_replace(text_or_empty(), UNEVEN_SPACE, " ")
         documents = located.select("row.*", *LOCATOR).withColumn("text", text)
-        return documents.withColumn("digest", self.digest(F.col("text")))
+        # A join on a nullable digest would have Spark test it on every row of the scanned files.
+        return documents.withColumn("digest", F.coalesce(self.digest(F.col("text")), F.lit("")))
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
