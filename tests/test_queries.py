@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
+from pytest import approx
 
 from linkloom.queries import all_queries
-from tests.comparing import assert_same_rows, run_sql, stated_sql
+from linkloom.sources.locations import REPORT_FILE
+from tests import worked_example
+from tests.comparing import assert_same_rows, run_sql, stated_sql, tuples
 from tests.conftest import AS_IF_HUGE
 from tests.crawls import odd_crawl, write_crawl
 from tests.laws import LAWS
@@ -28,6 +34,18 @@ ESTIMATES = [
 ]
 CASES = [(crawl, name) for crawl in ("sample", "odd", "linkless") for name in QUERIES]
 CASES += [("larger", name) for name in ESTIMATES]
+BY_HAND = {("worked", name): rows for name, rows in worked_example.EXPECTED.items()}
+BY_HAND["lopsided", "rank_outliers"] = worked_example.OUTLIERS
+# The part of its stored report in which each query tells how it went.
+REPORTS = {
+    "generate_and_load_links": lambda report: report["preview"][9],
+    "rank_and_publish": lambda report: report["top_pages"][19]["rank"],
+    "rank_and_publish_by_ranges": lambda report: report["mass_trace"][4]["iteration"] == 10,
+    "publish_ranks_int32": lambda report: report["quarantined_rows"],
+    "spam_page_classifier": lambda report: report["held_out_quality"]["auc"] > 0.5,
+    "rank_estimate_model": lambda report: report["held_out_quality"]["unexplained_variance"] < 1,
+    "link_suggestions": lambda report: report["held_out_quality"]["hits"] >= 0,
+}
 
 
 @pytest.fixture(scope="module")
@@ -37,30 +55,51 @@ def crawls(data_folder, tmp_path_factory):
         "larger": str(data_folder / "sf0.01"),
         "odd": write_crawl(tmp_path_factory.mktemp("odd"), **odd_crawl()),
         "linkless": write_crawl(tmp_path_factory.mktemp("linkless"), page_links=HALF_LINKS),
+        "worked": write_crawl(tmp_path_factory.mktemp("worked"), **worked_example.CRAWL),
+        "lopsided": write_crawl(
+            tmp_path_factory.mktemp("lopsided"), page_links=worked_example.LOPSIDED_LINKS
+        ),
     }
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, crawls):
-    """Small jobs leave most cores idle, so the selected cases run side by side."""
+    """Each case's rows and files. Small jobs leave cores idle, so the cases run side by side."""
 
     def run(crawl, name):
         session = spark.newSession()
         for setting, value in SETTINGS.get(crawl, {}).items():
             session.conf.set(setting, value)
-        return QUERIES[name](session, crawls[crawl]).toArrow()
+        result = QUERIES[name](session, crawls[crawl])
+        return result.toArrow(), result.inputFiles()
 
     tests = [item for item in request.session.items if "results" in item.fixturenames]
     selected = [(item.callspec.params["crawl"], item.callspec.params["name"]) for item in tests]
     pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(run, *case) for case in selected}
+    yield {case: pool.submit(run, *case) for case in dict.fromkeys(selected)}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("crawl", "name"), CASES)
 def test_query(results, crawls, crawl, name):
-    result, sql = results[crawl, name].result(), stated_sql(name)
+    (result, _), sql = results[crawl, name].result(), stated_sql(name)
     if sql:
         assert_same_rows(result, run_sql(sql, crawls[crawl]))
     else:
         LAWS[name](result, crawls[crawl])
+
+
+@pytest.mark.parametrize(("crawl", "name"), BY_HAND)
+def test_result_worked_out_by_hand(results, crawl, name):
+    result, _ = results[crawl, name].result()
+    assert sorted(tuples(result)) == [
+        tuple(approx(value) if isinstance(value, float) else value for value in row)
+        for row in sorted(BY_HAND[crawl, name])
+    ]
+
+
+@pytest.mark.parametrize(("crawl", "name"), [("sample", name) for name in REPORTS])
+def test_the_report_lies_beside_the_result(results, crawl, name):
+    _, files = results[crawl, name].result()
+    report = Path(urlparse(files[0]).path).parents[1] / REPORT_FILE
+    assert REPORTS[name](json.loads(report.read_text()))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
+from functools import partial
 from itertools import combinations, pairwise, permutations, product
 
 import pytest
@@ -25,13 +27,12 @@ from linkloom.operators.random_walks import walk_ranks
 from linkloom.operators.rank_reports import inlink_correlation, sample_by_rank
 from linkloom.operators.sinks import sinks
 from linkloom.operators.traversal import click_depths
-from linkloom.plans.lineage import store
 from linkloom.plans.tuning import session_settings
-from linkloom.sources.schemas import BIGINT, FETCHES, RANKS, columns
+from linkloom.sources.schemas import BIGINT, FETCHES, LINKS, RANKS, columns
 from tests import brute_force
 from tests.comparing import rows_of
 from tests.conftest import AS_IF_HUGE
-from tests.crawls import at
+from tests.crawls import at, write_table
 from tests.laws import expected_regions
 
 
@@ -40,6 +41,19 @@ def random_links(pages, links, seed=0):
     return [(dice.randrange(pages), dice.randrange(pages)) for _ in range(links)]
 
 
+@pytest.fixture
+def side_by_side(spark, tmp_path):
+    """Gives the rows of several operators, each on its own links. One alone leaves cores idle."""
+
+    def run(number, case):
+        operator, links = case
+        path = write_table(tmp_path / f"{number}.parquet", links, LINKS)
+        return rows_of(operator(spark.newSession().read.parquet(path)))
+
+    with ThreadPoolExecutor() as pool:
+        yield lambda cases: pool.map(run, range(len(cases)), cases)
+
+
 def test_islands_of_very_long_chains(frame):
     shuffled = random.Random(0).sample(range(1_000, 1_500), 500)
     links = frame([*pairwise(range(1_000)), *pairwise(shuffled)])
@@ -138,12 +152,12 @@ def test_core_numbers_of_long_chains_and_rings(frame, steps):
     assert len(steps) <= 40
 
 
-@pytest.mark.parametrize("seed", [2, 6, 42])
-def test_walks_on_a_small_ring_beside_many_dead_ends(frame, seed):
-    ring = [(page, (page + 1) % 100) for page in range(100)]
-    links = frame(ring + [(page, page + 1) for page in range(1_000, 21_000, 2)])
-    ranks = rows_of(walk_ranks(links, walks_per_page=10_000, seed=seed).where("page_id < 100"))
-    assert [rank for _, rank in ranks] == approx([1.0] * 100, rel=0.05)
+def test_walks_on_a_small_ring_beside_many_dead_ends(side_by_side):
+    links = [(page, (page + 1) % 100) for page in range(100)]
+    links += [(page, page + 1) for page in range(1_000, 21_000, 2)]
+    walks = [partial(walk_ranks, walks_per_page=10_000, seed=seed) for seed in (2, 6, 42)]
+    for ranks in side_by_side([(walk, links) for walk in walks]):
+        assert [rank for _, rank in ranks[:100]] == approx([1.0] * 100, rel=0.05)
 
 
 @pytest.mark.parametrize("least", [1, 5])
@@ -207,17 +221,23 @@ def test_cliques_on_a_ring_become_the_communities(frame):
     assert len({(page // 10, label) for page, label in found}) == 5
 
 
-@pytest.mark.parametrize(("out_links", "inside"), [(3, 0.9), (5, 0.7), (10, 0.45)])
-def test_large_sparse_sites_are_found_as_communities(frame, out_links, inside):
-    dice, size, pages = random.Random(1), 2_000, range(20_000)
+def ten_sites(out_links, inside):
+    """20,000 pages, whose links stay within their own site with at least the chance `inside`."""
+    dice = random.Random(1)
 
     def target(page):
         is_inside = dice.random() < inside
-        return page // size * size + dice.randrange(size) if is_inside else dice.choice(pages)
+        return page - page % 2_000 + dice.randrange(2_000) if is_inside else dice.randrange(20_000)
+
+    return [(page, target(page)) for page in range(20_000) for _ in range(out_links)]
+
 
-    links = [(page, target(page)) for page in pages for _ in range(out_links)]
-    found = brute_force.modularity(links, dict(rows_of(communities(store(frame(links))))))
-    assert found >= 0.9 * brute_force.modularity(links, {page: page // size for page in pages})
+def test_large_sparse_sites_are_found_as_communities(side_by_side):
+    webs = [ten_sites(3, 0.9), ten_sites(5, 0.7), ten_sites(10, 0.45)]
+    sites = {page: page // 2_000 for page in range(20_000)}
+    for links, found in zip(webs, side_by_side([(communities, links) for links in webs])):
+        ratio = brute_force.modularity(links, dict(found)) / brute_force.modularity(links, sites)
+        assert ratio >= 0.9
 
 
 def test_heavy_keys_are_found_among_many_more_keys_than_buckets(frame):
