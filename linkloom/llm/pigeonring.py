@@ -106,7 +106,9 @@ def spanning_links(fingerprints: DataFrame, ring: Ring, block_size: int) -> Data
     group, so a crowd of near copies gives about as many pairs as it has members.
     """
     ship_library(fingerprints.sparkSession)
-    cells = _cells(fingerprints, ring, block_size).repartition("cell").sortWithinPartitions("cell")
+    cells = _cells(fingerprints, ring, block_size).repartition("cell")
+    # A retried task must choose the same leaders, since part of its output may have been read.
+    cells = cells.sortWithinPartitions("cell", "fingerprint")
     return cells.mapInArrow(partial(_link_cells, ring), "fingerprint long, leader long").distinct()
 
 

@@ -83,7 +83,8 @@ def remove_repeated_spans(docs: DataFrame, length: SpanLength = SpanLength()) ->
         text_hash=F.xxhash64("text"),
     )
     texts = rows.select(*KEY, "row.text").where(F.col("text").isNotNull())
-    spans = texts.mapInArrow(
+    # In a fixed order, a retried task cuts the same slabs and salts the same spans.
+    spans = texts.sortWithinPartitions(*KEY).mapInArrow(
         partial(_hashed_spans, length),
         "doc_id long, text_hash long, start int, stop int, hash_a long, hash_b long, seen boolean",
     )
@@ -121,7 +122,7 @@ def _hashed_spans(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for slab in text_slabs(batch["text"]):
-            documents = sorted(set(zip(*batch[slab].to_pydict().values())))
+            documents = dict.fromkeys(zip(*batch[slab].to_pydict().values()))
             ids, text_hashes, texts = zip(*documents)
             starts, stops, digests = zip(*[_spans_of(text, length) for text in texts])
             counts = [len(some) for some in starts]
