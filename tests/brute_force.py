@@ -74,18 +74,26 @@ def strong_components(links: Links) -> dict[int, int]:
     return components
 
 
-def betweenness(links: Links) -> dict[int, float]:
-    targets = targets_of(links)
-    totals = dict.fromkeys(pages_of(links), 0.0)
-    for origin in totals:
-        distances, paths = search(origin, targets)
-        through: dict[int, float] = {}
-        for page in reversed(distances):
-            deeper = [other for other in targets[page] if distances[other] == distances[page] + 1]
-            through[page] = paths[page] * sum((1 + through[end]) / paths[end] for end in deeper)
-            if page != origin:
-                totals[page] += through[page]
-    return totals
+def betweenness(links: Links, most_origins: int = 2_000) -> dict[int, float]:
+    """Exact for up to `most_origins` pages, and beyond that scaled up from so many searches."""
+    pages, ends = np.unique(list(set(links)), return_inverse=True)
+    sources, targets = ends.reshape(-1, 2).T
+    origins = np.random.default_rng(0).permutation(len(pages))[:most_origins]
+    totals = np.zeros(len(pages))
+    for origin in origins:
+        paths, through = np.zeros((2, len(pages)))
+        paths[origin], levels = 1, []
+        is_new = paths > 0
+        while is_new.any():
+            leaving = np.flatnonzero(is_new[sources])
+            onward = leaving[paths[targets[leaving]] == 0]
+            arrivals = np.bincount(targets[onward], paths[sources[onward]], len(pages))
+            paths, is_new = paths + arrivals, arrivals > 0
+            levels.append((sources[onward], targets[onward]))
+        for near, far in reversed(levels[1:]):
+            through += np.bincount(near, paths[near] * (1 + through[far]) / paths[far], len(pages))
+        totals += through
+    return dict(zip(pages.tolist(), totals * len(pages) / len(origins)))
 
 
 def core_numbers(links: Links) -> list[tuple[int, int, int]]:

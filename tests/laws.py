@@ -226,7 +226,7 @@ def bridge_pages(rows, folder):
     links, estimates = simple_links(folder), {page: value for page, value, _ in rows}
     passable = {source for source, _ in links} & {target for _, target in links}
     assert all(min(found) >= 0 if page in passable else found == [0, 0] for page, *found in rows)
-    if not 0 < len(passable) <= 2_000:
+    if not passable:
         return None
     exact = brute_force.betweenness(links)
     found, best = (sorted(exact, key=scores.get)[-10:] for scores in (estimates, exact))

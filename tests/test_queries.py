@@ -23,6 +23,7 @@ HALF_LINKS = [(1, None), (None, 2)]
 SETTINGS = {"odd": {**AS_IF_HUGE, "spark.sql.session.timeZone": "America/St_Johns"}}
 # Quality can be measured only on a crawl with enough pages.
 ESTIMATES = [
+    "bridge_pages",
     "harmonic_centrality",
     "link_communities",
     "link_suggestions",
