@@ -21,7 +21,7 @@ from linkloom.streaming.live_graph import LiveInlinkCounts, LiveLinks, LiveRanks
 from linkloom.streaming.monitors import DeadLinkAlerts, HourlyChurn, LinkBursts
 from linkloom.streaming.outages import PageOutages
 from linkloom.streaming.tables import PartedTable, UpsertTable
-from tests.comparing import assert_same_rows, rows_of, run_sql, sql_rows
+from tests.comparing import assert_same_rows, plan_of, rows_of, run_sql, sql_rows
 from tests.crawls import at, odd_changes, odd_crawl, odd_fetches, write_crawl, write_table
 
 
@@ -207,6 +207,7 @@ def test_an_upsert_table_reads_and_rewrites_only_the_parts_that_are_touched(spar
     assert rows_of(ranks.read(before=2)) == [*zeros[:2], (9, 1.0), *zeros[4:]]
     found = ranks.matching(frame([(15,), (16,)], RANKS), ["page_id"], before=4)
     assert rows_of(found) == [(15, 0.0)] and parts_read(found) == {"part=1"}
+    assert "PushedFilters: [In(page_id" in plan_of(found)
 
 
 def test_a_run_frees_its_own_old_versions_and_no_others(spark, frame, folder):
