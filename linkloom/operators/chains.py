@@ -48,9 +48,9 @@ def shortcuts(links: DataFrame, *, two_way: bool = False) -> DataFrame | None:
 
 
 def with_shortcuts(links: DataFrame) -> DataFrame:
-    """Links over which the same pages reach each other, but in few steps either way."""
-    links, added = complete_links(links), shortcuts(links, two_way=True)
-    return links if added is None else links.union(store(added.select(ENDS)))
+    """Links over which the same pages reach each other, but in few steps; often just `links`."""
+    added = shortcuts(links, two_way=True)
+    return links if added is None else complete_links(links).union(store(added.select(ENDS)))
 
 
 def _link_pairs(links: DataFrame) -> DataFrame:

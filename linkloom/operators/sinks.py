@@ -9,15 +9,16 @@ from linkloom.functions.draws import scramble
 from linkloom.operators.chains import with_shortcuts
 from linkloom.operators.graph import Graph, is_own, own
 from linkloom.operators.links import complete_links, describe_ends, reverse
-from linkloom.operators.pagerank import pagerank
+from linkloom.operators.pagerank import rank_graph
 from linkloom.operators.traversal import run_until_quiet
 
 
 def sinks(links: DataFrame) -> DataFrame:
     """The strong components with a link inside and none leaving, and the rank that they trap."""
     links = complete_links(links)
-    quick = with_shortcuts(links)
-    members = _possible_sinks(Graph.build(quick), Graph.build(reverse(quick)))
+    graph, quick = Graph.build(links), with_shortcuts(links)
+    forward = graph if quick is links else Graph.build(quick)
+    members = _possible_sinks(forward, Graph.build(reverse(quick)))
     is_source = F.col("end") == 0
     crossings = (
         describe_ends(links, members, "left")
@@ -27,7 +28,7 @@ def sinks(links: DataFrame) -> DataFrame:
         .agg(F.count_if(is_source).alias("leaving"), F.count_if(~is_source).alias("entering_links"))
     )
     return (
-        members.join(pagerank(links), "page_id")
+        members.join(rank_graph(graph), "page_id")
         .groupBy("label")
         .agg(
             F.min("page_id").alias("sink_id"),
