@@ -10,7 +10,7 @@ import pytest
 from pytest import approx
 
 from linkloom import EmptyInputError, SettingsError
-from linkloom.jobs import generation, loading, maintenance, ranking, reporting
+from linkloom.jobs import crawling, generation, loading, maintenance, ranking, reporting
 from linkloom.jobs.resumable import RunReport, rank_resumably
 from linkloom.operators.changes import links_as_of
 from linkloom.sources import schemas
@@ -19,7 +19,7 @@ from linkloom.sources.schemas import CHANGES, COUNTED_LINKS, LINKS, RANKS
 from linkloom.sources.text_files import TextFolder
 from linkloom.sources.versioned import VersionedTable
 from tests import brute_force
-from tests.comparing import rows_of
+from tests.comparing import rows_of, tuples
 from tests.crawls import at, url
 
 WEB = [(0, 100), (0, 200), (0, 200), (100, 200), (200, 0), (349, 200), (100, 7)]
@@ -38,6 +38,25 @@ def test_generating_reports_what_was_stored(spark, table):
     assert len(report.preview) == 10 and set(report.preview) <= set(stored)
 
 
+def test_the_width_of_generated_ids_is_chosen_not_guessed(spark, table):
+    generation.load_generated_links(spark, table("wide"), num_pages=9, id_bits=64)
+    assert pq.read_table(table("wide").path).schema.types == ["int64", "int64"]
+    for settings in ({"num_pages": 2**31 + 1}, {"id_bits": 16}):
+        with pytest.raises(SettingsError, match="bits"):
+            generation.load_generated_links(spark, table("narrow"), **settings)
+
+
+def test_ranks_with_narrow_ids_quarantine_the_pages_that_do_not_fit(table):
+    links = [(2**31, 1), (1, -(2**31))]
+    source, expected = table("links", links), brute_force.ranks(links)
+    with pytest.raises(SettingsError, match="quarantine"):
+        ranking.publish_ranks(source, table("ranks"), id_bits=32)
+    report = ranking.publish_ranks(source, table("ranks"), id_bits=32, quarantine=table("bad"))
+    assert (report.stored_rows, report.quarantined_rows) == (2, 1)
+    assert pq.read_table(table("ranks").path).schema.types == ["int32", "double"]
+    assert rows_of(table("bad").read(RANKS)) == [(2**31, approx(expected[2**31]))]
+
+
 def test_publishing_replaces_the_ranks_and_reports_the_top(table):
     published, expected = table("ranks", STALE, RANKS), brute_force.ranks(WEB, 2)
     report = ranking.publish_ranks(table("links", WEB), published, iterations=2)
@@ -215,3 +234,42 @@ def test_redoing_a_date_replaces_only_that_date(table):
     redone = maintenance.backfill_ranks(links, changes, history, [second])
     assert redone == {second: 0}
     assert rows_of(history.read(schemas.RANK_HISTORY)) == [(first, 1, approx(1))]
+
+
+def test_merging_pages_stores_the_mapping_the_register_and_the_links(table):
+    urls = ["http://a.test/x", " HTTP://A.test/x// #top", "http://a.test/É", "http://a.test/é"]
+    register = [(page, 0, one) for page, one in enumerate([*urls, "#a", "/", None, None], 1)]
+    links = table("links", [(3, 1), (3, 2), (1, 2), (2, None), (9, 4)])
+    outputs = merged, catalog, mapping = table("merged"), table("smaller"), table("mapping")
+    loading.merge_pages(links, table("catalog", register, schemas.CATALOG), *outputs)
+    assert rows_of(mapping.read(schemas.MERGED_PAGES)) == [(2, 1)]
+    assert rows_of(catalog.read(schemas.CATALOG)) == [register[0], *register[2:]]
+    assert rows_of(merged.read(schemas.MERGED_LINKS)) == [(1, 1, 1, 1), (3, 1, 2, 1), (9, 4, 1, 0)]
+
+
+def test_every_link_is_stored_in_the_shard_of_its_source(table):
+    tables = table("links", WEB), table("catalog", [], schemas.CATALOG), table("out"), table("map")
+    loading.store_shards(*tables, num_shards=2)
+    shard_of = dict(rows_of(table("map").read(schemas.PAGE_SHARDS)))
+    stored = [
+        (*link, int(folder.name[-1]))
+        for folder in Path(table("out").path).glob("shard_id=*")
+        for link in tuples(pq.read_table(folder, columns=LINKS.names))
+    ]
+    assert sorted(stored) == sorted((*link, shard_of[link[0]]) for link in WEB)
+
+
+def test_a_partial_crawl_changes_only_the_sources_that_it_saw(table):
+    lines = table("lines", [(1, "a.csv", "1,2"), (2, "a.csv", "1,4")], schemas.LINES)
+    crawling.diff_crawls(table("links", [(1, 2), (1, 3), (2, 3)]), lines, table("changes"))
+    assert rows_of(table("changes").read(schemas.LINK_EDITS)) == [(1, 3, "remove"), (1, 4, "add")]
+
+
+def test_the_crawl_queue_takes_sites_in_rounds_and_is_stored_in_order(as_if_huge, table):
+    ranks = table("ranks", [(page, 9.0 - page) for page in range(6)], RANKS)
+    catalog = table("catalog", [(n, n // 5, url(n)) for n in range(7)], schemas.CATALOG)
+    fetches = table("fetches", [], schemas.FETCHES)
+    crawling.plan_crawl(ranks, catalog, fetches, table("queue"), date(2025, 3, 31), 2)
+    files = sorted(Path(table("queue").path).glob("*.parquet"))
+    pages = [page for path in files for page in pq.read_table(path)["page_id"].to_pylist()]
+    assert pages == [0, 1, 5, 6, 2, 3, 4]
