@@ -29,7 +29,8 @@ LEDGER = columns(doc_id=BIGINT, digest=STRING, variant=STRING, file=STRING, row_
 LOCATOR = ["file", "row_index"]
 # Any run of ASCII white space other than a single space, which needs no replacing.
 UNEVEN_SPACE = r"[\x09-\x0D\x20](?:[\x09-\x0D\x20]+|(?<!\x20))"
-FILES_PER_BATCH = 1000
+# Every batch rereads the files that hold its witnesses, so a backlog is best taken in few batches.
+FILES_PER_BATCH = 250_000
 STATE_STORE = "spark.sql.streaming.stateStore"
 STATE_SETTINGS = {
     f"{STATE_STORE}.providerClass": (

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import json
-import os
 import random
 import struct
 from collections import Counter
 from functools import cache
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +29,7 @@ from tests.llm.texts import (
     assert_clashing_columns_survive,
     bag,
     odd_documents,
+    path_of,
     with_clashing_columns,
 )
 
@@ -39,10 +38,6 @@ TRICKY = [" ", "  ", "\n", "'s", "'LL", "<|endoftext|>", "<|startoftext|>", "é"
 TRICKY += ["ΑΣ", "\u00a0", "\u2003", "\x1c", "\x85", "\uffff", "12", "the", "...", "😀", "中"]
 
 
-def path_of(name: str) -> Path:
-    return Path(os.environ["TOKENIZER_DIR"], name)
-
-
 @cache
 def both(name: str) -> tuple[Vocabulary, Tokenizer]:
     description = path_of(name).read_text(encoding="utf-8")

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import re
 import struct
 from collections import Counter
 from hashlib import sha256
-from pathlib import Path
 from zlib import crc32
 
 import pytest
@@ -21,7 +19,12 @@ from tests.brute_force import chance_of_outscoring
 from tests.comparing import assert_same_rows, rows_of, run_sql, sql_rows
 from tests.crawls import write_table
 from tests.llm import plain
-from tests.llm.texts import odd_documents, with_clashing_columns
+from tests.llm.texts import odd_documents, path_of, with_clashing_columns
+
+
+@pytest.fixture(autouse=True)
+def tokenizer_file():
+    return path_of(queries.TOKENIZER_FILE)
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +38,7 @@ def texts(folder):
 
 
 def token_digests(texts):
-    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)))
+    tokenizer = Tokenizer.from_file(str(path_of(queries.TOKENIZER_FILE)))
     for doc_id, text in texts.items():
         ids = tokenizer.encode(text, add_special_tokens=False).ids
         packed, decoded = struct.pack(f"<{len(ids)}I", *ids), tokenizer.decode(ids, False).encode()

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter
+from pathlib import Path
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,12 @@ CLASHING = """
 """.split()
 
 
+def path_of(tokenizer: str) -> Path:
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR does not name the folder of the tokenizer files")
+    return Path(os.environ["TOKENIZER_DIR"], tokenizer)
+
+
 def prose(seed: int, words: int, sentence: int = 9) -> str:
     """Sentences of invented words, the same for the same seed."""
     dice = random.Random(seed)
