@@ -3,7 +3,7 @@
 Leaf i of a word's tree holds the rank of the pair that starts at symbol i, and then i itself. Every
 other node holds the least of its children, so the root names the leftmost merge of the lowest rank.
 A merge changes three leaves and the paths above them: a word of n symbols takes O(n log n) steps.
-Words of similar length take their steps together, as the rows of one array.
+Words of similar length take their steps together, as the rows of one array, until few are left.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from linkloom.llm.workers import offsets_of
 BLANK = -1
 # The leaves of all trees that are worked on together. So many stay in the processor's cache.
 LEAVES_AT_ONCE = 2**16
+# For fewer words than this, a step on arrays costs more than a step on each word by itself.
+FEWEST_TOGETHER = 16
 
 
 class Merges:
@@ -26,7 +28,7 @@ class Merges:
 
     def __init__(self, pairs: Sequence[Sequence[str]], ids: Mapping[str, int]) -> None:
         ranks = {_pair_key(ids[left], ids[right]): n for n, (left, right) in enumerate(pairs)}
-        self._unmergeable = len(pairs)
+        self._rank_of, self._unmergeable = ranks, len(pairs)
         self._pairs = pd.Index(list(ranks), dtype=np.int64)
         # The last entry answers for the pairs that are not found.
         self._ranks = np.array([*ranks.values(), self._unmergeable])
@@ -68,6 +70,8 @@ class Merges:
 
         nodes, words = trees.reshape(-1), np.arange(count)
         while len(words := words[trees[words, 1] >> height < self._unmergeable]):
+            if len(words) < FEWEST_TOGETHER:
+                break
             roots = trees[words, 1]
             left = words * width + (roots & (width - 1))
             right = after[left]
@@ -81,6 +85,32 @@ class Merges:
             for _ in range(height):
                 child, node = tree + node, node >> 1
                 nodes[tree + node] = np.minimum(nodes[child], nodes[child ^ 1])
+        for word in words.tolist():
+            self._merge_one(word * width, *map(memoryview, (trees[word], symbols, before, after)))
+
+    def _merge_one(
+        self,
+        first: int,
+        tree: memoryview,
+        symbols: memoryview,
+        before: memoryview,
+        after: memoryview,
+    ) -> None:
+        """Take the remaining steps of the word whose places begin at `first`."""
+        width, merged = len(tree) // 2, memoryview(self._merged)
+        while tree[1] // width < self._unmergeable:
+            left = first + tree[1] % width
+            right = after[left]
+            symbols[left], symbols[right] = merged[tree[1] // width], BLANK
+            after[left] = after[right]
+            before[after[left]] = left
+
+            for at in (before[left], right, left):
+                pair, node = _pair_key(symbols[at], symbols[after[at]]), width + at - first
+                least = self._rank_of.get(pair, self._unmergeable) * width + at - first
+                while node and tree[node] != least:
+                    tree[node] = least
+                    least, node = min(least, tree[node ^ 1]), node >> 1
 
 
 def _pair_key(left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray | int:

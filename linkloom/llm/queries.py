@@ -72,8 +72,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     corpus = Corpus(spark, folder)
     shown = F.regexp_extract("url", DOCUMENT_IN_URL, 1).try_cast("long").alias("doc_id")
     is_bad = F.bool_or((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("is_bad")
-    reviews = corpus.read("labels").groupBy("doc_id").agg(is_bad)
-    pages = lookup(corpus.read("pages").select("page_id", "url", shown), reviews, "doc_id", "left")
+    labels = corpus.read("labels").groupBy("doc_id").agg(is_bad)
+    pages = lookup(corpus.read("pages").select("page_id", "url", shown), labels, "doc_id", "left")
     return judge_urls(pages, URL_RULES, is_bad=F.col("is_bad")).drop("doc_id", "url", "is_bad")
 
 

@@ -56,7 +56,7 @@ def test_the_tree_finds_the_leftmost_merge_of_the_lowest_rank():
     pairs = [("a", "a"), ("b", "a"), ("aa", "b"), ("aa", "aa"), ("a", "ba"), ("ba", "ba")]
     tokens = ["a", "b", *map("".join, pairs)]
     merges, dice = Merges(pairs, {token: n for n, token in enumerate(tokens)}), random.Random(0)
-    words = [dice.choices("aab", k=length) for length in [*range(1, 70), 300]]
+    words = [dice.choices("aab", k=length) for length in [*range(1, 70)] * 9 + [300]]
     symbols = np.array([tokens.index(letter) for word in words for letter in word])
     merged = merges.apply(symbols, np.array([len(word) for word in words]))
     for word in words:
@@ -76,7 +76,7 @@ def test_any_text_is_encoded_as_the_package_does(name, texts):
 @pytest.mark.parametrize("name", [WORD_ENDS, LOSSLESS])
 def test_every_settled_character_and_a_very_long_word(name):
     settled = regex.findall(f"[{SETTLED}]", "".join(map(chr, range(0xD800))))
-    assert_same_as_package(name, [f"a{one}1{one}. {one} " for one in settled] + ["lalo" * 1_500])
+    assert_same_as_package(name, [f"a{one}1{one}. {one} " for one in settled] + ["lalo" * 50_000])
 
 
 def test_odd_rows_make_the_round_trip(docs):
