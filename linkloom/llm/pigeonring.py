@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.draws import scramble, uniform
-from linkloom.llm.workers import ship_library
+from linkloom.llm.workers import offsets_of, ship_library, slabs
 from linkloom.plans.skew import each_below, lookup
 
 BITS = 64
@@ -30,6 +30,9 @@ SHORTEST_KEY = 18
 # The number of keys grows steeply with the segments that they must be able to leave out.
 MOST_WILDCARDS = 3
 SAMPLES_PER_BLOCK = 32
+# Passes over a cell compare a row with every nth later one. The last leaves no pair out.
+STRIDES = (128, 16, 1)
+PAIRS_AT_ONCE = 2**17
 
 
 @dataclass(frozen=True)
@@ -150,24 +153,41 @@ def _cells(fingerprints: DataFrame, ring: Ring, block_size: int) -> DataFrame:
 
 
 def _link_cells(ring: Ring, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each row with the next, the next but one and so on, for many cells at once."""
-    for cells, fingerprints, starts in _whole_cells(batches):
-        rows = np.arange(len(cells))
-        leaders, left = rows.copy(), rows
-        for gap in range(1, len(cells)):
-            left = left[left + gap < len(cells)]
-            left = left[cells[left] == cells[left + gap]]
-            if not len(left):
-                break
-            apart = left[leaders[left] != leaders[left + gap]]
-            differences = (fingerprints[apart] ^ fingerprints[apart + gap]).view(np.uint64)
-            viable = ring.viable(differences, starts[apart])
-            linked = apart[viable[np.bitwise_count(differences[viable]) <= ring.max_distance]]
-            leaders = _united(leaders, linked, linked + gap)
-        led = leaders != rows
-        yield pa.record_batch(
-            {"fingerprint": fingerprints[led], "leader": fingerprints[leaders[led]]}
-        )
+    """Link the rows within each cell, for many cells at once.
+
+    Each pass moves a cell's largest group to its end, and compares only the rows before that with
+    later ones. Sparse passes connect most of a crowd of near copies, and leave the full one little.
+    """
+    for columns in _whole_cells(batches):
+        cells, rows = columns[0], np.arange(columns.shape[1])
+        leaders, lasts = rows.copy(), np.searchsorted(cells, cells, "right") - 1
+        for stride in STRIDES:
+            order = np.lexsort((leaders, np.bincount(leaders)[leaders], cells))
+            columns, leaders = columns[:, order], np.argsort(order)[leaders[order]]
+            partners = np.where(leaders == leaders[lasts], 0, (lasts - rows) // stride)
+            leaders = _linked(ring, columns, leaders, partners, stride)
+
+        fingerprints, least = columns[1], columns[1].copy()
+        np.minimum.at(least, leaders, fingerprints)
+        led = least[leaders] != fingerprints
+        yield pa.record_batch({"fingerprint": fingerprints[led], "leader": least[leaders[led]]})
+
+
+def _linked(
+    ring: Ring, columns: np.ndarray, leaders: np.ndarray, partners: np.ndarray, stride: int
+) -> np.ndarray:
+    """The leaders after comparing each row with so many later `partners`, `stride` rows apart."""
+    _, fingerprints, starts = columns
+    for slab in slabs(pa.array(partners), PAIRS_AT_ONCE):
+        counts = partners[slab]
+        ones = np.repeat(np.arange(slab.start, slab.stop), counts)
+        steps = np.arange(1, len(ones) + 1) - np.repeat(offsets_of(counts)[:-1], counts)
+        others = ones + steps * stride
+        differences = (fingerprints[ones] ^ fingerprints[others]).view(np.uint64)
+        viable = ring.viable(differences, starts[ones])
+        close = viable[np.bitwise_count(differences[viable]) <= ring.max_distance]
+        leaders = _united(leaders, ones[close], others[close])
+    return leaders
 
 
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -182,7 +202,7 @@ def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 
 def _united(leaders: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Each row's leader, the first row of its group, after joining the groups of these pairs."""
+    """Each row's leader, which stands for its group, after joining the groups of these pairs."""
     while (apart := leaders[ones] != leaders[others]).any():
         pairs = np.sort([leaders[ones[apart]], leaders[others[apart]]], axis=0)
         np.minimum.at(leaders, pairs[1], pairs[0])
