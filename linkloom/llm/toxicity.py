@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from linkloom.errors import SettingsError
 from linkloom.functions.draws import DEFAULT_SEED, scramble
-from linkloom.llm.rows import boxed, document_key, text_or_empty
+from linkloom.llm.rows import boxed, text_or_empty
 from linkloom.llm.toxicity_features import dense_features
 from linkloom.llm.toxicity_lexicon import FOLDS, FULL_EDITION, learn_lexicon
 from linkloom.llm.workers import ship_library, text_slabs
-from linkloom.plans.lineage import materialize, measure
+from linkloom.plans.lineage import materialize, scratch_space, store, tally
 from linkloom.sources.schemas import DOUBLE, columns, small_table
 
 THRESHOLD = 0.7
@@ -66,36 +66,35 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from the documents for which `labels` has `toxic` as 0 or 1, by `doc_id`.
 
-        At most `max_examples` distinct texts are used, chosen by their hashes. Copies of a text are
-        one example with the label that most have, toxic on a tie. Other labels, and rows without an
-        id, are ignored. If the trees would not see both labels, as with an empty table, the model
-        gives every text the toxic share of the examples, or 0.
+        At most `max_examples` documents are used, drawn at random. Copies of a text are one example
+        with the label that most have, toxic on a tie. Other labels, and rows without an id, are
+        ignored. If the trees would not see both labels, as with an empty table, the model gives
+        every text the toxic share of the examples, or 0.
         """
         if min(max_examples, lexicon_size, num_trees, depth) < 1:
             raise SettingsError("the sizes of a toxicity model must be positive")
         spark = docs.sparkSession
         for_trees = F.col("fold") != CALIBRATION_FOLD
-        chosen, found = measure(
-            _choose_examples(docs, labels, max_examples, seed),
-            count=F.count("*"),
-            toxic_share=F.avg("toxic"),
-            share_for_trees=F.avg(F.when(for_trees, F.col("toxic"))),
-        )
-        if found["share_for_trees"] in (None, 0, 1):
-            return cls(found["toxic_share"] or 0.0)
-
-        ship_library(spark)
-        texts = docs.select(document_key().alias("key"), text_or_empty().alias("text"))
-        examples = texts.join(F.broadcast(chosen), "key")
-        lexicon = spark.sparkContext.broadcast(learn_lexicon(examples, lexicon_size))
-        features = _features(lexicon, edition=F.col("fold")).alias("features")
-        # A fixed layout makes the trees independent of how the documents are partitioned.
-        examples = materialize(
-            examples.select("key", "fold", "toxic", features)
-            .repartition(found["count"] // EXAMPLES_PER_TASK + 1, "key")
-            .dropDuplicates(["key"])
-            .sortWithinPartitions("key")
-        )
+        with scratch_space():
+            texts = store(_examples(docs, labels, max_examples, seed))
+            found = tally(
+                texts,
+                count=F.count("*"),
+                toxic_share=F.avg("toxic"),
+                share_for_trees=F.avg(F.when(for_trees, F.col("toxic"))),
+            )
+            if found["share_for_trees"] in (None, 0, 1):
+                return cls(found["toxic_share"] or 0.0)
+
+            ship_library(spark)
+            lexicon = spark.sparkContext.broadcast(learn_lexicon(texts, lexicon_size))
+            features = _features(lexicon, edition=F.col("fold")).alias("features")
+            # A fixed layout makes the trees independent of how the documents are partitioned.
+            examples = materialize(
+                texts.select("draw", "fold", "toxic", features)
+                .repartition(found["count"] // EXAMPLES_PER_TASK + 1, "draw")
+                .sortWithinPartitions("draw")
+            )
         booster = GBTClassifier(maxIter=num_trees, maxDepth=depth, seed=seed, **BOOSTING)
         trees = booster.fit(examples.where(for_trees))
         calibration = _calibrate(_estimate(trees, examples.where(~for_trees)))
@@ -123,17 +122,26 @@ class ToxicityModel:
         return calibrated.withColumn("score", F.col("calibrated") + shift)
 
 
-def _choose_examples(docs: DataFrame, labels: DataFrame, count: int, seed: int) -> DataFrame:
-    """The `key`, `toxic` and `fold` of up to `count` labelled documents with distinct texts."""
-    known = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
-    return (
-        docs.select("doc_id", document_key().alias("key"))
-        .join(known.groupBy("doc_id").agg(F.avg("toxic").alias("toxic")), "doc_id")
-        .groupBy(scramble(seed, "key.hash").alias("draw"))
-        .agg(F.min("key").alias("key"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
-        .orderBy("draw")
+def _examples(docs: DataFrame, labels: DataFrame, count: int, seed: int) -> DataFrame:
+    """The distinct texts of up to `count` labelled documents, with `toxic`, a `draw` and a `fold`.
+
+    The sample is drawn from the ids alone, so the corpus's texts are read once and not shuffled.
+    """
+    chosen = (
+        labels.where(F.col("toxic").cast("int").isin(0, 1))
+        .groupBy("doc_id")
+        .agg(F.avg(F.col("toxic").cast("int")).alias("toxic"))
+        .join(docs.select("doc_id").distinct(), "doc_id")
+        .orderBy(scramble(seed, "doc_id"))
         .limit(count)
-        .select("key", "toxic", F.pmod("draw", FOLDS).cast("int").alias("fold"))
+    )
+    return (
+        docs.select("doc_id", text_or_empty().alias("text"))
+        .join(F.broadcast(chosen), "doc_id")
+        .groupBy("text")
+        .agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
+        .withColumn("draw", scramble(seed, F.xxhash64("text")))
+        .withColumn("fold", F.pmod("draw", FOLDS).cast("int"))
     )
 
 
