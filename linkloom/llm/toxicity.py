@@ -167,4 +167,6 @@ def _calibrate(estimated: DataFrame) -> IsotonicRegressionModel:
     schema = columns(estimate=DOUBLE, toxic=DOUBLE)
     prior = small_table(estimated.sparkSession, [(n / 10, n / 10) for n in range(11)], schema)
     curve = IsotonicRegression(featuresCol="estimate", labelCol="toxic", predictionCol="calibrated")
-    return curve.fit(estimated.select(schema.names).union(prior))
+    points = estimated.select(schema.names).union(prior).groupBy("estimate")
+    pooled = points.agg(F.avg("toxic").alias("toxic"), F.count("*").alias("texts"))
+    return curve.setWeightCol("texts").fit(pooled)
