@@ -25,6 +25,8 @@ SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])|["'”’
 KEY = ["doc_id", "text_hash"]
 ADDED = ["removed_sentences", "removed_chars"]
 GREATEST_ID = 2**63 - 1
+# A task remembers so many repeated spans from slab to slab. That affects balance, not results.
+REMEMBERED_SPANS = 20_000
 
 
 @dataclass(frozen=True)
@@ -108,8 +110,8 @@ def sentences_of(text: str) -> list[str]:
 def _repeats(spans: DataFrame) -> DataFrame:
     """Match the spans of the whole corpus by hash, in one shuffle, and keep all but the first.
 
-    A span that its own slab of texts has already `seen` is known to be a repeat. It is salted, so
-    however common a span is, at most one occurrence per slab meets the others.
+    A span that its own task has already `seen` is known to be a repeat, and is salted. So, as with
+    a partial aggregate, even the commonest span sends only a few rows from each task to one place.
     """
     salted = F.when(F.col("seen"), F.xxhash64(*KEY, "start", "stop")).otherwise(F.col("hash_a"))
     occurrences = Window.partitionBy("hash_a", "hash_b").orderBy(*KEY, "start")
@@ -120,6 +122,7 @@ def _repeats(spans: DataFrame) -> DataFrame:
 def _hashed_spans(
     length: SpanLength, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    common = np.empty((0, 2), np.int64)
     for batch in batches:
         for slab in text_slabs(batch["text"]):
             documents = dict.fromkeys(zip(*batch[slab].to_pydict().values()))
@@ -127,6 +130,7 @@ def _hashed_spans(
             starts, stops, digests = zip(*[_spans_of(text, length) for text in texts])
             counts = [len(some) for some in starts]
             hashes = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+            seen, common = _seen_before(hashes, common)
             yield pa.record_batch(
                 {
                     "doc_id": np.repeat(ids, counts),
@@ -135,7 +139,7 @@ def _hashed_spans(
                     "stop": np.concatenate(stops).astype(np.int32),
                     "hash_a": hashes[:, 0],
                     "hash_b": hashes[:, 1],
-                    "seen": _seen_before(hashes),
+                    "seen": seen,
                 }
             )
 
@@ -149,11 +153,16 @@ def _spans_of(text: str, length: SpanLength) -> tuple[np.ndarray, np.ndarray, by
     return starts, stops, b"".join(map(xxh3_128_digest, map(b"".join, spans)))
 
 
-def _seen_before(hashes: np.ndarray) -> np.ndarray:
-    order = np.argsort(hashes[:, 0], kind="stable")
-    seen = np.zeros(len(hashes), bool)
-    seen[order[1:]] = (hashes[order[1:]] == hashes[order[:-1]]).all(axis=1)
-    return seen
+def _seen_before(hashes: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which hashes come earlier too, or are `common`; and the common ones for the next slab."""
+    both = np.vstack([common, hashes])
+    order = np.argsort(both[:, 0], kind="stable")
+    repeats = (both[order[1:]] == both[order[:-1]]).all(axis=1)
+    seen = np.zeros(len(both), bool)
+    seen[order[1:]] = repeats
+    _, firsts, counts = np.unique(both[seen, 0], return_index=True, return_counts=True)
+    commonest = firsts[np.argsort(-counts, kind="stable")[:REMEMBERED_SPANS]]
+    return seen[len(common) :], both[seen][commonest]
 
 
 def _cut(text: Column, cuts: Column) -> Column:
