@@ -47,8 +47,6 @@ def rotate_perspectives(
     )
     parts = (
         _in_parts(turns, part_turns)
-        # Collecting before the shuffle would save nothing, so the plain rows are shuffled.
-        .repartition("dialogue", "part")
         .groupBy("dialogue", "part")
         .agg(F.sort_array(F.collect_list(F.struct(*ORDER))).alias("turns"))
     )
