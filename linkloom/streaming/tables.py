@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkloom.plans.lineage import store
+from linkloom.plans.pruning import among_few
 from linkloom.plans.skew import Details, latest_per_key, lookup
 from linkloom.sources.schemas import BIGINT, columns, conform
 from linkloom.sources.versioned import VersionedTable
 
 MOST_LAYERS = 16
-# Up to so many wanted ids are named in the scan, which can then skip most pages of a sorted file.
-MOST_NAMED_IDS = 5_000
 
 
 def hashed(count: int, *keys: str) -> Column:
@@ -73,7 +72,7 @@ class PartedTable:
             return self._scan([]).drop("_version")
         parts = {part + offset for part in self.parts_of(wanted) for offset in reach}
         values = Details.of(wanted.select(*on).distinct())
-        may_match = _among_few(values.rows, on[0])
+        may_match = among_few(values.rows, on[0])
         return self._combined(
             [layers[part] for part in parts & layers.keys()],
             keep=lambda rows: lookup(rows.where(may_match), values, on, "left_semi"),
@@ -139,12 +138,3 @@ class UpsertTable(PartedTable):
         later = super()._combined([layers[1:] for layers in parts], keep, newest)
         changed = Details.of(latest_per_key(later, self.keys, ["_version"]))
         return lookup(first, changed, self.keys, "left_anti").unionByName(changed.rows)
-
-
-def _among_few(wanted: DataFrame, column: str) -> Column:
-    """A filter that Parquet can apply, and that all wanted rows pass."""
-    if wanted.schema[column].dataType == BIGINT:
-        ids = wanted.select(column).dropna().distinct().limit(MOST_NAMED_IDS + 1).collect()
-        if 0 < len(ids) <= MOST_NAMED_IDS:
-            return F.expr(f"{column} IN ({', '.join(f'{one}L' for (one,) in ids)})")
-    return F.lit(True)
