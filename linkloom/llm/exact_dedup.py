@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.llm.rows import boxed, mark_listed, text_or_empty
 from linkloom.plans.lineage import measure, observed, store, work_folder
+from linkloom.plans.pruning import among_few
 from linkloom.plans.skew import lookup
 from linkloom.plans.tuning import session_settings
 from linkloom.sources.schemas import BIGINT, STRING, columns, conform
@@ -129,10 +130,9 @@ class ExactDeduplication(StreamJob):
         return variants
 
     def _fetch(self, locators: DataFrame) -> DataFrame:
-        """The documents at these locators. Only the files that hold one are opened."""
-        files = [row.file for row in locators.select("file").distinct().collect()]
+        """The documents at these locators. If few files hold one, only those are opened."""
         table = locators.sparkSession.read.schema(DOCUMENTS).parquet(self.documents.path)
-        return self._texts(_at(_located(table).where(F.col("file").isin(files)), locators))
+        return self._texts(_at(_located(table), locators))
 
     def _texts(self, located: DataFrame) -> DataFrame:
         text = F.regexp_replace(text_or_empty(), UNEVEN_SPACE, " ")
@@ -162,6 +162,10 @@ def _located(files: DataFrame) -> DataFrame:
 
 def _at(located: DataFrame, locators: DataFrame, *, is_wanted: bool = True) -> DataFrame:
     # A path would take several times the room of the bits that are listed under it.
-    sides = [rows.withColumn("file_hash", F.xxhash64("file")) for rows in (located, locators)]
-    marked = mark_listed(*sides, "row_index", within=["file_hash"])
+    located, locators = (
+        rows.withColumn("file_hash", F.xxhash64("file")) for rows in (located, locators)
+    )
+    if is_wanted:
+        located = located.where(among_few(locators, "file_hash"))
+    marked = mark_listed(located, locators, "row_index", within=["file_hash"])
     return marked.where(F.col("is_listed") == is_wanted)

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from linkloom.llm.exact_dedup import ExactDeduplication, drop_exact_duplicates
+from linkloom.plans import pruning
 from linkloom.sources.tables import ParquetTable
 from linkloom.sources.versioned import VersionedTable
 from tests.comparing import rows_of
@@ -99,6 +100,25 @@ def test_a_witness_that_cannot_be_fetched_stops_the_job(land, job):
         job().catch_up()
 
 
+def test_a_file_without_a_needed_witness_is_not_opened_again(land, job, tmp_path):
+    first, other, later = [(1, "same")], [(2, "other")], [(3, "same")]
+    land("first", first)
+    land("other", other)
+    job().catch_up()
+    # Corrupted for the test: opening this file would fail the job.
+    (tmp_path / "my docs" / "other.parquet").write_bytes(b"no longer a Parquet file")
+    land("later", later)
+    assert bag(job().catch_up().select(DECISION)) == by_grouping(first + other + later)
+
+
+def test_hits_in_too_many_files_to_name_are_all_checked(land, job, monkeypatch):
+    monkeypatch.setattr(pruning, "MOST_NAMED_IDS", 1)
+    rows = [(n, f"text {n % 2}") for n in range(5)]
+    for row in rows:
+        land(f"file-{row[0]}", [row])
+    assert bag(job().catch_up().select(DECISION)) == by_grouping(rows)
+
+
 def test_dropping_keeps_one_row_of_each_text(docs):
     kept = drop_exact_duplicates(with_clashing_columns(docs(odd_documents()), "kept"))
     expected = [(row[0],) for row in by_grouping(odd_documents()).elements() if row[-1]]
