@@ -22,7 +22,11 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.draws import scramble, uniform
 from linkloom.llm.workers import offsets_of, ship_library, slabs
-from linkloom.plans.skew import each_below, lookup
+from linkloom.operators.components import islands
+from linkloom.operators.links import ENDS
+from linkloom.plans.lineage import store
+from linkloom.plans.ordering import running_totals
+from linkloom.plans.skew import Details, each_below, lookup
 
 BITS = 64
 # Shorter keys would save few rows, and let unrelated fingerprints crowd the buckets.
@@ -105,14 +109,45 @@ class Ring:
 def spanning_links(fingerprints: DataFrame, ring: Ring, block_size: int) -> DataFrame:
     """Pairs `fingerprint`, `leader` that connect just what the links within the distance connect.
 
-    `fingerprints` must be distinct and stored. A task reduces the links that it finds to a star per
-    group, so a crowd of near copies gives about as many pairs as it has members.
+    `fingerprints` must be distinct and stored. They are compared in *cells* of bounded size, and
+    most buckets are one cell. A crowded bucket is sorted and cut into cells, which connects nearly
+    all of a crowd of near copies at linear cost. Only the rows that this leaves outside the
+    bucket's largest island are then compared with all of its rows.
     """
     ship_library(fingerprints.sparkSession)
-    cells = _cells(fingerprints, ring, block_size).repartition("cell")
-    # A retried task must choose the same leaders, since part of its output may have been read.
-    cells = cells.sortWithinPartitions("cell", "fingerprint")
-    return cells.mapInArrow(partial(_link_cells, ring), "fingerprint long, leader long").distinct()
+    buckets = _buckets(fingerprints, ring)
+    crowded = Details.of(_crowded(fingerprints, ring, block_size))
+    if not crowded.num_bytes:
+        return _links_within(buckets, F.col("bucket"), ring)
+
+    crowds = store(lookup(buckets, crowded, "bucket", "left_semi"))
+    placed = running_totals(crowds, ["fingerprint"], ["bucket"], place=F.lit(1)).unionByName(
+        lookup(buckets, crowded, "bucket", "left_anti"), allowMissingColumns=True
+    )
+    run = F.xxhash64("bucket", F.ceil(F.col("place") / block_size))
+    links = store(_links_within(placed, run, ring))
+    crowds = crowds.join(linked_islands(links), "fingerprint", "left")
+    crowds = store(crowds.withColumn("island", F.coalesce("island", "fingerprint")))
+    return links.union(_links_of_strays(crowds, ring, block_size))
+
+
+def linked_islands(links: DataFrame) -> DataFrame:
+    """Each linked `fingerprint` with its `island`, the least fingerprint that links lead to.
+
+    Each hangs on the least of its leaders, its `anchor`. Only the leaders, which are few even in a
+    huge group of near copies, then take part in the search for islands.
+    """
+    # A leader counts as one of its own leaders.
+    ends = links.select(F.explode(F.array("fingerprint", "leader")), "leader")
+    ends = store(ends.toDF("fingerprint", "leader").distinct())
+    anchors = Details.of_stored(
+        store(ends.groupBy("fingerprint").agg(F.min("leader").alias("anchor")))
+    )
+    bridges = lookup(ends, anchors, "fingerprint").where(F.col("anchor") != F.col("leader"))
+    joined = islands(store(bridges.select("anchor", "leader").toDF(*ENDS).distinct()))
+    joined = joined.selectExpr("page_id AS anchor", "component_id AS island")
+    placed = lookup(anchors.rows, joined, "anchor", "left")
+    return placed.select("fingerprint", F.coalesce("island", "anchor").alias("island"))
 
 
 def _buckets(fingerprints: DataFrame, ring: Ring) -> DataFrame:
@@ -129,27 +164,51 @@ def _signed(bits: int) -> int:
     return int.from_bytes(bits.to_bytes(8), signed=True)
 
 
-def _cells(fingerprints: DataFrame, ring: Ring, block_size: int) -> DataFrame:
-    """Deal the fingerprints into cells of bounded size, in which all pairs of a bucket meet.
+def _crowded(fingerprints: DataFrame, ring: Ring, block_size: int) -> DataFrame:
+    """The buckets of over two blocks, going by a sample, which affects only the balance."""
+    share = min(1.0, SAMPLES_PER_BLOCK / block_size)
+    sample = _buckets(fingerprints.where(uniform(0, "fingerprint") < share), ring)
+    sizes = sample.groupBy("bucket").count()
+    return sizes.where(F.col("count") > 2 * share * block_size).select("bucket")
+
 
-    A crowded bucket is cut into blocks, and has a cell for each pair of them. Its size is estimated
-    from a sample, which affects only the balance.
+def _links_of_strays(crowds: DataFrame, ring: Ring, block_size: int) -> DataFrame:
+    """The links between the islands in each bucket. A *stray* is a row outside the `main` one.
+
+    Strays and the other rows are dealt into blocks of their own. A block of strays shares a cell
+    with every other block of its bucket, but blocks of the main island never meet each other.
     """
-    share = min(1.0, SAMPLES_PER_BLOCK / block_size)
-    crowded = (
-        _buckets(fingerprints.where(uniform(0, "fingerprint") < share), ring)
-        .groupBy("bucket")
-        .agg(F.ceil(F.count("*") / (share * block_size)).alias("blocks"))
-        .where(F.col("blocks") > 2)
+    sizes = crowds.groupBy("bucket", "island").count()
+    layouts = sizes.groupBy("bucket").agg(
+        F.max_by("island", F.struct("count", "island")).alias("main"),
+        F.ceil(F.max("count") / block_size).alias("main_blocks"),
+        F.ceil((F.sum("count") - F.max("count")) / block_size).alias("stray_blocks"),
     )
-    own = F.pmod(scramble(1, "fingerprint"), F.col("blocks"))
-    other = (own + F.col("step") + 1) % F.col("blocks")
-    cell = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
-    return (
-        lookup(_buckets(fingerprints, ring), crowded, "bucket", "left")
-        .withColumn("step", each_below(F.col("blocks") - 1))
-        .select(cell.alias("cell"), "fingerprint", F.col("start").cast("long"))
+    strays, mains, draw = F.col("stray_blocks"), F.col("main_blocks"), scramble(1, "fingerprint")
+    is_stray = F.col("island") != F.col("main")
+    own = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, mains))
+    meetings = (
+        lookup(crowds, layouts.where(strays > 0), "bucket")
+        .withColumn("other", each_below(F.when(is_stray, strays + mains).otherwise(strays)))
+        .where(F.col("other") != own)
     )
+    cell = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
+    return _links_within(meetings, cell, ring, known_as="island")
+
+
+def _links_within(
+    rows: DataFrame, cell: Column, ring: Ring, known_as: str = "fingerprint"
+) -> DataFrame:
+    """A star for each linked group in a cell, between the values that its rows are `known_as`.
+
+    Rows that share such a value count as linked from the start.
+    """
+    cells = rows.withColumn("cell", cell).repartition("cell")
+    # A retried task must choose the same leaders, since part of its output may have been read.
+    cells = cells.sortWithinPartitions("cell", known_as, "fingerprint").select(
+        "cell", "fingerprint", F.col("start").cast("long"), F.col(known_as).alias("name")
+    )
+    return cells.mapInArrow(partial(_link_cells, ring), "fingerprint long, leader long").distinct()
 
 
 def _link_cells(ring: Ring, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,25 +218,27 @@ def _link_cells(ring: Ring, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     later ones. Sparse passes connect most of a crowd of near copies, and leave the full one little.
     """
     for columns in _whole_cells(batches):
-        cells, rows = columns[0], np.arange(columns.shape[1])
-        leaders, lasts = rows.copy(), np.searchsorted(cells, cells, "right") - 1
+        (cells, _, _, names), rows = columns, np.arange(columns.shape[1])
+        is_first = (cells != np.roll(cells, 1)) | (names != np.roll(names, 1))
+        leaders = np.maximum.accumulate(rows * is_first)
+        lasts = np.searchsorted(cells, cells, "right") - 1
         for stride in STRIDES:
             order = np.lexsort((leaders, np.bincount(leaders)[leaders], cells))
             columns, leaders = columns[:, order], np.argsort(order)[leaders[order]]
             partners = np.where(leaders == leaders[lasts], 0, (lasts - rows) // stride)
             leaders = _linked(ring, columns, leaders, partners, stride)
 
-        fingerprints, least = columns[1], columns[1].copy()
-        np.minimum.at(least, leaders, fingerprints)
-        led = least[leaders] != fingerprints
-        yield pa.record_batch({"fingerprint": fingerprints[led], "leader": least[leaders[led]]})
+        names, least = columns[-1], columns[-1].copy()
+        np.minimum.at(least, leaders, names)
+        led = least[leaders] != names
+        yield pa.record_batch({"fingerprint": names[led], "leader": least[leaders[led]]})
 
 
 def _linked(
     ring: Ring, columns: np.ndarray, leaders: np.ndarray, partners: np.ndarray, stride: int
 ) -> np.ndarray:
     """The leaders after comparing each row with so many later `partners`, `stride` rows apart."""
-    _, fingerprints, starts = columns
+    _, fingerprints, starts, _ = columns
     for slab in slabs(pa.array(partners), PAIRS_AT_ONCE):
         counts = partners[slab]
         ones = np.repeat(np.arange(slab.start, slab.stop), counts)
@@ -192,7 +253,7 @@ def _linked(
 
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """The columns of sorted batches, cut anew so that no cell is split."""
-    held = np.empty((3, 0), np.int64)
+    held = np.empty((4, 0), np.int64)
     for batch in batches:
         held = np.hstack([held, [column.to_numpy() for column in batch.columns]])
         last_cell = np.searchsorted(held[0], held[0, -1])

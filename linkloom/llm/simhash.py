@@ -16,13 +16,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from linkloom.errors import SettingsError
-from linkloom.llm.pigeonring import BITS, Ring, spanning_links
+from linkloom.llm.pigeonring import BITS, Ring, linked_islands, spanning_links
 from linkloom.llm.rows import boxed, mark_listed, text_or_empty
 from linkloom.llm.workers import ship_library
-from linkloom.operators.components import islands
-from linkloom.operators.links import ENDS
 from linkloom.plans.lineage import observed, store
-from linkloom.plans.skew import Details, lookup
+from linkloom.plans.skew import lookup
 
 HASH_SEED = 42
 # So many shingles vote at once, which bounds the memory that a very long text takes.
@@ -50,10 +48,11 @@ def near_duplicates(
     )
     distinct = store(distinct)
     ring = Ring.fitting(max_distance, found.get["count"])
-    named = _named_components(spanning_links(distinct, ring, block_size), distinct)
-    components = distinct.join(named, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
-    )
+    linked = linked_islands(spanning_links(distinct, ring, block_size))
+    placed = distinct.join(linked, "fingerprint", "left")
+    placed = store(placed.withColumn("island", F.coalesce("island", "fingerprint")))
+    names = placed.groupBy("island").agg(F.min("first_id").alias("component_id"))
+    components = lookup(placed, names, "island").drop("first_id")
     labelled = lookup(printed, components, "fingerprint")
     return labelled.select("doc_id", "fingerprint", "component_id")
 
@@ -85,29 +84,6 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select("doc_id", simhash(text_or_empty().cast("binary")).alias("fingerprint"))
 
 
-def _named_components(links: DataFrame, distinct: DataFrame) -> DataFrame:
-    """The `component_id` of each linked `fingerprint`.
-
-    Each hangs on the least of its leaders, its `anchor`. Only the leaders, which are few even in a
-    huge group of near copies, then take part in the search for components.
-    """
-    # A leader counts as one of its own leaders.
-    ends = links.select(F.explode(F.array("fingerprint", "leader")), "leader")
-    anchored = store(
-        ends.toDF("fingerprint", "leader")
-        .groupBy("fingerprint")
-        .agg(F.min("leader").alias("anchor"), F.collect_set("leader").alias("leaders"))
-        .join(distinct, "fingerprint")
-    )
-    bridges = anchored.select("anchor", F.explode(F.array_remove("leaders", F.col("anchor"))))
-    joined = islands(store(bridges.toDF(*ENDS).distinct()))
-    joined = Details.of(joined.selectExpr("page_id AS anchor", "component_id AS island"))
-    placed = lookup(anchored.drop("leaders"), joined, "anchor", "left")
-    placed = store(placed.withColumn("island", F.coalesce("island", "anchor")))
-    names = placed.groupBy("island").agg(F.min("first_id").alias("component_id"))
-    return lookup(placed, names, "island").select("fingerprint", "component_id")
-
-
 def _simhash(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shifted = [islice(words, skipped, None) for skipped in range(min(shingle_words, len(words)))]

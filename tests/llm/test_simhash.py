@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from linkloom import SettingsError
-from linkloom.llm.pigeonring import Ring, spanning_links
+from linkloom.llm.pigeonring import Ring, linked_islands, spanning_links
 from linkloom.llm.simhash import drop_near_duplicates, near_duplicates
 from linkloom.sources.schemas import BIGINT, columns
 from tests.comparing import rows_of
@@ -61,6 +61,16 @@ def test_crowded_buckets_lose_no_link_and_emit_no_clique(frame, as_if_huge):
     assert len(links) < 5 * len(values)
 
 
+def test_a_scattered_crowd_keeps_the_links_between_its_islands(frame):
+    dice = random.Random(2)
+    values = {2**62 | dice.getrandbits(26) for _ in range(1_500)}
+    table = frame([(value,) for value in values], columns(fingerprint=BIGINT))
+    links = spanning_links(table, Ring.fitting(4, len(values)), block_size=64)
+    groups = [group for group in plain.hamming_groups(values, 4) if len(group) > 1]
+    assert len(groups) > 100
+    assert rows_of(linked_islands(links)) == sorted((n, min(ns)) for ns in groups for n in ns)
+
+
 def test_components_of_odd_rows_and_near_copies(docs):
     original = prose(9, 900).split()
     edited = [" ".join(["new"] * n + original[n:]) for n in range(0, 36, 3)]
