@@ -10,9 +10,10 @@ from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from linkloom.errors import SettingsError
 from linkloom.llm.rows import boxed
@@ -22,6 +23,11 @@ from linkloom.plans.skew import lookup
 # A sentence ends at a line feed or a full-width stop, or at a stop that white space follows,
 # perhaps after closing marks. The white space belongs to it.
 SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])|["'”’»)\]]*(?=\s))\s*""")
+SPACED_WORD = re.compile(r"\s*\S+\s*")
+# More words without a stop are run-on text, such as a transcript, which is cut into sentences by
+# its content: before each word that has the least hash among so many neighbours on either side.
+RUN_ON_WORDS = 100
+NEIGHBOURS = 3
 KEY = ["doc_id", "text_hash"]
 ADDED = ["removed_sentences", "removed_chars"]
 GREATEST_ID = 2**63 - 1
@@ -70,7 +76,8 @@ def remove_repeated_spans(docs: DataFrame, length: SpanLength = SpanLength()) ->
 
     Adds `removed_sentences` and `removed_chars`. Earlier means in a document with a smaller id, or
     further up in the same one; a null id counts as the greatest. Sentences are compared with their
-    white space evened out, and those that stay are left as they are.
+    white space evened out, and those that stay are left as they are. Text that runs on for over
+    `RUN_ON_WORDS` words without a stop is searched as a series of short sentences.
 
     Null and empty texts, and those shorter than a span, are unchanged. Rows that agree in id and
     text are one document, and each gets its result; different texts with one id are ordered by
@@ -103,8 +110,23 @@ def remove_repeated_spans(docs: DataFrame, length: SpanLength = SpanLength()) ->
 def sentences_of(text: str) -> list[str]:
     """The sentences, which joined together give the text again."""
     ends = SENTENCE_END.finditer(text, len(text) - len(text.lstrip()))
-    cuts = [0, *[end.end() for end in ends], len(text)]
-    return [text[start:stop] for start, stop in pairwise(cuts) if start < stop]
+    sentences = []
+    for start, stop in pairwise([0, *[end.end() for end in ends], len(text)]):
+        sentence = text[start:stop]
+        if len(sentence) > 2 * RUN_ON_WORDS and len(sentence.split()) > RUN_ON_WORDS:
+            sentences += _cut_run_on(sentence)
+        elif sentence:
+            sentences.append(sentence)
+    return sentences
+
+
+def _cut_run_on(text: str) -> list[str]:
+    """A cut depends on the nearest words alone, so a passage is cut alike wherever it stands."""
+    words = SPACED_WORD.findall(text)
+    hashes = np.array([xxh3_64_intdigest(word.strip().encode()) for word in words], np.uint64)
+    least = sliding_window_view(hashes, 2 * NEIGHBOURS + 1).argmin(axis=1)
+    cuts = (np.flatnonzero(least == NEIGHBOURS) + NEIGHBOURS).tolist()
+    return ["".join(words[start:stop]) for start, stop in pairwise([0, *cuts, len(words)])]
 
 
 def _repeats(spans: DataFrame) -> DataFrame:

@@ -39,6 +39,21 @@ def test_a_passage_stays_only_where_it_comes_first(docs):
     ]
 
 
+def test_a_passage_is_found_in_text_without_punctuation(docs):
+    def spoken(seed, words):
+        return prose(seed, words).lower().replace(".", "")
+
+    passage = spoken(0, 80) + "\t"
+    around = [(f" {spoken(n, 60 + n)} ", f"{spoken(100 + n, 60)} ") for n in range(1, 21)]
+    texts = [before + passage + after for before, after in around]
+    assert all("".join(sentences_of(text)) == text for text in texts)
+    first, *others = [row[1] for row in rows_of(remove_repeated_spans(docs(enumerate(texts))))]
+    assert first == texts[0]
+    for text, (before, after) in zip(others, around[1:], strict=True):
+        assert text.startswith(before) and text.endswith(after)
+        assert len(text[len(before) : -len(after)].split()) <= 25
+
+
 def test_many_overlapping_repeats_in_many_batches(spark, docs, as_if_huge):
     dice, length = random.Random(0), SpanLength(sentences=3, words=6, enough_words=12)
     stock = [prose(seed, dice.randint(1, 8)) for seed in range(9)]
