@@ -11,7 +11,7 @@ from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
@@ -19,16 +19,17 @@ from linkloom.errors import SettingsError
 from linkloom.llm.pigeonring import BITS, Ring, linked_islands, spanning_links
 from linkloom.llm.rows import boxed, mark_listed, text_or_empty
 from linkloom.llm.workers import ship_library
-from linkloom.plans.lineage import observed, store
+from linkloom.plans.lineage import measure, observed, store
 from linkloom.plans.skew import lookup
 
 HASH_SEED = 42
+BLOCK_SIZE = 1024
 # So many shingles vote at once, which bounds the memory that a very long text takes.
 VOTES_AT_ONCE = 60_000
 
 
 def near_duplicates(
-    docs: DataFrame, *, shingle_words: int = 4, max_distance: int = 4, block_size: int = 1024
+    docs: DataFrame, *, shingle_words: int = 4, max_distance: int = 4, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """One row per row of `docs`: `doc_id`, the BIGINT `fingerprint` and `component_id`.
 
@@ -40,6 +41,51 @@ def near_duplicates(
     get their row. A null id never names a component, unless it has no other. Columns other than
     `doc_id` and `text` are ignored, and an empty table gives no rows.
     """
+    grouped = _grouped(docs, shingle_words, max_distance, block_size)
+    return grouped.select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, *, shingle_words: int = 4, max_distance: int = 4, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """One row of each group of `near_duplicates`, with all its columns, whatever their names.
+
+    It is the row with the smallest id, and a null id counts as the greatest. Among rows that share
+    that id, a hash of their values decides. Null and blank texts are one group, and an empty table
+    gives no rows.
+    """
+    grouped = _grouped(docs, shingle_words, max_distance, block_size)
+    leads = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    is_unique = (F.count("*") == 1) & F.col("doc_id").isNotNull()
+    ids = grouped.groupBy("doc_id").agg(F.bool_or(leads).alias("leads"), is_unique.alias("unique"))
+    others, found = measure(ids.where("NOT (leads AND unique)"), contested=F.count_if("leads"))
+
+    rows = boxed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    kept = mark_listed(rows, others, "doc_id").where("NOT is_listed AND doc_id IS NOT NULL")
+    if not found["contested"]:
+        return kept.select("row.*")
+
+    # A null or repeated id does not tell which row is meant, so such rows are fingerprinted again.
+    rivals = mark_listed(rows, others.where("leads"), "doc_id").where("is_listed OR doc_id IS NULL")
+    rivals = store(rivals.select("row", "doc_id", _fingerprint(shingle_words)))
+    groups = grouped.where(leads).select("fingerprint", "island", "component_id").distinct()
+    winner = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+    winners = lookup(rivals, groups, "fingerprint").where(leads).groupBy("island").agg(winner)
+    return kept.select("row").union(winners.select("row")).select("row.*")
+
+
+def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """`doc_id` and `fingerprint`, whose bits are those set in over half the shingles' XXH64.
+
+    Words are split at ASCII white space, with A-Z in lower case. A text with fewer words than a
+    shingle has is one shingle.
+    """
+    ship_library(docs.sparkSession)
+    return docs.select("doc_id", _fingerprint(shingle_words))
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, block_size: int) -> DataFrame:
+    """The rows of `near_duplicates`, with an `island` that tells groups of one name apart."""
     if shingle_words < 1 or block_size < 1 or not 0 <= max_distance < BITS:
         raise SettingsError(f"sizes must be positive, and the distance from 0 to {BITS - 1}")
     printed = store(fingerprints(docs, shingle_words))
@@ -53,35 +99,16 @@ def near_duplicates(
     placed = store(placed.withColumn("island", F.coalesce("island", "fingerprint")))
     names = placed.groupBy("island").agg(F.min("first_id").alias("component_id"))
     components = lookup(placed, names, "island").drop("first_id")
-    labelled = lookup(printed, components, "fingerprint")
-    return labelled.select("doc_id", "fingerprint", "component_id")
-
-
-def drop_near_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
-    """The rows, with all their columns, whose ids name a component of `near_duplicates`.
-
-    Rows that share an id stay or go together, and rows without an id stay.
-    """
-    leads = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads")
-    dropped = near_duplicates(docs, **settings).groupBy("doc_id").agg(leads).where(~F.col("leads"))
-    marked = mark_listed(boxed(docs, doc_id=F.col("doc_id")), dropped, "doc_id")
-    return marked.where(~F.col("is_listed")).select("row.*")
-
+    return lookup(printed, components, "fingerprint")
 
-def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """`doc_id` and `fingerprint`, whose bits are those set in over half the shingles' XXH64.
-
-    Words are split at ASCII white space, with A-Z in lower case. A text with fewer words than a
-    shingle has is one shingle.
-    """
-    ship_library(docs.sparkSession)
 
+def _fingerprint(shingle_words: int) -> Column:
     @F.arrow_udf("long")
     def simhash(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.array([_simhash(text.as_py(), shingle_words) for text in texts], pa.int64())
 
-    return docs.select("doc_id", simhash(text_or_empty().cast("binary")).alias("fingerprint"))
+    return simhash(text_or_empty().cast("binary")).alias("fingerprint")
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

@@ -84,11 +84,20 @@ def test_components_of_odd_rows_and_near_copies(docs):
 def test_one_document_of_each_group_stays(docs, as_if_huge):
     rows = [(n, prose(n % 3, 50)) for n in range(5, 200)] + [(None, prose(0, 50)), (300, None)]
     kept = drop_near_duplicates(with_clashing_columns(docs(rows)))
-    assert rows_of(kept.select("doc_id")) == [(None,), (5,), (6,), (7,), (300,)]
+    assert rows_of(kept.select("doc_id")) == [(5,), (6,), (7,), (300,)]
     assert_clashing_columns_survive(kept)
 
 
+def test_one_row_of_each_group_stays_when_ids_are_null_or_repeated(docs):
+    a, b, c, d = (prose(seed, 50) for seed in range(4))
+    wanted = [(None, d), (1, a), (1, b), (2, c), (3, None)]
+    rows = [*wanted, (1, a), (2, a), (None, b), (None, d), (None, " ")]
+    kept = drop_near_duplicates(with_clashing_columns(docs(rows), "island", "leads"))
+    assert rows_of(kept.select("doc_id", "text")) == rows_of(docs(wanted).drop("source"))
+    assert_clashing_columns_survive(kept, "island", "leads")
+
+
 def test_an_empty_table_and_bad_settings(docs):
-    assert near_duplicates(docs([])).isEmpty()
+    assert near_duplicates(docs([])).isEmpty() and drop_near_duplicates(docs([])).isEmpty()
     with pytest.raises(SettingsError):
         near_duplicates(docs([]), max_distance=64)
