@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py CORPUS OUTPUT
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All
-but the last return the columns of the documents.
+but the last return the columns of the documents, further ones too, whatever their names. Every
+stage reads whole texts however long they are, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -25,27 +26,46 @@ MIXTURE = Mixture(max_epochs=1.0, size=0.8)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from the corpus's labels takes for toxic."""
+    """Drop the documents that a model learned from the corpus's labels takes for toxic.
+
+    The text alone decides, so repeated rows stay or go together, and a null text counts as empty.
+    A score that equals the threshold is toxic. Without any labels, all documents stay.
+    """
     return toxicity_model(Corpus(spark, sf_dir), docs).drop_toxic(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the texts that are equal but for white space, keep one. Null counts as empty."""
+    """Of the texts that are equal but for white space, keep the one with the smallest id.
+
+    A null text counts as empty, and a null id as the greatest. Of repeated rows, one stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of documents with close SimHash fingerprints, keep the smallest id."""
+    """Of each group of documents with close SimHash fingerprints, keep the smallest id.
+
+    Null and blank texts are one group, and a null id counts as the greatest. If several rows of a
+    group share that id, one of them stays.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the largest sources, down to four fifths of the tokens in all."""
+    """Thin out the largest sources, down to four fifths of the tokens in all.
+
+    A null source is a source of its own, and a null or empty text counts as one token. Repeated
+    rows, and rows without an id, are documents like any other.
+    """
     return resample(docs, MIXTURE)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, packed for training, with digests of them and of their text."""
+    """Each document's token ids, packed for training, with digests of them and of their text.
+
+    A null or empty text has no tokens. Every row gives one row, repeated rows too. Of the other
+    columns only `doc_id` and `source` remain, null or not.
+    """
     return tokenized(docs).select(
         "doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "source", "packed_ids"
     )
