@@ -15,7 +15,7 @@ from linkloom.plans import skew
 from linkloom.plans.lineage import measure, shared_folder, work_folder
 from linkloom.plans.ordering import first_rows, running_totals
 from linkloom.plans.skew import latest_per_key, lookup, repeat_rows, tiled_join, top_per_group
-from linkloom.plans.tuning import broadcast_limit, partitions_for, session_settings
+from linkloom.plans.tuning import MOST_ROWS_PER_TASK, broadcast_limit, partitions_for, session_settings
 from linkloom.sources.schemas import BIGINT, STRING, columns
 from tests.comparing import plan_of, rows_of
 
@@ -154,3 +154,8 @@ def test_the_broadcast_limit_has_a_default_for_measured_sizes(spark):
 def test_partitions_grow_with_the_data(spark):
     assert partitions_for(spark, 0) == 2
     assert partitions_for(spark, 10**11) > 10_000
+
+
+@pytest.mark.parametrize("rows", [10**8, 10**11, 10**13])
+def test_a_task_stays_bounded_however_large_the_graph(spark, rows):
+    assert rows / partitions_for(spark, rows) <= MOST_ROWS_PER_TASK
