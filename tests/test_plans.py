@@ -15,7 +15,12 @@ from linkloom.plans import skew
 from linkloom.plans.lineage import measure, shared_folder, work_folder
 from linkloom.plans.ordering import first_rows, running_totals
 from linkloom.plans.skew import latest_per_key, lookup, repeat_rows, tiled_join, top_per_group
-from linkloom.plans.tuning import MOST_ROWS_PER_TASK, broadcast_limit, partitions_for, session_settings
+from linkloom.plans.tuning import (
+    MOST_ROWS_PER_TASK,
+    broadcast_limit,
+    partitions_for,
+    session_settings,
+)
 from linkloom.sources.schemas import BIGINT, STRING, columns
 from tests.comparing import plan_of, rows_of
 
