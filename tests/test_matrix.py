@@ -61,3 +61,15 @@ def test_embedding_axes_take_turns_and_free_their_shuffles(frame, shuffles_left)
         sums = {page: vectors[page] / 2 + sum(passed[n] for n in around[page]) for page in vectors}
         vectors = {page: vector / np.linalg.norm(vector) for page, vector in sums.items()}
     assert found == {page: approx(vector.tolist()) for page, vector in vectors.items()}
+
+
+def test_sketch_words_take_turns_and_free_their_shuffles(spark, frame, shuffles_left):
+    with session_settings(spark, {"spark.linkloom.blockValues": 1}):
+        found = rows_of(harmonic_estimates(frame(LINKS)))
+    assert shuffles_left() <= 2
+    pages, targets = brute_force.pages_of(LINKS), brute_force.targets_of(LINKS)
+    searches = [brute_force.search(page, targets)[0] for page in pages]
+    assert [row[0] for row in found] == pages
+    for page, *estimates in found:
+        closeness = [1 / seen[page] for seen in searches if seen.get(page)]
+        assert estimates == approx([len(closeness), sum(closeness)], rel=0.15)
