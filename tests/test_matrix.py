@@ -73,3 +73,9 @@ def test_sketch_words_take_turns_and_free_their_shuffles(spark, frame, shuffles_
     for page, *estimates in found:
         closeness = [1 / seen[page] for seen in searches if seen.get(page)]
         assert estimates == approx([len(closeness), sum(closeness)], rel=0.15)
+
+
+def test_core_numbers_of_hubs_are_exact_and_free_their_shuffles(frame, shuffles_left):
+    numbers = core_numbers(frame(LINKS))
+    assert shuffles_left() <= 2
+    assert rows_of(numbers) == brute_force.core_numbers(LINKS)

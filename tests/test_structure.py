@@ -22,6 +22,7 @@ from linkloom.operators.components import islands, strong_component_regions
 from linkloom.operators.cores import core_numbers
 from linkloom.operators.fetches import redirect_destinations
 from linkloom.operators.graph import Graph
+from linkloom.operators.matrix import LinkMatrix
 from linkloom.operators.profile import heavy_keys
 from linkloom.operators.random_walks import walk_ranks
 from linkloom.operators.rank_reports import inlink_correlation, sample_by_rank
@@ -109,6 +110,8 @@ def steps(monkeypatch):
     """Gets an entry for every pass that a search makes over a graph."""
     taken, send = [], Graph.send_and_keep
     monkeypatch.setattr(Graph, "send_and_keep", lambda *given: taken.append(1) or send(*given))
+    apply = LinkMatrix._apply
+    monkeypatch.setattr(LinkMatrix, "_apply", lambda *given: taken.append(1) or apply(*given))
     return taken
 
 
