@@ -79,3 +79,9 @@ def test_core_numbers_of_hubs_are_exact_and_free_their_shuffles(frame, shuffles_
     numbers = core_numbers(frame(LINKS))
     assert shuffles_left() <= 2
     assert rows_of(numbers) == brute_force.core_numbers(LINKS)
+
+
+def test_searches_through_hubs_take_turns_and_free_their_shuffles(frame, shuffles_left):
+    estimates = betweenness_estimates(frame(LINKS)).drop("standard_error")
+    assert shuffles_left() <= 2
+    assert dict(rows_of(estimates)) == approx(brute_force.betweenness(LINKS))
