@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import re
 import string
-from itertools import combinations
+from itertools import accumulate, combinations
 
-from xxhash import xxh64_intdigest
+from xxhash import xxh3_64_intdigest, xxh64_intdigest
 
-from linkloom.llm.span_dedup import SpanLength, sentences_of
+from linkloom.llm.span_dedup import SpanLength, _cut_at_stops, sentences_of
 
 LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -45,25 +45,52 @@ def simhash_components(rows: list[tuple]) -> list[tuple]:
     return [(doc_id, value, names[value]) for doc_id, value in printed]
 
 
+def spans_of(counts: list[int], length: SpanLength) -> list[tuple[int, int]]:
+    def is_long(start: int, stop: int) -> bool:
+        count = sum(counts[start:stop])
+        has_both = stop - start >= length.sentences and count >= length.words
+        return has_both or count >= length.enough_words
+
+    edges, spans = range(len(counts) + 1), set()
+    for edge in edges:
+        spans.add(next(((edge, stop) for stop in edges[edge:] if is_long(edge, stop)), None))
+        spans.add(next(((n, edge) for n in edges[edge::-1] if is_long(n, edge)), None))
+    return sorted(spans - {None})
+
+
+def anchors_of(text: str, length: SpanLength) -> list[tuple[int, tuple[str, ...]]]:
+    """The place and the 39 words of the anchor in every 50 words that hold no span."""
+    sentences = [sentence.split() for sentence in _cut_at_stops(text)]
+    words, counts = [word for some in sentences for word in some], list(map(len, sentences))
+    before, hashes = [0, *accumulate(counts)], [xxh3_64_intdigest(word.encode()) for word in words]
+    mix, firsts = 0x9E3779B97F4A7C15, set()
+    keys = [((a * mix + b) * mix + c) % 2**64 for a, b, c in zip(hashes, hashes[1:], hashes[2:])]
+    bare = set(range(len(words) - 49))
+    for start, stop in spans_of(counts, length):
+        bare -= set(range(before[stop] - 49, before[start]))
+    for first in bare:
+        window = keys[first : first + 48]
+        firsts.add(first + window.index(min(window)) % 12)
+    return [(first, tuple(words[first : first + 39])) for first in sorted(firsts)]
+
+
 def without_repeated_spans(texts: list[str], length: SpanLength = SpanLength()) -> list[str]:
-    """The texts, given in order of id, after trying every run of their sentences."""
+    """The texts, given in order of id, after trying every run of their sentences and words."""
     seen, cleaned = set(), []
     for text in texts:
         sentences = sentences_of(text)
         words = [tuple(sentence.split()) for sentence in sentences]
-
-        def is_long(start: int, stop: int) -> bool:
-            count = sum(map(len, words[start:stop]))
-            has_both = stop - start >= length.sentences and count >= length.words
-            return has_both or count >= length.enough_words
-
-        edges, spans, covered = range(len(words) + 1), set(), set()
-        for edge in edges:
-            spans.add(next(((edge, stop) for stop in edges[edge:] if is_long(edge, stop)), None))
-            spans.add(next(((n, edge) for n in edges[edge::-1] if is_long(n, edge)), None))
-        for start, stop in sorted(spans - {None}):
+        before, covered, kept = [0, *accumulate(map(len, words))], set(), []
+        for start, stop in spans_of(list(map(len, words)), length):
             if tuple(words[start:stop]) in seen:
-                covered.update(range(start, stop))
+                covered.update(range(before[start], before[stop]))
             seen.add(tuple(words[start:stop]))
-        cleaned.append("".join(kept for n, kept in enumerate(sentences) if n not in covered))
+        for first, anchor in anchors_of(text, length):
+            if anchor in seen:
+                covered.update(range(first, first + len(anchor)))
+            seen.add(anchor)
+        for first, sentence in zip(before, sentences):
+            spaced = re.findall(r"\s*\S+\s*", sentence) or [sentence]
+            kept += [word for n, word in enumerate(spaced, first) if n not in covered]
+        cleaned.append("".join(kept))
     return cleaned

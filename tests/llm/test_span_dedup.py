@@ -54,6 +54,20 @@ def test_a_passage_is_found_in_text_without_punctuation(docs):
         assert len(text[len(before) : -len(after)].split()) <= 25
 
 
+def test_fifty_words_are_found_wherever_they_start_and_end(docs):
+    def loose(seed):
+        return " ".join(f"word{seed}x{n}" for n in range(7))
+
+    passages = [" ".join(prose(n, 70, sentence=n).split()[3:53]) for n in range(14, 64)]
+    texts = [f"{loose(n)} {passage} {loose(-n)}." for n, passage in enumerate(passages * 2, 1)]
+    cleaned = remove_repeated_spans(docs(enumerate(texts, 1)))
+    rows = rows_of(cleaned.select("doc_id", "text", "removed_sentences"))
+    assert rows[:50] == [(n, text, 0) for n, text in enumerate(texts[:50], 1)]
+    for n, text, removed in rows[50:]:
+        assert text.startswith(loose(n)) and text.endswith(f"{loose(-n)}.")
+        assert removed > 0 and len(text.split()) <= 2 * 7 + 11
+
+
 def test_many_overlapping_repeats_in_many_batches(spark, docs, as_if_huge):
     dice, length = random.Random(0), SpanLength(sentences=3, words=6, enough_words=12)
     stock = [prose(seed, dice.randint(1, 8)) for seed in range(9)]
