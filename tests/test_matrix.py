@@ -85,3 +85,17 @@ def test_searches_through_hubs_take_turns_and_free_their_shuffles(frame, shuffle
     estimates = betweenness_estimates(frame(LINKS)).drop("standard_error")
     assert shuffles_left() <= 2
     assert dict(rows_of(estimates)) == approx(brute_force.betweenness(LINKS))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "weekly_rank_history",
+    ],
+)
+def test_ranks_pass_between_blocks_and_not_row_by_row(spark, tmp_path, monkeypatch, name):
+    monkeypatch.delattr(Graph, "receive")
+    crawl = write_crawl(tmp_path, **odd_crawl())
+    with session_settings(spark, {"spark.linkloom.blockValues": 3_000}):
+        result = all_queries()[name](spark, crawl).toArrow()
+    assert_same_rows(result, run_sql(stated_sql(name), crawl))
