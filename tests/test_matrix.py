@@ -94,6 +94,7 @@ def test_searches_through_hubs_take_turns_and_free_their_shuffles(frame, shuffle
         "rank_by_topic",
         "rank_until_converged",
         "refresh_ranks_after_changes",
+        "hubs_and_authorities",
     ],
 )
 def test_ranks_pass_between_blocks_and_not_row_by_row(spark, tmp_path, monkeypatch, name):
