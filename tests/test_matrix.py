@@ -96,6 +96,7 @@ def test_searches_through_hubs_take_turns_and_free_their_shuffles(frame, shuffle
         "refresh_ranks_after_changes",
         "hubs_and_authorities",
         "rank_with_parameters",
+        "rank_damping_sweep",
     ],
 )
 def test_ranks_pass_between_blocks_and_not_row_by_row(spark, tmp_path, monkeypatch, name):
