@@ -99,6 +99,7 @@ def test_searches_through_hubs_take_turns_and_free_their_shuffles(frame, shuffle
         "rank_damping_sweep",
         "site_rank_flows",
         "rank_warm_start",
+        "stream_rank_refresh",
     ],
 )
 def test_ranks_pass_between_blocks_and_not_row_by_row(spark, tmp_path, monkeypatch, name):
