@@ -102,6 +102,7 @@ def test_searches_through_hubs_take_turns_and_free_their_shuffles(frame, shuffle
         "stream_rank_refresh",
         "rank_weighted_links",
         "published_rank_staleness",
+        "trusted_rank_share",
     ],
 )
 def test_ranks_pass_between_blocks_and_not_row_by_row(spark, tmp_path, monkeypatch, name):
