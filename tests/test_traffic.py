@@ -28,6 +28,7 @@ SETTINGS = {
 }
 MOST_BYTES_PER_LINK = {
     "link_communities": 14,
+    "link_suggestions": 20,
 }
 
 
