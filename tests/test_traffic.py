@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from contextlib import suppress
+from itertools import combinations, product
 from pathlib import Path
 
 import numpy as np
@@ -12,10 +13,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from linkloom.functions.draws import uniform, uniform_array
+from linkloom.operators.cocitation import cocitations
 from linkloom.plans import lineage
 from linkloom.plans.tuning import session_settings
 from linkloom.queries import all_queries
-from tests.comparing import assert_same_rows, run_sql, stated_sql
+from tests.comparing import assert_same_rows, rows_of, run_sql, stated_sql
 from tests.crawls import at, url, write_crawl
 from tests.laws import LAWS
 
@@ -29,6 +31,7 @@ SETTINGS = {
 MOST_BYTES_PER_LINK = {
     "link_communities": 14,
     "link_suggestions": 20,
+    "cocited_pairs": 60,
 }
 
 
@@ -96,3 +99,9 @@ def test_draws_within_a_task_equal_those_of_a_column(spark):
     draws = rows.select(uniform(3, "id", "part", F.lit("moves 12345678")))
     drawn = [draw for (draw,) in draws.collect()]
     assert drawn == uniform_array(3, ids, np.arange(5, dtype=np.int32), "moves 12345678").tolist()
+
+
+def test_cocited_pages_take_turns(spark, frame):
+    links = frame(list(product(range(100, 106), range(9))))
+    with session_settings(spark, {**SETTINGS, "spark.linkloom.blockValues": 100}):
+        assert rows_of(cocitations(links)) == [(a, b, 6, 1.0) for a, b in combinations(range(9), 2)]
