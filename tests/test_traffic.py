@@ -32,6 +32,7 @@ MOST_BYTES_PER_LINK = {
     "link_communities": 14,
     "link_suggestions": 20,
     "cocited_pairs": 60,
+    "site_rank_flows": 14,
 }
 
 
