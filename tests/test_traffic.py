@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from contextlib import suppress
 from itertools import combinations, product
 from pathlib import Path
@@ -13,10 +14,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from linkloom.functions.draws import uniform, uniform_array
+from linkloom.operators.changes import apply_changes
 from linkloom.operators.cocitation import cocitations
 from linkloom.plans import lineage
 from linkloom.plans.tuning import session_settings
 from linkloom.queries import all_queries
+from linkloom.sources.schemas import CHANGES
 from tests.comparing import assert_same_rows, rows_of, run_sql, stated_sql
 from tests.crawls import at, url, write_crawl
 from tests.laws import LAWS
@@ -33,6 +36,7 @@ MOST_BYTES_PER_LINK = {
     "link_suggestions": 20,
     "cocited_pairs": 60,
     "site_rank_flows": 14,
+    "rank_warm_start": 21,
 }
 
 
@@ -106,3 +110,13 @@ def test_cocited_pages_take_turns(spark, frame):
     links = frame(list(product(range(100, 106), range(9))))
     with session_settings(spark, {**SETTINGS, "spark.linkloom.blockValues": 100}):
         assert rows_of(cocitations(links)) == [(a, b, 6, 1.0) for a, b in combinations(range(9), 2)]
+
+
+def test_a_large_batch_of_changes_leaves_other_rows_as_they_are(spark, frame):
+    kept = [(None, 2, 1), (1, None, 1), (2, 1, None), (2**63 - 1, -(2**63), 2**60 + 1)] * 2
+    rows = [*kept, (1, 2, 3), (1, 2, 1), (1, 3, 5)]
+    links = spark.createDataFrame(rows, "from_page long, to_page long, copies long")
+    changes = frame([(0, 1, 2, "remove", at(0), at(0)), (1, 1, 3, "add", at(0), at(0))], CHANGES)
+    with session_settings(spark, SETTINGS):
+        changed = apply_changes(links, changes).collect()
+    assert Counter(map(tuple, changed)) == Counter([*kept, (1, 3, 1)])
