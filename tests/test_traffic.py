@@ -37,6 +37,7 @@ MOST_BYTES_PER_LINK = {
     "cocited_pairs": 60,
     "site_rank_flows": 14,
     "rank_warm_start": 21,
+    "rank_sinks": 15,
 }
 
 
