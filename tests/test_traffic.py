@@ -38,6 +38,7 @@ MOST_BYTES_PER_LINK = {
     "site_rank_flows": 14,
     "rank_warm_start": 21,
     "rank_sinks": 15,
+    "shard_link_graph": 20,
 }
 
 
