@@ -39,6 +39,7 @@ MOST_BYTES_PER_LINK = {
     "rank_warm_start": 21,
     "rank_sinks": 15,
     "shard_link_graph": 20,
+    "published_rank_staleness": 21,
 }
 
 
