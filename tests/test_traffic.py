@@ -40,6 +40,7 @@ MOST_BYTES_PER_LINK = {
     "rank_sinks": 15,
     "shard_link_graph": 20,
     "published_rank_staleness": 21,
+    "renumber_pages": 7,
 }
 
 
