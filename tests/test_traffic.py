@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.draws import uniform, uniform_array
 from linkloom.operators.changes import apply_changes
 from linkloom.operators.cocitation import cocitations
+from linkloom.operators.interlinking import triangle_counts
 from linkloom.plans import lineage
 from linkloom.plans.tuning import session_settings
 from linkloom.queries import all_queries
@@ -41,6 +42,7 @@ MOST_BYTES_PER_LINK = {
     "shard_link_graph": 20,
     "published_rank_staleness": 21,
     "renumber_pages": 7,
+    "page_triangles": 14,
 }
 
 
@@ -124,3 +126,9 @@ def test_a_large_batch_of_changes_leaves_other_rows_as_they_are(spark, frame):
     with session_settings(spark, SETTINGS):
         changed = apply_changes(links, changes).collect()
     assert Counter(map(tuple, changed)) == Counter([*kept, (1, 3, 1)])
+
+
+def test_the_corners_of_triangles_take_turns(spark, frame):
+    links = frame(list(product(range(12), repeat=2)))
+    with session_settings(spark, {**SETTINGS, "spark.linkloom.blockValues": 100}):
+        assert rows_of(triangle_counts(links)) == [(page, 11, 55, 1.0) for page in range(12)]
