@@ -17,10 +17,12 @@ from linkloom.functions.draws import uniform, uniform_array
 from linkloom.operators.changes import apply_changes
 from linkloom.operators.cocitation import cocitations
 from linkloom.operators.interlinking import triangle_counts
+from linkloom.operators.matrix import LinkMatrix
+from linkloom.operators.rank_updates import staleness
 from linkloom.plans import lineage
 from linkloom.plans.tuning import session_settings
 from linkloom.queries import all_queries
-from linkloom.sources.schemas import CHANGES
+from linkloom.sources.schemas import CHANGES, RANKS
 from tests.comparing import assert_same_rows, rows_of, run_sql, stated_sql
 from tests.crawls import at, url, write_crawl
 from tests.laws import LAWS
@@ -104,6 +106,34 @@ def test_right_rows_from_few_shuffled_bytes(spark, crawl, shuffled_bytes, name):
     assert per_link <= MOST_BYTES_PER_LINK[name]
 
 
+def test_published_ranks_move_only_once(spark, frame, shuffled_bytes):
+    dice = random.Random(0)
+    ranks = [(page, dice.random()) for page in range(20_000)]
+    with session_settings(spark, SETTINGS):
+        graph = LinkMatrix.build(frame([(0, 1), (1, -1)]))
+        (found,) = staleness(graph, frame(ranks, RANKS)).collect()
+    assert found[:3] == (3, 1, len(ranks) - 2)
+    assert shuffled_bytes() / len(ranks) <= 12
+
+
+def test_staleness_with_a_hub_and_incomplete_published_rows(spark, frame):
+    links = frame([(0, 1), (0, 2), (0, 3), (0, 4), (1, 0)])
+    rows = [(0, 4.0), (1, 0.0), (2, None), (3, 2.0), (9, 1.0), (9, 1.0), (8, None), (None, 1.0)]
+    published = spark.createDataFrame(rows, "page_id long, rank double")
+    with session_settings(spark, {**SETTINGS, "spark.linkloom.listLength": 2}):
+        graph = LinkMatrix.build(links)
+        (found,) = staleness(graph, published).collect()
+    assert graph.layout.hubs == (0,)
+    assert tuple(found) == pytest.approx((5, 2, 4, 1.17, 3.85, 7.8))
+
+
+def test_a_page_that_is_published_twice_has_not_vanished(spark, frame):
+    published = frame([(0, 1.0), (0, 2.0), (1, 2.0)], RANKS)
+    with session_settings(spark, SETTINGS):
+        (found,) = staleness(LinkMatrix.build(frame([(0, 1), (1, 0)])), published).collect()
+    assert tuple(found) == pytest.approx((2, 0, 0, 0.15, 0.15, 1.0))
+
+
 def test_draws_within_a_task_equal_those_of_a_column(spark):
     ids = np.array([-(2**63), -1, 0, 7, 2**63 - 1])
     rows = spark.createDataFrame(list(zip(ids.tolist(), range(5))), "id long, part int")
